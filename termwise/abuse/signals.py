@@ -44,14 +44,15 @@ def shared_identifiers(signups: DataFrame) -> DataFrame:
     )
 
 
+def with_subnet(signups: DataFrame) -> DataFrame:
+    """The signups from a well-formed IPv4 address, with its /24 network as `subnet`."""
+    valid = signups.where(f"ip_address RLIKE r'{_IPV4}'")
+    return valid.selectExpr("*", "concat(substring_index(ip_address, '.', 3), '.0/24') AS subnet")
+
+
 def subnet_bursts(signups: DataFrame, gap_hours: int = 24, min_customers: int = 3) -> DataFrame:
     """Runs of signups from one IPv4 /24 network, without a pause above `gap_hours`, by several customers."""
-    by_subnet = (
-        signups.where(f"ip_address RLIKE r'{_IPV4}'")
-        .select("signup_id", "customer_id", "started_at", "ip_address")
-        .distinct()
-        .selectExpr("*", "concat(substring_index(ip_address, '.', 3), '.0/24') AS subnet")
-    )
+    by_subnet = with_subnet(signups.select("signup_id", "customer_id", "started_at", "ip_address").distinct())
     bursts = _crowded_sessions(by_subnet, "subnet", gap_hours, min_customers, "count(DISTINCT ip_address) AS addresses")
     return bursts.withColumnsRenamed({"session_start": "burst_start", "session_end": "burst_end"})
 

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
-Constant = str | bool | int | date
+Constant = str | bool | int | date | datetime | None
 
 
 def column(value: ColumnOrName) -> Column:
@@ -24,7 +24,7 @@ def exprs(*sql: str) -> list[Column]:
 
 def one_of(name: str, values: Iterable[Constant]) -> str:
     """The SQL condition that a column equals one of the given constants."""
-    listed = ", ".join(map(_literal, values))
+    listed = ", ".join(map(literal, values))
     return f"{name} IN ({listed})" if listed else "false"
 
 
@@ -33,7 +33,12 @@ def flag(condition: Column | str) -> Column:
     return F.when(F.expr(condition) if isinstance(condition, str) else condition, 1).otherwise(0)
 
 
-def _literal(value: Constant) -> str:
+def literal(value: Constant) -> str:
+    """A constant as SQL. An instant must know its time zone."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP '{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE '{value}'"
     if isinstance(value, str):

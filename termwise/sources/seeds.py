@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.operators.rows import stack
 from termwise.sources.feeds import SCHEMAS
-from termwise.sources.tables import Table
+from termwise.sources.warehouse import Warehouse
 
 SEEDS = ("raw_customers", "raw_channel_spend", "raw_subscription_events")
 
@@ -22,9 +23,12 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def load_seeds(spark: SparkSession, csv_dir: str, output_dir: str) -> dict[str, Table]:
-    """Load each `<csv_dir>/<seed>.csv` into a typed table, replacing what an earlier load stored."""
-    tables = {name: Table(spark, f"{output_dir}/{name}") for name in SEEDS}
-    for name, table in tables.items():
-        table.replace(read_seed(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]))
-    return tables
+def load_seeds(csv_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Load each `<csv_dir>/<seed>.csv` into a typed table of that name, replacing an earlier load.
+
+    Returns the stored rows of all the tables together, each with its `seed_name`.
+    """
+    stored = {
+        name: warehouse.store(name, read_seed(warehouse.spark, f"{csv_dir}/{name}.csv", SCHEMAS[name])) for name in SEEDS
+    }
+    return stack(rows.selectExpr(f"'{name}' AS seed_name", "*") for name, rows in stored.items())

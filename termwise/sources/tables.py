@@ -106,7 +106,7 @@ class Table:
             folders_by_columns[columns] += self._folders(write, partitions)
         with _one_listing_task_per_core(self.spark):
             scans = [
-                self.spark.read.schema(f"{columns}, write string").parquet(*folders, basePath=f"{self.path}/data")
+                self.spark.read.load(folders, "parquet", f"{columns}, write string", basePath=f"{self.path}/data")
                 for columns, folders in folders_by_columns.items()
                 if folders
             ]
