@@ -17,6 +17,7 @@ from termwise.functions.columns import literal
 from termwise.settings import DEFAULTS, Settings
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+NAMES = frozenset(_FILES)
 
 
 def definition(name: str, settings: Settings = DEFAULTS) -> str:

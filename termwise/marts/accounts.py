@@ -159,6 +159,30 @@ def survival_curves(changes: DataFrame, acquisitions: DataFrame) -> DataFrame:
     )
 
 
+def winbacks(changes: DataFrame) -> DataFrame:
+    """Each month's cancellations by paying customers, and how soon and at what price they paid again."""
+    paying_again = """min(IF(is_active, struct(first_date, mrr), NULL))
+        OVER (PARTITION BY customer_id ORDER BY first_date DESC)"""
+    return (
+        changes.where("customer_id IS NOT NULL")
+        .selectExpr("*", f"{paying_again} AS comeback")
+        .where(f"churn_flag = 1 AND {one_of('prev_status', PAYING_STATUSES)}")
+        .selectExpr("*", "datediff(comeback.first_date, first_date) AS days_away")
+        .groupBy(month_start("first_date").alias("month"))
+        .agg(
+            *exprs(
+                "count(*) AS churns",
+                "count_if(days_away <= 30) AS back_in_30d",
+                "count_if(days_away <= 90) AS back_in_90d",
+                "count(days_away) AS back_so_far",
+                "coalesce(sum(prev_mrr), 0) AS lost_mrr",
+                "coalesce(sum(comeback.mrr), 0) AS regained_mrr",
+                "count(days_away) / count(*) AS winback_rate",
+            )
+        )
+    )
+
+
 def rolling_active_subscriptions(states: DataFrame, as_of: date, window_days: int = 30) -> DataFrame:
     """For each day, the distinct subscriptions active on it and within the `window_days` that end with it.
 

@@ -24,7 +24,7 @@ _MERIT = "2 * is_same_day + int(is_paid)"
 _WINDOW_OPENS, _TOUCH, _PURCHASE = range(3)
 
 
-def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int) -> DataFrame:
+def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int, hot: str | None = None) -> DataFrame:
     """The purchase rule applied to all of a customer's purchases. Repeated touches count once.
 
     Purchases are never paired with the touches in their windows. All go on one timeline per customer,
@@ -53,6 +53,7 @@ def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int)
         keys=["customer_id"],
         order=["micros", "kind", "purchase.transaction_id"],
         slice_by=f"micros DIV {MICROS_PER_HOUR}",
+        hot=hot,
         totals={
             "touches_so_far": Running("sum", f"int(kind = {_TOUCH})"),
             "purchase_number": Running("sum", f"int(kind = {_PURCHASE})"),
@@ -95,6 +96,32 @@ def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int)
     )
 
 
+def shared_credit(candidates: DataFrame, half_life_days: int = 7) -> DataFrame:
+    """Split each first purchase among all its candidate touches, and add up the shares by source and medium.
+
+    `linear_credit` splits evenly. In `time_decay_credit` a touch counts half as much for every
+    `half_life_days` by which it precedes the purchase. Each adds up to the number of buyers.
+    """
+    half_lives = f"(unix_micros(purchase_ts) - unix_micros(event_timestamp)) / {half_life_days * MICROS_PER_DAY}"
+    per_channel = candidates.groupBy("customer_id", "utm_source", "utm_medium").agg(
+        *exprs("count(*) AS touches", f"sum(pow(0.5, {half_lives})) AS weight")
+    )
+    per_channel = materialize(per_channel, "channels")
+    per_buyer = per_channel.groupBy("customer_id").agg(*exprs("sum(touches) AS all_touches", "sum(weight) AS all_weight"))
+    return (
+        lookup(per_channel, per_buyer, ["customer_id"])
+        .groupBy("utm_source", "utm_medium")
+        .agg(
+            *exprs(
+                "sum(touches) AS touches",
+                "count(*) AS buyers_touched",
+                "sum(touches / all_touches) AS linear_credit",
+                "sum(weight / all_weight) AS time_decay_credit",
+            )
+        )
+    )
+
+
 def rule_bias(touches: DataFrame, first_purchases: DataFrame, lookback_days: int) -> DataFrame:
     """Buyers by the channel that first touch, the purchase rule and plain last touch would each credit."""
     in_window = f"FILTER (WHERE {within_lookback(lookback_days)})"
@@ -148,7 +175,7 @@ def window_sensitivity(
     return first_purchases.join(credited, "customer_id", "left").selectExpr(f"array({rows}) AS rows").selectExpr("inline(rows)")
 
 
-def path_steps(touches: DataFrame, first_purchases: DataFrame) -> DataFrame:
+def path_steps(touches: DataFrame, first_purchases: DataFrame, hot: str | None = None) -> DataFrame:
     """How often customers step from state `a` to `b` on the way to their first purchase, as `count`.
 
     States are 'start', 'buy', 'lost', 'untagged' for a null source, and '=' followed by a source.
@@ -171,6 +198,7 @@ def path_steps(touches: DataFrame, first_purchases: DataFrame) -> DataFrame:
         keys=["customer_id"],
         order=["event_timestamp", "utm_source"],
         slice_by=hour_of("event_timestamp"),
+        hot=hot,
         totals={
             "previous": Running("max", "struct(event_timestamp, utm_source, state)", rows="before"),
             "position": Running("sum", "1"),
@@ -183,13 +211,13 @@ def path_steps(touches: DataFrame, first_purchases: DataFrame) -> DataFrame:
     return steps.where("b IS NOT NULL").groupBy("a", "b").count()
 
 
-def removal_effects(touches: DataFrame, first_purchases: DataFrame) -> DataFrame:
+def removal_effects(touches: DataFrame, first_purchases: DataFrame, hot: str | None = None) -> DataFrame:
     """Credit buyers to sources by the share of purchases that a Markov chain would lose without each.
 
     Removing a source loses exactly the walks that reach it and then go on to buy. Both probabilities
     follow from the chain's expected visits, so one solution serves all sources.
     """
-    steps = materialize(path_steps(touches, first_purchases), "steps")
+    steps = materialize(path_steps(touches, first_purchases, hot), "steps")
     departures = steps.groupBy("a").agg(*exprs("sum(count) AS touches", "sum(IF(b = 'buy', count, 0)) AS buyers"))
     visits = expected_visits(lookup(steps, departures, ["a"]).selectExpr("a", "b", "count / touches AS probability"))
     per_state = (

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termwise.marts import accounts, credit, executive, finance, marketing, product
-from termwise.models import end_of_day, snapshot
+from termwise.marts import accounts, credit, executive, finance, marketing, payments, product
+from termwise.models import snapshot
 from termwise.models.derived import Models
 from termwise.settings import DEFAULTS, Settings
 from termwise.sources.warehouse import Warehouse
@@ -39,10 +39,22 @@ def revenue_by_segment(spark: SparkSession, data_dir: str, settings: Settings =
     return finance.segment_revenue(models.purchases, models.customers)
 
 
+def net_revenue_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Revenue after the refunds and chargebacks that the purchase-based reports leave out."""
+    return payments.net_revenue(Models.from_folder(spark, data_dir, settings).payments, settings.as_of)
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of each month's failed payments were made good within two weeks, and the money lost."""
+    return payments.recovery(Models.from_folder(spark, data_dir, settings).payments, settings.as_of)
+
+
 def purchases_with_snapshot_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with the subscription version that the history of exports shows for that instant."""
     models = Models.from_folder(spark, data_dir, settings)
-    return finance.purchases_with_state(models.purchases, snapshot.history_of_exports(models.feeds["subscription_exports"]))
+    history = snapshot.history_of_exports(models.feeds["subscription_exports"])
+    hot = models.feeds.hot_customers("raw_transactions", "subscription_exports")
+    return finance.purchases_with_state(models.purchases, history, hot)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +65,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DE
 def renewal_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The MRR that comes up for renewal by week and plan, and how much of it has given notice."""
     models = Models.from_folder(spark, data_dir, settings)
-    return accounts.renewals(end_of_day.state_on(models.subscriptions_with_repeats, settings.as_of), models.newest_versions)
+    return accounts.renewals(models.current_states, models.newest_versions)
 
 
 def at_risk_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,6 +85,11 @@ def subscription_survival(spark: SparkSession, data_dir: str, settings: Settings
     return accounts.survival_curves(models.changes, models.acquisitions)
 
 
+def churn_winback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of the paying customers who cancelled in each month came back, how soon and at what MRR."""
+    return accounts.winbacks(Models.from_folder(spark, data_dir, settings).changes)
+
+
 def approx_rolling_active_subscriptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct subscriptions that were active on each day and in the 30 days up to it."""
     return accounts.rolling_active_subscriptions(Models.from_folder(spark, data_dir, settings).states, settings.as_of)
@@ -94,6 +111,11 @@ def activation_cohorts(spark: SparkSession, data_dir: str, settings: Settings =
     return product.activation(Models.from_folder(spark, data_dir, settings).touches_with_repeats, settings.as_of)
 
 
+def user_stickiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Daily, weekly and monthly active users for each day, to show whether use becomes a habit."""
+    return product.stickiness(Models.from_folder(spark, data_dir, settings).touches_with_repeats, settings.as_of)
+
+
 def campaign_efficiency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each campaign cost, against the customers and revenue that it first brought in."""
     models = Models.from_folder(spark, data_dir, settings)
@@ -111,6 +133,12 @@ def channel_payback(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return marketing.payback(models.customers, models.feeds["raw_channel_spend"], models.feeds["raw_subscription_events"])
 
 
+def cohort_lifetime_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The revenue that each month's new customers have really brought, to set against the estimated LTV."""
+    models = Models.from_folder(spark, data_dir, settings)
+    return marketing.realised_value(models.acquisitions, models.purchases, settings.as_of)
+
+
 def approx_campaign_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -128,7 +156,13 @@ def approx_time_to_purchase(spark: SparkSession, data_dir: str, settings: Settin
 def multi_purchase_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The marketing touch behind every purchase, not only a customer's first."""
     models = Models.from_folder(spark, data_dir, settings)
-    return credit.every_purchase(models.touches_with_repeats, models.purchases, settings.attribution_days)
+    hot = models.feeds.hot_customers("raw_events", "raw_transactions")
+    return credit.every_purchase(models.touches_with_repeats, models.purchases, settings.attribution_days, hot)
+
+
+def multi_touch_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """First purchases shared among all the touches before them, to show the channels that only assist."""
+    return credit.shared_credit(Models.from_folder(spark, data_dir, settings).purchase_candidates)
 
 
 def attribution_bias_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,4 +180,5 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str, settings: Settings
 def markov_source_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """First purchases credited to sources by their removal effect, as a check on the rule-based credit."""
     models = Models.from_folder(spark, data_dir, settings)
-    return credit.removal_effects(models.touches_with_repeats, models.first_purchases)
+    hot = models.feeds.hot_customers("raw_events")
+    return credit.removal_effects(models.touches_with_repeats, models.first_purchases, hot)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
 from termwise.functions.dates import local_date, month_start
+from termwise.operators.periods import fill_periods, periods_apart
 from termwise.operators.rows import stack
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 KB per sketch.
@@ -91,6 +94,45 @@ def payback(customers: DataFrame, channel_spend: DataFrame, ledger: DataFrame) -
     )
 
 
+def realised_value(acquisitions: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
+    """What the customers first touched in a month have paid by each later month, per channel group.
+
+    Purchases that precede a customer's first tracked touch count in the cohort's own month.
+    """
+    members = acquisitions.where(f"customer_id IS NOT NULL AND first_touch_date <= DATE '{as_of}'").select(
+        "customer_id",
+        month_start("first_touch_date").alias("cohort_month"),
+        F.expr("first_touch_channel_group AS channel_group"),
+    )
+    monthly = (
+        purchases.where(f"transaction_date <= DATE '{as_of}'")
+        .groupBy("customer_id", month_start("transaction_date").alias("paid_in"))
+        .agg(F.expr("sum(amount) AS amount"))
+        .selectExpr("*", "paid_in = min(paid_in) OVER (PARTITION BY customer_id) AS is_first")
+    )
+    # Each member is counted once in the cohort's own month; each payment in the month that it belongs to.
+    entries = members.join(monthly, "customer_id", "left").selectExpr(
+        "cohort_month",
+        "channel_group",
+        """stack(2, cohort_month, is_first IS NOT FALSE, false, NULL,
+                    greatest(cohort_month, paid_in), false, is_first, amount) AS (month, joins, buys, amount)""",
+    )
+    cohort = ["cohort_month", "channel_group"]
+    added = entries.groupBy(*cohort, "month").agg(
+        *exprs("count_if(joins) AS customers", "count_if(buys) AS buyers", "coalesce(sum(amount), 0) AS revenue")
+    )
+    so_far = "OVER (PARTITION BY cohort_month, channel_group ORDER BY month)"
+    return (
+        fill_periods(added, "month", as_of, cohort)
+        .selectExpr(
+            *cohort,
+            f"{periods_apart('month', 'cohort_month', 'month')} AS months_since",
+            *(f"sum({name}) {so_far} AS {name}" for name in ("customers", "buyers", "revenue")),
+        )
+        .selectExpr("*", "double(revenue) / customers AS revenue_per_customer")
+    )
+
+
 def reach_sketches(events: DataFrame) -> DataFrame:
     """Per campaign and month, the events and a HyperLogLog `sketch` of their users."""
     # Ids are hashed first because the sketch would ignore the empty text, which is an id like any other.

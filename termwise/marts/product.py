@@ -13,6 +13,10 @@ from termwise.functions.dates import hour_start, month_start, week_start
 from termwise.models.lifecycle import BY_CUSTOMER
 from termwise.operators.joins import lookup
 from termwise.operators.periods import fill_periods, periods_apart
+from termwise.operators.spans import distinct_per_day, join_days
+
+# The days, ending with the one reported, over which each count of users runs.
+USAGE_WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
 
 
 def trial_cohorts(changes: DataFrame) -> DataFrame:
@@ -106,6 +110,19 @@ def activation(touches: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def stickiness(touches: DataFrame, as_of: date) -> DataFrame:
+    """Exact daily, weekly and monthly active users, and the share of the month's users seen on the day."""
+    visits = touches.where(f"customer_id IS NOT NULL AND event_date <= DATE '{as_of}'")
+    streaks = join_days(visits.selectExpr("customer_id", "event_date AS date"), "customer_id")
+    lengths = ", ".join(map(str, USAGE_WINDOWS.values()))
+    # A user counts from the first day of a streak until the window has passed its last.
+    counted = streaks.selectExpr("*", f"explode(array({lengths})) AS length").withColumn(
+        "last_date", F.expr(f"least(date_add(last_date, length - 1), DATE '{as_of}')")
+    )
+    counts = {name: f"IF(length = {length}, days, 0)" for name, length in USAGE_WINDOWS.items()}
+    return distinct_per_day(counted, "customer_id", counts).selectExpr("*", "daily_users / monthly_users AS stickiness")
+
+
 def hourly_funnel(touches: DataFrame) -> DataFrame:
     """Events, funnel steps and distinct users per UTC hour and channel group."""
     return touches.groupBy(hour_start("event_timestamp").alias("hour_start"), channel_group("is_paid").alias("channel_group")).agg(

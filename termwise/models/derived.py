@@ -49,6 +49,11 @@ class Models:
         """One purchase per transaction id."""
         return staging.purchases(self.feeds["raw_transactions"], self.settings.timezone)
 
+    @cached_property
+    def payments(self) -> DataFrame:
+        """Purchases, refunds, chargebacks and failed payments."""
+        return staging.payments(self.feeds["raw_transactions"], self.settings.timezone)
+
     @cached_property
     def first_purchases(self) -> DataFrame:
         """When each customer first bought."""
@@ -84,6 +89,11 @@ class Models:
         """Each customer's end-of-day state, as spans."""
         return end_of_day.state_spans(self.subscriptions_with_repeats, self.settings.as_of)
 
+    @cached_property
+    def current_states(self) -> DataFrame:
+        """Each customer's state on the as-of day."""
+        return end_of_day.state_on(self.subscriptions_with_repeats, self.settings.as_of)
+
     @cached_property
     def changes(self) -> DataFrame:
         """State spans with their lifecycle changes."""
@@ -109,6 +119,12 @@ class Models:
         """Each known customer's first and trial touch."""
         return attribution.entry_touches(self.touches_with_repeats)
 
+    @cached_property
+    def purchase_candidates(self) -> DataFrame:
+        """The touches within the look-back before each customer's first purchase."""
+        lookback_days = self.settings.attribution_days
+        return attribution.purchase_candidates(self.touches_with_repeats, self.first_purchases, lookback_days)
+
     @cached_property
     def user_attribution(self) -> DataFrame:
         """The attribution table."""

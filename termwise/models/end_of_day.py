@@ -21,7 +21,11 @@ from termwise.settings import Settings
 from termwise.sources.tables import Layout, Table
 
 NAME = "subscriptions_eod_status"
-LAYOUT = Layout("date", cluster_by=("customer_id", "subscription_id"))
+LAYOUT = Layout(
+    partition_by="date",
+    cluster_by=("customer_id", "subscription_id"),
+    rarely_repeated=("customer_id", "subscription_id", "updated_at"),
+)
 COLUMNS = (
     "customer_id",
     "date",
@@ -73,19 +77,13 @@ def state_spans(
     Repeated versions do not change the result. One version's days may come as several spans.
     """
     contenders = term_spans(versions, as_of, since).withColumn("version", preference())
-    return greatest_per_day(contenders, per, "version").selectExpr(
-        *per,
-        "first_date",
-        "last_date",
-        *(f"version.{name}" for name in _TIE_BREAKS if name not in per),
-        f"{one_of('version.status', PAYING_STATUSES)} AS is_active",
-        "version.status = 'trialing' AS is_trial",
-    )
+    return _as_states(greatest_per_day(contenders, per, "version"))
 
 
 def state_on(versions: DataFrame, day: date) -> DataFrame:
     """The winning version of each customer on one day."""
-    return state_spans(versions, day, since=day).drop("first_date", "last_date")
+    covering = term_spans(versions, day, since=day)
+    return _as_states(covering.groupBy("customer_id").agg(F.max(preference()).alias("version")))
 
 
 def customer_days(states: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -93,6 +91,11 @@ def customer_days(states: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFr
     return to_days(states).selectExpr(*columns)
 
 
+def days_to_store(states: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """The same rows as `customer_days`, grouped so that each date is written as few files."""
+    return customer_days(spread_by_week(states, "customer_id"), columns)
+
+
 def rebuild(
     table: Table,
     versions: DataFrame,
@@ -103,7 +106,7 @@ def rebuild(
 ) -> None:
     """Replace the stored table with all days up to the as-of date."""
     states = state_spans(versions, settings.as_of)
-    table.replace(customer_days(spread_by_week(states), columns), run_id=run_id, grouped=True)
+    table.replace(days_to_store(states, columns), run_id=run_id)
 
 
 def merge_recent(
@@ -131,4 +134,15 @@ def merge_recent(
     since = date.fromisoformat(stored_days[-1]) - timedelta(days=settings.merge_lookback_days)
     window = [day for day in stored_days if since <= date.fromisoformat(day) <= settings.as_of]
     merged = merge_spans(table.read(window), state_spans(versions, settings.as_of, since), ["customer_id"])
-    table.update(customer_days(spread_by_week(merged), columns), replacing=window, run_id=run_id, grouped=True)
+    table.update(days_to_store(merged, columns), replacing=window, run_id=run_id)
+
+
+def _as_states(winners: DataFrame) -> DataFrame:
+    """Unpack the winning `version`, and say whether it pays or is a trial."""
+    kept = [name for name in winners.columns if name != "version"]
+    return winners.selectExpr(
+        *kept,
+        *(f"version.{name}" for name in _TIE_BREAKS if name not in kept),
+        f"{one_of('version.status', PAYING_STATUSES)} AS is_active",
+        "version.status = 'trialing' AS is_trial",
+    )

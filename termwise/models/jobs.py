@@ -90,8 +90,7 @@ def touch_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def purchase_touch_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every touch within the look-back before a customer's first purchase, to explain its attribution."""
-    models = Models.from_folder(spark, data_dir, settings)
-    return attribution.purchase_candidates(models.touches_with_repeats, models.first_purchases, settings.attribution_days)
+    return Models.from_folder(spark, data_dir, settings).purchase_candidates
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +100,8 @@ def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def customer_day_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The competing versions of each contested customer-day, in the order in which they are preferred."""
-    return coverage.contested_days(Models.from_folder(spark, data_dir, settings).subscriptions, settings.as_of)
+    models = Models.from_folder(spark, data_dir, settings)
+    return coverage.contested_days(models.subscriptions, settings.as_of, models.feeds.hot_customers("raw_subscriptions"))
 
 
 def parallel_subscription_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

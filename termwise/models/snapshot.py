@@ -38,7 +38,7 @@ def take_snapshot(table: Table, raw: DataFrame, run_at: datetime, *, close_missi
         versions = advance_history(latest, source, "subscription_id", "updated_at", run_at, close_missing=close_missing)
     else:
         versions = start_history(source, "updated_at")
-    table.update(versions.selectExpr("*", _SCD_ID), replacing=["true"], run_id=to_micros(run_at), grouped=True)
+    table.update(versions.selectExpr("*", _SCD_ID), replacing=["true"], run_id=to_micros(run_at))
 
 
 def pending_exports(table: Table, exports: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:

@@ -1,10 +1,2 @@
 -- The latest statement of each purchase.
-SELECT transaction_id, customer_id, raw.transaction_date AS transaction_timestamp,
-       timezone((SELECT timezone FROM settings), raw.transaction_date)::DATE AS transaction_date,
-       amount, 'purchase' AS type
-FROM raw_transactions AS raw
-WHERE lower(raw.type) = 'purchase'
-QUALIFY row_number() OVER (
-    PARTITION BY transaction_id
-    ORDER BY raw.transaction_date DESC NULLS LAST, amount DESC NULLS LAST, customer_id DESC NULLS LAST
-) = 1
+SELECT * FROM $stage_payments WHERE type = 'purchase'

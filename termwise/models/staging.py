@@ -34,20 +34,25 @@ def subscriptions(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool =
 
 def purchases(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
     """One purchase per transaction id. A refund under the same id removes nothing."""
-    records = raw.where("lower(type) = 'purchase'").select(
+    return payments(raw.where("lower(type) = 'purchase'"), timezone)
+
+
+def payments(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
+    """One record per transaction id and `type`, which is in lower case."""
+    records = raw.select(
         "transaction_id",
         "customer_id",
         F.expr("transaction_date AS transaction_timestamp"),
         local_date("transaction_date", timezone).alias("transaction_date"),
         "amount",
-        F.expr("'purchase' AS type"),
+        F.expr("lower(type) AS type"),
     )
     return latest_statements(records)
 
 
 def latest_statements(records: DataFrame) -> DataFrame:
-    """Of the statements of each purchase, the latest, then the largest."""
-    return keep_greatest(records, ["transaction_id"], ["transaction_timestamp", "amount", "customer_id"])
+    """Of the statements of each payment, the latest, then the largest."""
+    return keep_greatest(records, ["transaction_id", "type"], ["transaction_timestamp", "amount", "customer_id"])
 
 
 def spend(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ _ORIGIN = 1 << 61
 _END_OF_TIME = (1 << 62) - 1
 
 
-def valid_at(points: DataFrame, intervals: DataFrame, key: str, instant: str, value: str) -> DataFrame:
+def valid_at(
+    points: DataFrame, intervals: DataFrame, key: str, instant: str, value: str, hot: str | None = None
+) -> DataFrame:
     """Add to each point how many intervals of its key hold at its instant, and their greatest value.
 
     `points` are distinct rows. An interval holds from `valid_from` up to, but not including,
@@ -60,6 +62,7 @@ def valid_at(points: DataFrame, intervals: DataFrame, key: str, instant: str, va
         keys=[key, "_level", "_cell"],
         order=["_position", "_is_point"],
         slice_by=f"_position DIV {MICROS_PER_HOUR}",
+        hot=hot,
         totals={"matches": Running("sum", "IF(_is_point, 0, 1)"), "greatest": Running("max", value)},
     )
     return (

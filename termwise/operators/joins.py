@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.operators.sizing import fits_broadcast
+from termwise.operators.skew import frequent_keys, key_hash
 
 # A key gets one salt per this many rows, which also bounds the copies of its dimension row.
 ROWS_PER_SALT = 1_000
-# Any key outside the most frequent ten thousand holds less than 0.01% of the rows.
-SALTED_KEYS = 10_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,19 +27,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
 
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     tasks = facts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    hot_keys = F.broadcast(
-        facts.groupBy(F.expr(key_hash))
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(SALTED_KEYS)
-        .selectExpr("_key_hash", f"least(ceil(count / {ROWS_PER_SALT}), 4 * {tasks}) AS _salts")
+    salts = F.broadcast(
+        frequent_keys(facts, keys, ROWS_PER_SALT).selectExpr(
+            "key_hash AS _key_hash", f"least(ceil(count / {ROWS_PER_SALT}), 4 * {tasks}) AS _salts"
+        )
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.selectExpr("*", key_hash).join(hot_keys, "_key_hash", "left")
+        with_salts = side.selectExpr("*", f"{key_hash(keys)} AS _key_hash").join(salts, "_key_hash", "left")
         return with_salts.selectExpr(*side.columns, f"{salt} AS _salt")
 
     # The partition number separates exact copies and, unlike a random number, is the same on retry.
@@ -63,4 +58,6 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     packed = f"struct({', '.join(keys.columns)}) AS _key"
     wanted = keys.distinct().selectExpr(packed)
-    return rows.selectExpr("*", packed).join(F.broadcast(wanted) if fits_broadcast(keys) else wanted, "_key", how).drop("_key")
+    if fits_broadcast(keys):
+        wanted = F.broadcast(wanted)
+    return rows.selectExpr("*", packed).join(wanted, "_key", how).drop("_key")

@@ -1,4 +1,4 @@
-"""Months and weeks: cutting spans along them, and closing the gaps in a report."""
+"""Months, weeks and days: cutting spans along them, and closing the gaps in a report."""
 
 from __future__ import annotations
 
@@ -8,17 +8,18 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-Unit = Literal["month", "week"]
+Unit = Literal["month", "week", "day"]
 
 _DISTANCE = {
     "month": "(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})",
     "week": "int(datediff({later}, {earlier}) DIV 7)",
+    "day": "datediff({later}, {earlier})",
 }
-_ADVANCE = {"month": "add_months(month, _steps)", "week": "date_add(week, 7 * _steps)"}
+_ADVANCE = {"month": "add_months(month, _steps)", "week": "date_add(week, 7 * _steps)", "day": "date_add(day, _steps)"}
 
 
 def periods_apart(unit: Unit, earlier: str, later: str) -> str:
-    """SQL for the number of months or weeks from the period that starts on `earlier` to that of `later`."""
+    """SQL for the number of periods from the one that starts on `earlier` to that of `later`."""
     return _DISTANCE[unit].format(earlier=earlier, later=later)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from termwise.functions.columns import exprs
 from termwise.functions.dates import MICROS_PER_HOUR
+from termwise.operators.skew import NO_HOT_KEYS, hot_keys
 
 _FRAMES = {
     "so_far": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
@@ -31,10 +32,15 @@ class Running:
     value: str
     rows: Literal["so_far", "before", "all"] = "so_far"
 
+    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for the aggregate as a plain window function."""
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {_FRAMES[self.rows]}"
+        return f"{self.function}({self.value}) OVER ({window})"
+
     def combine(self, carried: str, local: str) -> str:
         """SQL that joins the total from other slices with the total within a row's own."""
         if self.rows == "all":
-            return f"coalesce({carried}, {local})"
+            return carried
         if self.function == "sum":
             return f"coalesce({carried} + {local}, {carried}, {local})"
         return f"greatest({carried}, {local})"
@@ -49,35 +55,36 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    slice_by: str,
     totals: Mapping[str, Running],
+    *,
+    slice_by: str,
+    hot: str | None = None,
 ) -> DataFrame:
-    """Add running aggregates per key, as a window would, without sending a key to a single task.
+    """Add running aggregates per key, as a window would, without sending a hot key to a single task.
+
+    Ordinary keys take a plain window. Hot ones are cut into slices by `slice_by`, which is SQL that
+    never decreases along `order`, such as the hour of a timestamp. Null is a key like any other.
 
-    `slice_by` is SQL that never decreases along `order`, such as the hour of a timestamp. Rows meet
-    only within a slice. Each slice is also reduced to one row of totals, and a window over those
-    gives what every slice carries over from the others. Null is a key like any other.
+    `hot` is a condition from `skew.hot_keys`, for callers that can count the keys more cheaply than
+    by computing `rows`. It affects only where the work is done, never the result.
     """
-    sliced = rows.selectExpr(
-        "*",
-        f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice",
-        *(f"{total.value} AS _{name}" for name, total in totals.items()),
-    )
-    across = "PARTITION BY _slice.key ORDER BY _slice.position"
-    within = f"PARTITION BY _slice ORDER BY {', '.join(order)}"
+    hot = hot or hot_keys(rows, keys)
+    windows = (f"{total.over(keys, order)} AS {name}" for name, total in totals.items())
+    ordinary = rows.where(f"NOT ({hot})").selectExpr("*", *windows)
+    if hot == NO_HOT_KEYS:
+        return ordinary
+    sliced = rows.where(hot).selectExpr("*", f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice")
+    return ordinary.unionByName(_in_slices(sliced, order, totals).drop("_slice"))
+
+
+def _in_slices(sliced: DataFrame, order: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+    """Rows meet only within a slice. A window over one row per slice gives what each carries over from the others."""
     per_slice, carried, local, combined = [], [], [], []
     for name, total in totals.items():
-        aggregate = f"{total.function}(_{name})"
-        other_slices = _FRAMES["all" if total.rows == "all" else "before"]
-        per_slice.append(f"{aggregate} AS _{name}")
-        carried.append(f"{aggregate} OVER ({across} {other_slices}) AS _carried_{name}")
-        local.append(f"{aggregate} OVER ({within} {_FRAMES[total.rows]}) AS _local_{name}")
+        other_slices = Running(total.function, name, "all" if total.rows == "all" else "before")
+        per_slice.append(f"{total.function}({total.value}) AS {name}")
+        carried.append(f"{other_slices.over(['_slice.key'], ['_slice.position'])} AS _carried_{name}")
+        local.append(f"{total.over(['_slice'], order)} AS _local_{name}")
         combined.append(f"{total.combine(f'_carried_{name}', f'_local_{name}')} AS {name}")
-
-    carries = (
-        sliced.groupBy("_slice")
-        .agg(*exprs(*per_slice))
-        .selectExpr("_slice", f"count(*) OVER ({across} {_FRAMES['all']}) AS _slices", *carried)
-        .where("_slices > 1")
-    )
-    return sliced.selectExpr("*", *local).join(carries, "_slice", "left").selectExpr(*rows.columns, *combined)
+    carries = sliced.groupBy("_slice").agg(*exprs(*per_slice)).selectExpr("_slice", *carried)
+    return sliced.selectExpr("*", *local).join(carries, "_slice").selectExpr(*sliced.columns, *combined)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
+from termwise.operators.running import Running, with_running
 from termwise.operators.sizing import colocate, spread
 
 # Short enough that no shift or carry reaches the sign bit.
@@ -31,24 +32,36 @@ def from_days(days: DataFrame) -> DataFrame:
     return days.selectExpr("* EXCEPT (date)", "date AS first_date", "date AS last_date")
 
 
+def join_days(days: DataFrame, key: str) -> DataFrame:
+    """Rows with a `date` as spans of consecutive days on which all other columns are equal.
+
+    Repeated rows count once. Rows with a null key are not known to belong together, and each stays a
+    span of its own.
+    """
+    others = [name for name in days.columns if name != "date"]
+    offset = f"pmod(unix_date(date), {BLOCK_DAYS})"
+    day_sets = (
+        days.groupBy(*others, *exprs(f"unix_date(date) - {offset} AS block", f"IF({key} IS NULL, date, NULL) AS _day"))
+        .agg(*exprs(f"bit_or(shiftleft(1L, {offset})) AS days", "count(*) AS _rows"))
+        .selectExpr("*", "explode(sequence(1, IF(_day IS NULL, 1, _rows)))")
+    )
+    return from_day_sets(day_sets.select(*others, "block", "days"))
+
+
 def to_days(spans: DataFrame) -> DataFrame:
     """One row for each `date` of each span."""
     offsets = spans.selectExpr("*", "explode(sequence(0, datediff(last_date, first_date))) AS _offset")
     return offsets.selectExpr("* EXCEPT (_offset)", "date_add(first_date, _offset) AS date")
 
 
-def spread_by_week(spans: DataFrame) -> DataFrame:
-    """Cut spans into weeks and group the pieces by week.
+def spread_by_week(spans: DataFrame, key: str) -> DataFrame:
+    """Cut spans into weeks, group the pieces by week and order them by a key.
 
-    Expanding the result gives days that are ready for a write partitioned by date, for a shuffle
-    of one row per week instead of one per day.
+    Expanding the result gives days that are ready for a write partitioned by date and clustered by
+    that key. The shuffle moves one row per week instead of one per day, and the writer's own sort
+    finds each day's rows already in order.
     """
-    pieces = spans.selectExpr("*", f"{_blocks(7)} AS _week").selectExpr(
-        "* EXCEPT (first_date, last_date)",
-        "greatest(first_date, date_from_unix_date(_week)) AS first_date",
-        "least(last_date, date_from_unix_date(_week + 6)) AS last_date",
-    )
-    return spread(pieces, "_week").drop("_week")
+    return spread(_by_week(spans), "_week").sortWithinPartitions(key, "_week").drop("_week")
 
 
 def to_day_sets(spans: DataFrame) -> DataFrame:
@@ -102,24 +115,28 @@ def greatest_per_day(spans: DataFrame, keys: Sequence[str], value: str) -> DataF
     window that follows is bounded by the calendar.
     """
     contenders = to_day_sets(spans).groupBy(*keys, "block", "days").agg(F.expr(f"max({value}) AS {value}"))
-    taken = _earlier_days(keys, order=f"{value} DESC, days")
-    won = colocate(contenders, *keys).selectExpr(*keys, value, "block", f"days & ~{taken} AS days")
+    taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(keys)}, block ORDER BY {value} DESC, days
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    won = colocate(contenders, *keys).selectExpr(*keys, value, "block", f"days & ~coalesce({taken}, 0) AS days")
     return from_day_sets(won)
 
 
-def overlapping_parts(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut spans down to the days that another span of the same key covers too. Null is a key."""
-    shape = f"struct({', '.join(keys)}, block, days) AS _shape"
-    day_sets = to_day_sets(spans)
-    shared = (
-        day_sets.groupBy(*keys, "block", "days")
-        .count()
-        .selectExpr("*", f"IF(count > 1, days, days & {_earlier_days(keys, order='days')}) AS _again")
-        .selectExpr(shape, f"days & bit_or(_again) OVER (PARTITION BY {', '.join(keys)}, block) AS _shared")
-        .where("_shared != 0")
-    )
-    cut = day_sets.selectExpr("* EXCEPT (days)", shape).join(shared, "_shape")
-    return from_day_sets(cut.drop("_shape").withColumnRenamed("_shared", "days"))
+def ranked_per_day(spans: DataFrame, key: str, value: str, *, slice_by: str, hot: str | None = None) -> DataFrame:
+    """One row for each `date` of each span, with the key's `rivals` on that day and its `rank` among them.
+
+    The greatest `value` has rank 1. Spans are ranked a week at a time, with one counter per day, so
+    single days are never shuffled. `slice_by` and `hot` are as in `running.with_running`.
+    """
+    week = range(7)
+    covers = [f"int(_week + {day} BETWEEN unix_date(first_date) AND unix_date(last_date))" for day in week]
+    counters = {f"_{rows}_{day}": Running("sum", covers[day], rows) for rows in ("before", "all") for day in week}
+    counted = with_running(_by_week(spans), [key, "_week"], [value], counters, slice_by=slice_by, hot=hot)
+
+    def on_the_day(rows: str) -> str:
+        return f"CASE unix_date(date) - _week {' '.join(f'WHEN {day} THEN _{rows}_{day}' for day in week)} END"
+
+    days = to_days(counted).selectExpr(key, "date", value, f"{on_the_day('all')} AS rivals", f"{on_the_day('before')} AS _below")
+    return days.selectExpr("* EXCEPT (_below)", "rivals - coalesce(_below, 0) AS rank")
 
 
 def distinct_per_day(spans: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:
@@ -172,8 +189,10 @@ def _blocks(length: int) -> str:
     return f"explode(sequence({first_block}, unix_date(last_date), {length}))"
 
 
-def _earlier_days(keys: Sequence[str], order: str) -> str:
-    """SQL for the union of the day sets that come before this one in its key and block."""
-    return f"""coalesce(bit_or(days) OVER (
-        PARTITION BY {", ".join(keys)}, block ORDER BY {order}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"""
+def _by_week(spans: DataFrame) -> DataFrame:
+    """Spans cut into pieces that each lie within the seven days from the day number `_week`."""
+    return spans.selectExpr("*", f"{_blocks(7)} AS _week").selectExpr(
+        "* EXCEPT (first_date, last_date)",
+        "greatest(first_date, date_from_unix_date(_week)) AS first_date",
+        "least(last_date, date_from_unix_date(_week + 6)) AS last_date",
+    )

@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from termwise.models import attribution, end_of_day, lifecycle, metrics, staging
-from termwise.operators.spans import from_days
+from termwise.operators.spans import join_days
 from termwise.settings import Settings
 
 # What a build can be limited to. Some domains and areas are reserved and own no model yet.
@@ -52,7 +52,7 @@ class Model:
 
 
 def _enriched(settings: Settings, days: DataFrame) -> DataFrame:
-    return lifecycle.enriched_days(lifecycle.with_changes(from_days(days), settings.reactivation_days))
+    return lifecycle.enriched_days(lifecycle.with_changes(join_days(days, "customer_id"), settings.reactivation_days))
 
 
 def _attribution(settings: Settings, events: DataFrame, purchases: DataFrame) -> DataFrame:

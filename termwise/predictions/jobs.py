@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.functions.columns import literal
 from termwise.functions.dates import MICROS_PER_DAY, end_of_utc_day, to_micros
-from termwise.models import end_of_day
 from termwise.models.derived import Models
 from termwise.predictions import accounts, leads, signups
 from termwise.predictions.evaluation import evaluate
@@ -89,8 +88,7 @@ def _score_accounts(models: Models, probability: str, outcome: str) -> DataFrame
     observed = materialize(accounts.observations(known, ACCOUNT_HORIZON_MONTHS, ACCOUNT_TRAINING_MONTHS), "accounts")
     current = observed.where(f"observed_on = {literal(known.settings.as_of)}").select("customer_id", "mrr", "traits")
     scored = Scorecard.fit(observed, outcome).score(current, probability)
-    later = end_of_day.state_on(models.subscriptions_with_repeats, models.settings.as_of)
-    return accounts.with_outcome(scored, later, outcome)
+    return accounts.with_outcome(scored, models.current_states, outcome)
 
 
 def _publish(warehouse: Warehouse, name: str, scores: DataFrame, probability: str, outcome: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Alerts on the business figures themselves: sudden moves in the KPIs and gaps in spend."""
+"""Alerts on the business figures themselves: sudden moves in KPIs and volumes, and gaps in spend."""
 
 from __future__ import annotations
 
@@ -8,7 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termwise.functions.dates import local_date
 from termwise.functions.money import MONEY, minus
+from termwise.operators.periods import fill_periods
+from termwise.operators.rows import stack
+from termwise.sources.feeds import LOADED_AT, Feeds
 
 WATCHED_KPIS = ("daily_active_subscriptions", "net_mrr_change", "churned_subscriptions")
 
@@ -16,20 +20,38 @@ WATCHED_KPIS = ("daily_active_subscriptions", "net_mrr_change", "churned_subscri
 _ROUNDING = 1e-14
 
 
-def weekday_anomalies(
-    kpis: DataFrame,
-    metrics: Sequence[str] = WATCHED_KPIS,
-    *,
-    weeks: int = 8,
-    min_weeks: int = 4,
-    deviations: float = 3,
-) -> DataFrame:
-    """Judge each day's metrics against the same weekday of the preceding `weeks`.
+def kpi_anomalies(kpis: DataFrame, metrics: Sequence[str] = WATCHED_KPIS) -> DataFrame:
+    """Some columns of the daily KPIs, each judged against its weekday baseline."""
+    return weekday_anomalies(by_metric(kpis, metrics, "value"))
+
+
+def volume_anomalies(feeds: Feeds, as_of: date) -> DataFrame:
+    """The rows that each feed loaded per UTC day, judged against its weekday baseline.
+
+    Freshness is satisfied by a single new row. This notices a day that arrived only in part, or twice.
+    """
+    loads = stack(
+        feeds[name].select(local_date(F.expr(loaded_at)).alias("day"), F.lit(name).alias("metric"))
+        for name, loaded_at in LOADED_AT.items()
+    )
+    counts = loads.where(f"day <= DATE '{as_of}'").groupBy("metric", "day").count()
+    volumes = fill_periods(counts, "day", as_of, ["metric"])
+    judged = weekday_anomalies(volumes.selectExpr("day AS date", "metric", f"CAST(count AS {MONEY}) AS value"))
+    return judged.withColumnsRenamed({"metric": "source_name", "value": "loaded_rows"})
+
+
+def by_metric(kpis: DataFrame, metrics: Sequence[str], value: str) -> DataFrame:
+    """One row per `date` and `metric`, with the figure as an exact decimal in the column `value`."""
+    alike = kpis.selectExpr("date", *(f"CAST({name} AS {MONEY}) AS {name}" for name in metrics))
+    return alike.unpivot("date", list(metrics), "metric", value)
+
+
+def weekday_anomalies(figures: DataFrame, *, weeks: int = 8, min_weeks: int = 4, deviations: float = 3) -> DataFrame:
+    """Judge the `value` of each `date` and `metric` against the same weekday of the preceding `weeks`.
 
     The `finding` is 'drop' or 'spike' beyond so many standard deviations, 'normal' within them, and
     'no_baseline' if fewer than `min_weeks` of those days exist.
     """
-    values = kpis.selectExpr("date", *(f"CAST({name} AS {MONEY}) AS {name}" for name in metrics))
     earlier_weeks = f"""(PARTITION BY metric, weekday(date) ORDER BY unix_date(date)
         RANGE BETWEEN {7 * weeks} PRECEDING AND 7 PRECEDING)"""
     # The baseline is taken relative to the day's own value while still exact. Large totals that barely
@@ -37,8 +59,7 @@ def weekday_anomalies(
     offsets = F.transform("baseline", lambda earlier: minus(earlier, "value").cast("double"))
     limit = f"{deviations}D * (1 + {_ROUNDING}D) * baseline_stddev"
     return (
-        values.unpivot("date", list(metrics), "metric", "value")
-        .selectExpr(
+        figures.selectExpr(
             "*",
             f"collect_list(value) OVER {earlier_weeks} AS baseline",
             f"double(sum(value) OVER {earlier_weeks}) AS baseline_total",

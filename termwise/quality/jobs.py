@@ -6,12 +6,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.functions.dates import end_of_utc_day
 from termwise.models import attribution, end_of_day, lifecycle, metrics
 from termwise.models.derived import Models
 from termwise.operators.rows import stack
-from termwise.quality import anomalies, audits, freshness, quarantine
+from termwise.quality import anomalies, audits, consistency, freshness, quarantine
 from termwise.quality.checks import check_report
 from termwise.quality.declared import CHECKS, NO_NEGATIVE_MRR
+from termwise.session import side_by_side
 from termwise.settings import DEFAULTS, Settings
 from termwise.sources.feeds import Feeds
 from termwise.sources.warehouse import Warehouse
@@ -49,12 +51,14 @@ def quarantine_staged_rows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store each staging model split into cleared and quarantined rows, and count the rows per reason."""
-    warehouse = Warehouse(spark, output_dir)
-    counts = []
-    for name, rows in _staging_models(spark, data_dir, settings).items():
-        stored = stack(quarantine.split(warehouse.table(f"{name}_screened", quarantine.LAYOUT), rows, CHECKS[name]))
-        counts.append(stored.selectExpr(f"'{name}' AS model_name", "reason"))
-    return stack(counts).groupBy("model_name", "reason").count().withColumnRenamed("count", "records")
+    warehouse, staged = Warehouse(spark, output_dir), _staging_models(spark, data_dir, settings)
+
+    def screen(name: str) -> DataFrame:
+        table = warehouse.table(f"{name}_screened", quarantine.LAYOUT)
+        return stack(quarantine.split(table, staged[name], CHECKS[name])).selectExpr(f"'{name}' AS model_name", "reason")
+
+    reasons = stack(side_by_side(spark, screen, staged))
+    return reasons.groupBy("model_name", "reason").count().withColumnRenamed("count", "records")
 
 
 def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,7 +81,12 @@ def freshness_escalations(
 def kpi_weekday_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag drops and spikes in active subscriptions, MRR change and churn against earlier same weekdays."""
     changes = Models.from_folder(spark, data_dir, settings).changes
-    return anomalies.weekday_anomalies(metrics.subscription_activity(changes))
+    return anomalies.kpi_anomalies(metrics.subscription_activity(changes))
+
+
+def feed_volume_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Flag the days on which a raw feed loaded far fewer or more rows than on earlier same weekdays."""
+    return anomalies.volume_anomalies(Feeds.from_folder(spark, data_dir), settings.as_of)
 
 
 def spend_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,6 +118,26 @@ def mrr_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ledger_breaks(Feeds.from_folder(spark, data_dir)["raw_subscription_events"])
 
 
+def ledger_billing_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The customers for whom the hand-kept MRR ledger and the billing feed disagree on the as-of day."""
+    models = Models.from_folder(spark, data_dir, settings)
+    ledger = models.feeds["raw_subscription_events"]
+    return consistency.ledger_differences(ledger, models.current_states, end_of_utc_day(settings.as_of))
+
+
+def kpi_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The daily subscription figures reported at last month's close that late rows have changed since."""
+    models = Models.from_folder(spark, data_dir, settings)
+    then = models.months_back(1)
+    with_hindsight = Models(models.feeds, then.settings)
+    return consistency.restatements(*(metrics.subscription_activity(state.changes) for state in (then, with_hindsight)))
+
+
+def snapshot_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes between billing exports that the subscription history misses or misreads."""
+    return consistency.unseen_changes(Feeds.from_folder(spark, data_dir)["subscription_exports"])
+
+
 def _staging_models(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
     models = Models.from_folder(spark, data_dir, settings)
     return {

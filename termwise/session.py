@@ -1,11 +1,17 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Starting a Spark session, and keeping one busy. The library works with any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,3 +26,13 @@ def start_session(master: str | None = None, options: Mapping[str, str] | None =
     """Start or join a session. Sizing is left to `options` and to the cluster's own defaults."""
     builder = SparkSession.builder.appName("termwise").config(map={**_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Do independent pieces of work at once, so that their Spark jobs share the cluster.
+
+    All of them run to their end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        tasks = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [task.result() for task in tasks]

@@ -10,9 +10,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from termwise.functions.dates import end_of_utc_day, to_micros
+from termwise.functions.columns import literal
+from termwise.functions.dates import end_of_utc_day
 from termwise.functions.money import MONEY
-from termwise.operators.rows import conform
+from termwise.operators.rows import conform, stack
+from termwise.operators.skew import hot_keys
 
 _SUBSCRIPTION = f"""subscription_id string, customer_id string, plan_id string, status string,
     current_term_start timestamp, current_term_end timestamp, mrr {MONEY}, updated_at timestamp"""
@@ -80,5 +82,10 @@ class Feeds:
 
     def loaded_by(self, day: date) -> Feeds:
         """The feeds as they stood at the end of a UTC day. Rows without a load time are left out."""
-        cutoff = f"timestamp_micros({to_micros(end_of_utc_day(day))})"
+        cutoff = literal(end_of_utc_day(day))
         return self.where(**{name: f"{loaded_at} < {cutoff}" for name, loaded_at in LOADED_AT.items()})
+
+    def hot_customers(self, *names: str) -> str:
+        """The SQL condition that `customer_id` has too many rows in these feeds for one task. Reads only the ids."""
+        ids = (self[name].withColumnRenamed("user_id", "customer_id").select("customer_id") for name in names)
+        return hot_keys(stack(ids), ["customer_id"])

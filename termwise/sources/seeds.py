@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.operators.rows import stack
+from termwise.session import side_by_side
 from termwise.sources.feeds import SCHEMAS
 from termwise.sources.warehouse import Warehouse
 
@@ -28,7 +29,9 @@ def load_seeds(csv_dir: str, warehouse: Warehouse) -> DataFrame:
 
     Returns the stored rows of all the tables together, each with its `seed_name`.
     """
-    stored = {
-        name: warehouse.store(name, read_seed(warehouse.spark, f"{csv_dir}/{name}.csv", SCHEMAS[name])) for name in SEEDS
-    }
-    return stack(rows.selectExpr(f"'{name}' AS seed_name", "*") for name, rows in stored.items())
+
+    def load(name: str) -> DataFrame:
+        stored = warehouse.store(name, read_seed(warehouse.spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]))
+        return stored.selectExpr(f"'{name}' AS seed_name", "*")
+
+    return stack(side_by_side(warehouse.spark, load, SEEDS))

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termwise.operators.rows import conform, stack
-from termwise.operators.sizing import spread
 from termwise.sources.journal import Folder, Journal
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -41,11 +40,13 @@ class Layout:
             plain enough to be folder names: dates, months, flags.
         derived_as: SQL for that column where it is not one of the table's own. Readers never see it.
         cluster_by: The columns by which each file is sorted.
+        rarely_repeated: Columns for which Parquet need not try to build a dictionary.
     """
 
     partition_by: str | None = None
     derived_as: str | None = None
     cluster_by: tuple[str, ...] = ()
+    rarely_repeated: tuple[str, ...] = ()
 
     @classmethod
     def monthly(cls, day: str, *cluster_by: str) -> Layout:
@@ -66,10 +67,11 @@ class _Write:
 
 
 class Table:
-    """A stored table, as of when it was opened or last written through this object.
+    """A stored table, as of when it was opened or last written through this object. Only writers need its layout.
 
     A table has one writer at a time: publishing on top of a version that is no longer the newest
-    raises FileExistsError.
+    raises FileExistsError. Writing adds no shuffle, so each task makes one file per partition that it
+    holds; where partitions are many, group the rows first.
 
     Attributes:
         version: The number of the published version, 0 if there is none.
@@ -112,21 +114,18 @@ class Table:
             ]
         return stack(conform(scan, self._schema, fill_missing=True) for scan in scans or [self.spark.range(0)])
 
-    def replace(self, rows: DataFrame, *, run_id: int | None = None, grouped: bool = False) -> None:
-        """Publish `rows` as the whole table.
+    def replace(self, rows: DataFrame, *, run_id: int | None = None) -> None:
+        """Publish `rows` as the whole table."""
+        self._publish(rows, [], run_id)
 
-        With `grouped`, the rows of each partition already lie together and are not shuffled again.
-        """
-        self._publish(rows, [], run_id, grouped)
-
-    def update(
-        self, rows: DataFrame, *, replacing: Collection[str] = (), run_id: int | None = None, grouped: bool = False
-    ) -> None:
+    def update(self, rows: DataFrame, *, replacing: Collection[str] = (), run_id: int | None = None) -> None:
         """Drop the partitions named in `replacing` and add `rows`, leaving all other files as they are.
 
         The table takes the columns of `rows`: in the kept files a new column reads as null, and a
         removed one is gone for good.
         """
+        if self.layout.partition_by != self._partition_by:
+            raise ValueError(f"{self.path} is partitioned by {self._partition_by}; replace it to change that")
         names, dropped = {*rows.columns, self.layout.partition_by}, set(replacing)
         kept = [
             _Write(
@@ -136,7 +135,7 @@ class Table:
             )
             for write in self._writes
         ]
-        self._publish(rows, kept, run_id, grouped)
+        self._publish(rows, kept, run_id)
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced data, and writes that are unfinished."""
@@ -146,19 +145,20 @@ class Table:
             folder = f"{self.path}/data/{name}"
             if name not in writes:
                 unused.append(folder)
-            elif self.layout.partition_by:
+            elif self._partition_by:
                 stored = {f"{folder}/{child}" for child in Folder(self.spark, folder).names()}
                 unused += sorted(stored.difference(self._folders(writes[name])))
         return unused
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write arranged rows to a folder that nobody reads yet."""
-        rows.write.parquet(folder, partitionBy=self.layout.partition_by)
+        options = {f"parquet.enable.dictionary#{name}": False for name in self.layout.rarely_repeated}
+        rows.write.options(**options).parquet(folder, partitionBy=self.layout.partition_by)
 
-    def _publish(self, rows: DataFrame, kept: list[_Write], run_id: int | None, grouped: bool) -> None:
+    def _publish(self, rows: DataFrame, kept: list[_Write], run_id: int | None) -> None:
         name = f"write={uuid4().hex}"
         folder = f"{self.path}/data/{name}"
-        arranged = self._arrange(rows, grouped)
+        arranged = self._arrange(rows)
         self.write_files(arranged, folder)
         partitions = None
         if self.layout.partition_by:
@@ -166,23 +166,26 @@ class Table:
         writes = [*kept, _Write(name, dict(arranged.dtypes), partitions)]
         record = {
             "run_id": run_id,
+            "partition_by": self.layout.partition_by,
             "schema": json.loads(rows.schema.json()),
             "writes": [asdict(write) for write in writes if write.partitions != []],
         }
         self._versions.add(self.version + 1, record)
         self._adopt(self.version + 1, record)
 
-    def _arrange(self, rows: DataFrame, grouped: bool) -> DataFrame:
-        partition, order = self.layout.partition_by, self.layout.cluster_by
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        partition = self.layout.partition_by
+        order = [name for name in self.layout.cluster_by if name in rows.columns]
         if self.layout.derived_as:
             rows = rows.selectExpr("*", f"{self.layout.derived_as} AS {partition}")
         if partition:
-            rows, order = rows if grouped else spread(rows, partition), (partition, *order)
+            order.insert(0, partition)
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _adopt(self, version: int, record: dict | None) -> None:
         self.version = version
         self.run_id = record["run_id"] if record else None
+        self._partition_by = record["partition_by"] if record else self.layout.partition_by
         self._schema = StructType.fromJson(record["schema"]) if record else None
         self._writes = [_Write(**write) for write in record["writes"]] if record else []
 
@@ -191,7 +194,7 @@ class Table:
         if write.partitions is None:
             return [folder]
         values = write.partitions if wanted is None else sorted(set(write.partitions).intersection(wanted))
-        return [f"{folder}/{self.layout.partition_by}={value}" for value in values]
+        return [f"{folder}/{self._partition_by}={value}" for value in values]
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from termwise.functions.columns import one_of
 from termwise.models import end_of_day, snapshot, staging
 from termwise.models.derived import Models
 from termwise.operators.rows import keep_greatest
-from termwise.operators.spans import spread_by_week, to_days
+from termwise.operators.spans import to_days
 from termwise.sources.tables import Layout
 from termwise.streaming.sink import Sink, days_of, upsert
 
@@ -79,5 +79,5 @@ class EndOfDay(Sink):
         terms = end_of_day.term_spans(batch.subscriptions_with_repeats, as_of).select("first_date", "last_date")
         days = days_of(to_days(terms.distinct()), "date")
         states = end_of_day.state_spans(seen.read(), max(days, default=as_of), since=min(days, default=as_of))
-        rows = end_of_day.customer_days(spread_by_week(states)).where(one_of("date", days))
-        self.table.update(rows, replacing=[str(day) for day in days], grouped=True)
+        rows = end_of_day.days_to_store(states).where(one_of("date", days))
+        self.table.update(rows, replacing=[str(day) for day in days])

@@ -14,6 +14,7 @@ from termwise.functions.columns import one_of
 from termwise.models.derived import Models
 from termwise.operators.joins import with_keys, without_keys
 from termwise.operators.rows import stack
+from termwise.operators.sizing import fits_broadcast
 from termwise.settings import Settings
 from termwise.sources.feeds import SCHEMAS, Feeds
 from termwise.sources.tables import Layout, Table
@@ -43,12 +44,14 @@ class Sink(ABC):
         """The stored result."""
         return self.table.read()
 
-    def watch(self, landing_dir: str, *, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Consume the Parquet files that arrive under `<landing_dir>/<feed>/`, at most `max_files` a batch."""
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    def watch(self, landing_dir: str, *, every: str | None = None, **options: str | int) -> StreamingQuery:
+        """Consume the Parquet files that arrive under `<landing_dir>/<feed>/`.
+
+        `options` are those of Spark's file source, such as `maxBytesPerTrigger`.
+        """
         streams = {
             feed: self.warehouse.spark.readStream.schema(SCHEMAS[feed])
-            .options(recursiveFileLookup=True, **limit)
+            .options(recursiveFileLookup=True, **options)
             .parquet(f"{landing_dir}/{feed}")
             for feed in self.reads
         }
@@ -86,8 +89,15 @@ def read_days(table: Table, column: str, days: Collection[date]) -> DataFrame:
 
 
 def append_new(table: Table, rows: DataFrame, column: str, days: Collection[date]) -> None:
-    """Append the distinct rows that are not stored yet. Only the stored rows of their `days` are read."""
-    table.update(rows.subtract(read_days(table, column, days)) if table.exists else rows.distinct())
+    """Append the distinct rows that are not stored yet.
+
+    Only the stored rows of their `days` are read. For a small batch those are not even shuffled.
+    """
+    if not table.exists:
+        table.replace(rows.distinct())
+        return
+    stored = read_days(table, column, days)
+    table.update(rows.subtract(with_keys(stored, rows) if fits_broadcast(rows) else stored))
 
 
 def upsert(
