@@ -35,7 +35,8 @@ def trial_abuse_score(spark: SparkSession, data_dir: str, output_dir: str | None
 def abuse_false_positive_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each threshold of the risk score would have flagged legitimate users, month by month."""
     feeds = Feeds.from_folder(spark, data_dir)
-    return score.error_rates(score.risk_scores(feeds["raw_trial_signups"]), feeds["trial_abuse_reviews"], settings.timezone)
+    scores = score.risk_scores(feeds["raw_trial_signups"])
+    return score.error_rates(scores, feeds["trial_abuse_reviews"], settings.timezone)
 
 
 def trial_abuse_rings(spark: SparkSession, data_dir: str) -> DataFrame:

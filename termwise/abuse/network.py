@@ -24,7 +24,9 @@ _CUSTOMER_NODE = f"concat('{_MARK}', customer_id)"
 
 def links(signups: DataFrame) -> DataFrame:
     """Edges from customers, `a`, to the identifiers, `b`, that they share with somebody."""
-    uses = identifiers(signups, LINKING_KINDS).selectExpr(f"{_CUSTOMER_NODE} AS a", "concat(kind, ':', identifier) AS b")
+    uses = identifiers(signups, LINKING_KINDS).selectExpr(
+        f"{_CUSTOMER_NODE} AS a", "concat(kind, ':', identifier) AS b"
+    )
     shared = uses.groupBy("b").agg(F.expr("min(a) != max(a) AS is_shared")).where("is_shared").select("b")
     return lookup(uses, shared, ["b"], "left_semi").select("a", "b")
 

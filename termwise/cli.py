@@ -98,7 +98,11 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run one report, audit or model, and store its result as `reports/<job>`."""
     job = JOBS[arguments.job]
-    offered = {"settings": _settings(arguments), "output_dir": f"{arguments.warehouse}/jobs/{arguments.job}"}
+    offered = {
+        "settings": _settings(arguments),
+        "warehouse_dir": arguments.warehouse,
+        "output_dir": f"{arguments.warehouse}/jobs/{arguments.job}",
+    }
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     result = job(spark, arguments.data_dir, **accepted)
     return _report(Warehouse(spark, arguments.warehouse).store(f"reports/{arguments.job}", result))

@@ -77,14 +77,15 @@ def at_risk(
     since = as_of - timedelta(days=recent_days - 1)
     paying = (
         changes.where(f"customer_id IS NOT NULL AND last_date >= DATE '{since}'")
-        .selectExpr(
-            "*", f"bool_or(downgrade_flag = 1 AND first_date >= DATE '{since}') OVER (PARTITION BY customer_id) AS downgraded"
-        )
+        .selectExpr("*", f"downgrade_flag = 1 AND first_date >= DATE '{since}' AS is_recent_downgrade")
+        .selectExpr("*", "bool_or(is_recent_downgrade) OVER (PARTITION BY customer_id) AS downgraded")
         .where(f"is_active AND last_date = DATE '{as_of}'")
         .select("customer_id", "subscription_id", "mrr", "current_term_end_date", "downgraded")
     )
     last_seen = (
-        touches.where(f"event_date <= DATE '{as_of}'").groupBy("customer_id").agg(F.expr("max(event_date) AS last_event_date"))
+        touches.where(f"event_date <= DATE '{as_of}'")
+        .groupBy("customer_id")
+        .agg(F.expr("max(event_date) AS last_event_date"))
     )
     return (
         with_notice(paying.join(last_seen, "customer_id", "left"), newest_versions)

@@ -107,7 +107,9 @@ def shared_credit(candidates: DataFrame, half_life_days: int = 7) -> DataFrame:
         *exprs("count(*) AS touches", f"sum(pow(0.5, {half_lives})) AS weight")
     )
     per_channel = materialize(per_channel, "channels")
-    per_buyer = per_channel.groupBy("customer_id").agg(*exprs("sum(touches) AS all_touches", "sum(weight) AS all_weight"))
+    per_buyer = per_channel.groupBy("customer_id").agg(
+        *exprs("sum(touches) AS all_touches", "sum(weight) AS all_weight")
+    )
     return (
         lookup(per_channel, per_buyer, ["customer_id"])
         .groupBy("utm_source", "utm_medium")
@@ -160,7 +162,8 @@ def window_sensitivity(
     """Buyers by channel under each look-back of `windows`, and how many differ from under `lookback_days`."""
     # Per window: 1 for a paid touch, 0 for an organic one, null for none.
     verdicts = [
-        f"max({_MERIT}) FILTER (WHERE {within_lookback(days)}) % 2 AS paid_{days}" for days in sorted({*windows, lookback_days})
+        f"max({_MERIT}) FILTER (WHERE {within_lookback(days)}) % 2 AS paid_{days}"
+        for days in sorted({*windows, lookback_days})
     ]
     credited = beside_first_purchase(touches, first_purchases).groupBy("customer_id").agg(*exprs(*verdicts))
     rows = ", ".join(
@@ -172,7 +175,8 @@ def window_sensitivity(
                    count_if(paid_{days} IS DISTINCT FROM paid_{lookback_days}) AS changed_buyers)"""
         for days in windows
     )
-    return first_purchases.join(credited, "customer_id", "left").selectExpr(f"array({rows}) AS rows").selectExpr("inline(rows)")
+    buyers = first_purchases.join(credited, "customer_id", "left")
+    return buyers.selectExpr(f"array({rows}) AS rows").selectExpr("inline(rows)")
 
 
 def path_steps(touches: DataFrame, first_purchases: DataFrame, hot: str | None = None) -> DataFrame:

@@ -130,7 +130,8 @@ def channel_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def channel_payback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Acquisition cost and the months to earn it back, per channel and month, from the hand-kept tables."""
     models = Models.from_folder(spark, data_dir, settings)
-    return marketing.payback(models.customers, models.feeds["raw_channel_spend"], models.feeds["raw_subscription_events"])
+    channel_spend, ledger = models.feeds["raw_channel_spend"], models.feeds["raw_subscription_events"]
+    return marketing.payback(models.customers, channel_spend, ledger)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

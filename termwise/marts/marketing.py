@@ -90,7 +90,8 @@ def payback(customers: DataFrame, channel_spend: DataFrame, ledger: DataFrame) -
                 "coalesce(sum(activation.mrr), 0) AS first_mrr",
             )
         )
-        .selectExpr("*", "try_divide(spend_usd, activated) AS cac", "try_divide(spend_usd, first_mrr) AS payback_months")
+        .withColumn("cac", F.try_divide("spend_usd", "activated"))
+        .withColumn("payback_months", F.try_divide("spend_usd", "first_mrr"))
     )
 
 
@@ -165,6 +166,9 @@ def time_to_purchase(entry_touches: DataFrame, first_purchases: DataFrame) -> Da
         entry_touches.join(first_purchases, "customer_id")
         .where("purchase_ts >= first.event_timestamp")
         .groupBy(F.expr("first.utm_source AS first_touch_source"))
-        .agg(*exprs("count(*) AS buyers", f"percentile_approx({delay}, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY}) AS p"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.percentile_approx(F.expr(delay), [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("p"),
+        )
         .selectExpr("first_touch_source", "buyers", "p[0] AS p50_seconds", "p[1] AS p90_seconds", "p[2] AS p99_seconds")
     )

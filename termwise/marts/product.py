@@ -26,7 +26,8 @@ def trial_cohorts(changes: DataFrame) -> DataFrame:
         changes.where(f"customer_id IS NOT NULL AND (trial_start_flag = 1 OR {ends_trial})")
         .selectExpr("*", f"lead(struct(first_date, status)) OVER ({BY_CUSTOMER}) AS outcome")
         .where("trial_start_flag = 1")
-        .selectExpr("*", "IF(outcome.status = 'active', datediff(outcome.first_date, first_date), NULL) AS days_to_convert")
+        .selectExpr("*", "IF(outcome.status = 'active', outcome.first_date, NULL) AS converted_on")
+        .selectExpr("*", "datediff(converted_on, first_date) AS days_to_convert")
         .groupBy(week_start("first_date").alias("trial_week"))
         .agg(
             *exprs(
@@ -106,7 +107,9 @@ def activation(touches: DataFrame, as_of: date) -> DataFrame:
             "active_users",
             f"sum(newly_activated) {by_cohort} AS activated_users",
         )
-        .selectExpr("*", "active_users / cohort_users AS active_rate", "activated_users / cohort_users AS activation_rate")
+        .selectExpr(
+            "*", "active_users / cohort_users AS active_rate", "activated_users / cohort_users AS activation_rate"
+        )
     )
 
 
@@ -125,7 +128,8 @@ def stickiness(touches: DataFrame, as_of: date) -> DataFrame:
 
 def hourly_funnel(touches: DataFrame) -> DataFrame:
     """Events, funnel steps and distinct users per UTC hour and channel group."""
-    return touches.groupBy(hour_start("event_timestamp").alias("hour_start"), channel_group("is_paid").alias("channel_group")).agg(
+    hour = hour_start("event_timestamp").alias("hour_start")
+    return touches.groupBy(hour, channel_group("is_paid").alias("channel_group")).agg(
         *exprs(
             "count(*) AS events",
             "count_if(event_name = 'signup') AS signups",

@@ -9,7 +9,8 @@ WITH visits AS (
     FROM visits
     GROUP BY user_id
 ), user_weeks AS (
-    SELECT *, unnest(generate_series(cohort_week, (SELECT as_of FROM settings), INTERVAL 7 DAY))::DATE AS week FROM users
+    SELECT *, unnest(generate_series(cohort_week, (SELECT as_of FROM settings), INTERVAL 7 DAY))::DATE AS week
+    FROM users
 )
 SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_since, count(*) AS cohort_users,
        count(*) FILTER (WHERE week IN active_weeks) AS active_users,

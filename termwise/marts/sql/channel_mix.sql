@@ -6,7 +6,8 @@ WITH known AS (
     UNION ALL SELECT 'trial', trial_start_ts, trial_source, trial_medium, trial_is_paid FROM known
     UNION ALL SELECT 'purchase', purchase_ts, purchase_source, purchase_medium, purchase_is_paid FROM known
 ), counted AS (
-    SELECT stage, date_trunc('month', timezone((SELECT timezone FROM settings), instant))::DATE AS month, source, medium,
+    SELECT stage, date_trunc('month', timezone((SELECT timezone FROM settings), instant))::DATE AS month,
+           source, medium,
            count(*) AS customers, count(*) FILTER (WHERE is_paid) AS paid_customers
     FROM touches
     WHERE instant IS NOT NULL

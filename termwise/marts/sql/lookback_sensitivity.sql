@@ -13,7 +13,9 @@ WITH touches AS $touch_log, lengths AS (
           AND event_timestamp BETWEEN purchase_ts - to_hours(24 * lookback_days) AND purchase_ts
     GROUP BY ALL
 ), usual AS (
-    SELECT customer_id, is_paid AS usually_paid FROM results WHERE lookback_days = (SELECT attribution_days FROM settings)
+    SELECT customer_id, is_paid AS usually_paid
+    FROM results
+    WHERE lookback_days = (SELECT attribution_days FROM settings)
 )
 SELECT lookback_days, count(customer_id) AS buyers,
        count(*) FILTER (WHERE is_paid) AS paid_buyers, count(*) FILTER (WHERE NOT is_paid) AS organic_buyers,

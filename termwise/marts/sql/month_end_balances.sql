@@ -2,7 +2,8 @@
 WITH positive AS (
     SELECT customer_id, date_trunc('month', date)::DATE AS month, mrr
     FROM $subscriptions_eod_status
-    WHERE customer_id IS NOT NULL AND is_active AND mrr > 0 AND date = least(last_day(date), (SELECT as_of FROM settings))
+    WHERE customer_id IS NOT NULL AND is_active AND mrr > 0
+      AND date = least(last_day(date), (SELECT as_of FROM settings))
 ), months AS (
     SELECT customer_id, min(month) AS cohort_month,
            unnest(generate_series(min(month), (SELECT as_of FROM settings), INTERVAL 1 MONTH))::DATE AS month

@@ -6,4 +6,6 @@ FROM $stage_transactions AS purchase
 LEFT JOIN $subscription_snapshot_history AS history
        ON history.customer_id = purchase.customer_id
       AND valid_from <= transaction_timestamp AND transaction_timestamp < coalesce(valid_to, 'infinity')
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY valid_from DESC, subscription_id DESC, version_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY transaction_id ORDER BY valid_from DESC, subscription_id DESC, version_no DESC
+) = 1

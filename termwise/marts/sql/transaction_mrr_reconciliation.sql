@@ -16,6 +16,8 @@ SELECT customer_id, month, purchases, paid_amount, active_days,
        (((mrr_days * 2000000000)::HUGEINT + sign(mrr_days) * day(last_day(month)))
         // (2 * day(last_day(month))))::DECIMAL(28, 0) * 0.000000001 AS accrued_mrr,
        mrr_change, paid_amount - accrued_mrr AS difference,
-       CASE WHEN active_days = 0 THEN 'paid_not_active' WHEN purchases = 0 THEN 'active_not_paid' ELSE 'both' END AS finding
+       CASE WHEN active_days = 0 THEN 'paid_not_active'
+            WHEN purchases = 0 THEN 'active_not_paid'
+            ELSE 'both' END AS finding
 FROM monthly
 WHERE purchases > 0 OR active_days > 0

@@ -3,7 +3,9 @@ WITH days AS (
     SELECT * FROM $subscriptions_eod_enriched WHERE customer_id IS NOT NULL
 ), trials AS (
     SELECT trial.date, outcome.date - trial.date AS duration,
-           CASE WHEN outcome.status = 'active' THEN 'converted' WHEN outcome.date IS NULL THEN 'open' ELSE 'lost' END AS result
+           CASE WHEN outcome.status = 'active' THEN 'converted'
+                WHEN outcome.date IS NULL THEN 'open'
+                ELSE 'lost' END AS result
     FROM (SELECT * FROM days WHERE is_trial AND prev_status IS DISTINCT FROM status) AS trial
     ASOF LEFT JOIN (SELECT * FROM days WHERE is_trial IS NOT TRUE) AS outcome
                 ON outcome.customer_id = trial.customer_id AND trial.date < outcome.date

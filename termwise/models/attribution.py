@@ -7,7 +7,6 @@ Each rule is written as a struct that is greater for the better touch, so choosi
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from termwise.functions.channels import channel_group, is_paid_traffic
 from termwise.functions.columns import exprs, flag
@@ -67,7 +66,8 @@ def beside_first_purchase(touch_log: DataFrame, buyers: DataFrame, how: str = "i
 
 def purchase_candidates(touch_log: DataFrame, buyers: DataFrame, lookback_days: int) -> DataFrame:
     """Every distinct touch that could earn the credit for a first purchase."""
-    return beside_first_purchase(touch_log, buyers).where(within_lookback(lookback_days)).drop("purchase_date").distinct()
+    in_reach = beside_first_purchase(touch_log, buyers).where(within_lookback(lookback_days))
+    return in_reach.drop("purchase_date").distinct()
 
 
 def entry_touches(touch_log: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def daily_coverage(versions: DataFrame, as_of: date) -> DataFrame:
     """For each day of the calendar, the versions, subscriptions and customers that cover it."""
     terms = term_spans(versions, as_of)
     # Versions with the same term are counted together, so only distinct terms are expanded to days.
-    distinct_terms = terms.groupBy("first_date", "last_date", F.expr("current_term_end_date = last_date AS ends")).count()
+    ends = F.expr("current_term_end_date = last_date AS ends")
+    distinct_terms = terms.groupBy("first_date", "last_date", ends).count()
     version_counts = (
         to_days(distinct_terms)
         .groupBy("date")

@@ -69,6 +69,11 @@ class Models:
         """Distinct product events."""
         return staging.events(self.feeds["raw_events"], self.settings.timezone)
 
+    @cached_property
+    def events_with_repeats(self) -> DataFrame:
+        """Product events for uses that repeats do not affect."""
+        return staging.events(self.feeds["raw_events"], self.settings.timezone, keep_repeats=True)
+
     @cached_property
     def customers(self) -> DataFrame:
         """One row per customer of the hand-kept list."""
@@ -82,7 +87,7 @@ class Models:
     @cached_property
     def touches_with_repeats(self) -> DataFrame:
         """Marketing touches for uses that repeats do not affect."""
-        return attribution.touches(staging.events(self.feeds["raw_events"], self.settings.timezone, keep_repeats=True))
+        return attribution.touches(self.events_with_repeats)
 
     @cached_property
     def states(self) -> DataFrame:

@@ -13,10 +13,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termwise.functions.columns import exprs, one_of
+from termwise.functions.columns import exprs, literal, one_of
+from termwise.functions.dates import end_of_utc_day
 from termwise.functions.status import PAYING_STATUSES, status_priority
 from termwise.operators.merge import merge_spans
-from termwise.operators.spans import greatest_per_day, spread_by_week, to_days
+from termwise.operators.spans import from_days, greatest_per_day, spread_by_week, to_days
 from termwise.settings import Settings
 from termwise.sources.tables import Layout, Table
 
@@ -61,12 +62,15 @@ def term_spans(versions: DataFrame, as_of: date, since: date | None = None) -> D
 
     An open term runs to `as_of`. Versions that cover no such day are left out.
     """
-    first_date = f"greatest(current_term_start_date, DATE '{since}')" if since else "current_term_start_date"
-    return (
-        versions.where("current_term_start_date IS NOT NULL")
-        .selectExpr("*", f"{first_date} AS first_date", f"least(current_term_end_date, DATE '{as_of}') AS last_date")
-        .where("first_date <= last_date")
-    )
+    started, first_date = versions.where("current_term_start_date IS NOT NULL"), "current_term_start_date"
+    if since:
+        # A condition on the raw instant lets the scan skip old files. The margin covers every time zone.
+        long_over = literal(end_of_utc_day(since - timedelta(days=2)))
+        started = started.where(f"current_term_end IS NULL OR current_term_end >= {long_over}")
+        first_date = f"greatest({first_date}, {literal(since)})"
+    last_date = f"least(current_term_end_date, {literal(as_of)})"
+    clipped = started.selectExpr("*", f"{first_date} AS first_date", f"{last_date} AS last_date")
+    return clipped.where("first_date <= last_date")
 
 
 def state_spans(
@@ -133,10 +137,17 @@ def merge_recent(
         return
     since = date.fromisoformat(stored_days[-1]) - timedelta(days=settings.merge_lookback_days)
     window = [day for day in stored_days if since <= date.fromisoformat(day) <= settings.as_of]
-    merged = merge_spans(table.read(window), state_spans(versions, settings.as_of, since), ["customer_id"])
+    merged = merge_spans(from_days(table.read(window)), state_spans(versions, settings.as_of, since), ["customer_id"])
     table.update(days_to_store(merged, columns), replacing=window, run_id=run_id)
 
 
+def states_after_merge(earlier: DataFrame, built_on: date, versions: DataFrame, settings: Settings) -> DataFrame:
+    """The spans that a table built from the `earlier` versions holds once `merge_recent` has run on it."""
+    (newest,) = term_spans(earlier, built_on).selectExpr("max(last_date)").first()
+    since = newest and newest - timedelta(days=settings.merge_lookback_days)
+    return merge_spans(state_spans(earlier, built_on), state_spans(versions, settings.as_of, since), ["customer_id"])
+
+
 def _as_states(winners: DataFrame) -> DataFrame:
     """Unpack the winning `version`, and say whether it pays or is a trial."""
     kept = [name for name in winners.columns if name != "version"]

@@ -101,7 +101,8 @@ def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = D
 def customer_day_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The competing versions of each contested customer-day, in the order in which they are preferred."""
     models = Models.from_folder(spark, data_dir, settings)
-    return coverage.contested_days(models.subscriptions, settings.as_of, models.feeds.hot_customers("raw_subscriptions"))
+    hot = models.feeds.hot_customers("raw_subscriptions")
+    return coverage.contested_days(models.subscriptions, settings.as_of, hot)
 
 
 def parallel_subscription_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

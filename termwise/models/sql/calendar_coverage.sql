@@ -1,6 +1,8 @@
 -- What covers each day of the calendar.
 WITH calendar AS (
-    SELECT unnest(generate_series(min(current_term_start_date), (SELECT as_of FROM settings), INTERVAL 1 DAY))::DATE AS date
+    SELECT unnest(generate_series(
+               min(current_term_start_date), (SELECT as_of FROM settings), INTERVAL 1 DAY
+           ))::DATE AS date
     FROM $stage_subscriptions
 )
 SELECT date, count(subscription_id) AS versions, count(DISTINCT subscription_id) AS subscriptions,

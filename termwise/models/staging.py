@@ -32,13 +32,16 @@ def subscriptions(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool =
     )
 
 
-def purchases(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
+def purchases(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool = False) -> DataFrame:
     """One purchase per transaction id. A refund under the same id removes nothing."""
-    return payments(raw.where("lower(type) = 'purchase'"), timezone)
+    return payments(raw.where("lower(type) = 'purchase'"), timezone, keep_repeats=keep_repeats)
 
 
-def payments(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
-    """One record per transaction id and `type`, which is in lower case."""
+def payments(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool = False) -> DataFrame:
+    """One record per transaction id and `type`, which is in lower case.
+
+    `keep_repeats` leaves every statement, for callers that apply `latest_statements` themselves.
+    """
     records = raw.select(
         "transaction_id",
         "customer_id",
@@ -47,7 +50,7 @@ def payments(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
         "amount",
         F.expr("lower(type) AS type"),
     )
-    return latest_statements(records)
+    return records if keep_repeats else latest_statements(records)
 
 
 def latest_statements(records: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def connected_components(edges: DataFrame, bytes_per_task: int = BYTES_PER_TASK)
         merges.append(materialize(leaders, "merges"))
         for end in "ab":
             edges = _renamed(edges, end, merges[-1])
-        edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        remaining = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(remaining.distinct(), "edges")
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -69,14 +70,15 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, bytes_per_task: int =
         for end in "ab":
             labelled = lookup(labelled, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
         improved = materialize(
-            labelled.repartitionByRange(_tasks(edges, bytes_per_task), "component", "b").mapInArrow(
+            labelled.repartitionByRange(_tasks(edges, bytes_per_task), "component", "b", "a").mapInArrow(
                 kernels.local_shortest_paths, "node string, distance bigint, source string, component string"
             ),
             "improved",
         )
         if improved.isEmpty():
             return labels
-        best = labels.unionByName(improved.drop("component")).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
+        offers = labels.unionByName(improved.drop("component"))
+        best = offers.groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
         labels = materialize(best.select("node", "best.*"), "labels")
         edges = materialize(lookup(edges, improved.select("component").distinct(), ["component"], "left_semi"), "edges")
 

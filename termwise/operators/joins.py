@@ -55,6 +55,14 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out many rows before a join with few `keys`, without a shuffle. Every row that matches stays."""
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    hashed = key_hash(keys.columns)
+    return rows.join(F.broadcast(keys.selectExpr(f"{hashed} AS _wanted")), F.expr(f"{hashed} = _wanted"), "left_semi")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     packed = f"struct({', '.join(keys.columns)}) AS _key"
     wanted = keys.distinct().selectExpr(packed)

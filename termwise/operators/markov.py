@@ -26,7 +26,8 @@ def expected_visits(steps: DataFrame, states_per_tile: int = STATES_PER_TILE) ->
     blocks = ceil(states.count() / states_per_tile)
     entries = states.selectExpr("a", "a AS b", "1D AS value").union(steps.selectExpr("a", "b", "-probability"))
     for pivot in range(blocks):
-        tiles = entries.selectExpr("*", *(f"pmod(hash({end}), {blocks}) AS {end}_block" for end in "ab"), f"{pivot} AS pivot")
+        positions = (f"pmod(hash({end}), {blocks}) AS {end}_block" for end in "ab")
+        tiles = entries.selectExpr("*", *positions, f"{pivot} AS pivot")
         for end in "ab":
             needed_by = f"IF({end}_block = pivot, sequence(0, {blocks - 1}), array({end}_block))"
             tiles = tiles.selectExpr("*", f"explode({needed_by}) AS {end}_tile")

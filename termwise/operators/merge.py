@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.operators.rows import conform
-from termwise.operators.spans import from_days, to_day_sets
+from termwise.operators.spans import from_day_sets, to_day_sets
 
 
 def merge_spans(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge `source` spans into `target` days on the keys and the date, and return spans.
+    """Merge `source` spans into `target` spans on the keys and the day.
 
     A source day replaces the target's and is added otherwise. Nothing is deleted and, as in SQL, a
     null key matches nothing. The result has the columns of the source: new ones are null on the
     kept rows, and those that the source has lost are dropped.
     """
     covered = to_day_sets(source).groupBy(*keys, "block").agg(F.expr("bit_or(days) AS covered"))
-    kept = (
-        to_day_sets(from_days(target))
-        .join(covered, [*keys, "block"], "left")
-        .where("days & coalesce(covered, 0) = 0")
-    )
+    matched = to_day_sets(target).join(covered, [*keys, "block"], "left")
+    kept = from_day_sets(matched.withColumn("days", F.expr("days & ~coalesce(covered, 0)")))
     return conform(kept, source.schema, fill_missing=True).unionByName(source)

@@ -42,5 +42,7 @@ def fill_periods(totals: DataFrame, unit: Unit, through: date, keys: Sequence[st
     return (
         totals.selectExpr("*", f"lead({unit}) OVER ({partition} ORDER BY {unit}) AS _next")
         .selectExpr("*", f"explode(sequence(0, coalesce({to_next} - 1, {to_end}))) AS _steps")
-        .selectExpr(*keys, f"{_ADVANCE[unit]} AS {unit}", *(f"IF(_steps = 0, {name}, 0) AS {name}" for name in measures))
+        .selectExpr(
+            *keys, f"{_ADVANCE[unit]} AS {unit}", *(f"IF(_steps = 0, {name}, 0) AS {name}" for name in measures)
+        )
     )

@@ -73,7 +73,8 @@ def with_running(
     ordinary = rows.where(f"NOT ({hot})").selectExpr("*", *windows)
     if hot == NO_HOT_KEYS:
         return ordinary
-    sliced = rows.where(hot).selectExpr("*", f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice")
+    own_slice = f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice"
+    sliced = rows.where(hot).selectExpr("*", own_slice)
     return ordinary.unionByName(_in_slices(sliced, order, totals).drop("_slice"))
 
 

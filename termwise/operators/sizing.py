@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Adaptive execution sizes a stage by its shuffled bytes, so it gives small inputs one or two tasks
-# even when each row is about to be multiplied or sent to a file of its own.
-SMALL_INPUT_BYTES = 32 << 20
+# Adaptive execution sizes a stage by its shuffled bytes, so it gives small inputs too few tasks when
+# each row is about to be multiplied. Up to this size the tasks are counted here instead.
+SMALL_INPUT_BYTES = 128 << 20
+_BYTES_PER_TASK = 2 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -26,17 +28,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def colocate(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each key into one task. Only for keys whose row count is bounded."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.repartition(_cores(rows), *keys)
-    return rows.repartition(*keys)
+    tasks = _tasks_if_small(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Group rows by a key for writing: large groups are split over tasks, small ones share a task."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.repartition(_cores(rows), key)
-    return rows.hint("rebalance", key)
+def spread(rows: DataFrame, group: str) -> DataFrame:
+    """Gather rows for writing by a `group` number, given as SQL. Large groups are split; small ones share a task."""
+    numbered, tasks = rows.selectExpr("*", f"int({group}) AS _group"), _tasks_if_small(rows)
+    gathered = numbered.repartitionById(tasks, F.col("_group")) if tasks else numbered.hint("rebalance", "_group")
+    return gathered.drop("_group")
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _tasks_if_small(rows: DataFrame) -> int | None:
+    size = input_bytes(rows)
+    if size > SMALL_INPUT_BYTES:
+        return None
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)

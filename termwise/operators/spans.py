@@ -61,7 +61,7 @@ def spread_by_week(spans: DataFrame, key: str) -> DataFrame:
     that key. The shuffle moves one row per week instead of one per day, and the writer's own sort
     finds each day's rows already in order.
     """
-    return spread(_by_week(spans), "_week").sortWithinPartitions(key, "_week").drop("_week")
+    return spread(_by_week(spans), "_week DIV 7").sortWithinPartitions(key, "_week").drop("_week")
 
 
 def to_day_sets(spans: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def ranked_per_day(spans: DataFrame, key: str, value: str, *, slice_by: str, hot
     def on_the_day(rows: str) -> str:
         return f"CASE unix_date(date) - _week {' '.join(f'WHEN {day} THEN _{rows}_{day}' for day in week)} END"
 
-    days = to_days(counted).selectExpr(key, "date", value, f"{on_the_day('all')} AS rivals", f"{on_the_day('before')} AS _below")
-    return days.selectExpr("* EXCEPT (_below)", "rivals - coalesce(_below, 0) AS rank")
+    rivals, weaker = on_the_day("all"), f"coalesce({on_the_day('before')}, 0)"
+    return to_days(counted).selectExpr(key, "date", value, f"{rivals} AS rivals", f"{rivals} - {weaker} AS rank")
 
 
 def distinct_per_day(spans: DataFrame, key: str, counts: Mapping[str, str]) -> DataFrame:

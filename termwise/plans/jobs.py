@@ -16,6 +16,7 @@ from termwise.functions.dates import to_micros
 from termwise.models import end_of_day, metrics, snapshot, staging
 from termwise.models.derived import Models
 from termwise.operators.rows import stack
+from termwise.operators.spans import from_days
 from termwise.plans import run_log
 from termwise.plans.build import BuildOptions, build, refresh
 from termwise.quality import audits
@@ -34,7 +35,9 @@ def full_build(
     """Build and test all eight models, and report the rows and failed checks of each."""
     feeds = Feeds.from_folder(spark, data_dir)
     results = build(feeds, Warehouse(spark, output_dir), settings, BuildOptions(full_refresh=True))
-    return results.select("model_name", "layer", "materialization", "row_count", "checks_run", "checks_failed", "failures")
+    return results.select(
+        "model_name", "layer", "materialization", "row_count", "checks_run", "checks_failed", "failures"
+    )
 
 
 def gated_build(
@@ -74,7 +77,7 @@ def scheduled_refresh(
 
 
 def run_health_monitor(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None, months: int = 3
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None, months: int = 2
 ) -> DataFrame:
     """Refresh for each of the last month ends, and report trends in status, run time and failed checks."""
     return run_log.health(run_log.read_log(_refresh_monthly(spark, data_dir, settings, output_dir, months)))
@@ -95,11 +98,22 @@ def duplicate_customer_days(
 
 
 def incremental_drift_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Where the merged end-of-day table differs from a full refresh, and so when one is due."""
+    """Where the merged end-of-day table differs from a full refresh, and so when one is due.
+
+    The table in `warehouse_dir` is audited as it stands. If there is none, the audit covers what a
+    table built at last month's close holds after today's merge.
+    """
     models = Models.from_folder(spark, data_dir, settings)
-    return audits.drift(_build_then_merge(models, Warehouse(spark, output_dir)), models.states)
+    table = Warehouse(spark, warehouse_dir).table(end_of_day.NAME)
+    if table.exists:
+        return audits.drift(from_days(table.read()), models.states)
+    then = models.months_back(1)
+    merged = end_of_day.states_after_merge(
+        then.subscriptions_with_repeats, then.settings.as_of, models.subscriptions_with_repeats, settings
+    )
+    return audits.drift(merged, models.states)
 
 
 def eod_schema_sync(
@@ -125,7 +139,8 @@ def eod_merge_over_exports(
 ) -> DataFrame:
     """Accumulate end-of-day history from billing exports, each of which holds only the current terms."""
     table = Warehouse(spark, output_dir).table(f"{end_of_day.NAME}_from_exports", end_of_day.LAYOUT)
-    for exported_at, export in snapshot.pending_exports(table, Feeds.from_folder(spark, data_dir)["subscription_exports"]):
+    exports = Feeds.from_folder(spark, data_dir)["subscription_exports"]
+    for exported_at, export in snapshot.pending_exports(table, exports):
         versions = staging.subscriptions(export.where(_KNOWN_CUSTOMER), settings.timezone, keep_repeats=True)
         end_of_day.merge_recent(table, versions, settings.on(exported_at.date()), run_id=to_micros(exported_at))
     return table.read()

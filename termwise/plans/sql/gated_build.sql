@@ -17,7 +17,9 @@ WITH attempts AS (
             FROM $stage_marketing_spend
             WHERE spend_date IS NOT NULL AND campaign IS NOT NULL AND cost IS NOT NULL
         ), raw_events AS (
-            SELECT * FROM $stage_events WHERE user_id IS NOT NULL AND event_name IN ('signup', 'start_trial', 'purchase')
+            SELECT *
+            FROM $stage_events
+            WHERE user_id IS NOT NULL AND event_name IN ('signup', 'start_trial', 'purchase')
         )
         SELECT 'after_quarantine', * FROM $full_build
     )

@@ -118,7 +118,9 @@ def _activity(known: Models, days: Sequence[date]) -> DataFrame:
     )
     # The days of a month are the bits of an integer, so repeated rows count once without a distinct.
     kinds = ("visit", "payment", "trouble")
-    day_counts = (f"bit_count(bit_or(IF(kind = '{kind}', shiftleft(1L, day(date)), 0))) AS {kind}_days" for kind in kinds)
+    day_counts = (
+        f"bit_count(bit_or(IF(kind = '{kind}', shiftleft(1L, day(date)), 0))) AS {kind}_days" for kind in kinds
+    )
     return (
         stack([visits, payments])
         .where(f"customer_id IS NOT NULL AND date > add_months({literal(min(days))}, -{_ACTIVITY_MONTHS + 1})")

@@ -32,7 +32,8 @@ def trials(entry_touches: DataFrame, touches: DataFrame, raw_transactions: DataF
     Earlier purchases are taken from the raw feed, because staging lets a later restatement move them.
     """
     started = entry_touches.where("trial IS NOT NULL").withColumn("trial_ts", F.col("trial.event_timestamp"))
-    starts = touches.where("event_name = 'start_trial'").groupBy("customer_id").agg(F.min("event_timestamp").alias("until"))
+    trial_events = touches.where("event_name = 'start_trial'")
+    starts = trial_events.groupBy("customer_id").agg(F.min("event_timestamp").alias("until"))
     visits = (
         lookup(touches.select("customer_id", "event_timestamp"), starts, ["customer_id"])
         .where("event_timestamp <= until")

@@ -55,7 +55,8 @@ def quarantine_staged_rows(
 
     def screen(name: str) -> DataFrame:
         table = warehouse.table(f"{name}_screened", quarantine.LAYOUT)
-        return stack(quarantine.split(table, staged[name], CHECKS[name])).selectExpr(f"'{name}' AS model_name", "reason")
+        stored = stack(quarantine.split(table, staged[name], CHECKS[name]))
+        return stored.selectExpr(f"'{name}' AS model_name", "reason")
 
     reasons = stack(side_by_side(spark, screen, staged))
     return reasons.groupBy("model_name", "reason").count().withColumnRenamed("count", "records")

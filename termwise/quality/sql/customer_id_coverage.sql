@@ -6,7 +6,8 @@ WITH sightings (feed, id, amount) AS (
     UNION ALL SELECT 'list', customer_id, NULL FROM raw_customers
 ), ids AS (
     SELECT bool_or(feed = 'events') AS in_events, bool_or(feed = 'subscriptions') AS in_subscriptions,
-           bool_or(feed = 'purchases') AS in_purchases, bool_or(feed = 'list') AS in_customer_list, sum(amount) AS amount
+           bool_or(feed = 'purchases') AS in_purchases, bool_or(feed = 'list') AS in_customer_list,
+           sum(amount) AS amount
     FROM sightings
     WHERE id IS NOT NULL
     GROUP BY id

@@ -17,6 +17,8 @@ _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has min/max statistics that readers can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build generates more classes than the default cache of 100 holds, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

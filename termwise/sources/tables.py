@@ -14,7 +14,7 @@ can remove what `Table.unused_folders` reports once no reader needs it.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -137,6 +137,13 @@ class Table:
         ]
         self._publish(rows, kept, run_id)
 
+    def compact(self, max_writes: int = 32) -> None:
+        """Rewrite the partitions that more than `max_writes` updates have left in small files. No row changes."""
+        writes = Counter(value for write in self._writes for value in write.partitions or ())
+        scattered = [value for value, count in writes.items() if count > max_writes]
+        if scattered:
+            self.update(self.read(scattered), replacing=scattered, run_id=self.run_id)
+
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced data, and writes that are unfinished."""
         writes = {write.name: write for write in self._writes}

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from termwise.models import attribution, staging
 from termwise.models.derived import Models
-from termwise.operators.joins import lookup, with_keys, without_keys
+from termwise.operators.joins import lookup, possible_matches, with_keys
 from termwise.operators.rows import stack
 from termwise.operators.spans import to_days
 from termwise.sources.scratch import materialize
 from termwise.sources.tables import Layout, Table
 from termwise.streaming.billing import Purchases
 from termwise.streaming.events import EVENT_LAYOUT
-from termwise.streaming.sink import Sink, days_of, read_days, upsert
+from termwise.streaming.sink import Sink
+from termwise.streaming.writes import append, days_of, read_days, upsert
 
 
 class UserAttribution(Sink):
@@ -22,10 +23,7 @@ class UserAttribution(Sink):
 
     A stored row remembers the touches that it chose, and new touches compete with just those. Earlier
     events are read again only for customers whose first purchase has moved, and only for the days of
-    its look-back.
-
-    The attribution is published before the batch joins the stored events and purchases. If the job
-    stops in between, the repeated batch still sees whom a restated purchase belonged to.
+    its look-back. Events and statements of purchases are simply appended, as repeats change nothing.
     """
 
     name = "live_user_attribution"
@@ -35,52 +33,52 @@ class UserAttribution(Sink):
     def apply(self, batch: Models) -> None:
         seen_events = self.warehouse.table(f"{self.name}_events", EVENT_LAYOUT)
         seen_purchases = self.warehouse.table(f"{self.name}_purchases", Purchases.layout)
-        events = staging.events(batch.feeds["raw_events"], self.settings.timezone, keep_repeats=True)
-        touches = attribution.touches(events)
+        append(seen_purchases, batch.purchases)
 
-        concerned = materialize(_first_purchases_of_concerned(touches, batch.purchases, seen_purchases), "concerned")
-        buyers = concerned.where("purchase_ts IS NOT NULL")
+        touches = batch.touches_with_repeats
+        concerned = materialize(self._concerned(batch, seen_purchases.read()), "concerned")
         if self.table.exists:
-            stored = with_keys(self.table.read(), concerned.select("customer_id"))
-            chosen = stored.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
-            touches = stack([touches, chosen, *self._new_lookbacks(stored, buyers, seen_events)])
+            chosen = concerned.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
+            touches = stack([touches, chosen, self._newly_in_reach(concerned, seen_events)])
+        append(seen_events, batch.events_with_repeats)
 
         details = [name for name in touches.columns if name != "customer_id"]
-        remembered = F.array(*(F.struct(*(f"{pick}.{name}" for name in details)) for pick in ("first", "trial", "purchase")))
+        picks = (F.struct(*(f"{pick}.{name}" for name in details)) for pick in ("first", "trial", "purchase"))
+        buyers = concerned.where("purchase_ts IS NOT NULL").select("customer_id", "purchase_ts", "purchase_date")
         revised = attribution.choose_touches(touches, buyers, self.settings.attribution_days).select(
-            *attribution.attribution_columns(), "first_purchase_ts", remembered.alias("chosen_touches")
+            *attribution.attribution_columns(), "first_purchase_ts", F.array(*picks).alias("chosen_touches")
         )
         upsert(self.table, revised, concerned.select("customer_id"))
-        seen_events.update(events)
-        upsert(seen_purchases, batch.purchases, batch.purchases.select("transaction_id"), staging.latest_statements)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("first_purchase_ts", "chosen_touches")
 
-    def _new_lookbacks(self, stored: DataFrame, buyers: DataFrame, seen_events: Table) -> list[DataFrame]:
+    def _concerned(self, batch: Models, statements: DataFrame) -> DataFrame:
+        """Each customer whom a batch concerns, with their first purchase as it now stands and their stored choices.
+
+        That includes the previous owner of a purchase that the batch restates.
+        """
+        restated = with_keys(statements, batch.feeds["raw_transactions"].select("transaction_id"))
+        named = stack(rows.select("customer_id") for rows in (batch.touches_with_repeats, restated))
+        customers = materialize(named.distinct(), "customers")
+        ever_theirs = lookup(statements, customers, ["customer_id"], "left_semi").select("transaction_id")
+        purchases = staging.latest_statements(with_keys(statements, ever_theirs))
+        concerned = customers.join(attribution.first_purchases(purchases), "customer_id", "left")
+        if not self.table.exists:
+            return concerned
+        stored = possible_matches(self.table.read(), customers).selectExpr(
+            "customer_id AS stored_id", "first_purchase_ts", "chosen_touches"
+        )
+        return concerned.join(stored, F.expr("customer_id <=> stored_id"), "left").drop("stored_id")
+
+    def _newly_in_reach(self, concerned: DataFrame, seen_events: Table) -> DataFrame:
         """The earlier touches that a first purchase may reach now that it has appeared or moved."""
-        if not seen_events.exists:
-            return []
-        moved = buyers.join(stored.select("customer_id", "first_purchase_ts"), "customer_id").where(
-            "purchase_ts IS DISTINCT FROM first_purchase_ts"
+        moved = concerned.where(
+            "chosen_touches IS NOT NULL AND purchase_ts IS NOT NULL AND purchase_ts IS DISTINCT FROM first_purchase_ts"
         )
         # One day more than the look-back, since a change of clocks can stretch it over another date.
         lookbacks = moved.selectExpr(
             f"date_sub(purchase_date, {self.settings.attribution_days + 1}) AS first_date", "purchase_date AS last_date"
         )
         earlier = read_days(seen_events, "event_date", days_of(to_days(lookbacks.distinct()), "date"))
-        return [lookup(attribution.touches(earlier), moved.select("customer_id"), ["customer_id"], "left_semi")]
-
-
-def _first_purchases_of_concerned(touches: DataFrame, purchases: DataFrame, seen_purchases: Table) -> DataFrame:
-    """Each customer whom a batch concerns, with their first purchase once it is applied, if they have one.
-
-    That includes the previous owner of a purchase that the batch restates.
-    """
-    stored = seen_purchases.read() if seen_purchases.exists else purchases.limit(0)
-    ids = purchases.select("transaction_id")
-    statements = with_keys(stored, ids).unionByName(purchases)
-    customers = stack(rows.select("customer_id") for rows in (touches, statements)).distinct()
-    untouched = without_keys(with_keys(stored, customers), ids)
-    current = untouched.unionByName(staging.latest_statements(statements))
-    return customers.join(attribution.first_purchases(current), "customer_id", "left")
+        return lookup(attribution.touches(earlier), moved.select("customer_id"), ["customer_id"], "left_semi")

@@ -11,7 +11,10 @@ from termwise.models.derived import Models
 from termwise.operators.rows import keep_greatest
 from termwise.operators.spans import to_days
 from termwise.sources.tables import Layout
-from termwise.streaming.sink import Sink, days_of, upsert
+from termwise.streaming.sink import Sink
+from termwise.streaming.writes import append, days_of, upsert
+
+_BY_END_OF_TERM = Layout("ends_in", "coalesce(year(current_term_end_date), 0)", cluster_by=("current_term_end",))
 
 
 class Purchases(Sink):
@@ -22,7 +25,8 @@ class Purchases(Sink):
     layout = Layout.monthly("transaction_date", "transaction_id")
 
     def apply(self, batch: Models) -> None:
-        upsert(self.table, batch.purchases, batch.purchases.select("transaction_id"), staging.latest_statements)
+        statements = staging.purchases(batch.feeds["raw_transactions"], self.settings.timezone, keep_repeats=True)
+        upsert(self.table, statements, statements.select("transaction_id"), staging.latest_statements)
 
 
 class SubscriptionState(Sink):
@@ -43,7 +47,7 @@ class SubscriptionState(Sink):
                 "status AS status_as_sent",
             )
         )
-        upsert(self.table, self._newest(versions), versions.select("subscription_id"), self._newest)
+        upsert(self.table, versions, versions.select("subscription_id"), self._newest)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("status_as_sent")
@@ -73,8 +77,8 @@ class EndOfDay(Sink):
 
     def apply(self, batch: Models) -> None:
         as_of = self.settings.as_of
-        seen = self.warehouse.table(f"{self.name}_versions", Layout(cluster_by=("current_term_end_date",)))
-        seen.update(batch.subscriptions_with_repeats)
+        seen = self.warehouse.table(f"{self.name}_versions", _BY_END_OF_TERM)
+        append(seen, batch.subscriptions_with_repeats)
 
         terms = end_of_day.term_spans(batch.subscriptions_with_repeats, as_of).select("first_date", "last_date")
         days = days_of(to_days(terms.distinct()), "date")

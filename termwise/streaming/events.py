@@ -9,7 +9,8 @@ from termwise.marts.product import hourly_funnel
 from termwise.models import attribution, staging
 from termwise.models.derived import Models
 from termwise.sources.tables import UNPARTITIONED, Layout
-from termwise.streaming.sink import Sink, append_new, days_of, read_days
+from termwise.streaming.sink import Sink
+from termwise.streaming.writes import append_new, days_of, read_days
 
 EVENT_LAYOUT = Layout.monthly("event_date", "event_date", "user_id")
 
@@ -22,8 +23,7 @@ class StagedEvents(Sink):
     layout = EVENT_LAYOUT
 
     def apply(self, batch: Models) -> None:
-        events = staging.events(batch.feeds["raw_events"], self.settings.timezone, keep_repeats=True)
-        append_new(self.table, events, "event_date", days_of(events, "event_date"))
+        append_new(self.table, batch.events_with_repeats, "event_date")
 
 
 class HourlyFunnel(Sink):

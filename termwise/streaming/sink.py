@@ -1,23 +1,19 @@
-"""What all streaming jobs share: reading the landing folders, saving progress, and two ways to write."""
+"""What all streaming jobs share: reading the landing folders and saving progress."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
-from datetime import date
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from termwise.functions.columns import one_of
 from termwise.models.derived import Models
-from termwise.operators.joins import with_keys, without_keys
 from termwise.operators.rows import stack
-from termwise.operators.sizing import fits_broadcast
 from termwise.settings import Settings
 from termwise.sources.feeds import SCHEMAS, Feeds
-from termwise.sources.tables import Layout, Table
+from termwise.sources.tables import Layout
 from termwise.sources.warehouse import Warehouse
 
 
@@ -75,43 +71,3 @@ class Sink(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
-
-
-def days_of(rows: DataFrame, column: str) -> list[date]:
-    """The distinct dates in a column, of which there are no more than the calendar has."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
-
-
-def read_days(table: Table, column: str, days: Collection[date]) -> DataFrame:
-    """The rows of some days from a table that is laid out by the month of that column."""
-    months = {str(day.replace(day=1)) for day in days}
-    return table.read(months).where(one_of(column, days))
-
-
-def append_new(table: Table, rows: DataFrame, column: str, days: Collection[date]) -> None:
-    """Append the distinct rows that are not stored yet.
-
-    Only the stored rows of their `days` are read. For a small batch those are not even shuffled.
-    """
-    if not table.exists:
-        table.replace(rows.distinct())
-        return
-    stored = read_days(table, column, days)
-    table.update(rows.subtract(with_keys(stored, rows) if fits_broadcast(rows) else stored))
-
-
-def upsert(
-    table: Table, rows: DataFrame, keys: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Let `rows` take the place of the stored rows that have one of `keys`, where null equals null.
-
-    With `combine`, a function that leaves one row per key, stored and new rows compete instead. Only
-    the partitions that hold such a key are rewritten; to others, rows are just added.
-    """
-    if not table.exists:
-        table.replace(rows)
-        return
-    touched = table.partitions_of(with_keys(table.read(), keys))
-    stored = table.read(touched)
-    merged = combine(stored.unionByName(rows)) if combine else without_keys(stored, keys).unionByName(rows)
-    table.update(merged, replacing=touched)

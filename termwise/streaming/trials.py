@@ -7,7 +7,8 @@ from termwise.functions.dates import local_date
 from termwise.models.derived import Models
 from termwise.operators.joins import lookup
 from termwise.sources.tables import Layout
-from termwise.streaming.sink import Sink, append_new, days_of, upsert
+from termwise.streaming.sink import Sink
+from termwise.streaming.writes import append_new, upsert
 
 
 class TrialVelocity(Sink):
@@ -24,7 +25,7 @@ class TrialVelocity(Sink):
     def apply(self, batch: Models) -> None:
         signups = signals.device_signups(batch.feeds["raw_trial_signups"]).withColumn("date", local_date("started_at"))
         seen = self.warehouse.table(f"{self.name}_signups", Layout.monthly("date", "device_fingerprint"))
-        append_new(seen, signups, "date", days_of(signups, "date"))
+        append_new(seen, signups, "date")
 
         devices = signups.select("device_fingerprint").distinct()
         history = lookup(seen.read(), devices, ["device_fingerprint"], "left_semi")

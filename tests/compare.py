@@ -22,7 +22,8 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any order. Only floating-point values may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in expected.column_names:
         if pa.types.is_floating(expected[name].type):

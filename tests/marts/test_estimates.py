@@ -76,7 +76,8 @@ def test_removal_effects_equal_solving_the_chain_once_per_source(spark, data_dir
         """SELECT customer_id, if(purchase_ts IS NULL, 'lost', 'buy') AS ending,
                   unnest(list(utm_source ORDER BY event_timestamp, utm_source NULLS FIRST))
            FROM $touch_log LEFT JOIN $first_purchases USING (customer_id)
-           WHERE customer_id IS NOT NULL AND (event_timestamp > purchase_ts) IS NOT TRUE GROUP BY customer_id, ending""",
+           WHERE customer_id IS NOT NULL AND (event_timestamp > purchase_ts) IS NOT TRUE
+           GROUP BY customer_id, ending""",
         data_dir,
     ):
         paths[customer, ending].append((source,))
@@ -94,7 +95,8 @@ def test_removal_effects_equal_solving_the_chain_once_per_source(spark, data_dir
 def test_a_source_that_never_leads_to_a_purchase_gets_exactly_nothing(spark):
     visits = [event(at(1), source="forum"), *(event(at(n), source="dead_end", user="other") for n in (1, 2))]
     given = models(spark, raw_events=visits, raw_transactions=[payment(at(1))])
-    assert rows(credit.removal_effects(given.touches, given.first_purchases)) == [("dead_end", 2, 0, 0), ("forum", 1, 1, 1)]
+    effects = credit.removal_effects(given.touches, given.first_purchases)
+    assert rows(effects) == [("dead_end", 2, 0, 0), ("forum", 1, 1, 1)]
 
 
 def test_without_purchases_there_is_no_credit_to_give(spark):

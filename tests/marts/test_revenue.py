@@ -34,12 +34,15 @@ def test_censored_customers_leave_the_curve_without_lowering_it(spark):
     assert curve == [(2, 4, 0.75), (3, 3, 0.75), (6, 2, 0.375), (9, 1, 0.375)]
 
 
-@pytest.mark.parametrize(("paid_on", "as_of", "outcome"), [(15, 20, (1, 0, 0)), (16, 20, (0, 0, 1)), (16, 14, (0, 1, 0))])
+@pytest.mark.parametrize(
+    ("paid_on", "as_of", "outcome"), [(15, 20, (1, 0, 0)), (16, 20, (0, 0, 1)), (16, 14, (0, 1, 0))]
+)
 def test_a_failed_payment_has_fourteen_days_to_be_recovered(spark, paid_on, as_of, outcome):
     staged = models(spark, raw_transactions=[payment(at(1), kind="failed"), payment(at(paid_on))]).payments
     assert rows(payments.recovery(staged, day(as_of)), "recovered", "pending", "lost") == [outcome]
 
 
 def test_refunds_lower_revenue_whatever_their_sign(spark):
-    raw = [payment(at(1), 100), payment(at(2), -30, "refund"), payment(at(2), 20, "chargeback"), payment(at(3), 9, "failed")]
+    amounts = {"purchase": 100, "refund": -30, "chargeback": 20, "failed": 9}
+    raw = [payment(at(1), amount, kind) for kind, amount in amounts.items()]
     assert rows(payments.net_revenue(models(spark, raw_transactions=raw).payments, day(9)), "net_revenue") == [(50,)]

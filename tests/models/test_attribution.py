@@ -32,7 +32,8 @@ def test_the_purchase_touch(spark, touches):
 def test_first_and_trial_touches_are_the_earliest_with_paid_winning_ties(spark):
     trials = [event(at(3), "start_trial", "forum"), event(at(4), "start_trial", "bing")]
     attributed = models(spark, raw_events=[organic(at(1), "z"), paid(at(1), "a"), *trials]).user_attribution
-    assert rows(attributed, "first_touch_campaign", "trial_source", "trial_channel_group") == [("a", "forum", "organic")]
+    chosen = rows(attributed, "first_touch_campaign", "trial_source", "trial_channel_group")
+    assert chosen == [("a", "forum", "organic")]
 
 
 def test_a_purchase_without_a_touch_stays_empty_and_a_buyer_without_events_has_no_row(spark):
@@ -44,4 +45,5 @@ def test_a_purchase_without_a_touch_stays_empty_and_a_buyer_without_events_has_n
 def test_anonymous_visitors_are_one_customer_with_a_first_touch_only(spark):
     visits = [event(at(1), "start_trial", user=None), event(at(2), user=None)]
     attributed = models(spark, raw_events=visits, raw_transactions=[payment(at(3), customer=None)]).user_attribution
-    assert rows(attributed, "customer_id", "first_touch_ts", "trial_start_ts", "purchase_ts") == [(None, at(1), None, None)]
+    times = rows(attributed, "customer_id", "first_touch_ts", "trial_start_ts", "purchase_ts")
+    assert times == [(None, at(1), None, None)]

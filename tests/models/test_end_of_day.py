@@ -6,7 +6,14 @@ from tests.builders import day, models, rows, version
 
 
 def test_terms_cover_both_ends_and_stop_at_the_as_of_day(spark):
-    terms = {"closed": (1, 3), "open": (8, None), "long": (9, 9000), "future": (11, 12), "reversed": (3, 2), "x": (None, 2)}
+    terms = {
+        "closed": (1, 3),
+        "open": (8, None),
+        "long": (9, 9000),
+        "future": (11, 12),
+        "reversed": (3, 2),
+        "never started": (None, 2),
+    }
     raw = [version(*term, customer=name) for name, term in terms.items()]
     days = models(spark, as_of=10, raw_subscriptions=raw).customer_days
     expected = {"closed": (1, 2, 3), "long": (9, 10), "open": (8, 9, 10)}

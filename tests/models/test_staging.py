@@ -14,7 +14,12 @@ def test_a_resent_version_counts_once_with_its_latest_stamp(spark):
 
 
 def test_a_refund_under_the_same_id_does_not_remove_the_latest_purchase(spark):
-    raw = [payment(at(1, 10)), payment(at(1, 12), kind="Purchase"), payment(at(1, 13), kind="refund"), payment(None, 99)]
+    raw = [
+        payment(at(1, 10)),
+        payment(at(1, 12), kind="Purchase"),
+        payment(at(1, 13), kind="refund"),
+        payment(None, 99),
+    ]
     assert rows(models(spark, raw_transactions=raw).purchases) == [("t", "c", at(1, 12), day(1), 10, "purchase")]
 
 

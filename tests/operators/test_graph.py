@@ -65,6 +65,7 @@ def test_expected_visits_equal_the_inverted_matrix(spark, states_per_tile):
     steps = [(str(a), str(b), moves[a, b]) for a, b in np.argwhere(moves)]
 
     visits = np.zeros_like(moves)
-    for a, b, count in rows(expected_visits(frame(spark, "a string, b string, probability double", steps), states_per_tile)):
+    chain = frame(spark, "a string, b string, probability double", steps)
+    for a, b, count in rows(expected_visits(chain, states_per_tile)):
         visits[int(a), int(b)] = count
     np.testing.assert_allclose(visits, np.linalg.inv(np.eye(12) - moves), atol=1e-12)

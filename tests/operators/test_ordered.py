@@ -70,4 +70,5 @@ def test_point_in_time_lookups_equal_a_range_join(spark, hot):
         "value",
         hot,
     )
-    assert rows(result) == in_order((*point, len(holding(*point)), max(holding(*point), default=None)) for point in points)
+    expected = [(*point, len(holding(*point)), max(holding(*point), default=None)) for point in points]
+    assert rows(result) == in_order(expected)

@@ -86,7 +86,7 @@ def test_joining_days_stops_at_gaps_and_changes_and_keeps_null_keys_apart(spark)
 
 
 def test_a_merge_replaces_and_inserts_but_never_deletes_or_matches_null(spark):
-    target = frame(spark, DAYS, [("a", 1, day(1)), ("a", 1, day(2)), (None, 1, day(2))])
+    target = frame(spark, SPANS, [("a", 1, day(1), day(2)), (None, 1, day(2), day(2))])
     source = frame(spark, SPANS, [("a", 2, day(2), day(3)), (None, 2, day(2), day(2))])
     assert rows(spans.to_days(merge_spans(target, source, ["key"])), "key", "date", "value") == [
         (None, day(2), 1),

@@ -60,6 +60,7 @@ def test_only_the_overall_spend_outage_can_be_open(spark):
 
 
 def test_drift_tells_missing_stale_and_changed_days(spark):
-    stored = models(spark, raw_subscriptions=[version(1, 3)]).customer_days
+    stored = models(spark, raw_subscriptions=[version(1, 3)]).states
     fresh = models(spark, raw_subscriptions=[version(2, 2, updated=9), version(3, 4, mrr=None)]).states
-    assert rows(audits.drift(stored, fresh), "date", "drift") == [(day(1), "stale"), (day(3), "changed"), (day(4), "missing")]
+    drift = audits.drift(stored, fresh)
+    assert rows(drift, "date", "drift") == [(day(1), "stale"), (day(3), "changed"), (day(4), "missing")]

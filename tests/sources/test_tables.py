@@ -40,6 +40,14 @@ def test_an_update_leaves_other_partitions_in_their_files(spark, table):
     assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["date=2024-01-02"]
 
 
+def test_compaction_gathers_only_scattered_partitions(spark, table):
+    table.update(frame(spark, SCHEMA, [(day(2), "d")]))
+    table.compact(max_writes=1)
+    assert rows(table.read()) == [*FIRST, (day(2), "d")]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert not any(folder.endswith("2024-01-01") for folder in table.unused_folders())
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, table):
     earlier = table.read()
     table.replace(frame(spark, SCHEMA, []))

@@ -88,7 +88,10 @@ def test_selectors():
 
 def test_only_repeated_failures_of_a_mart_page(warehouse):
     for run_id, outcome in enumerate(["failed", "passed", "failed", "error"], start=1):
-        results = [ModelResult(run_id, 0, "2024-01-01", layer, layer, "table", outcome, run_id) for layer in ("marts", "staging")]
+        results = [
+            ModelResult(run_id, 0, "2024-01-01", layer, layer, "table", outcome, seconds=run_id)
+            for layer in ("marts", "staging")
+        ]
         run_log.record(warehouse, results)
     health = rows(run_log.health(run_log.read_log(warehouse)), "layer", "run_id", "seconds_change", "action")
     assert [action for *_, action in health] == ["alert", "none", "alert", "page", "alert", "none", "alert", "alert"]

@@ -47,6 +47,13 @@ def test_with_other_settings(spark, tangled_dir, name):
     assert_same_rows(JOBS[name](spark, tangled_dir, settings), run_sql(definition(name, settings), tangled_dir))
 
 
+def test_the_drift_of_a_stored_table(spark, tangled_dir, warehouse):
+    JOBS["eod_status_incremental"](spark, tangled_dir, output_dir=warehouse.root)
+    drift = JOBS["incremental_drift_audit"](spark, tangled_dir, warehouse_dir=warehouse.root)
+    assert any(warehouse.root in path for path in drift.inputFiles())
+    assert_same_rows(drift, run_sql(definition("incremental_drift_audit"), tangled_dir))
+
+
 def test_every_job_needs_only_a_session_and_a_folder_and_says_what_it_does():
     for job in JOBS.values():
         parameters = inspect.signature(job).parameters.values()

@@ -39,7 +39,8 @@ def test_paid_traffic_goes_by_substrings(spark, tags, paid):
 
 
 def test_the_word_paid_does_mark_a_campaign_of_the_spend_feed(spark):
-    assert values(spark, *(is_paid_campaign(F.lit(name)) for name in ("Unpaid_x", "spring", None))) == (True, False, False)
+    campaigns = ("Unpaid_x", "spring", None)
+    assert values(spark, *(is_paid_campaign(F.lit(name)) for name in campaigns)) == (True, False, False)
 
 
 def test_null_conditions_count_as_false(spark):

@@ -6,6 +6,7 @@ import pytest
 from termwise.predictions import jobs
 from termwise.predictions.evaluation import evaluate
 from termwise.predictions.scorecard import Scorecard, traits
+from termwise.sources.feeds import LOADED_AT
 from tests.builders import frame, rows, write_feeds
 from tests.compare import assert_same_rows
 from tests.tangled import tangled_feeds
@@ -66,13 +67,14 @@ def assert_same_probabilities(spark, job, folder, original, **changed):
 
 def test_later_verdicts_change_no_abuse_probability(spark, tmp_path):
     original = tangled_feeds(seed=2)
-    flipped = [(number, when, verdict != (when >= NEW_YEAR)) for number, when, verdict in original["trial_abuse_reviews"]]
+    verdicts = original["trial_abuse_reviews"]
+    flipped = [(number, when, verdict != (when >= NEW_YEAR)) for number, when, verdict in verdicts]
     assert_same_probabilities(spark, jobs.trial_abuse_model, tmp_path, original, trial_abuse_reviews=flipped)
 
 
 @pytest.mark.parametrize("job", [jobs.churn_risk_model, jobs.expansion_potential_model])
 def test_rows_loaded_after_the_cutoff_change_no_account_probability(spark, sample_dir, tmp_path, job):
-    load_times = {"raw_events": "event_timestamp", "raw_transactions": "transaction_date", "raw_subscriptions": "updated_at"}
+    load_times = {name: LOADED_AT[name] for name in ("raw_events", "raw_transactions", "raw_subscriptions")}
     original = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in load_times}
     known = {
         name: [row for row in original[name] if row[loaded_at] and row[loaded_at] < FEBRUARY]

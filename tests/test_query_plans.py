@@ -47,6 +47,11 @@ def test_load_cutoffs_reach_the_scan(models, plan):
     assert re.search(r"PushedFilters: .*LessThan\(updated_at", plan(models.months_back(1).states))
 
 
+def test_recent_days_need_no_terms_that_ended_long_ago(models, plan):
+    recent = end_of_day.state_spans(models.subscriptions, DEFAULTS.as_of, since=DEFAULTS.months_back(2).as_of)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(current_term_end", plan(recent))
+
+
 def test_freshness_reads_one_column_of_each_feed(spark, sample_dir, plan):
     columns = re.findall(r"ReadSchema: struct<(\w+):\w+>", plan(jobs.source_freshness(spark, sample_dir)))
     assert columns == ["event_timestamp", "updated_at", "transaction_date", "date"]

@@ -44,7 +44,8 @@ def test_shuffled_batches_with_a_crash_before_progress_is_saved(spark, warehouse
     for feed in kind.reads:
         (tmp_path / feed).mkdir()
         for part in range(3):
-            pq.write_table(table(SCHEMAS[feed], tangled_feeds(seed=1)[feed][part::3]), tmp_path / feed / f"{part}.parquet")
+            delivery = table(SCHEMAS[feed], tangled_feeds(seed=1)[feed][part::3])
+            pq.write_table(delivery, tmp_path / feed / f"{part}.parquet")
 
     class Crashing(kind):
         def apply(self, batch):
