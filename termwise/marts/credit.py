@@ -30,6 +30,8 @@ def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int,
     Purchases are never paired with the touches in their windows. All go on one timeline per customer,
     and a purchase reads off the latest touch and the latest paid touch so far, one of which wins. The
     number of touches is the difference of a running count between the two ends of the window.
+
+    `hot`, here and below, is a condition from `Feeds.hot_customers`; it saves counting the rows again.
     """
     bought = purchases.where("customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL")
     window_ends = bought.selectExpr(

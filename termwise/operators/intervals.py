@@ -23,7 +23,7 @@ def valid_at(
 
     `points` are distinct rows. An interval holds from `valid_from` up to, but not including,
     `valid_to`; a null end is open. Null keys, instants and starts match nothing. The result has the
-    columns of `points`, then `matches` and `value`.
+    columns of `points`, then `matches` and `value`. `hot` is as in `running.with_running`.
 
     A range join would pair every point of a hot key with every one of its intervals. Instead,
     picture time as cut into cells of 2^level microseconds. Each interval has one level at which its

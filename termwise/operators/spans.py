@@ -36,7 +36,7 @@ def join_days(days: DataFrame, key: str) -> DataFrame:
     """Rows with a `date` as spans of consecutive days on which all other columns are equal.
 
     Repeated rows count once. Rows with a null key are not known to belong together, and each stays a
-    span of its own.
+    span of its own. The result is partitioned by key.
     """
     others = [name for name in days.columns if name != "date"]
     offset = f"pmod(unix_date(date), {BLOCK_DAYS})"
@@ -45,7 +45,7 @@ def join_days(days: DataFrame, key: str) -> DataFrame:
         .agg(*exprs(f"bit_or(shiftleft(1L, {offset})) AS days", "count(*) AS _rows"))
         .selectExpr("*", "explode(sequence(1, IF(_day IS NULL, 1, _rows)))")
     )
-    return from_day_sets(day_sets.select(*others, "block", "days"))
+    return from_day_sets(colocate(day_sets.select(*others, "block", "days"), key))
 
 
 def to_days(spans: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termwise.functions.columns import one_of
 from termwise.operators.joins import possible_matches, with_keys, without_keys
+from termwise.operators.rows import stack
 from termwise.sources.tables import Table
 
 
@@ -35,7 +37,10 @@ def append_new(table: Table, rows: DataFrame, column: str, days: Collection[date
         table.replace(rows.distinct())
         return
     stored = read_days(table, column, days_of(rows, column) if days is None else days)
-    append(table, rows.subtract(possible_matches(stored, rows)))
+    # Unlike an anti-join, this needs one shuffle, and many copies of a row are reduced before it.
+    both = stack([rows, possible_matches(stored, rows).withColumn("_stored", F.lit(True))])
+    sightings = both.groupBy(*rows.columns).agg(F.count("_stored").alias("_stored"))
+    append(table, sightings.where("_stored = 0").drop("_stored"))
 
 
 def upsert(

@@ -18,12 +18,12 @@ from tests.tangled import tangled_feeds
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = start_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "6g",
             # Small queries finish before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -74,6 +74,13 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def eight_tasks(set_conf) -> None:
+    """Give every shuffle eight tasks, however small it is."""
+    set_conf("spark.sql.shuffle.partitions", "8")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture
 def as_if_large(set_conf, monkeypatch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the routes meant for large ones: no broadcasts, and hot keys split."""

@@ -14,9 +14,8 @@ TASK_SIZES = pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 2_500],
 
 
 @pytest.fixture
-def edges(set_conf):
+def edges(eight_tasks):
     """A long chain, a hub, some small clusters, a repeated edge and a loop."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(11)
     chain = [(f"chain{index:03}", f"chain{index + 1:03}") for index in range(120)]
     hub = [(f"spoke{index}", "hub") for index in range(80)]

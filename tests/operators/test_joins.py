@@ -23,8 +23,7 @@ def test_a_salted_lookup_equals_a_plain_join(facts, dimension, as_if_large, how)
     assert rows(lookup(facts, dimension, ["key"], how)) == rows(facts.join(dimension, "key", how))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys(facts, dimension, as_if_large, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_salted_lookup_spreads_hot_and_null_keys(facts, dimension, as_if_large, eight_tasks):
     tasks = lookup(facts, dimension, ["key"], "left").groupBy(F.spark_partition_id()).count()
     assert max(rows(tasks, "count")) < (600,)
 

@@ -32,8 +32,7 @@ def test_running_aggregates_equal_a_walk_through_the_rows(spark, as_if_large, ho
     assert rows(with_running(given, ["key"], ["step"], TOTALS, slice_by="step DIV 7", hot=hot)) == in_order(expected)
 
 
-def test_a_hot_key_is_found_and_spread_over_tasks(spark, as_if_large, set_conf):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_hot_key_is_found_and_spread_over_tasks(spark, as_if_large, eight_tasks):
     given = spark.range(2000).selectExpr("'a' AS key", "id AS step", "1 AS value")
     result = with_running(given, ["key"], ["step"], TOTALS, slice_by="step DIV 10")
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("sum_so_far").alias("rows"))
