@@ -15,7 +15,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.models import snapshot
-from termwise.plans import run_log
+from termwise.plans import catalog, run_log
 from termwise.plans.build import BuildOptions, build, refresh
 from termwise.quality import freshness
 from termwise.session import start_session
@@ -88,6 +88,13 @@ def _health(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _report(last.drop("is_last"), alert_if="action != 'none'")
 
 
+def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the folders of a table that its current version does not read, for a retention job."""
+    for folder in Warehouse(spark, arguments.warehouse).table(arguments.table).unused_folders():
+        print(folder)
+    return 0
+
+
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in a landing folder."""
     sink = SINKS[arguments.table](Warehouse(spark, arguments.warehouse), _settings(arguments))
@@ -109,12 +116,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _report_build(results: DataFrame) -> int:
+    failed = results.selectExpr("model_name", "inline(checks)").where("failures > 0")
+    if not failed.isEmpty():
+        _report(failed)
     shown = results.select("model_name", "outcome", "row_count", "checks_run", "checks_failed", "seconds")
     return _report(shown, alert_if="outcome != 'passed'")
 
 
 def _report(rows: DataFrame, alert_if: str = "false") -> int:
-    rows.show(truncate=40)
+    rows.show(40, truncate=40)
     return 0 if rows.where(alert_if).isEmpty() else 1
 
 
@@ -158,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     building = add("build", _build, feeds, warehouse, settings)
-    building.add_argument("--select", help="only one layer:…, domain:… or area:…")
+    building.add_argument("--select", choices=catalog.SELECTORS, metavar="SELECTOR", help="only one of %(choices)s")
     building.add_argument("--full-refresh", action="store_true", help="rebuild the end-of-day table from scratch")
     building.add_argument("--gated", action="store_true", help="let a failed check hold back what depends on it")
     building.add_argument("--quarantine", action="store_true", help="leave out staged rows that fail a check")
@@ -171,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("seed", _seed, warehouse).add_argument("--csv-dir", required=True, help="folder with one <seed>.csv per table")
     add("health", _health, warehouse)
+    add("unused", _unused, warehouse).add_argument("table")
     streaming = add("stream", _stream, warehouse, settings)
     streaming.add_argument("table", choices=SINKS)
     streaming.add_argument("--landing-dir", required=True, help="folder with a subfolder of Parquet files per feed")

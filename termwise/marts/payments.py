@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from termwise.functions.columns import exprs, literal
+from termwise.functions.columns import exprs
 from termwise.functions.dates import month_start
 
 
 def net_revenue(payments: DataFrame, as_of: date) -> DataFrame:
     """Each month's purchases less its refunds and chargebacks, with whichever sign those were booked."""
     return (
-        payments.where(f"type IN ('purchase', 'refund', 'chargeback') AND transaction_date <= {literal(as_of)}")
+        payments.where(f"type IN ('purchase', 'refund', 'chargeback') AND transaction_date <= DATE '{as_of}'")
         .groupBy(month_start("transaction_date").alias("month"))
         .agg(
             *exprs(
@@ -43,7 +43,7 @@ def recovery(payments: DataFrame, as_of: date, grace_days: int = 14) -> DataFram
     # A customer has one row per day here, so the window is bounded by the calendar.
     next_paid = "min(IF(paid, date, NULL)) OVER (PARTITION BY customer_id ORDER BY date DESC)"
     cases = (
-        payments.where(f"customer_id IS NOT NULL AND transaction_date <= {literal(as_of)}")
+        payments.where(f"customer_id IS NOT NULL AND transaction_date <= DATE '{as_of}'")
         .where("type IN ('purchase', 'failed')")
         .groupBy(*exprs("customer_id", "transaction_date AS date"))
         .agg(
@@ -58,7 +58,7 @@ def recovery(payments: DataFrame, as_of: date, grace_days: int = 14) -> DataFram
         .selectExpr(
             "*",
             f"""CASE WHEN delay <= {grace_days} THEN 'recovered'
-                     WHEN datediff({literal(as_of)}, date) < {grace_days} THEN 'pending'
+                     WHEN datediff(DATE '{as_of}', date) < {grace_days} THEN 'pending'
                      ELSE 'lost' END AS outcome""",
         )
     )

@@ -67,8 +67,8 @@ def term_spans(versions: DataFrame, as_of: date, since: date | None = None) -> D
         # A condition on the raw instant lets the scan skip old files. The margin covers every time zone.
         long_over = literal(end_of_utc_day(since - timedelta(days=2)))
         started = started.where(f"current_term_end IS NULL OR current_term_end >= {long_over}")
-        first_date = f"greatest({first_date}, {literal(since)})"
-    last_date = f"least(current_term_end_date, {literal(as_of)})"
+        first_date = f"greatest({first_date}, DATE '{since}')"
+    last_date = f"least(current_term_end_date, DATE '{as_of}')"
     clipped = started.selectExpr("*", f"{first_date} AS first_date", f"{last_date} AS last_date")
     return clipped.where("first_date <= last_date")
 

@@ -33,7 +33,8 @@ def subscription_activity(changes: DataFrame) -> DataFrame:
             "churned_subscriptions": f"IF(churn_flag = 1, {FIRST_DAY}, 0)",
         },
     )
-    movements = changes.groupBy(F.expr("first_date AS date")).agg(
+    eventful = changes.where("status IS DISTINCT FROM prev_status OR mrr IS DISTINCT FROM prev_mrr")
+    movements = eventful.groupBy(F.expr("first_date AS date")).agg(
         *exprs("sum(mrr_change) AS moved", "sum(trial_start_flag) AS started", "sum(conversion_flag) AS converted")
     )
     return subscriptions.join(movements, "date", "left").selectExpr(

@@ -33,29 +33,22 @@ def subscriptions(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool =
 
 
 def purchases(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool = False) -> DataFrame:
-    """One purchase per transaction id. A refund under the same id removes nothing."""
-    return payments(raw.where("lower(type) = 'purchase'"), timezone, keep_repeats=keep_repeats)
-
-
-def payments(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool = False) -> DataFrame:
-    """One record per transaction id and `type`, which is in lower case.
+    """One purchase per transaction id. A refund under the same id removes nothing.
 
     `keep_repeats` leaves every statement, for callers that apply `latest_statements` themselves.
     """
-    records = raw.select(
-        "transaction_id",
-        "customer_id",
-        F.expr("transaction_date AS transaction_timestamp"),
-        local_date("transaction_date", timezone).alias("transaction_date"),
-        "amount",
-        F.expr("lower(type) AS type"),
-    )
+    records = _statements(raw, timezone).where("type = 'purchase'")
     return records if keep_repeats else latest_statements(records)
 
 
-def latest_statements(records: DataFrame) -> DataFrame:
-    """Of the statements of each payment, the latest, then the largest."""
-    return keep_greatest(records, ["transaction_id", "type"], ["transaction_timestamp", "amount", "customer_id"])
+def payments(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
+    """One record per transaction id and `type`: purchases, refunds, chargebacks and failures alike."""
+    return latest_statements(_statements(raw, timezone), "type")
+
+
+def latest_statements(records: DataFrame, *per: str) -> DataFrame:
+    """Of the statements of each transaction, within each value of the `per` columns: the latest, then the largest."""
+    return keep_greatest(records, ["transaction_id", *per], ["transaction_timestamp", "amount", "customer_id"])
 
 
 def spend(raw: DataFrame) -> DataFrame:
@@ -95,3 +88,14 @@ def customers(raw: DataFrame) -> DataFrame:
             "lower(entry.acquisition_channel) AS channel",
         )
     )
+
+
+def _statements(raw: DataFrame, timezone: str) -> DataFrame:
+    return raw.select(
+        "transaction_id",
+        "customer_id",
+        F.col("transaction_date").alias("transaction_timestamp"),
+        local_date("transaction_date", timezone).alias("transaction_date"),
+        "amount",
+        F.lower("type").alias("type"),
+    )

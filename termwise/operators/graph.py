@@ -18,7 +18,8 @@ from termwise.operators.joins import lookup
 from termwise.operators.sizing import input_bytes
 from termwise.sources.scratch import materialize
 
-BYTES_PER_TASK = 16 << 20
+# About a quarter of a million stored edges.
+BYTES_PER_TASK = 4 << 20
 
 
 def connected_components(edges: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:

@@ -13,7 +13,7 @@ from termwise.operators.spans import join_days
 from termwise.settings import Settings
 
 # What a build can be limited to. Some domains and areas are reserved and own no model yet.
-SELECTORS = {
+_GROUPS = {
     "layer": ("staging", "intermediate", "marts"),
     "domain": (
         "subscriptions",
@@ -28,6 +28,7 @@ SELECTORS = {
     ),
     "area": ("sales", "marketing", "account_management", "finance", "support", "product", "executive", "shared"),
 }
+SELECTORS = tuple(f"{kind}:{value}" for kind, values in _GROUPS.items() for value in values)
 
 
 @dataclass(frozen=True)
@@ -144,8 +145,7 @@ def select(selector: str | None) -> list[Model]:
     """The models of a selector such as "layer:marts", "domain:growth" or "area:finance"; all for None."""
     if selector is None:
         return list(MODELS)
-    kind, _, value = selector.partition(":")
-    if value not in SELECTORS.get(kind, ()):
-        known = ", ".join(f"{kind}:{value}" for kind, values in SELECTORS.items() for value in values)
-        raise ValueError(f"unknown selector {selector!r}; use one of {known}")
+    if selector not in SELECTORS:
+        raise ValueError(f"unknown selector {selector!r}; use one of {', '.join(SELECTORS)}")
+    kind, value = selector.split(":")
     return [model for model in MODELS if getattr(model, kind) == value]

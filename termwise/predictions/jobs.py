@@ -59,7 +59,7 @@ def lead_quality_model(
     settled_by = to_micros(end_of_utc_day(cutoff)) - CONVERSION_DAYS * MICROS_PER_DAY
     settled = trials.where(f"unix_micros(trial_ts) <= {settled_by}")
     examples = materialize(leads.with_conversion(settled, known.purchases, CONVERSION_DAYS), "examples")
-    recent = trials.where(f"trial_date > {literal(cutoff)} AND trial_date <= {literal(last_scored)}")
+    recent = trials.where(f"trial_date > DATE '{cutoff}' AND trial_date <= DATE '{last_scored}'")
     judged = leads.with_conversion(recent, models.purchases, CONVERSION_DAYS)
     scored = Scorecard.fit(examples, "converted").score(judged, "conversion_probability")
     result = scored.select("customer_id", "conversion_probability", "converted")
@@ -86,7 +86,7 @@ def expansion_potential_model(
 def _score_accounts(models: Models, probability: str, outcome: str) -> DataFrame:
     known = models.months_back(ACCOUNT_HORIZON_MONTHS)
     observed = materialize(accounts.observations(known, ACCOUNT_HORIZON_MONTHS, ACCOUNT_TRAINING_MONTHS), "accounts")
-    current = observed.where(f"observed_on = {literal(known.settings.as_of)}").select("customer_id", "mrr", "traits")
+    current = observed.where(f"observed_on = DATE '{known.settings.as_of}'").select("customer_id", "mrr", "traits")
     scored = Scorecard.fit(observed, outcome).score(current, probability)
     return accounts.with_outcome(scored, models.current_states, outcome)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.dates import local_date
@@ -54,25 +54,26 @@ def weekday_anomalies(figures: DataFrame, *, weeks: int = 8, min_weeks: int = 4,
     """
     earlier_weeks = f"""(PARTITION BY metric, weekday(date) ORDER BY unix_date(date)
         RANGE BETWEEN {7 * weeks} PRECEDING AND 7 PRECEDING)"""
-    # The baseline is taken relative to the day's own value while still exact. Large totals that barely
-    # move would otherwise lose their differences to rounding.
-    offsets = F.transform("baseline", lambda earlier: minus(earlier, "value").cast("double"))
     limit = f"{deviations}D * (1 + {_ROUNDING}D) * baseline_stddev"
+
+    def offset(figure: Column) -> Column:
+        """Subtracting while still exact keeps the differences between large totals that barely move."""
+        return minus(figure, F.get("baseline", 0)).cast("double")
+
     return (
         figures.selectExpr(
             "*",
             f"collect_list(value) OVER {earlier_weeks} AS baseline",
             f"double(sum(value) OVER {earlier_weeks}) AS baseline_total",
         )
-        .withColumns({"offsets": offsets, "baseline_days": F.size("baseline")})
+        .withColumns({"offsets": F.transform("baseline", offset), "own_offset": offset(F.col("value"))})
+        .withColumn("baseline_days", F.size("baseline"))
         .selectExpr("*", f"IF(baseline_days >= {min_weeks}, baseline_days, NULL) AS n")
-        .selectExpr("*", "aggregate(offsets, 0D, (total, x) -> total + x) / n AS shortfall")
+        .selectExpr("*", "aggregate(offsets, 0D, (total, x) -> total + x) / n AS mean_offset")
         .selectExpr(
             "*",
             "baseline_total / n AS baseline_mean",
-            """sqrt(IF(array_min(baseline) = array_max(baseline), 0D,
-                       aggregate(offsets, 0D, (total, x) -> total + pow(x - shortfall, 2))) / (n - 1))
-               AS baseline_stddev""",
+            "sqrt(aggregate(offsets, 0D, (total, x) -> total + pow(x - mean_offset, 2)) / (n - 1)) AS baseline_stddev",
         )
         .selectExpr(
             "date",
@@ -82,8 +83,8 @@ def weekday_anomalies(figures: DataFrame, *, weeks: int = 8, min_weeks: int = 4,
             "baseline_mean",
             "baseline_stddev",
             f"""CASE WHEN n IS NULL THEN 'no_baseline'
-                     WHEN shortfall > {limit} THEN 'drop'
-                     WHEN -shortfall > {limit} THEN 'spike'
+                     WHEN mean_offset - own_offset > {limit} THEN 'drop'
+                     WHEN own_offset - mean_offset > {limit} THEN 'spike'
                      ELSE 'normal' END AS finding""",
         )
     )

@@ -68,23 +68,27 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     All checks of single rows and values share one pass over the table. Each key that must be unique
     takes another.
     """
-    passes = [_count_in_one_pass(rows, checks)]
-    keys: dict[tuple, list[int]] = {}
+    offenders, tallies, results = [], ["count(*) AS row_count"], []
+    repeats: dict[tuple, list[int]] = {}
     for index, check in enumerate(checks):
-        if check.failure == "repeat":
-            keys.setdefault((check.columns, check.suspect), []).append(index)
-    for indexes in keys.values():
-        repeats = checks[indexes[0]].failing(rows)
-        passes.append(repeats.selectExpr(*(f"count(*) AS failures_{index}" for index in indexes)))
-
-    results = ", ".join(
-        f"""struct('{check.name}' AS check_name, '{",".join(check.columns)}' AS column_name,
-                   sum(failures_{index}) AS failures)"""
-        for index, check in enumerate(checks)
-    )
+        failures = f"coalesce(sum(failed_{index}), 0)"
+        if check.failure == "row":
+            tallies.append(f"count_if({check.suspect}) AS failed_{index}")
+        elif check.failure == "value":
+            offenders.append(f"IF({check.suspect}, {check.columns[0]}, NULL) AS value_{index}")
+            failures = f"count(DISTINCT value_{index})"
+        else:
+            repeats.setdefault((check.columns, check.suspect), []).append(index)
+        columns = ",".join(check.columns)
+        results.append(f"struct('{check.name}' AS check_name, '{columns}' AS column_name, {failures} AS failures)")
+
+    # Rows are tallied by their offending values, so the clean ones all share one group.
+    findings = [rows.groupBy(*exprs(*offenders)).agg(*exprs(*tallies))]
+    for indexes in repeats.values():
+        findings.append(checks[indexes[0]].failing(rows).selectExpr(*(f"1 AS failed_{index}" for index in indexes)))
     return (
-        stack(passes)
-        .selectExpr(f"array({results}) AS results", "sum(row_count) AS row_count")
+        stack(findings)
+        .selectExpr(f"array({', '.join(results)}) AS results", "coalesce(sum(row_count), 0) AS row_count")
         .selectExpr("inline(results)", "row_count")
         .selectExpr("check_name", "column_name", "failures", "IF(failures > 0, 'fail', 'pass') AS status", "row_count")
     )
@@ -96,16 +100,3 @@ def check_report(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[
         run_checks(rows, checks[name]).selectExpr(f"'{name}' AS model_name", "* EXCEPT (row_count)")
         for name, rows in tables.items()
     )
-
-
-def _count_in_one_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Count failing rows within groups of the offending values, so clean rows all share one group."""
-    groups, partial, total = [], ["count(*) AS row_count"], ["coalesce(sum(row_count), 0) AS row_count"]
-    for index, check in enumerate(checks):
-        if check.failure == "row":
-            partial.append(f"count_if({check.suspect}) AS rows_{index}")
-            total.append(f"coalesce(sum(rows_{index}), 0) AS failures_{index}")
-        elif check.failure == "value":
-            groups.append(f"IF({check.suspect}, {check.columns[0]}, NULL) AS value_{index}")
-            total.append(f"count(DISTINCT value_{index}) AS failures_{index}")
-    return rows.groupBy(*exprs(*groups)).agg(*exprs(*partial)).selectExpr(*total)

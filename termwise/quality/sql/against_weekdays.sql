@@ -1,6 +1,6 @@
 -- Each `value` of `figures` against the same `metric` on the same weekday of the eight weeks before.
 WITH compared AS (
-    SELECT today.*, count(earlier.date)::INTEGER AS baseline_days,
+    SELECT today.date, today.metric, today.value::DOUBLE AS value, count(earlier.date)::INTEGER AS baseline_days,
            if(baseline_days >= 4, avg(earlier.value), NULL) AS baseline_mean,
            if(baseline_days >= 4, stddev_samp(earlier.value), NULL) AS baseline_stddev
     FROM figures AS today

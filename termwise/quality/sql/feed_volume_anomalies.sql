@@ -9,7 +9,7 @@ WITH loads (date, metric) AS (
     FROM loads
     GROUP BY metric
 ), figures AS (
-    SELECT date, metric, count(loads.date)::DOUBLE AS value
+    SELECT date, metric, count(loads.date) AS value
     FROM calendar
     LEFT JOIN loads USING (date, metric)
     GROUP BY ALL

@@ -5,6 +5,8 @@ import pytest
 from termwise.quality import anomalies, audits, freshness
 from tests.builders import at, day, event, feeds, frame, models, rows, spend, version
 
+FIGURES = "date date, metric string, value decimal(38,9)"
+
 
 @pytest.mark.parametrize(
     ("checked_at", "status"),
@@ -40,11 +42,18 @@ def test_anomalies_lie_strictly_beyond_three_deviations(spark):
         for name, (series, _) in cases.items()
         for age, value in enumerate(reversed(series))
     ]
-    judged = anomalies.weekday_anomalies(frame(spark, "date date, metric string, value decimal(38,9)", figures))
+    judged = anomalies.weekday_anomalies(frame(spark, FIGURES, figures))
     findings = dict(rows(judged.where(f"date = '{day(100)}'"), "metric", "finding"))
     assert findings == {name: finding for name, (_, finding) in cases.items()}
 
 
+def test_a_huge_spike_does_not_blur_its_baseline(spark):
+    series = ["0.09", "0.09", "0.1", "0.11", "0.11", "1e15"]
+    figures = [(day(7 * week), "mrr", Decimal(value)) for week, value in enumerate(series)]
+    judged = anomalies.weekday_anomalies(frame(spark, FIGURES, figures)).where("finding = 'spike'")
+    assert rows(judged, "baseline_mean", "baseline_stddev") == [pytest.approx((0.1, 0.01))]
+
+
 def test_a_day_without_any_row_is_a_drop_in_volume(spark):
     given = feeds(spark, raw_events=[event(at(number)) for number in range(1, 41) if number != 38])
     assert rows(anomalies.volume_anomalies(given, day(40)).where("finding = 'drop'"), "date") == [(day(38),)]

@@ -27,7 +27,7 @@ def test_a_build_exits_with_one_only_if_a_check_fails(data, place, capsys):
     command = ["build", *data, *place, "--as-of", "2024-01-01", "--select"]
     assert (main([*command, "domain:billing"]), main(["health", *place])) == (0, 0)
     assert (main([*command, "domain:product"]), main(["health", *place])) == (1, 1)
-    assert "stage_events" in capsys.readouterr().out
+    assert "accepted_values" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(("instant", "status"), [("2024-01-01T20:00", 0), ("2024-01-01T20:00-08:00", 1)])
@@ -45,6 +45,15 @@ def test_a_snapshot_is_stored(data, place, warehouse):
     assert rows(warehouse.table("subscription_snapshot").read(), "valid_from", "valid_to") == [(at(1), None)]
 
 
+def test_replaced_files_are_listed_as_unused(data, place, warehouse, capsys):
+    main(["snapshot", *data, *place])
+    (replaced,) = {path.rpartition("/")[0] for path in warehouse.table("subscription_snapshot").read().inputFiles()}
+    main(["snapshot", *data, *place])
+    capsys.readouterr()
+    assert main(["unused", "subscription_snapshot", *place]) == 0
+    assert capsys.readouterr().out.splitlines() == [replaced.removeprefix("file://")]
+
+
 def test_a_stream_catches_up_and_ends(place, warehouse, tmp_path):
     (tmp_path / "raw_events").mkdir()
     pq.write_table(table(SCHEMAS["raw_events"], [event(at(1))] * 2), tmp_path / "raw_events" / "one.parquet")
