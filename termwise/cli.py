@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termwise.models import snapshot
 from termwise.plans import catalog, run_log
-from termwise.plans.build import BuildOptions, build, refresh
+from termwise.plans.build import FRESHNESS_TABLE, BuildOptions, build, refresh
 from termwise.quality import freshness
 from termwise.session import start_session
 from termwise.settings import Settings
@@ -41,6 +41,8 @@ SINKS = {
     for sink in (StagedEvents, HourlyFunnel, Purchases, SubscriptionState, EndOfDay, UserAttribution, TrialVelocity)
 }
 
+_STALE = "status = 'error'"
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -59,13 +61,16 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Record freshness, merge recent days and rebuild what depends on them."""
+    options = BuildOptions(**_values_for(BuildOptions, arguments))
     warehouse = Warehouse(spark, arguments.warehouse)
-    return _report_build(refresh(_feeds(spark, arguments), warehouse, _settings(arguments), arguments.at))
+    results = refresh(_feeds(spark, arguments), warehouse, _settings(arguments), options, arguments.at)
+    feed_status = warehouse.table(FRESHNESS_TABLE).read([str(arguments.as_of)])
+    return max(_report(feed_status, alert_if=_STALE), _report_build(results))
 
 
 def _freshness(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Report whether each raw feed is fresh, late or stale."""
-    return _report(freshness.freshness(_feeds(spark, arguments), arguments.at), alert_if="status = 'error'")
+    return _report(freshness.freshness(_feeds(spark, arguments), arguments.at), alert_if=_STALE)
 
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -148,7 +153,7 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    feeds, warehouse, settings, clock = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    feeds, warehouse, settings, options, clock = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source = feeds.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder with one <feed>.parquet per raw feed")
     source.add_argument("--database", help="database with one table per raw feed")
@@ -158,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     for field in fields(Settings)[1:]:
         flag = f"--{field.name.replace('_', '-')}"
         settings.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
+    options.add_argument("--select", choices=catalog.SELECTORS, metavar="SELECTOR", help="only one of %(choices)s")
+    options.add_argument("--full-refresh", action="store_true", help="rebuild the end-of-day table from scratch")
+    options.add_argument("--gated", action="store_true", help="let a failed check hold back what depends on it")
+    options.add_argument("--quarantine", action="store_true", help="leave out staged rows that fail a check")
+    options.add_argument("--checks-only", action="store_true", help="test the stored tables without building")
+    options.add_argument("--resume", action="store_true", help="keep the tables that the last run finished")
 
     parser = argparse.ArgumentParser(prog="termwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -167,14 +178,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         return own
 
-    building = add("build", _build, feeds, warehouse, settings)
-    building.add_argument("--select", choices=catalog.SELECTORS, metavar="SELECTOR", help="only one of %(choices)s")
-    building.add_argument("--full-refresh", action="store_true", help="rebuild the end-of-day table from scratch")
-    building.add_argument("--gated", action="store_true", help="let a failed check hold back what depends on it")
-    building.add_argument("--quarantine", action="store_true", help="leave out staged rows that fail a check")
-    building.add_argument("--checks-only", action="store_true", help="test the stored tables without building")
-    building.add_argument("--resume", action="store_true", help="keep the tables that the last run finished")
-    add("refresh", _refresh, feeds, warehouse, settings, clock)
+    add("build", _build, feeds, warehouse, settings, options)
+    add("refresh", _refresh, feeds, warehouse, settings, options, clock)
     add("freshness", _freshness, feeds, clock)
     add("snapshot", _snapshot, feeds, warehouse, clock).add_argument(
         "--keep-missing", action="store_true", help="do not treat absent subscriptions as deleted"

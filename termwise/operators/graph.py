@@ -56,7 +56,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, bytes_per_task: int =
     """Each `node` that can reach one of `sources`, with its `distance` in edges and the least nearest `source`.
 
     `sources` has the column `node`. Edges are grouped by component, so all components that fit into a
-    task are solved in the first pass, and only those that still change take part in later ones.
+    task are solved in the first pass. Later passes see only the edges that can still change a label.
     """
     edges = materialize(edges.where("a != b").distinct(), "edges")
     if _tasks(edges, bytes_per_task) == 1:
@@ -66,22 +66,27 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, bytes_per_task: int =
         edges = materialize(lookup(edges, components, ["a"]), "edges")
 
     labels = materialize(sources.distinct().selectExpr("node", "0L AS distance", "node AS source"), "labels")
+    # Each pass makes the labels of at least one more distance final.
+    final_up_to = 0
     while True:
-        labelled = edges
         for end in "ab":
-            labelled = lookup(labelled, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
-        improved = materialize(
-            labelled.repartitionByRange(_tasks(edges, bytes_per_task), "component", "b", "a").mapInArrow(
-                kernels.local_shortest_paths, "node string, distance bigint, source string, component string"
-            ),
-            "improved",
+            edges = lookup(edges, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
+        edges = materialize(edges, "labelled")
+        offers = edges.repartitionByRange(_tasks(edges, bytes_per_task), "component", "b", "a").mapInArrow(
+            kernels.local_shortest_paths, "node string, distance bigint, source string, component string"
         )
+        improved = materialize(offers, "improved")
         if improved.isEmpty():
             return labels
-        offers = labels.unionByName(improved.drop("component"))
-        best = offers.groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
+
+        known = labels.unionByName(improved.drop("component"))
+        best = known.groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
         labels = materialize(best.select("node", "best.*"), "labels")
-        edges = materialize(lookup(edges, improved.select("component").distinct(), ["component"], "left_semi"), "edges")
+        # An edge that has carried a final label has nothing more to give, which soon removes those of a hub.
+        unspent = edges.where(f"(least(a_distance, b_distance) <= {final_up_to}) IS NOT TRUE")
+        changing = lookup(unspent, improved.select("component").distinct(), ["component"], "left_semi")
+        edges = materialize(changing.select("a", "b", "component"), "edges")
+        final_up_to += 1
 
 
 def _tasks(stored: DataFrame, bytes_per_task: int) -> int:

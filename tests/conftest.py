@@ -21,8 +21,8 @@ def spark() -> SparkSession:
         "local[4]",
         {
             "spark.driver.memory": "6g",
-            # Small queries finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Thousands of different queries generate more code than the JVM keeps by default.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -44,9 +44,7 @@ def test_components(spark, edges, bytes_per_task):
     assert set(map(frozenset, members.values())) == {frozenset(distances_from(a, edges)) for a, b in edges if a != b}
 
 
-@TASK_SIZES
-def test_nearest_sources_with_ties_going_to_the_least(spark, edges, bytes_per_task):
-    sources = ["chain000", "chain060", "spoke7", "spoke3", "n1", "unlinked"]
+def assert_nearest_sources(spark, edges, sources, bytes_per_task):
     offers = defaultdict(list)
     for source in sources:
         for node, distance in distances_from(source, edges).items():
@@ -56,6 +54,17 @@ def test_nearest_sources_with_ties_going_to_the_least(spark, edges, bytes_per_ta
     assert rows(nearest_sources(graph, starts, bytes_per_task)) == sorted((n, *min(o)) for n, o in offers.items())
 
 
+@TASK_SIZES
+def test_nearest_sources_with_ties_going_to_the_least(spark, edges, bytes_per_task):
+    assert_nearest_sources(spark, edges, ["chain000", "chain060", "spoke7", "spoke3", "n1", "unlinked"], bytes_per_task)
+
+
+def test_nearest_sources_when_every_pass_gains_only_a_step_or_two(spark):
+    random = Random(4)
+    mesh = [(f"n{random.randrange(40)}", f"n{random.randrange(40)}") for _ in range(70)]
+    assert_nearest_sources(spark, mesh, ["n1", "n2", "n3"], bytes_per_task=100)
+
+
 @pytest.mark.parametrize("states_per_tile", [100, 5])
 def test_expected_visits_equal_the_inverted_matrix(spark, states_per_tile):
     random = np.random.default_rng(2)

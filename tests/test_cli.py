@@ -30,6 +30,12 @@ def test_a_build_exits_with_one_only_if_a_check_fails(data, place, capsys):
     assert "accepted_values" in capsys.readouterr().out
 
 
+def test_a_refresh_builds_on_stale_feeds_but_alerts(data, place, warehouse, capsys):
+    assert main(["refresh", *data, *place, "--as-of", "2024-01-01", "--select", "layer:intermediate"]) == 1
+    assert capsys.readouterr().out.count("passed") == 2
+    assert warehouse.table("subscriptions_eod_enriched").read().count() == 1
+
+
 @pytest.mark.parametrize(("instant", "status"), [("2024-01-01T20:00", 0), ("2024-01-01T20:00-08:00", 1)])
 def test_freshness_alerts_on_errors_but_not_on_warnings(spark, data, instant, status):
     assert main(["freshness", *data, "--at", instant]) == status
@@ -47,7 +53,7 @@ def test_a_snapshot_is_stored(data, place, warehouse):
 
 def test_replaced_files_are_listed_as_unused(data, place, warehouse, capsys):
     main(["snapshot", *data, *place])
-    (replaced,) = {path.rpartition("/")[0] for path in warehouse.table("subscription_snapshot").read().inputFiles()}
+    (replaced,) = {path.rsplit("/", 2)[0] for path in warehouse.table("subscription_snapshot").read().inputFiles()}
     main(["snapshot", *data, *place])
     capsys.readouterr()
     assert main(["unused", "subscription_snapshot", *place]) == 0
