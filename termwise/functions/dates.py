@@ -20,6 +20,11 @@ def local_date(instant: ColumnOrName, timezone: str = "UTC") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(wall_clock) / 86_400).cast("int"))
 
 
+def utc_day(instant: str) -> str:
+    """SQL for the UTC date of an instant, for places that take text rather than a column."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
 def hour_start(instant: ColumnOrName) -> Column:
     """The start of an instant's UTC clock hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termwise.functions.channels import channel_group
 from termwise.functions.columns import exprs
 from termwise.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
-from termwise.models.attribution import TIE_BREAKS, beside_first_purchase, within_lookback
+from termwise.models.attribution import FIRST_TOUCH_IS_PAID, TIE_BREAKS, beside_first_purchase, within_lookback
 from termwise.operators.joins import lookup
 from termwise.operators.markov import expected_visits
 from termwise.operators.rows import stack
@@ -135,7 +135,7 @@ def rule_bias(touches: DataFrame, first_purchases: DataFrame, lookback_days: int
         .groupBy("customer_id")
         .agg(
             *exprs(
-                "min(paid_timestamp) = min(event_timestamp) AS first_is_paid",
+                f"{FIRST_TOUCH_IS_PAID} AS first_is_paid",
                 f"max({_MERIT}) {in_window} AS merit",
                 f"max(paid_timestamp) {in_window} AS last_paid",
                 f"max(event_timestamp) {in_window} AS last_touch",

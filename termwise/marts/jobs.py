@@ -103,7 +103,7 @@ def trial_cohort_conversion(spark: SparkSession, data_dir: str, settings: Settin
 def conversion_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ordered funnel from signup to trial to purchase, by signup month and channel group."""
     models = Models.from_folder(spark, data_dir, settings)
-    return product.funnel(models.touches_with_repeats, models.purchases, models.acquisitions)
+    return product.funnel(models.touches_with_repeats, models.purchases)
 
 
 def activation_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termwise.functions.channels import channel_group
 from termwise.functions.columns import exprs
 from termwise.functions.dates import hour_start, month_start, week_start
+from termwise.models.attribution import FIRST_TOUCH_IS_PAID
 from termwise.models.lifecycle import BY_CUSTOMER
 from termwise.operators.joins import lookup
 from termwise.operators.periods import fill_periods, periods_apart
@@ -42,33 +43,46 @@ def trial_cohorts(changes: DataFrame) -> DataFrame:
     )
 
 
-def funnel(touches: DataFrame, purchases: DataFrame, acquisitions: DataFrame) -> DataFrame:
-    """Users who signed up, then started a trial, then bought, in that order, by month and channel."""
-    signups = (
-        touches.where("event_name = 'signup' AND customer_id IS NOT NULL")
+def funnel(touches: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Users who signed up, then started a trial, then bought, in that order, by month and channel.
+
+    A step follows another exactly if its last occurrence is not before it, so no timeline is walked.
+    """
+    users = (
+        touches.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(*exprs("min(event_timestamp) AS signup_ts", "min_by(event_date, event_timestamp) AS signup_date"))
+        .agg(
+            *exprs(
+                "min(event_timestamp) FILTER (WHERE event_name = 'signup') AS signup_ts",
+                "min(event_date) FILTER (WHERE event_name = 'signup') AS signup_date",
+                "max(event_timestamp) FILTER (WHERE event_name = 'start_trial') AS last_trial_ts",
+                f"{FIRST_TOUCH_IS_PAID} AS first_is_paid",
+            )
+        )
+        .where("signup_ts IS NOT NULL")
+        .selectExpr("*", "(last_trial_ts >= signup_ts) IS TRUE AS tried")
     )
+    last_purchases = purchases.groupBy("customer_id").agg(F.expr("max(transaction_timestamp) AS last_purchase_ts"))
     trial_events = touches.where("event_name = 'start_trial'").select("customer_id", "event_timestamp")
-    trials = (
-        lookup(trial_events, signups, ["customer_id"])
-        .where("event_timestamp >= signup_ts")
+    converted_trials = (
+        lookup(trial_events, last_purchases, ["customer_id"])
+        .where("event_timestamp <= last_purchase_ts")
         .groupBy("customer_id")
-        .agg(F.expr("min(event_timestamp) AS trial_ts"))
+        .agg(F.expr("max(event_timestamp) AS last_converted_trial_ts"))
     )
-    # Somebody bought after a step exactly if their last purchase is not before it.
-    last_purchases = purchases.groupBy("customer_id").agg(F.expr("max(transaction_timestamp) AS last_purchase_ts"))
     return (
-        signups.join(acquisitions, "customer_id")
-        .join(trials, "customer_id", "left")
-        .join(last_purchases, "customer_id", "left")
-        .groupBy(month_start("signup_date").alias("signup_month"), "first_touch_channel_group")
+        users.join(last_purchases, "customer_id", "left")
+        .join(converted_trials, "customer_id", "left")
+        .groupBy(
+            month_start("signup_date").alias("signup_month"),
+            channel_group("first_is_paid").alias("first_touch_channel_group"),
+        )
         .agg(
             *exprs(
                 "count(*) AS signups",
-                "count(trial_ts) AS trials",
-                "count_if(last_purchase_ts >= trial_ts) AS buyers",
-                "count_if(trial_ts IS NULL AND last_purchase_ts >= signup_ts) AS direct_buyers",
+                "count_if(tried) AS trials",
+                "count_if(last_converted_trial_ts >= signup_ts) AS buyers",
+                "count_if(NOT tried AND last_purchase_ts >= signup_ts) AS direct_buyers",
             )
         )
         .selectExpr("*", "trials / signups AS trial_rate", "try_divide(buyers, trials) AS purchase_rate")

@@ -23,6 +23,8 @@ _ENTRY_TOUCHES = (
     f"max({_EARLIEST}) AS first",
     f"max({_EARLIEST}) FILTER (WHERE event_name = 'start_trial' AND customer_id IS NOT NULL) AS trial",
 )
+# Just the channel of the first touch, as an aggregate over a customer's touches that needs no struct.
+FIRST_TOUCH_IS_PAID = "min(event_timestamp) FILTER (WHERE is_paid) <=> min(event_timestamp)"
 # Purchase touches: on the day of the purchase, then paid, then the latest.
 _CLOSEST = f"struct(is_same_day, is_paid, event_timestamp, {TIE_BREAKS}, event_date)"
 
@@ -136,7 +138,7 @@ def acquisitions(touch_log: DataFrame) -> DataFrame:
         .agg(
             *exprs(
                 "min_by(event_date, event_timestamp) AS first_touch_date",
-                "min(event_timestamp) FILTER (WHERE is_paid) <=> min(event_timestamp) AS first_touch_is_paid",
+                f"{FIRST_TOUCH_IS_PAID} AS first_touch_is_paid",
             )
         )
         .withColumn("first_touch_channel_group", channel_group("first_touch_is_paid"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Adaptive execution sizes a stage by its shuffled bytes, so it gives small inputs too few tasks when
 # each row is about to be multiplied. Up to this size the tasks are counted here instead.
 SMALL_INPUT_BYTES = 128 << 20
-_BYTES_PER_TASK = 2 << 20
+_BYTES_PER_TASK = 3 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -40,7 +40,8 @@ def spread(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _tasks_if_small(rows: DataFrame) -> int | None:
-    size = input_bytes(rows)
+    """A whole number of tasks per core, so that no last few run while the other cores idle."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size > SMALL_INPUT_BYTES:
         return None
-    return max(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    return cores * (1 + size // (cores * _BYTES_PER_TASK))

@@ -9,6 +9,7 @@ from termwise.functions.columns import exprs
 from termwise.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from termwise.operators.joins import lookup
 from termwise.predictions.scorecard import magnitude, traits
+from termwise.sources.scratch import materialize
 
 _TRAITS = {
     "first_source": "first.utm_source",
@@ -31,12 +32,12 @@ def trials(entry_touches: DataFrame, touches: DataFrame, raw_transactions: DataF
 
     Earlier purchases are taken from the raw feed, because staging lets a later restatement move them.
     """
-    started = entry_touches.where("trial IS NOT NULL").withColumn("trial_ts", F.col("trial.event_timestamp"))
-    trial_events = touches.where("event_name = 'start_trial'")
-    starts = trial_events.groupBy("customer_id").agg(F.min("event_timestamp").alias("until"))
+    tried = entry_touches.where("trial IS NOT NULL").withColumn("trial_ts", F.col("trial.event_timestamp"))
+    started = materialize(tried, "started")
+    starts = started.select("customer_id", "trial_ts")
     visits = (
         lookup(touches.select("customer_id", "event_timestamp"), starts, ["customer_id"])
-        .where("event_timestamp <= until")
+        .where("event_timestamp <= trial_ts")
         .groupBy("customer_id")
         .agg(F.expr("count(DISTINCT event_timestamp) AS visits"))
     )

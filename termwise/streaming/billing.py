@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import one_of
+from termwise.functions.dates import utc_day
 from termwise.models import end_of_day, snapshot, staging
 from termwise.models.derived import Models
 from termwise.operators.rows import keep_greatest
@@ -34,7 +37,7 @@ class SubscriptionState(Sink):
 
     name = "live_subscriptions"
     reads = ("raw_subscriptions",)
-    layout = Layout.monthly("date_from_unix_date(int(unix_seconds(updated_at) DIV 86400))", "subscription_id")
+    layout = Layout.monthly(utc_day("updated_at"), "subscription_id")
 
     def apply(self, batch: Models) -> None:
         versions = (
@@ -81,7 +84,14 @@ class EndOfDay(Sink):
         append(seen, batch.subscriptions_with_repeats)
 
         terms = end_of_day.term_spans(batch.subscriptions_with_repeats, as_of).select("first_date", "last_date")
-        days = days_of(to_days(terms.distinct()), "date")
+        days = sorted({*days_of(to_days(terms.distinct()), "date"), *self._days_not_reached()})
         states = end_of_day.state_spans(seen.read(), max(days, default=as_of), since=min(days, default=as_of))
         rows = end_of_day.days_to_store(states).where(one_of("date", days))
         self.table.update(rows, replacing=[str(day) for day in days])
+
+    def _days_not_reached(self) -> list[date]:
+        """The days after the newest stored one, into which earlier terms run once the as-of day moves on."""
+        if not self.table.partitions:
+            return []
+        newest = date.fromisoformat(self.table.partitions[-1])
+        return [newest + timedelta(days=step + 1) for step in range((self.settings.as_of - newest).days)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from termwise.abuse import signals
-from termwise.functions.dates import local_date
+from termwise.functions.dates import local_date, utc_day
 from termwise.models.derived import Models
 from termwise.operators.joins import lookup
 from termwise.sources.tables import Layout
@@ -20,7 +20,7 @@ class TrialVelocity(Sink):
 
     name = "live_trial_velocity"
     reads = ("raw_trial_signups",)
-    layout = Layout.monthly("date_from_unix_date(int(unix_seconds(session_start) DIV 86400))", "device_fingerprint")
+    layout = Layout.monthly(utc_day("session_start"), "device_fingerprint")
 
     def apply(self, batch: Models) -> None:
         signups = signals.device_signups(batch.feeds["raw_trial_signups"]).withColumn("date", local_date("started_at"))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from termwise.operators.joins import lookup, with_keys, without_keys
 from termwise.operators.rows import keep_greatest
-from termwise.operators.sizing import fits_broadcast
+from termwise.operators.sizing import colocate, fits_broadcast
 from tests.builders import frame, rows
 
 
@@ -33,6 +33,12 @@ def test_broadcasts_depend_on_the_size_of_the_input_and_not_of_a_guessed_result(
     assert not fits_broadcast(spark.range(10**9).where("id % 2 = 0").groupBy(F.expr("id % 5")).count())
 
 
+@pytest.mark.parametrize("records", [10, 2_400_000])
+def test_small_inputs_get_whole_waves_of_tasks(spark, records):
+    tasks = colocate(spark.range(records), "id").rdd.getNumPartitions()
+    assert tasks % spark.sparkContext.defaultParallelism == 0
+
+
 def test_filtering_by_keys_matches_null_with_null(spark):
     given = frame(spark, "key string, value int", [(None, 1), ("a", 2), ("b", 3)])
     keys = frame(spark, "key string", [(None,), ("a",), ("a",)])

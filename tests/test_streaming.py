@@ -105,6 +105,13 @@ def test_a_late_version_rewrites_only_the_days_that_it_covers(spark, warehouse):
     assert len(before.intersection(sink.read().inputFiles())) == 2
 
 
+def test_open_terms_run_on_when_the_as_of_day_moves(spark, warehouse):
+    EndOfDay(warehouse, DEFAULTS.on(day(2))).apply(models(spark, raw_subscriptions=[version(1, None)]))
+    restarted = EndOfDay(warehouse, DEFAULTS.on(day(4)))
+    restarted.apply(models(spark))
+    assert rows(restarted.read(), "date") == [(day(number),) for number in (1, 2, 3, 4)]
+
+
 def test_a_late_signup_joins_two_sessions(spark, warehouse):
     sink = TrialVelocity(warehouse, DEFAULTS)
     pairs = [signup(n, f"c{n}", at(1 + 2 * (n // 2)), device="d") for n in range(4)]
