@@ -7,10 +7,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,28 +17,12 @@ from termwise.models import snapshot
 from termwise.plans import catalog, run_log
 from termwise.plans.build import FRESHNESS_TABLE, BuildOptions, build, refresh
 from termwise.quality import freshness
+from termwise.registry import JOBS, SINKS
 from termwise.session import start_session
 from termwise.settings import Settings
 from termwise.sources.feeds import Feeds
 from termwise.sources.seeds import load_seeds
 from termwise.sources.warehouse import Warehouse
-from termwise.streaming.attribution import UserAttribution
-from termwise.streaming.billing import EndOfDay, Purchases, SubscriptionState
-from termwise.streaming.events import HourlyFunnel, StagedEvents
-from termwise.streaming.trials import TrialVelocity
-
-# Every public function of these modules is a job that takes a session and a folder of feeds.
-_JOB_MODULES = [f"termwise.{area}.jobs" for area in ("models", "plans", "quality", "marts", "abuse", "predictions")]
-JOBS = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in inspect.getmembers(import_module(module), inspect.isfunction)
-    if job.__module__ == module and not name.startswith("_")
-}
-SINKS = {
-    sink.name: sink
-    for sink in (StagedEvents, HourlyFunnel, Purchases, SubscriptionState, EndOfDay, UserAttribution, TrialVelocity)
-}
 
 _STALE = "status = 'error'"
 
@@ -188,10 +171,17 @@ def _parser() -> argparse.ArgumentParser:
     add("health", _health, warehouse)
     add("unused", _unused, warehouse).add_argument("table")
     streaming = add("stream", _stream, warehouse, settings)
-    streaming.add_argument("table", choices=SINKS)
+    _offer(streaming, "table", SINKS)
     streaming.add_argument("--landing-dir", required=True, help="folder with a subfolder of Parquet files per feed")
     streaming.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     running = add("run", _run, warehouse, settings)
-    running.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of %(choices)s")
+    _offer(running, "job", JOBS)
     running.add_argument("--data-dir", required=True, help="folder with one <feed>.parquet per raw feed")
     return parser
+
+
+def _offer(parser: argparse.ArgumentParser, argument: str, choices: Mapping[str, Callable]) -> None:
+    """Add an argument whose choices the help lists one by one, each with what it does."""
+    parser.add_argument(argument, choices=choices, metavar=argument, help="one of those below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())

@@ -2,6 +2,7 @@ import pytest
 
 from termwise import Settings
 from termwise.models import end_of_day
+from termwise.sources.tables import Table
 from tests.builders import day, models, rows, version
 
 
@@ -80,6 +81,22 @@ def test_only_a_new_run_adds_the_days_of_the_null_customer_again(merge):
     assert [merge(raw, as_of=1, run_id=run_id).count() for run_id in (1, 1, 2)] == [2, 2, 3]
 
 
+def test_a_merge_that_stops_midway_is_invisible_and_can_be_repeated(merge, warehouse, monkeypatch):
+    before = rows(merge([version(1, 5, mrr=10)], as_of=3, run_id=1))
+    write_files = Table.write_files
+
+    def write_the_last_day_and_stop(table, days, folder):
+        write_files(table, days.where(f"date = '{day(5)}'"), folder)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "write_files", write_the_last_day_and_stop)
+        merge([version(1, 5, mrr=5)], as_of=5, run_id=2)
+    assert rows(warehouse.table(end_of_day.NAME).read()) == before
+    merged = merge([version(1, 5, mrr=5)], as_of=5, run_id=2)
+    assert [mrr for _, mrr in rows(merged, "date", "mrr")] == [10, 5, 5, 5, 5]
+
+
 def test_a_merge_adds_and_drops_columns_without_backfill(merge):
     merge([version(1, 3)], as_of=3, columns=["customer_id", "date", "mrr"])
     merged = merge([version(1, 3)], as_of=3, columns=["customer_id", "date", "is_trial"])

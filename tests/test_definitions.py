@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from termwise import Settings
-from termwise.cli import JOBS
 from termwise.definitions import NAMES, definition
+from termwise.registry import JOBS
 from tests.compare import assert_same_rows, run_sql
 
 DEFINED = sorted(NAMES.intersection(JOBS))
