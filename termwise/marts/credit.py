@@ -236,6 +236,7 @@ def removal_effects(touches: DataFrame, first_purchases: DataFrame, hot: str | N
             )
         )
     )
+    # The windows see one row per source.
     return (
         departures.join(per_state, F.expr("a = state"))
         .selectExpr("*", "try_divide(reached * buys, max(IF(state = 'start', buys, 0)) OVER ()) AS removal_effect")

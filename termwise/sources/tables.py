@@ -27,6 +27,8 @@ from pyspark.sql.types import StructType
 from termwise.operators.rows import conform, stack
 from termwise.sources.journal import Folder, Journal
 
+# At its lowest level Zstandard writes as fast as the default codec, and the files are far smaller.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = Lock()
 
@@ -160,7 +162,7 @@ class Table:
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write arranged rows to a folder that nobody reads yet."""
         options = {f"parquet.enable.dictionary#{name}": False for name in self.layout.rarely_repeated}
-        rows.write.options(**options).parquet(folder, partitionBy=self.layout.partition_by)
+        rows.write.options(**_COMPRESSION, **options).parquet(folder, partitionBy=self.layout.partition_by)
 
     def _publish(self, rows: DataFrame, kept: list[_Write], run_id: int | None) -> None:
         name = f"write={uuid4().hex}"
