@@ -3,12 +3,13 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from termwise.definitions import definition
 from termwise.predictions import jobs
 from termwise.predictions.evaluation import evaluate
 from termwise.predictions.scorecard import Scorecard, traits
 from termwise.sources.feeds import LOADED_AT
 from tests.builders import frame, rows, write_feeds
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.tangled import tangled_feeds
 
 NEW_YEAR, FEBRUARY = datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 2, 1, tzinfo=UTC)
@@ -18,6 +19,17 @@ LEAST_ROC_AUC = {
     jobs.lead_quality_model: 0.60,
     jobs.expansion_potential_model: 0.60,
 }
+OUTCOMES = {
+    jobs.trial_abuse_model: "signup_verdicts",
+    jobs.churn_risk_model: "account_outcomes",
+    jobs.lead_quality_model: "lead_conversions",
+    jobs.expansion_potential_model: "account_outcomes",
+}
+
+
+def assert_right_rows_and_outcomes(job, scores, data_dir):
+    facts = scores.drop(scores.columns[-2])
+    assert_same_rows(facts, run_sql(definition(OUTCOMES[job]), data_dir).select(facts.columns))
 
 
 def test_a_scorecard_recovers_the_rates_that_made_its_examples(spark):
@@ -48,6 +60,12 @@ def test_held_out_accuracy(spark, large_sample_dir, warehouse, job):
         (True, True)
     ]
     assert warehouse.table(f"{job.__name__}_evaluation").read().first().roc_auc >= LEAST_ROC_AUC[job]
+    assert_right_rows_and_outcomes(job, scores, large_sample_dir)
+
+
+@pytest.mark.parametrize("job", OUTCOMES)
+def test_rows_and_outcomes_on_tangled_feeds(spark, tangled_dir, as_if_large, job):
+    assert_right_rows_and_outcomes(job, job(spark, tangled_dir), tangled_dir)
 
 
 @pytest.mark.parametrize("job", LEAST_ROC_AUC)
