@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs, literal, one_of
-from termwise.functions.dates import local_date
+from termwise.functions.dates import local_date, utc_day
 from termwise.functions.status import PAYING_STATUSES
 from termwise.models.derived import Models
 from termwise.models.end_of_day import preference
+from termwise.operators.periods import periods_apart
 from termwise.operators.rows import stack
 from termwise.predictions.scorecard import magnitude, traits
 
@@ -43,13 +44,18 @@ _TRAITS = {
 }
 
 
-def observations(known: Models, horizon_months: int, training_months: int) -> DataFrame:
+def observations(known: Models, horizon_months: int, training_months: int | None = None) -> DataFrame:
     """The `traits` and `mrr` of each paying customer on the as-of day, and at earlier month ends.
 
-    Traits come from the rows that had been loaded by `observed_on`. The earlier observations are the
-    last `training_months` whose horizon has passed, and have the `OUTCOMES`; in the others those are null.
+    Traits come from the rows that had been loaded by `observed_on`. The earlier observations are all
+    those whose horizon has passed, or the last `training_months` of them. They have the `OUTCOMES`,
+    which are null on the as-of day.
     """
     settings = known.settings
+    if training_months is None:
+        first_load = utc_day("min(updated_at)")
+        history = known.feeds["raw_subscriptions"].selectExpr(periods_apart("month", first_load, literal(settings.as_of)))
+        training_months = (history.first()[0] or 0) - horizon_months + 1
     schedule = {settings.as_of: None} | {
         settings.months_back(back + horizon_months).as_of: settings.months_back(back).as_of
         for back in range(training_months)

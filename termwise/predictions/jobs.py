@@ -27,9 +27,8 @@ logger = logging.getLogger(__name__)
 # Trials of the last quarter are scored by what was known before it began.
 HELD_OUT_MONTHS = 3
 CONVERSION_DAYS = 30
-# Accounts are judged two months after they are observed, and so many month ends serve as examples.
+# Accounts are judged two months after they are observed.
 ACCOUNT_HORIZON_MONTHS = 2
-ACCOUNT_TRAINING_MONTHS = 6
 
 
 def trial_abuse_model(
@@ -67,25 +66,40 @@ def lead_quality_model(
 
 
 def churn_risk_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    training_months: int | None = None,
 ) -> DataFrame:
-    """For each customer who was paying two months ago, the chance as seen then that they no longer are."""
-    result = _score_accounts(Models.from_folder(spark, data_dir, settings), "churn_probability", "churned").drop("mrr")
+    """For each customer who was paying two months ago, the chance as seen then that they no longer are.
+
+    It learns from every earlier month end whose outcome was known, or only the last `training_months` of them.
+    """
+    models = Models.from_folder(spark, data_dir, settings)
+    result = _score_accounts(models, "churn_probability", "churned", training_months).drop("mrr")
     return _publish(Warehouse(spark, output_dir), "churn_risk_model", result, "churn_probability", "churned")
 
 
 def expansion_potential_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    training_months: int | None = None,
 ) -> DataFrame:
-    """For each customer who was paying two months ago, the chance as seen then that they now pay more."""
-    result = _score_accounts(Models.from_folder(spark, data_dir, settings), "expansion_probability", "expanded")
-    warehouse = Warehouse(spark, output_dir)
+    """For each customer who was paying two months ago, the chance as seen then that they now pay more.
+
+    It learns from every earlier month end whose outcome was known, or only the last `training_months` of them.
+    """
+    models, warehouse = Models.from_folder(spark, data_dir, settings), Warehouse(spark, output_dir)
+    result = _score_accounts(models, "expansion_probability", "expanded", training_months)
     return _publish(warehouse, "expansion_potential_model", result, "expansion_probability", "expanded")
 
 
-def _score_accounts(models: Models, probability: str, outcome: str) -> DataFrame:
+def _score_accounts(models: Models, probability: str, outcome: str, training_months: int | None) -> DataFrame:
     known = models.months_back(ACCOUNT_HORIZON_MONTHS)
-    observed = materialize(accounts.observations(known, ACCOUNT_HORIZON_MONTHS, ACCOUNT_TRAINING_MONTHS), "accounts")
+    observed = materialize(accounts.observations(known, ACCOUNT_HORIZON_MONTHS, training_months), "accounts")
     current = observed.where(f"observed_on = DATE '{known.settings.as_of}'").select("customer_id", "mrr", "traits")
     scored = Scorecard.fit(observed, outcome).score(current, probability)
     return accounts.with_outcome(scored, models.current_states, outcome)

@@ -9,19 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The size of the model. Each pass sums a matrix of this many rows and columns per task.
-MAX_TRAITS = 600
-# Rarer traits get no weight of their own; their rows are scored by their other traits.
-MIN_EXAMPLES = 10
-# The inverse variance of the prior on each weight, which matters only while examples are few.
+# The inverse variance of the prior on each weight. It keeps the weights of rare traits near zero.
 PRIOR_PRECISION = 10.0
 
-_EVERY_EXAMPLE = ""
+_EVERY_TRAIT = 2**31 - 1
 
 
 def traits(definitions: Mapping[str, str]) -> Column:
@@ -41,36 +38,23 @@ class Scorecard:
 
     base_rate: float
     encoder: CountVectorizerModel | None = None
-    regression: GeneralizedLinearRegressionModel | None = None
+    regression: LogisticRegressionModel | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, outcome: str) -> Scorecard:
         """Learn a boolean `outcome` from `traits`. Rows where it is null are not examples.
 
-        The rows are read once per Newton step, about six times, so they should be stored.
+        Every trait that occurs gets a weight. Examples are sparse, so a pass costs only their own traits.
         """
         labelled = examples.where(f"{outcome} IS NOT NULL").selectExpr("traits", f"double({outcome}) AS label")
-        counts = (
-            labelled.selectExpr("label", f"explode(array_append(traits, '{_EVERY_EXAMPLE}')) AS trait")
-            .groupBy("trait")
-            .agg(F.count("*").alias("examples"), F.sum("label").alias("positives"))
-            .orderBy(F.desc("examples"), "trait")
-            .take(MAX_TRAITS + 1)
-        )
-        total, positives = (counts[0].examples, counts[0].positives) if counts else (0, 0)
+        total, positives = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
         base_rate = (positives + 1) / (total + 2)
-        telling = sorted(row.trait for row in counts if MIN_EXAMPLES <= row.examples < total)
-        if not telling or positives in (0, total):
+        if positives in (0, total):
             return cls(base_rate)
 
-        encoder = CountVectorizerModel.from_vocabulary(telling, "traits", "features")
-        penalty = PRIOR_PRECISION / (total * base_rate * (1 - base_rate))
-        encoded = encoder.transform(labelled).drop("traits").persist()
-        try:
-            regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-2).fit(encoded)
-        finally:
-            encoded.unpersist()
-        return cls(base_rate, encoder, regression)
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT).fit(labelled)
+        regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False)
+        return cls(base_rate, encoder, regression.fit(encoder.transform(labelled)))
 
     @property
     def weights(self) -> dict[str, float]:
@@ -84,4 +68,5 @@ class Scorecard:
         if self.regression is None:
             return rows.drop("traits").withColumn(name, F.lit(round(self.base_rate, 6)))
         scored = self.regression.transform(self.encoder.transform(rows))
-        return scored.withColumn(name, F.round("prediction", 6)).drop("traits", "features", "prediction")
+        chance = F.round(vector_to_array("probability")[1], 6)
+        return scored.select(*rows.drop("traits").columns, chance.alias(name))

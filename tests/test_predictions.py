@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from termwise.definitions import definition
-from termwise.predictions import jobs
+from termwise.predictions import accounts, jobs
 from termwise.predictions.evaluation import evaluate
 from termwise.predictions.scorecard import Scorecard, traits
 from termwise.sources.feeds import LOADED_AT
-from tests.builders import frame, rows, write_feeds
+from tests.builders import frame, models, rows, version, write_feeds
 from tests.compare import assert_same_rows, run_sql
 from tests.tangled import tangled_feeds
 
@@ -34,13 +34,29 @@ def assert_right_rows_and_outcomes(job, scores, data_dir):
 
 def test_a_scorecard_recovers_the_rates_that_made_its_examples(spark):
     examples = spark.range(20_000).selectExpr("id", "id % 2 AS kind", "id % 20 < IF(id % 2 = 0, 4, 16) AS outcome")
-    described = examples.select("*", traits({"kind": "kind", "constant": "1", "rare": "id"}))
+    described = examples.select("*", traits({"kind": "kind", "constant": "1"}))
     scorecard = Scorecard.fit(described, "outcome")
-    assert list(scorecard.weights) == ["kind=0", "kind=1"]
+    assert scorecard.weights == pytest.approx({"kind=0": -1.38, "kind=1": 1.38, "constant=1": 0}, abs=0.02)
     scores = dict(rows(scorecard.score(described, "chance").select("kind", "chance").distinct()))
     assert scores == pytest.approx({0: 0.2, 1: 0.8}, abs=0.005)
 
 
+def test_every_one_of_two_thousand_telling_values_is_learned(spark):
+    examples = spark.range(100_001).selectExpr("IF(id = 100000, -1, id % 2000) AS source", "id % 2 = 0 AS outcome")
+    described = examples.select("*", traits({"source": "source"}))
+    scorecard = Scorecard.fit(described, "outcome")
+    assert len(scorecard.weights) == 2001 and 0 < scorecard.weights["source=-1"] < 0.1
+    scored = scorecard.score(described.where("source >= 0"), "chance")
+    assert rows(scored, "bool_and(IF(outcome, chance > 0.6, chance < 0.4))") == [(True,)]
+
+
+@pytest.mark.parametrize(("training_months", "months"), [(None, range(1, 11)), (3, range(8, 11))])
+def test_accounts_are_observed_in_every_settled_month_unless_fewer_are_asked_for(spark, training_months, months):
+    known = models(spark, as_of=366, raw_subscriptions=[version(1, None, updated=31)])
+    examples = accounts.observations(known, 2, training_months).where("churned IS NOT NULL")
+    assert rows(examples, "month(observed_on)") == list(zip(months))
+
+
 def test_with_one_outcome_only_everything_gets_the_smoothed_base_rate(spark):
     described = spark.range(98).selectExpr("false AS outcome", "id % 2 AS kind").select("*", traits({"kind": "kind"}))
     assert set(rows(Scorecard.fit(described, "outcome").score(described, "chance"), "chance")) == {(0.01,)}
