@@ -1,9 +1,7 @@
 """Connected components and distances in an undirected graph, given as edges between text nodes `a` and `b`.
 
-Both alternate between work inside tasks, on whatever edges a task holds, and a shuffle that merges
-the results. The first follows chains of any length at no cost in Spark stages; the second is an
-aggregate or a salted join, so a node with a third of all edges overloads no task. Every pass is
-written to the shared working space, so a lost executor costs one pass at most.
+Every shuffle is an aggregate or a salted join, so a node with a third of all edges overloads no
+task. Every pass is written to the shared working space, so a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from termwise.operators import kernels
 from termwise.operators.joins import lookup
+from termwise.operators.rows import stack
 from termwise.operators.sizing import input_bytes
 from termwise.sources.scratch import materialize
 
@@ -52,41 +51,21 @@ def connected_components(edges: DataFrame, bytes_per_task: int = BYTES_PER_TASK)
     return components
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that can reach one of `sources`, with its `distance` in edges and the least nearest `source`.
 
-    `sources` has the column `node`. Edges are grouped by component, so all components that fit into a
-    task are solved in the first pass. Later passes see only the edges that can still change a label.
+    `sources` has the column `node`. This is a breadth-first search: the edges are stored once, and
+    each pass joins them to just the nodes that the last pass reached, and writes just the new ones.
     """
-    edges = materialize(edges.where("a != b").distinct(), "edges")
-    if _tasks(edges, bytes_per_task) == 1:
-        edges = edges.withColumn("component", F.lit(""))
-    else:
-        components = connected_components(edges, bytes_per_task).withColumnRenamed("node", "a")
-        edges = materialize(lookup(edges, components, ["a"]), "edges")
-
-    labels = materialize(sources.distinct().selectExpr("node", "0L AS distance", "node AS source"), "labels")
-    # Each pass makes the labels of at least one more distance final.
-    final_up_to = 0
-    while True:
-        for end in "ab":
-            edges = lookup(edges, labels.toDF(end, f"{end}_distance", f"{end}_source"), [end], "left")
-        edges = materialize(edges, "labelled")
-        offers = edges.repartitionByRange(_tasks(edges, bytes_per_task), "component", "b", "a").mapInArrow(
-            kernels.local_shortest_paths, "node string, distance bigint, source string, component string"
-        )
-        improved = materialize(offers, "improved")
-        if improved.isEmpty():
-            return labels
-
-        known = labels.unionByName(improved.drop("component"))
-        best = known.groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
-        labels = materialize(best.select("node", "best.*"), "labels")
-        # An edge that has carried a final label has nothing more to give, which soon removes those of a hub.
-        unspent = edges.where(f"(least(a_distance, b_distance) <= {final_up_to}) IS NOT TRUE")
-        changing = lookup(unspent, improved.select("component").distinct(), ["component"], "left_semi")
-        edges = materialize(changing.select("a", "b", "component"), "edges")
-        final_up_to += 1
+    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    arcs = materialize(both_ways.distinct(), "arcs")
+    frontiers = [materialize(sources.distinct().selectExpr("node", "0L AS distance", "node AS source"), "frontier")]
+    while not frontiers[-1].isEmpty():
+        offers = lookup(arcs, frontiers[-1], ["node"]).selectExpr("neighbour AS node", "distance + 1 AS distance", "source")
+        # A neighbour of the frontier that has been reached before lies in one of the last two frontiers.
+        best = stack([offers, *frontiers[-2:]]).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
+        frontiers.append(materialize(best.select("node", "best.*").where(f"distance = {len(frontiers)}"), "frontier"))
+    return stack(frontiers)
 
 
 def _tasks(stored: DataFrame, bytes_per_task: int) -> int:

@@ -17,7 +17,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_PIECE = 2_000_000
-_UNREACHED = np.iinfo(np.int64).max
 
 
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,43 +36,6 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"node": nodes.take(by_rank), "rank": rank[leaders], "leader": nodes.take(leaders)})
 
 
-def local_shortest_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spread the known (distance, source) labels along some edges, and return the labels that improve."""
-    for edges in _pieces(batches):
-        nodes, ends = _number_nodes(edges)
-        known_sources = _both_ends(edges, "_source")
-        sources = pc.unique(known_sources).drop_null().sort()
-        # One integer holds both parts of a label, so that the least is the nearest, then the first source.
-        step = max(len(sources), 1)
-        packed = pc.add(pc.multiply(_both_ends(edges, "_distance"), step), pc.index_in(known_sources, sources))
-        known = np.empty(len(nodes), np.int64)
-        known[ends] = packed.fill_null(_UNREACHED).to_numpy()
-
-        neighbours = np.roll(ends, edges.num_rows)[np.argsort(ends)]
-        degree = np.bincount(ends)
-        offset = np.cumsum(degree) - degree
-        label, frontier = known.copy(), np.flatnonzero(known != _UNREACHED)
-        while frontier.size:
-            fan = degree[frontier]
-            targets = neighbours[np.repeat(offset[frontier] - np.cumsum(fan) + fan, fan) + np.arange(fan.sum())]
-            offers = np.repeat(label[frontier] + step, fan)
-            better = offers < label[targets]
-            np.minimum.at(label, targets[better], offers[better])
-            frontier = np.unique(targets[better])
-
-        improved = np.flatnonzero(label < known)
-        an_edge = np.empty(len(nodes), np.int64)
-        an_edge[ends] = np.tile(np.arange(edges.num_rows), 2)
-        yield pa.record_batch(
-            {
-                "node": nodes.take(improved),
-                "distance": label[improved] // step,
-                "source": sources.take(label[improved] % step),
-                "component": edges["component"].combine_chunks().take(an_edge[improved]),
-            }
-        )
-
-
 def eliminate_tile(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
     """One tile's part in a step of blocked Gauss-Jordan inversion.
 

@@ -6,9 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from termwise.abuse.jobs import abuse_link_distance
 from termwise.operators.graph import BYTES_PER_TASK, connected_components, nearest_sources
 from termwise.operators.markov import expected_visits
-from tests.builders import frame, rows
+from tests.builders import at, frame, rows, signup, write_feeds
 
 TASK_SIZES = pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 2_500], ids=["one task", "many tasks"])
 
@@ -44,25 +45,35 @@ def test_components(spark, edges, bytes_per_task):
     assert set(map(frozenset, members.values())) == {frozenset(distances_from(a, edges)) for a, b in edges if a != b}
 
 
-def assert_nearest_sources(spark, edges, sources, bytes_per_task):
+def nearest_by_search(edges, sources):
     offers = defaultdict(list)
     for source in sources:
         for node, distance in distances_from(source, edges).items():
             offers[node].append((distance, source))
+    return sorted((node, *min(own)) for node, own in offers.items())
 
+
+def assert_nearest_sources(spark, edges, sources):
     graph, starts = frame(spark, "a string, b string", edges), frame(spark, "node string", zip(sources))
-    assert rows(nearest_sources(graph, starts, bytes_per_task)) == sorted((n, *min(o)) for n, o in offers.items())
+    assert rows(nearest_sources(graph, starts)) == nearest_by_search(edges, sources)
 
 
-@TASK_SIZES
-def test_nearest_sources_with_ties_going_to_the_least(spark, edges, bytes_per_task):
-    assert_nearest_sources(spark, edges, ["chain000", "chain060", "spoke7", "spoke3", "n1", "unlinked"], bytes_per_task)
+def test_nearest_sources_with_ties_going_to_the_least(spark, edges):
+    assert_nearest_sources(spark, edges, ["chain000", "chain060", "spoke7", "spoke3", "n1", "unlinked"])
 
 
-def test_nearest_sources_when_every_pass_gains_only_a_step_or_two(spark):
+def test_nearest_sources_in_a_mesh_without_broadcasts(spark, as_if_large):
     random = Random(4)
     mesh = [(f"n{random.randrange(40)}", f"n{random.randrange(40)}") for _ in range(70)]
-    assert_nearest_sources(spark, mesh, ["n1", "n2", "n3"], bytes_per_task=100)
+    assert_nearest_sources(spark, mesh, ["n1", "n2", "n3"])
+
+
+def test_link_distance_along_a_chain_of_customers_that_ends_in_a_hub(spark, tmp_path, as_if_large, eight_tasks):
+    chain = [signup(n, f"c{n}", at(1), device=f"d{n // 2}", card=f"p{(n + 1) // 2}") for n in range(10)]
+    hub = [signup(100 + n, f"h{n}", at(1), card="p5") for n in range(90)]
+    folder = write_feeds(tmp_path, raw_trial_signups=chain + hub, trial_abuse_reviews=[(0, at(2), True)])
+    links = [*((f"c{n}", f"c{n + 1}") for n in range(9)), *(("c9", f"h{n}") for n in range(90))]
+    assert rows(abuse_link_distance(spark, folder)) == nearest_by_search(links, ["c0"])
 
 
 @pytest.mark.parametrize("states_per_tile", [100, 5])
