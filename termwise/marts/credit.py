@@ -33,7 +33,7 @@ def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int,
 
     `hot`, here and below, is a condition from `Feeds.hot_customers`; it saves counting the rows again.
     """
-    bought = purchases.where("customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL")
+    bought = materialize(purchases.where("customer_id IS NOT NULL AND transaction_timestamp IS NOT NULL"), "purchases")
     window_ends = bought.selectExpr(
         "customer_id",
         "struct(transaction_id, transaction_timestamp AS purchase_ts, amount, transaction_date) AS purchase",
@@ -41,7 +41,7 @@ def every_purchase(touches: DataFrame, purchases: DataFrame, lookback_days: int,
                      {_PURCHASE}, unix_micros(transaction_timestamp)) AS (kind, micros)""",
     )
     visits = (
-        lookup(touches, bought.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        lookup(touches, bought.select("customer_id").distinct(), ["customer_id"], "left_semi", hot)
         .distinct()
         .selectExpr(
             "customer_id",
@@ -188,7 +188,7 @@ def path_steps(touches: DataFrame, first_purchases: DataFrame, hot: str | None =
     Repeated touches count once.
     """
     on_path = (
-        lookup(touches.where("customer_id IS NOT NULL").drop("is_paid"), first_purchases, ["customer_id"], "left")
+        lookup(touches.where("customer_id IS NOT NULL").drop("is_paid"), first_purchases, ["customer_id"], "left", hot)
         .where("purchase_ts IS NULL OR event_timestamp <= purchase_ts")
         .distinct()
         .selectExpr(

@@ -49,32 +49,41 @@ def advance_history(
     return versions.where("version_no IS NOT NULL")
 
 
-def replay_history(states: DataFrame, runs: DataFrame, key: str, stamp: str) -> DataFrame:
-    """The history that a whole series of runs would leave, computed in one pass for backfills.
+def follow_runs(states: DataFrame, runs: DataFrame, key: str, stamp: str) -> DataFrame:
+    """Say of each source row whether its key `arrives` in that run, and whether it `opens` a version.
 
     `runs` has one row per `run_at`, and `states` one source row per `run_at` and key, so no window
-    here holds more rows than there are runs.
+    here holds more rows than there are runs. A key's `stay` is an unbroken series of runs in which
+    it is present, and `gone_at` is the run after that.
     """
-    source_columns = [name for name in states.columns if name != "run_at"]
-    schedule = runs.selectExpr("run_at", "lead(run_at) OVER (ORDER BY run_at) AS _next_run")
-    by_key = f"PARTITION BY {key} ORDER BY run_at"
-    # A stay is an unbroken series of runs in which the key is present.
-    by_stay = f"PARTITION BY {key}, _stay ORDER BY run_at"
+    # Once stored, the schedule is known to be small enough to broadcast.
+    schedule = materialize(runs.selectExpr("run_at", "lead(run_at) OVER (ORDER BY run_at) AS _next_run"), "schedule")
+    by_key, by_stay = f"PARTITION BY {key} ORDER BY run_at", f"PARTITION BY {key}, stay ORDER BY run_at"
+    open_stamp = f"max({stamp}) OVER ({by_stay} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         lookup(states, schedule, ["run_at"])
-        .selectExpr("*", f"NOT (lag(_next_run) OVER ({by_key}) <=> run_at) AS _arrives")
-        .selectExpr("*", f"count_if(_arrives) OVER ({by_key}) AS _stay")
+        .selectExpr("*", f"NOT (lag(_next_run) OVER ({by_key}) <=> run_at) AS arrives")
+        .selectExpr("*", f"count_if(arrives) OVER ({by_key}) AS stay")
         .selectExpr(
-            "*",
-            f"first({stamp}) OVER ({by_stay}) AS _first_stamp",
-            f"max({stamp}) OVER ({by_stay} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _open_stamp",
-            f"last(_next_run) OVER ({by_stay} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _gone_at",
+            "* EXCEPT (_next_run)",
+            f"arrives OR (first({stamp}) OVER ({by_stay}) IS NOT NULL AND {stamp} > {open_stamp}) IS TRUE AS opens",
+            f"last(_next_run) OVER ({by_stay} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS gone_at",
         )
-        .where(f"_arrives OR (_first_stamp IS NOT NULL AND {stamp} > _open_stamp)")
+    )
+
+
+def replay_history(states: DataFrame, runs: DataFrame, key: str, stamp: str) -> DataFrame:
+    """The history that a whole series of runs would leave, computed in one pass for backfills.
+
+    The arguments are those of `follow_runs`.
+    """
+    return (
+        follow_runs(states, runs, key, stamp)
+        .where("opens")
         .selectExpr(
-            *source_columns,
-            f"row_number() OVER ({by_key}) AS version_no",
+            *(name for name in states.columns if name != "run_at"),
+            f"row_number() OVER (PARTITION BY {key} ORDER BY run_at) AS version_no",
             f"{stamp} AS valid_from",
-            f"coalesce(lead({stamp}) OVER ({by_stay}), _gone_at) AS valid_to",
+            f"coalesce(lead({stamp}) OVER (PARTITION BY {key}, stay ORDER BY run_at), gone_at) AS valid_to",
         )
     )

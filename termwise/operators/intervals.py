@@ -10,6 +10,7 @@ from termwise.functions.dates import MICROS_PER_HOUR
 from termwise.operators.joins import lookup
 from termwise.operators.rows import stack
 from termwise.operators.running import Running, with_running
+from termwise.sources.scratch import materialize
 
 # Instants are counted in microseconds from an origin so early that none is negative.
 _ORIGIN = 1 << 61
@@ -42,10 +43,11 @@ def valid_at(
         .where(f"{key} IS NOT NULL AND _first <= _last")
         .selectExpr("*", "length(bin(_first ^ _last)) - 1 AS _level")
     )
+    bounds = materialize(bounds, "intervals")
     ends = bounds.selectExpr(key, value, "_level", "explode(array_distinct(array(_first, _last))) AS _time")
     levels = bounds.groupBy(key).agg(F.expr("collect_set(_level) AS _levels"))
     point = f"struct({', '.join(points.columns)})"
-    probes = lookup(points, levels, [key], "left").selectExpr(
+    probes = lookup(points, levels, [key], "left", hot).selectExpr(
         key,
         f"{point} AS _point",
         f"explode_outer(IF({instant} IS NULL, NULL, _levels)) AS _level",

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.operators.sizing import fits_broadcast
-from termwise.operators.skew import frequent_keys, key_hash
+from termwise.operators.skew import NO_HOT_KEYS, frequent_keys, key_hash
 
 # A key gets one salt per this many rows, which also bounds the copies of its dimension row.
 ROWS_PER_SALT = 1_000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", hot: str | None = None
+) -> DataFrame:
     """Join many facts to a dimension that has at most one row per key.
 
     A dimension that is made from small inputs is broadcast. Otherwise the most frequent keys of
@@ -22,25 +24,31 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     dimension row. Spark's own skew handling cannot do that when a side comes straight from an
     aggregate, or when an aggregate on the same key follows.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". Null keys match nothing.
+    `how` is "inner", "left", "left_semi" or "left_anti". Null keys match nothing. `hot` is a
+    condition from `skew.hot_keys`; without it, an extra pass over the facts' keys counts them.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if hot == NO_HOT_KEYS:
+        return facts.join(dimension, list(keys), how)
 
-    tasks = facts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salts = F.broadcast(
-        frequent_keys(facts, keys, ROWS_PER_SALT).selectExpr(
-            "key_hash AS _key_hash", f"least(ceil(count / {ROWS_PER_SALT}), 4 * {tasks}) AS _salts"
-        )
-    )
+    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_salts = side.selectExpr("*", f"{key_hash(keys)} AS _key_hash").join(salts, "_key_hash", "left")
+        if hot:
+            with_salts = side.selectExpr("*", f"IF({hot}, {most_salts}, 1) AS _salts")
+        else:
+            counted = frequent_keys(facts, keys, ROWS_PER_SALT).selectExpr(
+                "key_hash AS _key_hash", f"least(ceil(count / {ROWS_PER_SALT}), {most_salts}) AS _salts"
+            )
+            hashed = side.selectExpr("*", f"{key_hash(keys)} AS _key_hash")
+            with_salts = hashed.join(F.broadcast(counted), "_key_hash", "left")
         return with_salts.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    # The partition number separates exact copies and, unlike a random number, is the same on retry.
-    row_hash = f"xxhash64({', '.join(facts.columns)}, spark_partition_id())"
-    split = salted(facts, f"IF(_salts IS NULL, 0, pmod({row_hash}, _salts))")
+    # Hashing one narrow column lets Spark prune the others. The partition number separates exact
+    # copies and, unlike a random number, is the same on retry.
+    narrow = [name for name, kind in facts.dtypes if name not in keys and kind in ("bigint", "timestamp")]
+    split = salted(facts, f"pmod({key_hash([*narrow[:1], 'spark_partition_id()'])}, coalesce(_salts, 1))")
     copied = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 

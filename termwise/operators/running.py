@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from termwise.functions.columns import exprs
 from termwise.functions.dates import MICROS_PER_HOUR
 from termwise.operators.skew import NO_HOT_KEYS, hot_keys
+from termwise.sources.scratch import materialize
 
 _FRAMES = {
     "so_far": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
@@ -69,10 +70,12 @@ def with_running(
     by computing `rows`. It affects only where the work is done, never the result.
     """
     hot = hot or hot_keys(rows, keys)
-    windows = (f"{total.over(keys, order)} AS {name}" for name, total in totals.items())
-    ordinary = rows.where(f"NOT ({hot})").selectExpr("*", *windows)
+    windows = [f"{total.over(keys, order)} AS {name}" for name, total in totals.items()]
     if hot == NO_HOT_KEYS:
-        return ordinary
+        return rows.selectExpr("*", *windows)
+    # The ordinary keys, the slices and their totals all read the rows, which are computed only once.
+    rows = materialize(rows, "timeline")
+    ordinary = rows.where(f"NOT ({hot})").selectExpr("*", *windows)
     own_slice = f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice"
     sliced = rows.where(hot).selectExpr("*", own_slice)
     return ordinary.unionByName(_in_slices(sliced, order, totals).drop("_slice"))

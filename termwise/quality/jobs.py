@@ -16,6 +16,7 @@ from termwise.quality.declared import CHECKS, NO_NEGATIVE_MRR
 from termwise.session import side_by_side
 from termwise.settings import DEFAULTS, Settings
 from termwise.sources.feeds import Feeds
+from termwise.sources.scratch import materialize
 from termwise.sources.warehouse import Warehouse
 
 
@@ -27,11 +28,16 @@ def staging_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def model_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared checks of the two end-of-day tables, the attribution table and the KPIs."""
     models = Models.from_folder(spark, data_dir, settings)
+    # Several checks read each model, so the compact forms that they come from are stored first.
+    changes, attributed = side_by_side(
+        spark, lambda rows: materialize(rows, "model"), [models.changes, models.user_attribution]
+    )
+    kpis = metrics.daily_kpis(changes, models.spend, attributed, settings.ltv_window_days)
     tables = {
-        end_of_day.NAME: models.customer_days,
-        lifecycle.NAME: models.enriched_days,
-        attribution.NAME: models.user_attribution,
-        metrics.NAME: models.daily_kpis,
+        end_of_day.NAME: end_of_day.customer_days(changes),
+        lifecycle.NAME: lifecycle.enriched_days(changes),
+        attribution.NAME: attributed,
+        metrics.NAME: materialize(kpis, "model"),
     }
     return check_report(tables, CHECKS)
 

@@ -1,12 +1,15 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from termwise import Models
 from termwise.models import end_of_day
 from termwise.quality import jobs
+from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
 
 
@@ -55,3 +58,18 @@ def test_recent_days_need_no_terms_that_ended_long_ago(models, plan):
 def test_freshness_reads_one_column_of_each_feed(spark, sample_dir, plan):
     columns = re.findall(r"ReadSchema: struct<(\w+):\w+>", plan(jobs.source_freshness(spark, sample_dir)))
     assert columns == ["event_timestamp", "updated_at", "transaction_date", "date"]
+
+
+@pytest.mark.parametrize("name", ["multi_purchase_attribution", "purchases_with_snapshot_state", "model_checks"])
+def test_with_hot_keys_each_feed_is_read_once_apart_from_single_key_columns(
+    spark, tangled_dir, as_if_large, set_conf, monkeypatch, name
+):
+    set_conf("spark.sql.maxMetadataStringLength", "10000")
+    steps_run, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: (steps_run.append(own._df), write(own, path)))
+    steps_run.append(JOBS[name](spark, tangled_dir))
+
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps_run)
+    scans = re.findall(rf"{re.escape(tangled_dir)}/(\w+)\.parquet.*ReadSchema: struct<(.*)>", plans)
+    whole_reads = Counter(feed for feed, columns in scans if columns.count(":") > 1)
+    assert set(whole_reads.values()) == {1}
