@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termwise.functions.columns import exprs, literal
 from termwise.functions.money import MONEY, minus
 from termwise.models import snapshot
-from termwise.operators.joins import lookup
+from termwise.operators.history import follow_runs
 from termwise.operators.rows import stack
 from termwise.quality.anomalies import by_metric
 
@@ -43,27 +43,26 @@ def unseen_changes(exports: DataFrame) -> DataFrame:
 
     The `finding` is 'came_back' for a subscription that skipped an export and so looked deleted,
     'stamp_went_back' if an older version was served again, and 'changed_silently' if the terms
-    changed without a later stamp.
+    changed without a later stamp. It is 'stamp_ignored' if the stamp advanced, but not beyond that
+    of the open version, or the open version has none.
     """
-    schedule = (
-        exports.select("exported_at")
-        .distinct()
-        .selectExpr("*", "lag(exported_at) OVER (ORDER BY exported_at) AS export_before")
-    )
+    runs = exports.withColumnRenamed("exported_at", "run_at")
+    states = snapshot.newest_versions(runs, "run_at")
     terms = "struct(customer_id, plan_id, lower(status), current_term_start, current_term_end, mrr)"
-    # A subscription has one row per export here, so the window is bounded by the schedule.
-    last_seen = "OVER (PARTITION BY subscription_id ORDER BY exported_at)"
+    last_seen = "OVER (PARTITION BY subscription_id ORDER BY run_at)"
     return (
-        lookup(snapshot.newest_versions(exports, "exported_at"), schedule, ["exported_at"])
+        follow_runs(states, runs.select("run_at").distinct(), "subscription_id", "updated_at")
         .selectExpr(
             "subscription_id",
-            "exported_at",
-            f"lag(exported_at) {last_seen} AS last_exported_at",
+            "run_at AS exported_at",
+            f"lag(run_at) {last_seen} AS last_exported_at",
             "updated_at",
             f"lag(updated_at) {last_seen} AS last_updated_at",
-            f"""CASE WHEN lag(exported_at) {last_seen} < export_before THEN 'came_back'
+            f"""CASE WHEN arrives AND stay > 1 THEN 'came_back'
+                     WHEN opens THEN NULL
                      WHEN updated_at < lag(updated_at) {last_seen} THEN 'stamp_went_back'
-                     WHEN updated_at > lag(updated_at) {last_seen} THEN NULL
+                     WHEN updated_at IS NOT NULL AND NOT (updated_at <=> lag(updated_at) {last_seen})
+                     THEN 'stamp_ignored'
                      WHEN {terms} != lag({terms}) {last_seen} THEN 'changed_silently' END AS finding""",
         )
         .where("finding IS NOT NULL")
