@@ -141,13 +141,6 @@ def merge_recent(
     table.update(days_to_store(merged, columns), replacing=window, run_id=run_id)
 
 
-def states_after_merge(earlier: DataFrame, built_on: date, versions: DataFrame, settings: Settings) -> DataFrame:
-    """The spans that a table built from the `earlier` versions holds once `merge_recent` has run on it."""
-    (newest,) = term_spans(earlier, built_on).selectExpr("max(last_date)").first()
-    since = newest and newest - timedelta(days=settings.merge_lookback_days)
-    return merge_spans(state_spans(earlier, built_on), state_spans(versions, settings.as_of, since), ["customer_id"])
-
-
 def _as_states(winners: DataFrame) -> DataFrame:
     """Unpack the winning `version`, and say whether it pays or is a trial."""
     kept = [name for name in winners.columns if name != "version"]

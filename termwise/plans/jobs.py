@@ -102,18 +102,12 @@ def incremental_drift_audit(
 ) -> DataFrame:
     """Where the merged end-of-day table differs from a full refresh, and so when one is due.
 
-    The table in `warehouse_dir` is audited as it stands. If there is none, the audit covers what a
-    table built at last month's close holds after today's merge.
+    The table in `warehouse_dir` is audited as it stands, and must exist. Without that folder, a table
+    is first stored as of last month's close and then merged.
     """
-    models = Models.from_folder(spark, data_dir, settings)
-    table = Warehouse(spark, warehouse_dir).table(end_of_day.NAME)
-    if table.exists:
-        return audits.drift(from_days(table.read()), models.states)
-    then = models.months_back(1)
-    merged = end_of_day.states_after_merge(
-        then.subscriptions_with_repeats, then.settings.as_of, models.subscriptions_with_repeats, settings
-    )
-    return audits.drift(merged, models.states)
+    models, warehouse = Models.from_folder(spark, data_dir, settings), Warehouse(spark, warehouse_dir)
+    stored = warehouse.table(end_of_day.NAME).read() if warehouse_dir else _build_then_merge(models, warehouse)
+    return audits.drift(from_days(stored), models.states)
 
 
 def eod_schema_sync(

@@ -54,6 +54,13 @@ def test_the_drift_of_a_stored_table(spark, tangled_dir, warehouse):
     assert_same_rows(drift, run_sql(definition("incremental_drift_audit"), tangled_dir))
 
 
+def test_the_drift_audit_reads_a_merged_table_and_never_guesses_an_absent_one(spark, tangled_dir, warehouse):
+    audit = JOBS["incremental_drift_audit"]
+    assert any("/subscriptions_eod_status/data/" in path for path in audit(spark, tangled_dir).inputFiles())
+    with pytest.raises(FileNotFoundError):
+        audit(spark, tangled_dir, warehouse_dir=warehouse.root)
+
+
 def test_every_job_needs_only_a_session_and_a_folder_and_says_what_it_does():
     for job in JOBS.values():
         parameters = inspect.signature(job).parameters.values()
