@@ -12,7 +12,7 @@ from termwise.functions.columns import exprs
 from termwise.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from termwise.models.attribution import FIRST_TOUCH_IS_PAID, TIE_BREAKS, beside_first_purchase, within_lookback
 from termwise.operators.joins import lookup
-from termwise.operators.markov import expected_visits
+from termwise.operators.markov import state_visits
 from termwise.operators.rows import stack
 from termwise.operators.running import Running, hour_of, with_running
 from termwise.sources.scratch import materialize
@@ -225,26 +225,14 @@ def removal_effects(touches: DataFrame, first_purchases: DataFrame, hot: str | N
     """
     steps = materialize(path_steps(touches, first_purchases, hot), "steps")
     departures = steps.groupBy("a").agg(*exprs("sum(count) AS touches", "sum(IF(b = 'buy', count, 0)) AS buyers"))
-    visits = expected_visits(lookup(steps, departures, ["a"]).selectExpr("a", "b", "count / touches AS probability"))
-    per_state = (
-        visits.where("a = 'start' OR a = b OR b = 'buy'")
-        .groupBy(F.expr("IF(b = 'buy', a, b) AS state"))
-        .agg(
-            *exprs(
-                "max(IF(a = 'start' AND b != 'buy', visits, 0)) / max(IF(a = b, visits, NULL)) AS reached",
-                "max(IF(b = 'buy', visits, 0)) AS buys",
-            )
-        )
-    )
-    # The windows see one row per source.
-    return (
-        departures.join(per_state, F.expr("a = state"))
-        .selectExpr("*", "try_divide(reached * buys, max(IF(state = 'start', buys, 0)) OVER ()) AS removal_effect")
-        .where("state != 'start'")
-        .selectExpr(
-            "IF(state = 'untagged', NULL, substring(state, 2)) AS utm_source",
-            "touches",
-            "removal_effect",
-            "sum(buyers) OVER () * removal_effect / sum(removal_effect) OVER () AS credited_buyers",
-        )
+    chain = lookup(steps, departures, ["a"]).selectExpr("a", "b", "count / touches AS probability")
+    states = departures.join(state_visits(chain, "start", "buy"), F.expr("a = state"))
+    losses = materialize(states.selectExpr("state", "touches", "buyers", "reached * succeeds AS lost"), "losses")
+    sums = ("IF(state = 'start', lost, 0)", "IF(state = 'start', 0, lost)", "buyers")
+    converted, lost, buyers = losses.selectExpr(*(f"coalesce(sum({value}), 0)" for value in sums)).first()
+    return losses.where("state != 'start'").selectExpr(
+        "IF(state = 'untagged', NULL, substring(state, 2)) AS utm_source",
+        "touches",
+        f"try_divide(lost, {converted}D) AS removal_effect",
+        f"{buyers} * try_divide(lost, {lost}D) AS credited_buyers",
     )

@@ -50,7 +50,7 @@ def eliminate_tile(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
     np.add.at(matrix, tuple(np.split(ends, 2)), entries["value"].to_numpy())
 
     rows, columns, pivots = (np.flatnonzero(block == number) for number in (own_rows, own_columns, pivot))
-    tile = _invert_in_order(matrix[np.ix_(pivots, pivots)])
+    tile = _inverse(matrix[np.ix_(pivots, pivots)])
     if own_rows != pivot:
         tile = -matrix[np.ix_(rows, pivots)] @ tile
     if own_columns != pivot:
@@ -61,14 +61,12 @@ def eliminate_tile(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
     return pa.table({"a": states.take(rows[row]), "b": states.take(columns[column]), "value": tile[row, column]})
 
 
-def _invert_in_order(matrix: np.ndarray) -> np.ndarray:
-    """Invert a diagonally dominant matrix without swapping rows, which keeps true zeros exactly zero."""
-    for index in range(len(matrix)):
-        pivot, factors = matrix[index, index], matrix[:, index].copy()
-        factors[index], matrix[:, index], matrix[index, index] = 0.0, 0.0, 1.0
-        matrix[index] /= pivot
-        matrix -= np.outer(factors, matrix[index])
-    return matrix
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse, with exact zeros wherever no chain of entries leads from the row to the column."""
+    reachable = (matrix != 0).astype(float)
+    for _ in range(len(matrix).bit_length()):
+        reachable = np.sign(reachable @ reachable)
+    return np.linalg.inv(matrix) * reachable
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

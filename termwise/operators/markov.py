@@ -1,26 +1,70 @@
-"""Expected visits in an absorbing Markov chain with any number of states."""
+"""Expected visits in a sparse absorbing Markov chain with any number of states.
+
+The visits are entries of the inverse of I - Q, which is dense even where the chain is sparse. So only
+the entries that are needed are computed (selected inversion; Takahashi, Fagan and Chin, 1973). States
+with few steps are bypassed, many at a time. Only the tightly linked core that remains is inverted,
+and the bypassed states are then put back in reverse order.
+"""
 
 from __future__ import annotations
 
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from termwise.functions.columns import exprs, literal, one_of
 from termwise.operators import kernels
+from termwise.operators.rows import stack
 from termwise.sources.scratch import materialize
 
 STATES_PER_TILE = 500
+# A state is bypassed only if it has at most so many ways through: steps into it times steps out of it.
+MAX_WAYS = 400
+# Bypassing ends when a pass would take less than this share of the states, or only one of them.
+MIN_PROGRESS = 0.03
+
+
+def state_visits(steps: DataFrame, start: str, goal: str, states_per_tile: int = STATES_PER_TILE) -> DataFrame:
+    """For each `state`, the chance that a walk from `start` has `reached` it, and that one from it `succeeds`.
+
+    `steps` holds the `probability` of moving from `a` to `b`. Every walk must be able to reach a state
+    without steps, where it ends; it succeeds if that is `goal`. No step may lead to `start`.
+    """
+    states = steps.selectExpr("explode(array(a, b)) AS state").distinct()
+    # The visits from b to a are computed for each step from a to b. Steps that are never taken ask for the others.
+    asked = states.selectExpr(
+        f"stack(3, state, state, state, {literal(start)}, {literal(goal)}, state) AS (a, b)", "0D AS probability"
+    )
+    chain, bypasses = _summed(stack([steps, asked])), []
+    while (ways := _ways_through_cheap_states(chain, (start, goal))) is not None:
+        bypasses.append(ways)
+        for end in "ab":
+            chain = chain.join(ways.selectExpr(f"via AS {end}").distinct(), end, "left_anti")
+        chain = _summed(stack([chain, ways.selectExpr("a", "b", "arrival * stays * departure AS probability")]))
+
+    visits = expected_visits(chain.where("probability > 0 OR a = b"), states_per_tile)
+    for ways in reversed(bypasses):
+        visits = materialize(visits.unionByName(_visits_of_bypassed(ways, visits)), "visits")
+    own = f"stack(3, IF(a = b, a, NULL), 0, IF(a = {literal(start)}, b, NULL), 1, IF(b = {literal(goal)}, a, NULL), 2)"
+    return (
+        visits.selectExpr("visits", f"{own} AS (state, role)")
+        .where("state IS NOT NULL")
+        .groupBy("state")
+        .agg(
+            *exprs(
+                "sum(IF(role = 1, visits, 0)) / sum(IF(role = 0, visits, 0)) AS reached",
+                "sum(IF(role = 2, visits, 0)) AS succeeds",
+            )
+        )
+    )
 
 
 def expected_visits(steps: DataFrame, states_per_tile: int = STATES_PER_TILE) -> DataFrame:
     """How often a walk that starts in state `a` is expected to be in `b`, as `visits`; no row if never.
 
-    `steps` holds the `probability` of moving from `a` to `b`, and should be stored, as it is read
-    several times. Every walk must be able to reach a state without steps, where it ends; the visits
-    to such a state are the probability of ending there.
-
-    The answer is the inverse of I - Q. States are hashed into blocks, and each pass of the inversion
-    eliminates one block, with one task per tile, so no process ever holds the whole matrix.
+    This is the whole inverse, for a chain that is dense anyway. States are hashed into blocks, and
+    each pass eliminates one block, with one task per tile, so no process holds the whole matrix.
     """
     states = steps.selectExpr("explode(array(a, b)) AS a").distinct()
     blocks = ceil(states.count() / states_per_tile)
@@ -36,3 +80,43 @@ def expected_visits(steps: DataFrame, states_per_tile: int = STATES_PER_TILE) ->
         )
         entries = materialize(eliminated, "inverse")
     return entries.withColumnRenamed("value", "visits")
+
+
+def _summed(steps: DataFrame) -> DataFrame:
+    return materialize(steps.groupBy("a", "b").agg(F.expr("sum(probability) AS probability")), "chain")
+
+
+def _ways_through_cheap_states(chain: DataFrame, kept: tuple[str, str]) -> DataFrame | None:
+    """Each way from `a` to `b` `via` a state to bypass, or None if too few are worth it. No two of them are neighbours.
+
+    A way has the probabilities of its `arrival` and its `departure`, and the visits that the walk `stays` for.
+    """
+    moves = chain.where("a != b")
+    costs = (
+        moves.selectExpr("stack(2, a, true, b, false) AS (via, leaves)")
+        .groupBy("via")
+        .agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS ways"))
+    )
+    cheap = costs.where(f"ways <= {MAX_WAYS} AND NOT {one_of('via', kept)}")
+    ranks = cheap.selectExpr("via", "struct(ways, xxhash64(via), via) AS rank")
+    rivals = moves.join(ranks.toDF("a", "a_rank"), "a").join(ranks.toDF("b", "b_rank"), "b")
+    outranked = rivals.selectExpr("greatest(a_rank, b_rank).via AS via")
+    loops = chain.where("a = b").selectExpr("a AS via", "1 / (1 - probability) AS stays")
+    chosen = materialize(loops.join(cheap, "via", "left_semi").join(outranked, "via", "left_anti"), "bypassed")
+    if chosen.count() < max(2, MIN_PROGRESS * loops.count()):
+        return None
+    arrivals = moves.selectExpr("a", "b AS via", "probability AS arrival")
+    departures = moves.selectExpr("a AS via", "b", "probability AS departure")
+    return materialize(chosen.join(arrivals, "via").join(departures, "via"), "ways")
+
+
+def _visits_of_bypassed(ways: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits between bypassed states and their neighbours, from those that lead back from `b` to `a`."""
+    back = ways.join(visits.selectExpr("b AS a", "a AS b", "visits AS back"), ["a", "b"])
+    terms = back.selectExpr(
+        """stack(3, via, a, stays * departure * back,
+                    b, via, back * arrival * stays,
+                    via, via, stays * departure * back * arrival * stays) AS (a, b, visits)"""
+    )
+    first_stay = ways.selectExpr("via AS a", "via AS b", "stays AS visits").distinct()
+    return stack([terms, first_stay]).groupBy("a", "b").agg(F.expr("sum(visits) AS visits"))

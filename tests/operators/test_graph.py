@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from termwise.abuse.jobs import abuse_link_distance
+from termwise.operators import markov
 from termwise.operators.graph import BYTES_PER_TASK, connected_components, nearest_sources
-from termwise.operators.markov import expected_visits
+from termwise.operators.markov import expected_visits, state_visits
+from termwise.sources.scratch import materialize
 from tests.builders import at, frame, rows, signup, write_feeds
 
 TASK_SIZES = pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 2_500], ids=["one task", "many tasks"])
@@ -88,3 +90,32 @@ def test_expected_visits_equal_the_inverted_matrix(spark, states_per_tile):
     for a, b, count in rows(expected_visits(chain, states_per_tile)):
         visits[int(a), int(b)] = count
     np.testing.assert_allclose(visits, np.linalg.inv(np.eye(12) - moves), atol=1e-12)
+
+
+def test_five_thousand_sparsely_linked_states_need_no_table_of_all_pairs(spark, monkeypatch):
+    random, count, hubs = np.random.default_rng(3), 5_000, 12
+    start, goal, dead_end = count, count + 1, count + 2
+    moves = np.zeros((count + 3, count + 3))
+    moves[start, :count] = 1 / count
+    for state in range(hubs, count):
+        moves[random.integers(hubs), state] = 1 / count
+        moves[state, [random.integers(hubs), random.integers(hubs, count), goal, dead_end]] = random.random(4) / 4
+    moves[dead_end, dead_end] = 0.5
+
+    sizes = []
+
+    def store_and_count(stored, label):
+        stored = materialize(stored, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(markov, "materialize", store_and_count)
+    steps = [(str(a), str(b), moves[a, b]) for a, b in np.argwhere(moves)]
+    result = state_visits(frame(spark, "a string, b string, probability double", steps), str(start), str(goal))
+    _, reached, succeeds = zip(*rows(result, "int(state)", "reached", "succeeds"), strict=True)
+
+    visits = np.linalg.inv(np.eye(len(moves)) - moves)
+    np.testing.assert_allclose(reached, visits[start] / visits.diagonal(), atol=1e-12)
+    np.testing.assert_allclose(succeeds, visits[:, goal], atol=1e-12)
+    assert succeeds[dead_end] == 0
+    assert max(sizes) < 5 * len(steps)
