@@ -42,8 +42,12 @@ def purchases(raw: DataFrame, timezone: str = "UTC", *, keep_repeats: bool = Fal
 
 
 def payments(raw: DataFrame, timezone: str = "UTC") -> DataFrame:
-    """One record per transaction id and `type`: purchases, refunds, chargebacks and failures alike."""
-    return latest_statements(_statements(raw, timezone), "type")
+    """One record per transaction id and `type`: purchases, refunds, chargebacks and failures alike.
+
+    Purchases without an id count as one, as in `purchases`. Other records without one are all kept, less exact repeats.
+    """
+    own = "IF(transaction_id IS NULL AND NOT (type <=> 'purchase'), struct(*), NULL) AS _unnamed"
+    return latest_statements(_statements(raw, timezone).selectExpr("*", own), "type", "_unnamed").drop("_unnamed")
 
 
 def latest_statements(records: DataFrame, *per: str) -> DataFrame:

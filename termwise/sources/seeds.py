@@ -18,6 +18,8 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Files are UTF-8 with a header and perhaps a byte-order mark. Quotes are doubled and may enclose
     line breaks. Only an empty field is null: 'NA' is a country. Timestamps without an offset are
     UTC. A header or value that does not fit the schema is an error rather than a silent null.
+
+    In a file whose lines end in CR LF, Spark reads a quoted CR LF as a plain line feed.
     """
     return spark.read.options(timeZone="UTC").csv(
         path, schema, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST"
