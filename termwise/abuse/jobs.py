@@ -13,38 +13,38 @@ from termwise.sources.warehouse import Warehouse
 
 def shared_trial_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices, payment instruments and addresses from which several customers started trials."""
-    return signals.shared_identifiers(Feeds.from_folder(spark, data_dir)["raw_trial_signups"])
+    return signals.shared_identifiers(Feeds.open(spark, data_dir)["raw_trial_signups"])
 
 
 def ip_subnet_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of trial signups by different customers from one IPv4 network."""
-    return signals.subnet_bursts(Feeds.from_folder(spark, data_dir)["raw_trial_signups"])
+    return signals.subnet_bursts(Feeds.open(spark, data_dir)["raw_trial_signups"])
 
 
 def rapid_trial_loops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers who cancel a trial without paying and soon start another."""
-    return signals.trial_loops(Models.from_folder(spark, data_dir, settings).changes)
+    return signals.trial_loops(Models.open(spark, data_dir, settings).changes)
 
 
 def trial_abuse_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a risk score and a product control for each signup, from what was known when it started."""
-    scores = score.risk_scores(Feeds.from_folder(spark, data_dir)["raw_trial_signups"])
+    scores = score.risk_scores(Feeds.open(spark, data_dir)["raw_trial_signups"])
     return Warehouse(spark, output_dir).store("trial_abuse_score", scores)
 
 
 def abuse_false_positive_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each threshold of the risk score would have flagged legitimate users, month by month."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     scores = score.risk_scores(feeds["raw_trial_signups"])
     return score.error_rates(scores, feeds["trial_abuse_reviews"], settings.timezone)
 
 
 def trial_abuse_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of customers that chains of shared devices or payment instruments connect."""
-    return network.rings(Feeds.from_folder(spark, data_dir)["raw_trial_signups"])
+    return network.rings(Feeds.open(spark, data_dir)["raw_trial_signups"])
 
 
 def abuse_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few shared identifiers separate each customer from a confirmed abuser, to order manual checks."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     return network.distance_to_abusers(feeds["raw_trial_signups"], feeds["trial_abuse_reviews"])

@@ -99,7 +99,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         "output_dir": f"{arguments.warehouse}/jobs/{arguments.job}",
     }
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(spark, arguments.data_dir, **accepted)
+    result = job(spark, arguments.source, **accepted)
     return _report(Warehouse(spark, arguments.warehouse).store(f"reports/{arguments.job}", result))
 
 
@@ -117,9 +117,7 @@ def _report(rows: DataFrame, alert_if: str = "false") -> int:
 
 
 def _feeds(spark: SparkSession, arguments: argparse.Namespace) -> Feeds:
-    if arguments.database:
-        return Feeds.from_catalog(spark, arguments.database)
-    return Feeds.from_folder(spark, arguments.data_dir)
+    return Feeds.open(spark, arguments.source)
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
@@ -138,8 +136,8 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     feeds, warehouse, settings, options, clock = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source = feeds.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data-dir", help="folder with one <feed>.parquet per raw feed")
-    source.add_argument("--database", help="database with one table per raw feed")
+    source.add_argument("--data-dir", dest="source", help="folder with one <feed>.parquet per raw feed")
+    source.add_argument("--database", dest="source", type="database:{}".format, help="database with a table per feed")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     clock.add_argument("--at", type=_instant, default=datetime.now(UTC), help="time of the run (default: now)")
     settings.add_argument("--as-of", type=date.fromisoformat, required=True, help="last day to report")
@@ -174,9 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     _offer(streaming, "table", SINKS)
     streaming.add_argument("--landing-dir", required=True, help="folder with a subfolder of Parquet files per feed")
     streaming.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-    running = add("run", _run, warehouse, settings)
-    _offer(running, "job", JOBS)
-    running.add_argument("--data-dir", required=True, help="folder with one <feed>.parquet per raw feed")
+    _offer(add("run", _run, feeds, warehouse, settings), "job", JOBS)
     return parser
 
 

@@ -13,45 +13,45 @@ from termwise.sources.warehouse import Warehouse
 
 def executive_monthly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily KPIs rolled up by month for leadership."""
-    return executive.monthly_summary(Models.from_folder(spark, data_dir, settings).daily_kpis)
+    return executive.monthly_summary(Models.open(spark, data_dir, settings).daily_kpis)
 
 
 def mrr_bridge_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's change in MRR, split into new, reactivated, expanded, contracted and churned."""
-    return finance.mrr_bridge(Models.from_folder(spark, data_dir, settings).states, settings.as_of)
+    return finance.mrr_bridge(Models.open(spark, data_dir, settings).states, settings.as_of)
 
 
 def transaction_mrr_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments against accrued MRR per customer and month, to find unpaid terms and unexplained money."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return finance.reconciliation(models.changes, models.purchases, settings.as_of)
 
 
 def revenue_recognition_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Billed, recognised and deferred revenue per month, with purchases spread over their terms."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return finance.revenue_recognition(models.purchases, models.states, settings.as_of)
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly revenue and buyers by country and acquisition channel, with subtotals."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return finance.segment_revenue(models.purchases, models.customers)
 
 
 def net_revenue_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue after the refunds and chargebacks that the purchase-based reports leave out."""
-    return payments.net_revenue(Models.from_folder(spark, data_dir, settings).payments, settings.as_of)
+    return payments.net_revenue(Models.open(spark, data_dir, settings).payments, settings.as_of)
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each month's failed payments were made good within two weeks, and the money lost."""
-    return payments.recovery(Models.from_folder(spark, data_dir, settings).payments, settings.as_of)
+    return payments.recovery(Models.open(spark, data_dir, settings).payments, settings.as_of)
 
 
 def purchases_with_snapshot_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each purchase with the subscription version that the history of exports shows for that instant."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     history = snapshot.history_of_exports(models.feeds["subscription_exports"])
     hot = models.feeds.hot_customers("raw_transactions", "subscription_exports")
     return finance.purchases_with_state(models.purchases, history, hot)
@@ -59,84 +59,84 @@ def purchases_with_snapshot_state(spark: SparkSession, data_dir: str, settings:
 
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Customer and net revenue retention of each monthly cohort of paying customers."""
-    return accounts.retention_by_cohort(Models.from_folder(spark, data_dir, settings).states, settings.as_of)
+    return accounts.retention_by_cohort(Models.open(spark, data_dir, settings).states, settings.as_of)
 
 
 def renewal_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The MRR that comes up for renewal by week and plan, and how much of it has given notice."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return accounts.renewals(models.current_states, models.newest_versions)
 
 
 def at_risk_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The paying accounts that show a warning sign: notice, a downgrade or inactivity."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return accounts.at_risk(models.changes, models.newest_versions, models.touches_with_repeats, settings.as_of)
 
 
 def plan_migrations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly moves between plans, and the MRR that they add or remove."""
-    return accounts.plan_moves(Models.from_folder(spark, data_dir, settings).changes)
+    return accounts.plan_moves(Models.open(spark, data_dir, settings).changes)
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long paying customers last until their first churn, for paid and organic acquisition."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return accounts.survival_curves(models.changes, models.acquisitions)
 
 
 def churn_winback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of the paying customers who cancelled in each month came back, how soon and at what MRR."""
-    return accounts.winbacks(Models.from_folder(spark, data_dir, settings).changes)
+    return accounts.winbacks(Models.open(spark, data_dir, settings).changes)
 
 
 def approx_rolling_active_subscriptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct subscriptions that were active on each day and in the 30 days up to it."""
-    return accounts.rolling_active_subscriptions(Models.from_folder(spark, data_dir, settings).states, settings.as_of)
+    return accounts.rolling_active_subscriptions(Models.open(spark, data_dir, settings).states, settings.as_of)
 
 
 def trial_cohort_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each week's trials followed to their own outcome, which the KPI table's same-day rate cannot do."""
-    return product.trial_cohorts(Models.from_folder(spark, data_dir, settings).changes)
+    return product.trial_cohorts(Models.open(spark, data_dir, settings).changes)
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ordered funnel from signup to trial to purchase, by signup month and channel group."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return product.funnel(models.touches_with_repeats, models.purchases)
 
 
 def activation_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly signup cohorts: who comes back, and who has started a trial, week by week."""
-    return product.activation(Models.from_folder(spark, data_dir, settings).touches_with_repeats, settings.as_of)
+    return product.activation(Models.open(spark, data_dir, settings).touches_with_repeats, settings.as_of)
 
 
 def user_stickiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily, weekly and monthly active users for each day, to show whether use becomes a habit."""
-    return product.stickiness(Models.from_folder(spark, data_dir, settings).touches_with_repeats, settings.as_of)
+    return product.stickiness(Models.open(spark, data_dir, settings).touches_with_repeats, settings.as_of)
 
 
 def campaign_efficiency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each campaign cost, against the customers and revenue that it first brought in."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return marketing.campaign_returns(models.spend, models.entry_touches, models.purchases)
 
 
 def channel_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly share of each source and medium among first, trial and purchase touches."""
-    return marketing.source_shares(Models.from_folder(spark, data_dir, settings).user_attribution, settings.timezone)
+    return marketing.source_shares(Models.open(spark, data_dir, settings).user_attribution, settings.timezone)
 
 
 def channel_payback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Acquisition cost and the months to earn it back, per channel and month, from the hand-kept tables."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     channel_spend, ledger = models.feeds["raw_channel_spend"], models.feeds["raw_subscription_events"]
     return marketing.payback(models.customers, channel_spend, ledger)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue that each month's new customers have really brought, to set against the estimated LTV."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return marketing.realised_value(models.acquisitions, models.purchases, settings.as_of)
 
 
@@ -144,42 +144,42 @@ def approx_campaign_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of the users of each campaign and month, and estimate reach at every level from those."""
-    sketches = marketing.reach_sketches(Models.from_folder(spark, data_dir, settings).events)
+    sketches = marketing.reach_sketches(Models.open(spark, data_dir, settings).events)
     return marketing.reach(Warehouse(spark, output_dir).store("campaign_reach_sketches", sketches))
 
 
 def approx_time_to_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated percentiles of the time from first touch to first purchase, by source."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return marketing.time_to_purchase(models.entry_touches, models.first_purchases)
 
 
 def multi_purchase_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The marketing touch behind every purchase, not only a customer's first."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     hot = models.feeds.hot_customers("raw_events", "raw_transactions")
     return credit.every_purchase(models.touches_with_repeats, models.purchases, settings.attribution_days, hot)
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """First purchases shared among all the touches before them, to show the channels that only assist."""
-    return credit.shared_credit(Models.from_folder(spark, data_dir, settings).purchase_candidates)
+    return credit.shared_credit(Models.open(spark, data_dir, settings).purchase_candidates)
 
 
 def attribution_bias_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the purchase rule favours paid or organic traffic, next to first-touch and last-touch credit."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return credit.rule_bias(models.touches_with_repeats, models.first_purchases, settings.attribution_days)
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much the credit for first purchases depends on the length of the look-back."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return credit.window_sensitivity(models.touches_with_repeats, models.first_purchases, settings.attribution_days)
 
 
 def markov_source_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """First purchases credited to sources by their removal effect, as a check on the rule-based credit."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     hot = models.feeds.hot_customers("raw_events")
     return credit.removal_effects(models.touches_with_repeats, models.first_purchases, hot)

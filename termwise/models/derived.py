@@ -20,9 +20,9 @@ class Models:
     settings: Settings
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Models:
-        """The models over a folder of Parquet feeds."""
-        return cls(Feeds.from_folder(spark, data_dir), settings)
+    def open(cls, spark: SparkSession, source: str, settings: Settings) -> Models:
+        """The models over a folder of Parquet feeds, or over the tables of "database:<name>"."""
+        return cls(Feeds.open(spark, source), settings)
 
     def months_back(self, months: int) -> Models:
         """The models as they stood at the close of an earlier month, from the rows loaded by then."""

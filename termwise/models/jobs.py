@@ -20,22 +20,22 @@ from termwise.sources.warehouse import Warehouse
 
 def stage_subscriptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the billing feed as a view with one row per distinct subscription version."""
-    return _publish_view(Models.from_folder(spark, data_dir, settings).subscriptions, "stage_subscriptions")
+    return _publish_view(Models.open(spark, data_dir, settings).subscriptions, "stage_subscriptions")
 
 
 def stage_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the payment feed as a view with the latest statement of each purchase."""
-    return _publish_view(Models.from_folder(spark, data_dir, settings).purchases, "stage_transactions")
+    return _publish_view(Models.open(spark, data_dir, settings).purchases, "stage_transactions")
 
 
 def stage_marketing_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the spend feed as a view with one row per day and campaign."""
-    return _publish_view(Models.from_folder(spark, data_dir, settings).spend, "stage_marketing_spend")
+    return _publish_view(Models.open(spark, data_dir, settings).spend, "stage_marketing_spend")
 
 
 def stage_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the product events as a view, normalised and without repeats."""
-    return _publish_view(Models.from_folder(spark, data_dir, settings).events, "stage_events")
+    return _publish_view(Models.open(spark, data_dir, settings).events, "stage_events")
 
 
 def subscriptions_eod_status(
@@ -43,7 +43,7 @@ def subscriptions_eod_status(
 ) -> DataFrame:
     """Store one subscription state per customer and day, partitioned by date, replacing the old table."""
     table = Warehouse(spark, output_dir).table(end_of_day.NAME, end_of_day.LAYOUT)
-    end_of_day.rebuild(table, Models.from_folder(spark, data_dir, settings).subscriptions_with_repeats, settings)
+    end_of_day.rebuild(table, Models.open(spark, data_dir, settings).subscriptions_with_repeats, settings)
     return table.read()
 
 
@@ -51,7 +51,7 @@ def subscriptions_eod_enriched(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store every customer-day with churn, reactivation, upgrade, downgrade, billing cycle and class."""
-    enriched = Models.from_folder(spark, data_dir, settings).enriched_days
+    enriched = Models.open(spark, data_dir, settings).enriched_days
     return Warehouse(spark, output_dir).store(lifecycle.NAME, enriched)
 
 
@@ -59,7 +59,7 @@ def fact_user_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the marketing touch behind each customer's first visit, trial and first purchase."""
-    attributed = Models.from_folder(spark, data_dir, settings).user_attribution
+    attributed = Models.open(spark, data_dir, settings).user_attribution
     return Warehouse(spark, output_dir).store(attribution.NAME, attributed)
 
 
@@ -67,60 +67,60 @@ def subscription_metrics_daily(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the daily KPIs: subscriptions, MRR change, trials, acquisition cost, ARPU, churn and LTV."""
-    return Warehouse(spark, output_dir).store(metrics.NAME, Models.from_folder(spark, data_dir, settings).daily_kpis)
+    return Warehouse(spark, output_dir).store(metrics.NAME, Models.open(spark, data_dir, settings).daily_kpis)
 
 
 def metrics_daily_local_timezone(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, timezone: str = "America/New_York"
 ) -> DataFrame:
     """The daily KPIs with days that follow the clock of a regional office, daylight saving included."""
-    return Models.from_folder(spark, data_dir, replace(settings, timezone=timezone)).daily_kpis
+    return Models.open(spark, data_dir, replace(settings, timezone=timezone)).daily_kpis
 
 
 def daily_acquisition_cost(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spend, new customers and their cost per day, also for days on which nobody is subscribed."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return metrics.acquisition_cost(models.spend, models.acquisitions)
 
 
 def touch_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cleaned event, classed as paid or organic traffic."""
-    return Models.from_folder(spark, data_dir, settings).touches
+    return Models.open(spark, data_dir, settings).touches
 
 
 def purchase_touch_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every touch within the look-back before a customer's first purchase, to explain its attribution."""
-    return Models.from_folder(spark, data_dir, settings).purchase_candidates
+    return Models.open(spark, data_dir, settings).purchase_candidates
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many versions, subscriptions and customers cover each calendar day, to reveal holes in billing."""
-    return coverage.daily_coverage(Models.from_folder(spark, data_dir, settings).subscriptions, settings.as_of)
+    return coverage.daily_coverage(Models.open(spark, data_dir, settings).subscriptions, settings.as_of)
 
 
 def customer_day_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The competing versions of each contested customer-day, in the order in which they are preferred."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     hot = models.feeds.hot_customers("raw_subscriptions")
     return coverage.contested_days(models.subscriptions, settings.as_of, hot)
 
 
 def parallel_subscription_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a customer pays for several subscriptions, and the MRR that goes unreported."""
-    versions = Models.from_folder(spark, data_dir, settings).subscriptions_with_repeats
+    versions = Models.open(spark, data_dir, settings).subscriptions_with_repeats
     return coverage.parallel_subscriptions(versions, settings.as_of)
 
 
 def status_islands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's history as spells of unchanged status, with their length and billing cycles."""
-    return lifecycle.status_spells(Models.from_folder(spark, data_dir, settings).changes)
+    return lifecycle.status_spells(Models.open(spark, data_dir, settings).changes)
 
 
 def subscription_snapshot_initial(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Start the subscription history from the billing feed: one open version per subscription."""
-    raw = Feeds.from_folder(spark, data_dir)["raw_subscriptions"]
+    raw = Feeds.open(spark, data_dir)["raw_subscriptions"]
     table = Warehouse(spark, output_dir).table(snapshot.NAME, snapshot.LAYOUT)
     snapshot.take_snapshot(table, raw, end_of_utc_day(settings.as_of))
     return table.read().select(*raw.columns, "scd_id", "valid_from", "valid_to")
@@ -129,7 +129,7 @@ def subscription_snapshot_initial(
 def subscription_snapshot_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take a snapshot of each billing export in turn, recording changes and hard deletes."""
     table = Warehouse(spark, output_dir).table(snapshot.NAME, snapshot.LAYOUT)
-    snapshot.record_exports(table, Feeds.from_folder(spark, data_dir)["subscription_exports"])
+    snapshot.record_exports(table, Feeds.open(spark, data_dir)["subscription_exports"])
     return table.read().drop("is_latest", "scd_id")
 
 

@@ -33,7 +33,7 @@ def full_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Build and test all eight models, and report the rows and failed checks of each."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     results = build(feeds, Warehouse(spark, output_dir), settings, BuildOptions(full_refresh=True))
     return results.select(
         "model_name", "layer", "materialization", "row_count", "checks_run", "checks_failed", "failures"
@@ -44,7 +44,7 @@ def gated_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Show how far a build with quality gates gets, on the feeds as delivered and after quarantine."""
-    feeds, root = Feeds.from_folder(spark, data_dir), Warehouse(spark, output_dir).root
+    feeds, root = Feeds.open(spark, data_dir), Warehouse(spark, output_dir).root
     attempts = {"as_delivered": BuildOptions(gated=True), "after_quarantine": BuildOptions(gated=True, quarantine=True)}
     return stack(
         build(feeds, Warehouse(spark, f"{root}/{attempt}"), settings, options).selectExpr(
@@ -62,7 +62,7 @@ def selector_build(
     select: str = "domain:subscriptions",
 ) -> DataFrame:
     """Build everything as of last month, refresh only one layer, domain or area, and return the KPIs."""
-    feeds, warehouse = Feeds.from_folder(spark, data_dir), Warehouse(spark, output_dir)
+    feeds, warehouse = Feeds.open(spark, data_dir), Warehouse(spark, output_dir)
     last_month = settings.months_back(1)
     build(feeds.loaded_by(last_month.as_of), warehouse, last_month, BuildOptions(full_refresh=True))
     build(feeds, warehouse, settings, BuildOptions(select=select, full_refresh=True))
@@ -87,7 +87,7 @@ def eod_status_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the end-of-day table as of last month, then bring it up to date by merging recent days."""
-    return _build_then_merge(Models.from_folder(spark, data_dir, settings), Warehouse(spark, output_dir))
+    return _build_then_merge(Models.open(spark, data_dir, settings), Warehouse(spark, output_dir))
 
 
 def duplicate_customer_days(
@@ -105,7 +105,7 @@ def incremental_drift_audit(
     The table in `warehouse_dir` is audited as it stands, and must exist. Without that folder, a table
     is first stored as of last month's close and then merged.
     """
-    models, warehouse = Models.from_folder(spark, data_dir, settings), Warehouse(spark, warehouse_dir)
+    models, warehouse = Models.open(spark, data_dir, settings), Warehouse(spark, warehouse_dir)
     stored = warehouse.table(end_of_day.NAME).read() if warehouse_dir else _build_then_merge(models, warehouse)
     return audits.drift(from_days(stored), models.states)
 
@@ -119,7 +119,7 @@ def eod_schema_sync(
     removed: str = "updated_at",
 ) -> DataFrame:
     """Merge into last month's end-of-day table after the model has gained one column and lost another."""
-    feeds = Feeds.from_folder(spark, data_dir).where(raw_subscriptions=_KNOWN_CUSTOMER)
+    feeds = Feeds.open(spark, data_dir).where(raw_subscriptions=_KNOWN_CUSTOMER)
     return _build_then_merge(
         Models(feeds, settings),
         Warehouse(spark, output_dir),
@@ -133,7 +133,7 @@ def eod_merge_over_exports(
 ) -> DataFrame:
     """Accumulate end-of-day history from billing exports, each of which holds only the current terms."""
     table = Warehouse(spark, output_dir).table(f"{end_of_day.NAME}_from_exports", end_of_day.LAYOUT)
-    exports = Feeds.from_folder(spark, data_dir)["subscription_exports"]
+    exports = Feeds.open(spark, data_dir)["subscription_exports"]
     for exported_at, export in snapshot.pending_exports(table, exports):
         versions = staging.subscriptions(export.where(_KNOWN_CUSTOMER), settings.timezone, keep_repeats=True)
         end_of_day.merge_recent(table, versions, settings.on(exported_at.date()), run_id=to_micros(exported_at))
@@ -145,7 +145,7 @@ def eod_range_read(
 ) -> DataFrame:
     """Store the end-of-day table, then report this month's customer base from this month's folders alone."""
     table = Warehouse(spark, output_dir).table(end_of_day.NAME, end_of_day.LAYOUT)
-    end_of_day.rebuild(table, Models.from_folder(spark, data_dir, settings).subscriptions_with_repeats, settings)
+    end_of_day.rebuild(table, Models.open(spark, data_dir, settings).subscriptions_with_repeats, settings)
     month_to_date = [str(settings.as_of.replace(day=day)) for day in range(1, settings.as_of.day + 1)]
     return (
         table.read(month_to_date)
@@ -170,7 +170,7 @@ def _build_then_merge(
 def _refresh_monthly(
     spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None, months: int
 ) -> Warehouse:
-    feeds = Feeds.from_folder(spark, data_dir).where(raw_subscriptions=_KNOWN_CUSTOMER)
+    feeds = Feeds.open(spark, data_dir).where(raw_subscriptions=_KNOWN_CUSTOMER)
     warehouse = Warehouse(spark, output_dir)
     for back in reversed(range(months)):
         month_end = settings.months_back(back)

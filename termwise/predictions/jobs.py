@@ -35,7 +35,7 @@ def trial_abuse_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Score last quarter's trial signups for abuse, having learned from the verdicts given before it."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     cutoff = literal(end_of_utc_day(settings.months_back(HELD_OUT_MONTHS).as_of))
     described = signups.described(feeds["raw_trial_signups"]).join(feeds["trial_abuse_reviews"], "signup_id", "left")
     trials = materialize(described, "signups")
@@ -49,7 +49,7 @@ def lead_quality_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The chance that a trial leads to a purchase within 30 days, for last quarter's trials up to last month."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     known = models.months_back(HELD_OUT_MONTHS)
     cutoff, last_scored = known.settings.as_of, settings.months_back(1).as_of
     described = leads.trials(models.entry_touches, models.touches_with_repeats, models.feeds["raw_transactions"])
@@ -76,7 +76,7 @@ def churn_risk_model(
 
     It learns from every earlier month end whose outcome was known, or only the last `training_months` of them.
     """
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     result = _score_accounts(models, "churn_probability", "churned", training_months).drop("mrr")
     return _publish(Warehouse(spark, output_dir), "churn_risk_model", result, "churn_probability", "churned")
 
@@ -92,7 +92,7 @@ def expansion_potential_model(
 
     It learns from every earlier month end whose outcome was known, or only the last `training_months` of them.
     """
-    models, warehouse = Models.from_folder(spark, data_dir, settings), Warehouse(spark, output_dir)
+    models, warehouse = Models.open(spark, data_dir, settings), Warehouse(spark, output_dir)
     result = _score_accounts(models, "expansion_probability", "expanded", training_months)
     return _publish(warehouse, "expansion_potential_model", result, "expansion_probability", "expanded")
 

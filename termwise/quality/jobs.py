@@ -27,7 +27,7 @@ def staging_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def model_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared checks of the two end-of-day tables, the attribution table and the KPIs."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     # Several checks read each model, so the compact forms that they come from are stored first.
     changes, attributed = side_by_side(
         spark, lambda rows: materialize(rows, "model"), [models.changes, models.user_attribution]
@@ -44,12 +44,12 @@ def model_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def negative_mrr_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customer-days whose winning version has a negative MRR."""
-    return NO_NEGATIVE_MRR.failing(Models.from_folder(spark, data_dir, settings).customer_days)
+    return NO_NEGATIVE_MRR.failing(Models.open(spark, data_dir, settings).customer_days)
 
 
 def unaccepted_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The statuses and event names that fail their checks, and how often each occurs."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return audits.unknown_values(models.subscriptions, models.states, models.events)
 
 
@@ -70,7 +70,7 @@ def quarantine_staged_rows(
 
 def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each raw feed is fresh, late or stale at the time when the as-of day is reported."""
-    return freshness.freshness(Feeds.from_folder(spark, data_dir), freshness.report_time(settings.as_of))
+    return freshness.freshness(Feeds.open(spark, data_dir), freshness.report_time(settings.as_of))
 
 
 def freshness_escalations(
@@ -81,35 +81,35 @@ def freshness_escalations(
     every_hours: int = 6,
 ) -> DataFrame:
     """Replay the freshness policy over history, to see how often it would have alerted or escalated."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     return freshness.backtest(feeds, first_check, freshness.report_time(settings.as_of), every_hours)
 
 
 def kpi_weekday_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag drops and spikes in active subscriptions, MRR change and churn against earlier same weekdays."""
-    changes = Models.from_folder(spark, data_dir, settings).changes
+    changes = Models.open(spark, data_dir, settings).changes
     return anomalies.kpi_anomalies(metrics.subscription_activity(changes))
 
 
 def feed_volume_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Flag the days on which a raw feed loaded far fewer or more rows than on earlier same weekdays."""
-    return anomalies.volume_anomalies(Feeds.from_folder(spark, data_dir), settings.as_of)
+    return anomalies.volume_anomalies(Feeds.open(spark, data_dir), settings.as_of)
 
 
 def spend_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stretches of days on which marketing spend stopped, overall and per campaign."""
-    return anomalies.spend_gaps(Models.from_folder(spark, data_dir, settings).spend, settings.as_of)
+    return anomalies.spend_gaps(Models.open(spark, data_dir, settings).spend, settings.as_of)
 
 
 def duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the payment and spend feeds repeat, telling resends from conflicting restatements."""
-    feeds = Feeds.from_folder(spark, data_dir)
+    feeds = Feeds.open(spark, data_dir)
     return audits.repeated_raw_keys(feeds["raw_transactions"], feeds["raw_marketing_spend"])
 
 
 def customer_id_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count customer ids by the feeds that know them, to test that the feeds share one kind of id."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return audits.id_coverage(
         models.touches_with_repeats, models.subscriptions_with_repeats, models.purchases, models.feeds["raw_customers"]
     )
@@ -117,24 +117,24 @@ def customer_id_coverage(spark: SparkSession, data_dir: str, settings: Settings
 
 def late_arrival_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how late subscription versions arrive, to judge whether the merge looks back far enough."""
-    return audits.arrival_lags(Models.from_folder(spark, data_dir, settings).subscriptions, settings)
+    return audits.arrival_lags(Models.open(spark, data_dir, settings).subscriptions, settings)
 
 
 def mrr_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the MRR ledger whose balance does not follow from the one before."""
-    return audits.ledger_breaks(Feeds.from_folder(spark, data_dir)["raw_subscription_events"])
+    return audits.ledger_breaks(Feeds.open(spark, data_dir)["raw_subscription_events"])
 
 
 def ledger_billing_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers for whom the hand-kept MRR ledger and the billing feed disagree on the as-of day."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     ledger = models.feeds["raw_subscription_events"]
     return consistency.ledger_differences(ledger, models.current_states, end_of_utc_day(settings.as_of))
 
 
 def kpi_restatements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily subscription figures reported at last month's close that late rows have changed since."""
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     then = models.months_back(1)
     with_hindsight = Models(models.feeds, then.settings)
     return consistency.restatements(*(metrics.subscription_activity(state.changes) for state in (then, with_hindsight)))
@@ -142,11 +142,11 @@ def kpi_restatements(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def snapshot_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between billing exports that the subscription history misses or misreads."""
-    return consistency.unseen_changes(Feeds.from_folder(spark, data_dir)["subscription_exports"])
+    return consistency.unseen_changes(Feeds.open(spark, data_dir)["subscription_exports"])
 
 
 def _staging_models(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, DataFrame]:
-    models = Models.from_folder(spark, data_dir, settings)
+    models = Models.open(spark, data_dir, settings)
     return {
         "stage_subscriptions": models.subscriptions,
         "stage_transactions": models.purchases,

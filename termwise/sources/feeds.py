@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 from termwise.functions.columns import literal
 from termwise.functions.dates import end_of_utc_day
 from termwise.functions.money import MONEY
-from termwise.operators.rows import conform, stack
+from termwise.operators.rows import stack
 from termwise.operators.skew import hot_keys
+from termwise.sources.intake import typed_columns
 
 _SUBSCRIPTION = f"""subscription_id string, customer_id string, plan_id string, status string,
     current_term_start timestamp, current_term_end timestamp, mrr {MONEY}, updated_at timestamp"""
@@ -34,6 +35,10 @@ SCHEMAS = {
     "raw_trial_signups": """signup_id bigint, customer_id string, started_at timestamp,
         device_fingerprint string, payment_fingerprint string, ip_address string""",
     "trial_abuse_reviews": "signup_id bigint, reviewed_at timestamp, is_abuse boolean",
+    "raw_support_tickets": """ticket_id bigint, customer_id string, opened_at timestamp, first_reply_at timestamp,
+        resolved_at timestamp, priority string, topic string, updated_at timestamp""",
+    "raw_sales_opportunities": f"""opportunity_id bigint, customer_id string, owner string, stage string,
+        amount {MONEY}, changed_at timestamp""",
 }
 
 # For each continuously loaded feed, SQL for the instant at which a row counts as loaded.
@@ -43,6 +48,10 @@ LOADED_AT = {
     "raw_transactions": "transaction_date",
     "raw_marketing_spend": "timestamp_seconds(unix_date(date) * 86400L)",
 }
+# The same for the feeds of the sales and support areas, which are built apart from the core models.
+AREA_LOADED_AT = {"raw_support_tickets": "updated_at", "raw_sales_opportunities": "changed_at"}
+
+_DATABASE = "database:"
 
 
 @cache
@@ -51,34 +60,79 @@ def feed_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
+def _unnamed(feed: str) -> str:
+    raise ValueError(f"{feed} is in neither a folder nor a database, so other sessions cannot read it")
+
+
 @dataclass(frozen=True)
 class Feeds:
-    """The raw tables by name, `feeds["raw_events"]`, each with its declared types."""
+    """The raw tables by name, `feeds["raw_events"]`, each with its declared types (see `intake`).
+
+    Attributes:
+        origin: Where the rows come from, by which a resumed run recognises its input.
+        query: Gives SQL by which any session can read a feed.
+    """
 
     load: Callable[[str], DataFrame]
+    origin: str = ""
+    query: Callable[[str], str] = _unnamed
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.load(name)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: str) -> Feeds:
+        """The feeds of a source setting: "database:<name>", or else a folder."""
+        if source.startswith(_DATABASE):
+            return cls.from_catalog(spark, source.removeprefix(_DATABASE))
+        return cls.from_folder(spark, source)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Feeds:
-        """Parquet files or folders named `<folder>/<feed>.parquet`, read with the declared schemas."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
+        """Parquet files or folders named `<folder>/<feed>.parquet`."""
+
+        @cache
+        def own_schema(name: str) -> StructType:
+            return spark.read.parquet(f"{folder}/{name}.parquet").schema
+
+        return cls._typed(
+            lambda name: spark.read.schema(own_schema(name)).parquet(f"{folder}/{name}.parquet"),
+            folder,
+            lambda name: f"parquet.`{folder}/{name}.parquet`",
+        )
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str, tables: Mapping[str, str] | None = None) -> Feeds:
-        """Tables of a database, cast to the declared types. `tables` names those that are called otherwise."""
-        names = dict(tables or {})
-        return cls(lambda name: conform(spark.table(f"{database}.{names.get(name, name)}"), feed_schema(name)))
+        """Tables of a database. `tables` names those that are called otherwise."""
+
+        def relation(name: str) -> str:
+            return f"{database}.{(tables or {}).get(name, name)}"
+
+        return cls._typed(lambda name: spark.table(relation(name)), f"{_DATABASE}{database}{tables or ''}", relation)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Feeds:
-        """Any DataFrames, cast to the declared types."""
-        return cls(lambda name: conform(frames[name], feed_schema(name)))
+        """Any DataFrames."""
+        return cls._typed(frames.__getitem__, "", _unnamed)
+
+    @classmethod
+    def _typed(cls, read: Callable[[str], DataFrame], origin: str, relation: Callable[[str], str]) -> Feeds:
+        def load(name: str) -> DataFrame:
+            raw = read(name)
+            return raw.selectExpr(*typed_columns(raw.schema, feed_schema(name)))
+
+        def query(name: str) -> str:
+            return f"SELECT {', '.join(typed_columns(read(name).schema, feed_schema(name)))} FROM {relation(name)}"
+
+        return cls(load, origin, query)
 
     def where(self, **conditions: str) -> Feeds:
         """The same feeds, with each named one filtered by its SQL condition."""
-        return Feeds(lambda name: self[name].where(conditions[name]) if name in conditions else self[name])
+        return Feeds(
+            lambda name: self[name].where(conditions[name]) if name in conditions else self[name],
+            f"{self.origin} where {conditions}",
+            lambda name: f"SELECT * FROM ({self.query(name)}) WHERE {conditions.get(name, 'true')}",
+        )
 
     def loaded_by(self, day: date) -> Feeds:
         """The feeds as they stood at the end of a UTC day. Rows without a load time are left out."""

@@ -1,12 +1,16 @@
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from termwise import Feeds
-from termwise.sources.feeds import SCHEMAS
+from termwise.models import jobs
+from termwise.sources.feeds import SCHEMAS, feed_schema
+from termwise.sources.intake import bad_columns
 from termwise.sources.scratch import new_folder
 from termwise.sources.seeds import load_seeds, read_seed
 from tests.builders import at, day, event, feeds, frame, rows, version
@@ -37,6 +41,28 @@ def test_feeds_from_other_frames_get_the_declared_types(spark):
         assert rows(source["raw_marketing_spend"]) == [(day(1), "brand", Decimal("1.5"), 2, 3)]
 
 
+@pytest.mark.parametrize(
+    "instant", [at(1, 2, 3).replace(tzinfo=None), "2024-01-01 02:00:00.000003", "2024-01-01T03:00:00.000003+01:00"]
+)
+def test_a_folder_feed_with_integer_ids_and_double_money_is_staged(spark, tmp_path, set_conf, instant):
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    record = {"TYPE": "Purchase", "amount": 0.1 + 0.2, "transaction_date": instant, "customer_id": 7, "transaction_id": 1}
+    pq.write_table(pa.Table.from_pylist([record | {"extra": 0}]), tmp_path / "raw_transactions.parquet")
+    staged = jobs.stage_transactions(spark, str(tmp_path))
+    assert rows(staged) == [("1", "7", at(1, 2, 3), day(1), Decimal("0.3"), "purchase")]
+
+
+def test_a_folder_feed_without_a_declared_column_is_an_error(spark, tmp_path):
+    pq.write_table(pa.table({"spend_date": [day(1)], "channel": ["a"]}), tmp_path / "raw_channel_spend.parquet")
+    with pytest.raises(ValueError, match="spend_usd"):
+        Feeds.open(spark, str(tmp_path))["raw_channel_spend"]
+
+
+def test_every_missing_or_unreadable_column_is_named(spark):
+    delivery = frame(spark, "date int, cost string, clicks double, impressions double", [(7, None, 1.5, 2.0)])
+    assert bad_columns(delivery, feed_schema("raw_marketing_spend")) == ["campaign", "clicks", "date"]
+
+
 def test_feeds_as_loaded_end_at_midnight_and_leave_out_rows_without_a_load_time(spark):
     given = feeds(
         spark, raw_events=[event(at(2, 0, -1)), event(at(2))], raw_subscriptions=[version(1, 2, updated=None)]

@@ -31,6 +31,8 @@ def tangled_feeds(seed: int) -> dict[str, list[tuple]]:
         "raw_channel_spend": draw.rows(20, lambda _: (draw.day(), draw.channel(), draw.one_of(0, 100, 250))),
         "raw_trial_signups": draw.rows(150, draw.signup),
         "trial_abuse_reviews": [(number, draw.instant(), draw.random() < 0.2) for number in range(0, 170, 2)],
+        "raw_support_tickets": draw.rows(500, draw.ticket),
+        "raw_sales_opportunities": draw.rows(400, draw.opportunity),
     }
 
 
@@ -95,3 +97,20 @@ class _Draw(Random):
         card = self.one_of("", "unknown", f"x{self.randrange(80)}", f"x{self.randrange(80)}")
         address = self.often("192.0.2.1", "192.0.2.2", "192.0.2.02", "192.0.2.256", "192.0.2.3\n", "::1", "unknown")
         return number, f"c{self.randrange(120)}", self.instant(), device, card, address
+
+    def ticket(self, _):
+        opened = self.instant()
+        reply, resolution = (
+            self.one_of(None, *(opened + timedelta(hours=hours) for hours in (-30, 0, 1, 4, 8, 24, 72, 73.5, 900)))
+            for _ in range(2)
+        )
+        labels = self.one_of("urgent", "HIGH", "low", "high ", ""), self.one_of("Billing", "billing", "ÉTÉ", "")
+        stamp = self.one_of(opened, *_EXPORTS[:2])
+        number = self.choice([0, self.randrange(200), self.randrange(200)])
+        return number, self.customer(), self.one_of(opened), reply, resolution, *labels, stamp
+
+    def opportunity(self, _):
+        stage = self.one_of("prospect", "Prospect", "qualified", "proposal", "negotiation", "WON", "lost", "won ")
+        number = self.choice([0, self.randrange(70), self.randrange(70)])
+        owner = self.often("queue", "Queue", "unassigned")
+        return number, self.customer(), owner, stage, self.one_of(*_AMOUNTS), self.one_of(self.instant())

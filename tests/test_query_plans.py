@@ -24,7 +24,7 @@ def plan(capsys):
 
 @pytest.fixture
 def models(spark, sample_dir, as_if_large):
-    return Models.from_folder(spark, sample_dir, DEFAULTS)
+    return Models.open(spark, sample_dir, DEFAULTS)
 
 
 def steps(text):

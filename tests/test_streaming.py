@@ -60,7 +60,7 @@ def test_shuffled_batches_with_a_crash_before_progress_is_saved(spark, warehouse
     query.awaitTermination()
 
     assert [progress.batchId for progress in query.recentProgress] == [1, 2]
-    assert_same_rows(sink.read(), IN_ONE_BATCH[kind](Models.from_folder(spark, tangled_dir, DEFAULTS)))
+    assert_same_rows(sink.read(), IN_ONE_BATCH[kind](Models.open(spark, tangled_dir, DEFAULTS)))
 
 
 def test_a_restated_purchase_chooses_its_touch_anew(spark, warehouse):
