@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--gated", action="store_true", help="let a failed check hold back what depends on it")
     options.add_argument("--quarantine", action="store_true", help="leave out staged rows that fail a check")
     options.add_argument("--checks-only", action="store_true", help="test the stored tables without building")
-    options.add_argument("--resume", action="store_true", help="keep the tables that the last run finished")
+    options.add_argument("--resume", action="store_true", help="keep the tables that a stopped run finished")
 
     parser = argparse.ArgumentParser(prog="termwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 from uuid import uuid4
@@ -47,12 +48,17 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
+    def newest_first(self) -> Iterator[tuple[int, dict[str, Any]]]:
+        """Each number and its record, read only as far as they are asked for."""
+        for name in reversed(self._folder.names()):
+            yield int(name.removesuffix(".json")), json.loads(self._folder.read(name))
+
     def last(self) -> tuple[int, dict[str, Any] | None]:
         """The highest number and its record, or 0 and None."""
-        names = self._folder.names()
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read(names[-1]))
+        return next(self.newest_first(), (0, None))
+
+    def __contains__(self, number: int) -> bool:
+        return f"{number:012d}.json" in self._folder.names()
 
     def add(self, number: int, record: dict[str, Any]) -> None:
         """Store a record. Raises FileExistsError if its number is taken."""

@@ -27,10 +27,23 @@ class Warehouse:
         return table.read()
 
     def begin_run(self, request: str, *, resume: bool = False) -> int:
-        """Number a new run. With `resume`, return the last run's number if it had the same `request`."""
-        runs = Journal(self.spark, f"{self.root}/runs/started")
-        number, last = runs.last()
-        if resume and last == {"request": request}:
-            return number
-        runs.add(number + 1, {"request": request})
-        return number + 1
+        """Number a new run, or with `resume` continue the latest run that had the same `request`.
+
+        A run that finished is only continued, which then changes nothing, if no other has begun since.
+        """
+        started = self._runs("started")
+        newest, _ = started.last()
+        if resume:
+            same = next((number for number, run in started.newest_first() if run["request"] == request), None)
+            if same and (same == newest or same not in self._runs("finished")):
+                return same
+        started.add(newest + 1, {"request": request})
+        return newest + 1
+
+    def finish_run(self, number: int) -> None:
+        """Record that a run has left nothing to resume."""
+        if number not in self._runs("finished"):
+            self._runs("finished").add(number, {})
+
+    def _runs(self, state: str) -> Journal:
+        return Journal(self.spark, f"{self.root}/runs/{state}")

@@ -78,6 +78,28 @@ def test_only_the_same_request_is_resumed(warehouse):
     assert [warehouse.begin_run(request, resume=resume) for request, resume in requests] == [1, 1, 2, 3]
 
 
+def test_a_finished_run_is_not_resumed_once_another_has_begun(warehouse):
+    warehouse.finish_run(warehouse.begin_run("a"))
+    assert [warehouse.begin_run(request, resume=True) for request in "abab"] == [1, 2, 3, 2]
+
+
+def test_another_build_between_a_stop_and_its_resume_doubles_no_day(spark, warehouse, monkeypatch):
+    given = feeds(spark, raw_subscriptions=[version(1, 2, customer=None)])
+    write_files, options = Table.write_files, BuildOptions(resume=True)
+
+    def stop_after_the_merge(table, records, folder):
+        if table.path.endswith(lifecycle.NAME):
+            raise InterruptedError
+        write_files(table, records, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "write_files", stop_after_the_merge)
+        build(given, warehouse, SETTINGS, options)
+    build(given, warehouse, SETTINGS, BuildOptions(select="layer:staging"))
+    assert set(rows(build(given, warehouse, SETTINGS, options), "run_id")) == {(1,)}
+    assert rows(warehouse.table(end_of_day.NAME).read(), "customer_id", "date") == [(None, day(1)), (None, day(2))]
+
+
 def test_selectors():
     assert [model.name for model in catalog.select("layer:intermediate")] == [end_of_day.NAME, lifecycle.NAME]
     assert [model.name for model in catalog.select("domain:billing")] == ["stage_subscriptions", "stage_transactions"]
