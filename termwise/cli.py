@@ -23,6 +23,7 @@ from termwise.settings import Settings
 from termwise.sources.feeds import Feeds
 from termwise.sources.seeds import load_seeds
 from termwise.sources.warehouse import Warehouse
+from termwise.streaming.sink import BUCKETS
 
 _STALE = "status = 'error'"
 
@@ -85,7 +86,7 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Keep a table current from the files that arrive in a landing folder."""
-    sink = SINKS[arguments.table](Warehouse(spark, arguments.warehouse), _settings(arguments))
+    sink = SINKS[arguments.table](Warehouse(spark, arguments.warehouse), _settings(arguments), arguments.buckets)
     sink.watch(arguments.landing_dir, every=arguments.every).awaitTermination()
     return 0
 
@@ -172,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     _offer(streaming, "table", SINKS)
     streaming.add_argument("--landing-dir", required=True, help="folder with a subfolder of Parquet files per feed")
     streaming.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    streaming.add_argument("--buckets", type=int, default=BUCKETS, help="key buckets per table (default: %(default)s)")
     _offer(add("run", _run, feeds, warehouse, settings), "job", JOBS)
     return parser
 

@@ -17,7 +17,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from threading import Lock
 from uuid import uuid4
 
@@ -27,6 +27,9 @@ from pyspark.sql.types import StructType
 from termwise.operators.rows import conform, stack
 from termwise.sources.journal import Folder, Journal
 
+# A partition is compacted once more than so many updates have added to it.
+MAX_WRITES = 32
+
 # At its lowest level Zstandard writes as fast as the default codec, and the files are far smaller.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -55,6 +58,11 @@ class Layout:
         """A folder for each month of a date (given as SQL), and one for rows without a date."""
         return cls("stored_month", f"coalesce(CAST(trunc({day}, 'month') AS string), 'undated')", cluster_by)
 
+    @classmethod
+    def hashed(cls, key: str, buckets: int) -> Layout:
+        """A folder for each hash bucket of a key, so that looking up a few keys reads a few folders."""
+        return cls(f"bucket_of_{buckets}", f"pmod(xxhash64({key}), {buckets})", (key,))
+
 
 UNPARTITIONED = Layout()
 
@@ -104,17 +112,16 @@ class Table:
         """The table's rows, or those of some partitions, in which case no other folder is even listed."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        folders_by_columns = defaultdict(list)
+        return self._scan(self._writes, partitions)
+
+    def read_layers(self, partitions: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of `read` in two parts: those of each partition's oldest write, and those added since."""
+        oldest, added, seen = [], [], set()
         for write in self._writes:
-            columns = ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
-            folders_by_columns[columns] += self._folders(write, partitions)
-        with _one_listing_task_per_core(self.spark):
-            scans = [
-                self.spark.read.load(folders, "parquet", f"{columns}, write string", basePath=f"{self.path}/data")
-                for columns, folders in folders_by_columns.items()
-                if folders
-            ]
-        return stack(conform(scan, self._schema, fill_missing=True) for scan in scans or [self.spark.range(0)])
+            oldest.append(replace(write, partitions=sorted(set(write.partitions) - seen)))
+            added.append(replace(write, partitions=sorted(seen.intersection(write.partitions))))
+            seen.update(write.partitions)
+        return self._scan(oldest, partitions), self._scan(added, partitions)
 
     def replace(self, rows: DataFrame, *, run_id: int | None = None) -> None:
         """Publish `rows` as the whole table."""
@@ -139,11 +146,14 @@ class Table:
         ]
         self._publish(rows, kept, run_id)
 
-    def compact(self, max_writes: int = 32) -> None:
-        """Rewrite the partitions that more than `max_writes` updates have left in small files. No row changes."""
+    def scattered(self, max_writes: int = MAX_WRITES) -> list[str]:
+        """The partitions that more than `max_writes` updates have left in small files."""
         writes = Counter(value for write in self._writes for value in write.partitions or ())
-        scattered = [value for value, count in writes.items() if count > max_writes]
-        if scattered:
+        return [value for value, count in writes.items() if count > max_writes]
+
+    def compact(self, max_writes: int = MAX_WRITES) -> None:
+        """Rewrite the scattered partitions. No row changes."""
+        if scattered := self.scattered(max_writes):
             self.update(self.read(scattered), replacing=scattered, run_id=self.run_id)
 
     def unused_folders(self) -> list[str]:
@@ -164,6 +174,19 @@ class Table:
         options = {f"parquet.enable.dictionary#{name}": False for name in self.layout.rarely_repeated}
         rows.write.options(**_COMPRESSION, **options).parquet(folder, partitionBy=self.layout.partition_by)
 
+    def _scan(self, writes: list[_Write], partitions: Collection[str] | None) -> DataFrame:
+        folders_by_columns = defaultdict(list)
+        for write in writes:
+            columns = ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
+            folders_by_columns[columns] += self._folders(write, partitions)
+        with _one_listing_task_per_core(self.spark):
+            scans = [
+                self.spark.read.load(folders, "parquet", f"{columns}, write string", basePath=f"{self.path}/data")
+                for columns, folders in folders_by_columns.items()
+                if folders
+            ]
+        return stack(conform(scan, self._schema, fill_missing=True) for scan in scans or [self.spark.range(0)])
+
     def _publish(self, rows: DataFrame, kept: list[_Write], run_id: int | None) -> None:
         name = f"write={uuid4().hex}"
         folder = f"{self.path}/data/{name}"

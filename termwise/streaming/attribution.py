@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from termwise.models import attribution, staging
 from termwise.models.derived import Models
-from termwise.operators.joins import lookup, possible_matches, with_keys
+from termwise.operators.joins import lookup
 from termwise.operators.rows import stack
 from termwise.operators.spans import to_days
 from termwise.sources.scratch import materialize
-from termwise.sources.tables import Layout, Table
-from termwise.streaming.billing import Purchases
+from termwise.sources.tables import Table
 from termwise.streaming.events import EVENT_LAYOUT
-from termwise.streaming.sink import Sink
-from termwise.streaming.writes import append, days_of, read_days, upsert
+from termwise.streaming.sink import KeyedSink
+from termwise.streaming.writes import append, by_bucket, days_of, read_days, sharing_keys
 
 
-class UserAttribution(Sink):
+class UserAttribution(KeyedSink):
     """One row of attribution per customer, revised for the customers that a batch concerns.
 
     A stored row remembers the touches that it chose, and new touches compete with just those. Earlier
@@ -28,54 +27,47 @@ class UserAttribution(Sink):
 
     name = "live_user_attribution"
     reads = ("raw_events", "raw_transactions")
-    layout = Layout.monthly("first_touch_date", "customer_id")
+    keys = ("customer_id",)
 
     def apply(self, batch: Models) -> None:
         seen_events = self.warehouse.table(f"{self.name}_events", EVENT_LAYOUT)
-        seen_purchases = self.warehouse.table(f"{self.name}_purchases", Purchases.layout)
-        append(seen_purchases, batch.purchases)
-
         touches = batch.touches_with_repeats
-        concerned = materialize(self._concerned(batch, seen_purchases.read()), "concerned")
-        if self.table.exists:
-            chosen = concerned.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
-            touches = stack([touches, chosen, self._newly_in_reach(concerned, seen_events)])
+        customers, first_purchases = self._concerned(batch)
+        stored = [materialize(rows, "stored") for rows in self.rows.fetch(customers)]
+        for rows in stored:
+            chosen = rows.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
+            bought = rows.select("customer_id", "first_purchase_ts").join(first_purchases, "customer_id")
+            touches = stack([touches, chosen, self._newly_in_reach(bought, seen_events)])
         append(seen_events, batch.events_with_repeats)
 
         details = [name for name in touches.columns if name != "customer_id"]
         picks = (F.struct(*(f"{pick}.{name}" for name in details)) for pick in ("first", "trial", "purchase"))
-        buyers = concerned.where("purchase_ts IS NOT NULL").select("customer_id", "purchase_ts", "purchase_date")
-        revised = attribution.choose_touches(touches, buyers, self.settings.attribution_days).select(
+        revised = attribution.choose_touches(touches, first_purchases, self.settings.attribution_days).select(
             *attribution.attribution_columns(), "first_purchase_ts", F.array(*picks).alias("chosen_touches")
         )
-        upsert(self.table, revised, concerned.select("customer_id"))
+        self.rows.revise(stored, revised)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("first_purchase_ts", "chosen_touches")
+        return self.rows.read().drop("first_purchase_ts", "chosen_touches")
 
-    def _concerned(self, batch: Models, statements: DataFrame) -> DataFrame:
-        """Each customer whom a batch concerns, with their first purchase as it now stands and their stored choices.
+    def _concerned(self, batch: Models) -> tuple[DataFrame, DataFrame]:
+        """The customers whom a batch concerns, and their first purchases as those now stand.
 
         That includes the previous owner of a purchase that the batch restates.
         """
-        restated = with_keys(statements, batch.feeds["raw_transactions"].select("transaction_id"))
-        named = stack(rows.select("customer_id") for rows in (batch.touches_with_repeats, restated))
+        statements, owners = self.memory("purchases", "transaction_id"), self.memory("owners", "customer_id")
+        stated = materialize(batch.purchases, "statements")
+        append(statements, by_bucket(statements, stated))
+        append(owners, by_bucket(owners, stated.select("customer_id", "transaction_id").dropna(subset="customer_id")))
+
+        named = stack(rows.select("customer_id") for rows in (batch.touches_with_repeats, sharing_keys(statements, stated)))
         customers = materialize(named.distinct(), "customers")
-        ever_theirs = lookup(statements, customers, ["customer_id"], "left_semi").select("transaction_id")
-        purchases = staging.latest_statements(with_keys(statements, ever_theirs))
-        concerned = customers.join(attribution.first_purchases(purchases), "customer_id", "left")
-        if not self.table.exists:
-            return concerned
-        stored = possible_matches(self.table.read(), customers).selectExpr(
-            "customer_id AS stored_id", "first_purchase_ts", "chosen_touches"
-        )
-        return concerned.join(stored, F.expr("customer_id <=> stored_id"), "left").drop("stored_id")
+        purchases = staging.latest_statements(sharing_keys(statements, sharing_keys(owners, customers)))
+        return customers, materialize(attribution.first_purchases(purchases), "purchases")
 
-    def _newly_in_reach(self, concerned: DataFrame, seen_events: Table) -> DataFrame:
+    def _newly_in_reach(self, buyers: DataFrame, seen_events: Table) -> DataFrame:
         """The earlier touches that a first purchase may reach now that it has appeared or moved."""
-        moved = concerned.where(
-            "chosen_touches IS NOT NULL AND purchase_ts IS NOT NULL AND purchase_ts IS DISTINCT FROM first_purchase_ts"
-        )
+        moved = buyers.where("purchase_ts IS DISTINCT FROM first_purchase_ts")
         # One day more than the look-back, since a change of clocks can stretch it over another date.
         lookbacks = moved.selectExpr(
             f"date_sub(purchase_date, {self.settings.attribution_days + 1}) AS first_date", "purchase_date AS last_date"

@@ -7,37 +7,35 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termwise.functions.columns import one_of
-from termwise.functions.dates import utc_day
 from termwise.models import end_of_day, snapshot, staging
 from termwise.models.derived import Models
-from termwise.operators.rows import keep_greatest
-from termwise.operators.spans import to_days
-from termwise.sources.tables import Layout
-from termwise.streaming.sink import Sink
-from termwise.streaming.writes import append, days_of, upsert
+from termwise.operators.joins import with_keys
+from termwise.operators.rows import keep_greatest, stack
+from termwise.operators.sizing import spread
+from termwise.sources.scratch import materialize
+from termwise.streaming.revisions import RevisedTable
+from termwise.streaming.sink import KeyedSink
+from termwise.streaming.writes import append, by_bucket, sharing_keys, unseen
 
-_BY_END_OF_TERM = Layout("ends_in", "coalesce(year(current_term_end_date), 0)", cluster_by=("current_term_end",))
 
-
-class Purchases(Sink):
+class Purchases(KeyedSink):
     """One purchase per transaction id. An older statement that arrives later changes nothing."""
 
     name = "live_purchases"
     reads = ("raw_transactions",)
-    layout = Layout.monthly("transaction_date", "transaction_id")
+    keys = ("transaction_id",)
 
     def apply(self, batch: Models) -> None:
         statements = staging.purchases(batch.feeds["raw_transactions"], self.settings.timezone, keep_repeats=True)
-        upsert(self.table, statements, statements.select("transaction_id"), staging.latest_statements)
+        self.rows.merge(statements, staging.latest_statements)
 
 
-class SubscriptionState(Sink):
+class SubscriptionState(KeyedSink):
     """The newest version of each subscription, with its first term start and whether it ever had a trial."""
 
     name = "live_subscriptions"
     reads = ("raw_subscriptions",)
-    layout = Layout.monthly(utc_day("updated_at"), "subscription_id")
+    keys = ("subscription_id",)
 
     def apply(self, batch: Models) -> None:
         versions = (
@@ -50,10 +48,10 @@ class SubscriptionState(Sink):
                 "status AS status_as_sent",
             )
         )
-        upsert(self.table, versions, versions.select("subscription_id"), self._newest)
+        self.rows.merge(versions, self._newest)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("status_as_sent")
+        return self.rows.read().drop("status_as_sent")
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -67,31 +65,36 @@ class SubscriptionState(Sink):
         return newest.withColumn("status", F.lower("status"))
 
 
-class EndOfDay(Sink):
+class EndOfDay(KeyedSink):
     """The end-of-day table without a look-back limit: a late version corrects every day that it wins.
 
-    The versions seen so far are stored too. They are far fewer than the days that they cover, so the
-    days that a batch touches are resolved from them, and the large table is only written, never read.
+    The versions seen so far are stored by customer. A new one competes with just those of its own
+    customer, and only the days that it wins are written. The large table is not read for that.
     """
 
     name = "live_eod_status"
     reads = ("raw_subscriptions",)
+    keys = ("customer_id", "date")
     layout = end_of_day.LAYOUT
 
+    @property
+    def rows(self) -> RevisedTable:
+        return RevisedTable(self.table, self.keys, lambda _, days: spread(days, "unix_date(date)"))
+
     def apply(self, batch: Models) -> None:
+        seen, versions = self.memory("versions", "customer_id"), batch.subscriptions_with_repeats
+        fresh = materialize(unseen(versions, sharing_keys(seen, versions)), "versions")
         as_of = self.settings.as_of
-        seen = self.warehouse.table(f"{self.name}_versions", _BY_END_OF_TERM)
-        append(seen, batch.subscriptions_with_repeats)
-
-        terms = end_of_day.term_spans(batch.subscriptions_with_repeats, as_of).select("first_date", "last_date")
-        days = sorted({*days_of(to_days(terms.distinct()), "date"), *self._days_not_reached()})
-        states = end_of_day.state_spans(seen.read(), max(days, default=as_of), since=min(days, default=as_of))
-        rows = end_of_day.days_to_store(states).where(one_of("date", days))
-        self.table.update(rows, replacing=[str(day) for day in days])
-
-    def _days_not_reached(self) -> list[date]:
-        """The days after the newest stored one, into which earlier terms run once the as-of day moves on."""
-        if not self.table.partitions:
-            return []
-        newest = date.fromisoformat(self.table.partitions[-1])
-        return [newest + timedelta(days=step + 1) for step in range((self.settings.as_of - newest).days)]
+        reached = date.fromisoformat(self.table.partitions[-1]) if self.table.partitions else None
+
+        spans = []
+        if reached:
+            contest = end_of_day.state_spans(stack([fresh, sharing_keys(seen, fresh)]), reached)
+            spans.append(with_keys(contest, fresh.select(*(name for name in fresh.columns if name in contest.columns))))
+        if not reached or reached < as_of:
+            # Every customer's terms run on into the days that the table has yet to reach.
+            known = stack([fresh, seen.read()]) if seen.exists else fresh
+            spans.append(end_of_day.state_spans(known, as_of, since=reached and reached + timedelta(days=1)))
+        self.rows.put(end_of_day.days_to_store(stack(spans)))
+        # This comes last, so that after a stop the versions count as new again.
+        append(seen, by_bucket(seen, fresh))

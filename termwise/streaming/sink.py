@@ -13,8 +13,11 @@ from termwise.models.derived import Models
 from termwise.operators.rows import stack
 from termwise.settings import Settings
 from termwise.sources.feeds import SCHEMAS, Feeds
-from termwise.sources.tables import Layout
+from termwise.sources.tables import Layout, Table
 from termwise.sources.warehouse import Warehouse
+from termwise.streaming.revisions import RevisedTable
+
+BUCKETS = 8
 
 
 class Sink(ABC):
@@ -22,16 +25,23 @@ class Sink(ABC):
 
     The table ends up the same however the rows are ordered and batched, and applying a batch twice
     changes nothing. Together with Spark's saved progress, that makes each row count exactly once.
+
+    Tables that are looked up by key have so many hash `buckets`. Choose the number so that a bucket
+    holds a few gigabytes at most; it cannot change once the table exists.
     """
 
     name: ClassVar[str]
     reads: ClassVar[tuple[str, ...]]
-    layout: ClassVar[Layout]
 
-    def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
-        self.warehouse, self.settings = warehouse, settings
+    def __init__(self, warehouse: Warehouse, settings: Settings, buckets: int = BUCKETS) -> None:
+        self.warehouse, self.settings, self.buckets = warehouse, settings, buckets
         self.table = warehouse.table(self.name, self.layout)
 
+    @property
+    @abstractmethod
+    def layout(self) -> Layout:
+        """How the table is arranged in files."""
+
     @abstractmethod
     def apply(self, batch: Models) -> None:
         """Take in one batch, given as the models over just its rows."""
@@ -62,7 +72,11 @@ class Sink(ABC):
 
         def on_batch(rows: DataFrame, _batch_id: int) -> None:
             feeds = Feeds(lambda feed: rows.where(f"{feed} IS NOT NULL").selectExpr(f"{feed}.*"))
-            self.apply(Models(feeds, self.settings))
+            rows.persist()
+            try:
+                self.apply(Models(feeds, self.settings))
+            finally:
+                rows.unpersist()
 
         return (
             stack(streams[feed].selectExpr(f"struct(*) AS {feed}") for feed in self.reads)
@@ -71,3 +85,25 @@ class Sink(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
+
+
+class KeyedSink(Sink):
+    """A sink with one row per value of its `keys`, which writes only the rows that a batch changes."""
+
+    keys: ClassVar[tuple[str, ...]]
+
+    @property
+    def layout(self) -> Layout:
+        return Layout.hashed(self.keys[0], self.buckets)
+
+    @property
+    def rows(self) -> RevisedTable:
+        """The table, read and written by key."""
+        return RevisedTable(self.table, self.keys)
+
+    def read(self) -> DataFrame:
+        return self.rows.read()
+
+    def memory(self, label: str, key: str) -> Table:
+        """A side table of rows that have been seen, for lookups by a key."""
+        return self.warehouse.table(f"{self.name}_{label}", Layout.hashed(key, self.buckets))

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from termwise.abuse import signals
-from termwise.functions.dates import local_date, utc_day
 from termwise.models.derived import Models
-from termwise.operators.joins import lookup
-from termwise.sources.tables import Layout
-from termwise.streaming.sink import Sink
-from termwise.streaming.writes import append_new, upsert
+from termwise.operators.rows import stack
+from termwise.sources.scratch import materialize
+from termwise.streaming.sink import KeyedSink
+from termwise.streaming.writes import append, by_bucket, sharing_keys, unseen
 
 
-class TrialVelocity(Sink):
+class TrialVelocity(KeyedSink):
     """The sessions in which several customers started trials on one device.
 
-    A late signup can extend a session or join two, so a device's alerts are replaced together
-    whenever a batch has a signup from it.
+    A late signup can extend a session or join two, so a device's alerts are worked out afresh
+    whenever a batch has a new signup from it.
     """
 
     name = "live_trial_velocity"
     reads = ("raw_trial_signups",)
-    layout = Layout.monthly(utc_day("session_start"), "device_fingerprint")
+    keys = ("device_fingerprint", "session_start")
 
     def apply(self, batch: Models) -> None:
-        signups = signals.device_signups(batch.feeds["raw_trial_signups"]).withColumn("date", local_date("started_at"))
-        seen = self.warehouse.table(f"{self.name}_signups", Layout.monthly("date", "device_fingerprint"))
-        append_new(seen, signups, "date")
-
-        devices = signups.select("device_fingerprint").distinct()
-        history = lookup(seen.read(), devices, ["device_fingerprint"], "left_semi")
-        upsert(self.table, signals.device_bursts(history), devices)
+        seen = self.memory("signups", "device_fingerprint")
+        signups = signals.device_signups(batch.feeds["raw_trial_signups"])
+        fresh = materialize(unseen(signups, sharing_keys(seen, signups)), "signups")
+        alerts = signals.device_bursts(stack([fresh, sharing_keys(seen, fresh)]))
+        self.rows.revise(self.rows.fetch(fresh.select("device_fingerprint")), alerts)
+        # This comes last, so that after a stop the signups count as new again.
+        append(seen, by_bucket(seen, fresh))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import one_of
-from termwise.operators.joins import possible_matches, with_keys, without_keys
+from termwise.operators.joins import possible_matches, with_keys
 from termwise.operators.rows import stack
+from termwise.operators.sizing import spread
 from termwise.sources.tables import Table
 
 
@@ -36,26 +37,24 @@ def append_new(table: Table, rows: DataFrame, column: str, days: Collection[date
     if not table.exists:
         table.replace(rows.distinct())
         return
-    stored = read_days(table, column, days_of(rows, column) if days is None else days)
+    append(table, unseen(rows, read_days(table, column, days_of(rows, column) if days is None else days)))
+
+
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the stored ones."""
     # Unlike an anti-join, this needs one shuffle, and many copies of a row are reduced before it.
     both = stack([rows, possible_matches(stored, rows).withColumn("_stored", F.lit(True))])
     sightings = both.groupBy(*rows.columns).agg(F.count("_stored").alias("_stored"))
-    append(table, sightings.where("_stored = 0").drop("_stored"))
+    return sightings.where("_stored = 0").drop("_stored")
 
 
-def upsert(
-    table: Table, rows: DataFrame, keys: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
-) -> None:
-    """Let `rows` take the place of the stored rows that have one of `keys`, where null equals null.
-
-    With `combine`, a function that leaves one row per key, all stored and new rows compete instead.
-    Only the partitions that hold such a key are rewritten; to others, rows are just added.
-    """
+def sharing_keys(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows of a table with a hashed layout that have the key of one of `rows`. Only those buckets are read."""
     if not table.exists:
-        table.replace(combine(rows) if combine else rows)
-        return
-    touched = table.partitions_of(with_keys(table.read(), keys))
-    stored = table.read(touched)
-    merged = combine(stored.unionByName(rows)) if combine else without_keys(stored, keys).unionByName(rows)
-    table.update(merged, replacing=touched)
-    table.compact()
+        return rows.limit(0)
+    return with_keys(table.read(table.partitions_of(rows)), rows.select(*table.layout.cluster_by))
+
+
+def by_bucket(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows grouped for a table with a hashed layout, so that each bucket gets few files."""
+    return spread(rows, table.layout.derived_as)

@@ -77,7 +77,7 @@ def test_a_restated_purchase_chooses_its_touch_anew(spark, warehouse):
     assert credited(raw_transactions=[payment(at(102), customer="somebody else")]) == [("c", None)]
 
 
-@pytest.mark.parametrize("victim", ["attribution", "events", "purchases"])
+@pytest.mark.parametrize("victim", ["attribution", "events", "purchases", "owners"])
 def test_attribution_survives_a_stop_between_its_tables(spark, warehouse, monkeypatch, victim):
     visits = [event(at(1), source="forum"), event(at(2), source="blog", user="d")]
     UserAttribution(warehouse, DEFAULTS).apply(models(spark, raw_events=visits, raw_transactions=[payment(at(3))]))
@@ -96,13 +96,40 @@ def test_attribution_survives_a_stop_between_its_tables(spark, warehouse, monkey
     assert rows(sink.read(), "customer_id", "purchase_source") == [("c", None), ("d", "blog")]
 
 
-def test_a_late_version_rewrites_only_the_days_that_it_covers(spark, warehouse):
-    sink = EndOfDay(warehouse, DEFAULTS)
-    sink.apply(models(spark, raw_subscriptions=[version(1, 3)]))
-    before = set(sink.read().inputFiles())
-    sink.apply(models(spark, raw_subscriptions=[version(2, 2, mrr=99)]))
-    assert rows(sink.read(), "date", "mrr") == [(day(1), 10), (day(2), 99), (day(3), 10)]
-    assert len(before.intersection(sink.read().inputFiles())) == 2
+def rows_written(spark, sink, batch):
+    """How many rows a batch adds to the files of a sink's table, all of which it must keep."""
+    before = set(sink.table.read().inputFiles())
+    sink.apply(batch)
+    after = set(sink.table.read().inputFiles())
+    assert before <= after
+    return spark.read.parquet(*after - before).count() if after - before else 0
+
+
+@pytest.mark.parametrize("kind", [Purchases, SubscriptionState, EndOfDay, UserAttribution, TrialVelocity])
+def test_a_resend_writes_no_rows_and_compaction_changes_none(spark, warehouse, kind):
+    sink, given = kind(warehouse, DEFAULTS, buckets=2), tangled_feeds(seed=1)
+    for half in range(2):
+        sink.apply(models(spark, **{feed: given[feed][half::2] for feed in kind.reads}))
+    assert rows_written(spark, sink, models(spark, **{feed: given[feed][::3] for feed in kind.reads})) == 0
+
+    before = sink.read().toArrow()
+    sink.rows.compact(max_writes=1)
+    assert_same_rows(sink.read(), before)
+    assert sink.table.read().count() == before.num_rows
+
+
+def test_a_late_version_writes_only_the_days_that_it_wins_for_its_customer(spark, warehouse):
+    sink = EndOfDay(warehouse, DEFAULTS.on(day(3)))
+    sink.apply(models(spark, raw_subscriptions=[version(1, 3), version(3, 3, mrr=100), version(1, 3, customer="d")]))
+    assert rows_written(spark, sink, models(spark, raw_subscriptions=[version(2, None, mrr=99)])) == 1
+    assert rows(sink.read().where("customer_id = 'c'"), "date", "mrr") == [(day(1), 10), (day(2), 99), (day(3), 100)]
+
+
+def test_a_lookup_reads_only_the_bucket_of_its_key(spark, warehouse):
+    sink = Purchases(warehouse, DEFAULTS)
+    sink.apply(models(spark, raw_transactions=[payment(at(1), transaction=f"t{n}") for n in range(50)]))
+    (fetched,) = sink.rows.fetch(spark.sql("SELECT 't7' AS transaction_id"))
+    assert (rows(fetched, "transaction_id"), len(fetched.inputFiles())) == ([("t7",)], 1)
 
 
 def test_open_terms_run_on_when_the_as_of_day_moves(spark, warehouse):
