@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 
 from termwise.abuse import jobs as abuse
+from termwise.areas import jobs as areas
 from termwise.marts import jobs as marts
 from termwise.models import jobs as models
 from termwise.plans import jobs as plans
@@ -15,10 +16,10 @@ from termwise.streaming.billing import EndOfDay, Purchases, SubscriptionState
 from termwise.streaming.events import HourlyFunnel, StagedEvents
 from termwise.streaming.trials import TrialVelocity
 
-# Every public function of a `jobs` module takes a session and a folder of feeds, and returns a DataFrame.
+# Every public function of a `jobs` module takes a session and a source of feeds, and returns a DataFrame.
 JOBS = {
     name: job
-    for module in (models, plans, quality, marts, abuse, predictions)
+    for module in (models, plans, quality, marts, areas, abuse, predictions)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
