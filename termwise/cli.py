@@ -1,6 +1,6 @@
 """The command line: `python -m termwise <command>`, or `spark-submit termwise/__main__.py <command>`.
 
-A command exits with 1 if it finds something that should alert: a failed check or a stale feed.
+A command exits with 1 if it finds something that should alert: a failed check, or a stale or refused feed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termwise.models import snapshot
 from termwise.plans import catalog, run_log
 from termwise.plans.build import FRESHNESS_TABLE, BuildOptions, build, refresh
+from termwise.plans.deliveries import take_in
 from termwise.quality import freshness
 from termwise.registry import JOBS, SINKS
 from termwise.session import start_session
@@ -39,14 +40,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Build and test the models."""
     options = BuildOptions(**_values_for(BuildOptions, arguments))
-    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.publish_to)
     return _report_build(build(_feeds(spark, arguments), warehouse, _settings(arguments), options))
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Record freshness, merge recent days and rebuild what depends on them."""
     options = BuildOptions(**_values_for(BuildOptions, arguments))
-    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.publish_to)
     results = refresh(_feeds(spark, arguments), warehouse, _settings(arguments), options, arguments.at)
     feed_status = warehouse.table(FRESHNESS_TABLE).read([str(arguments.as_of)])
     return max(_report(feed_status, alert_if=_STALE), _report_build(results))
@@ -57,6 +58,11 @@ def _freshness(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _report(freshness.freshness(_feeds(spark, arguments), arguments.at), alert_if=_STALE)
 
 
+def _intake(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Validate a delivery of raw files against the declared columns."""
+    return _report(take_in(spark, arguments.delivery_dir, _settings(arguments)), alert_if="outcome = 'refused'")
+
+
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Record the current state of billing in the subscription history."""
     table = Warehouse(spark, arguments.warehouse).table(snapshot.NAME, snapshot.LAYOUT)
@@ -146,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         flag = f"--{field.name.replace('_', '-')}"
         settings.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
     options.add_argument("--select", choices=catalog.SELECTORS, metavar="SELECTOR", help="only one of %(choices)s")
+    options.add_argument("--publish-to", metavar="DATABASE", help="also publish each model there, as a view")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the end-of-day table from scratch")
     options.add_argument("--gated", action="store_true", help="let a failed check hold back what depends on it")
     options.add_argument("--quarantine", action="store_true", help="leave out staged rows that fail a check")
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-missing", action="store_true", help="do not treat absent subscriptions as deleted"
     )
     add("seed", _seed, warehouse).add_argument("--csv-dir", required=True, help="folder with one <seed>.csv per table")
+    add("intake", _intake, settings).add_argument("delivery_dir", help="folder with one <feed>.parquet per raw feed")
     add("health", _health, warehouse)
     add("unused", _unused, warehouse).add_argument("table")
     streaming = add("stream", _stream, warehouse, settings)

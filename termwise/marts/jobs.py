@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.marts import accounts, credit, executive, finance, marketing, payments, product
-from termwise.models import snapshot
+from termwise.models import metrics, snapshot
 from termwise.models.derived import Models
 from termwise.settings import DEFAULTS, Settings
 from termwise.sources.warehouse import Warehouse
 
 
-def executive_monthly_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The daily KPIs rolled up by month for leadership."""
+def executive_monthly_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The daily KPIs rolled up by month for leadership.
+
+    With `warehouse_dir`, only the KPI table that is published there is read, and it must exist.
+    """
+    if warehouse_dir:
+        return executive.monthly_summary(Warehouse(spark, warehouse_dir).table(metrics.NAME).read())
     return executive.monthly_summary(Models.open(spark, data_dir, settings).daily_kpis)
 
 

@@ -1,15 +1,17 @@
-"""The eight published models: what each reads, how it is stored, and who owns it."""
+"""The published models: what each reads, how it is stored, and who owns it."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from termwise.areas import sales, support
 from termwise.models import attribution, end_of_day, lifecycle, metrics, staging
-from termwise.operators.spans import join_days
+from termwise.operators.spans import from_days, join_days
 from termwise.settings import Settings
 
 # What a build can be limited to. Some domains and areas are reserved and own no model yet.
@@ -64,7 +66,7 @@ def _kpis(settings: Settings, enriched: DataFrame, spend: DataFrame, attributed:
     return metrics.daily_kpis(lifecycle.changes_of_days(enriched), spend, attributed, settings.ltv_window_days)
 
 
-# Each model comes after those that it reads.
+# The eight core models. Each comes after those that it reads.
 MODELS = (
     Model(
         "stage_subscriptions",
@@ -140,12 +142,69 @@ MODELS = (
     ),
 )
 
+_support = partial(Model, domain="support", area="support", layer="marts", materialization="table")
+_sales = partial(Model, domain="sales", area="sales", layer="marts", materialization="table")
+
+# These need feeds of their own, and are built only when their domain or area is asked for.
+AREA_MODELS = (
+    _support(
+        "stage_support_tickets",
+        layer="staging",
+        materialization="view",
+        reads=("raw_support_tickets",),
+        derive=lambda _, raw: support.staged(raw),
+    ),
+    _support(
+        "support_ticket_sla",
+        layer="intermediate",
+        reads=("stage_support_tickets",),
+        derive=lambda settings, versions: support.ticket_sla(versions, settings.as_of),
+    ),
+    _support(
+        "support_ticket_backlog",
+        reads=("support_ticket_sla", lifecycle.NAME),
+        derive=lambda settings, tickets, days: support.backlog(tickets, from_days(days), settings.as_of),
+    ),
+    _support(
+        "support_issue_drivers",
+        reads=("support_ticket_sla", end_of_day.NAME),
+        derive=lambda _, tickets, days: support.issue_drivers(tickets, from_days(days)),
+    ),
+    _sales(
+        "stage_sales_opportunities",
+        layer="staging",
+        materialization="view",
+        reads=("raw_sales_opportunities",),
+        derive=lambda _, raw: sales.staged(raw),
+    ),
+    _sales(
+        "sales_stage_history",
+        layer="intermediate",
+        reads=("stage_sales_opportunities",),
+        derive=lambda settings, log: sales.stage_history(log, settings.as_of),
+    ),
+    _sales(
+        "sales_win_loss",
+        reads=("sales_stage_history", "raw_customers"),
+        derive=lambda _, spells, listed: sales.win_loss(spells, staging.customers(listed)),
+    ),
+    _sales(
+        "open_opportunities_daily",
+        reads=("stage_sales_opportunities",),
+        derive=lambda settings, log: sales.open_deals(log, settings.as_of),
+    ),
+)
+
 
 def select(selector: str | None) -> list[Model]:
-    """The models of a selector such as "layer:marts", "domain:growth" or "area:finance"; all for None."""
+    """The models of a selector such as "domain:growth" or "area:sales".
+
+    None means the core models, and a selector such as "layer:marts" those of one layer.
+    """
     if selector is None:
         return list(MODELS)
     if selector not in SELECTORS:
         raise ValueError(f"unknown selector {selector!r}; use one of {', '.join(SELECTORS)}")
     kind, value = selector.split(":")
-    return [model for model in MODELS if getattr(model, kind) == value]
+    candidates = MODELS if kind == "layer" else (*MODELS, *AREA_MODELS)
+    return [model for model in candidates if getattr(model, kind) == value]

@@ -47,6 +47,16 @@ def non_negative(column: str) -> Check:
     return Check("non_negative", (column,), f"{column} < 0", "row")
 
 
+def in_range(column: str, least: float, most: float) -> Check:
+    """No row has a value outside a range that includes both ends. Nulls pass."""
+    return Check("in_range", (column,), f"{column} NOT BETWEEN {least} AND {most}", "row")
+
+
+def invariant(column: str, condition: str, name: str = "invariant") -> Check:
+    """No row makes a SQL condition about the column false. Nulls pass."""
+    return Check(name, (column,), f"NOT ({condition})", "row")
+
+
 def accepted_values(column: str, values: Iterable[str | bool]) -> Check:
     """The column holds only the listed values, compared exactly. Nulls pass."""
     return Check("accepted_values", (column,), f"NOT {one_of(column, values)}", "value")

@@ -1,10 +1,19 @@
-"""The checks that each core model is declared to meet."""
+"""The checks that each model is declared to meet."""
 
 from __future__ import annotations
 
+from termwise.areas.sales import STAGES
 from termwise.functions.status import STATUSES
 from termwise.models import attribution, end_of_day, lifecycle, metrics
-from termwise.quality.checks import accepted_values, non_negative, not_null, unique, unique_combination
+from termwise.quality.checks import (
+    accepted_values,
+    in_range,
+    invariant,
+    non_negative,
+    not_null,
+    unique,
+    unique_combination,
+)
 
 # The event names that the product is meant to send.
 EVENT_NAMES = ("signup", "start_trial", "purchase")
@@ -66,4 +75,34 @@ CHECKS = {
         not_null("daily_active_subscriptions"),
         not_null("trial_to_paid_conversion_rate"),
     ),
+    "stage_support_tickets": (not_null("ticket_id"), not_null("opened_at"), not_null("updated_at")),
+    "support_ticket_sla": (
+        unique_combination("ticket_id"),
+        not_null("customer_id"),
+        accepted_values("priority", ["urgent", "high", "normal", "low"]),
+        invariant("resolved_at", "resolved_at >= opened_at"),
+    ),
+    "support_ticket_backlog": (
+        unique_combination("date"),
+        invariant("overdue_tickets", "overdue_tickets <= open_tickets"),
+    ),
+    "support_issue_drivers": (
+        unique_combination("month", "plan_id", "topic"),
+        invariant("customers", "customers <= tickets"),
+    ),
+    "stage_sales_opportunities": (not_null("opportunity_id"), not_null("changed_at"), accepted_values("stage", STAGES)),
+    "sales_stage_history": (
+        unique_combination("opportunity_id", "spell_no"),
+        not_null("customer_id"),
+        accepted_values("stage", STAGES),
+        invariant("amount", "amount >= 0"),
+    ),
+    "sales_win_loss": (
+        unique_combination("level", "month", "country", "channel", "owner"),
+        invariant("win_rate", "win_rate <= 1"),
+    ),
+    "open_opportunities_daily": (
+        unique_combination("date", "stage"),
+        invariant("stale_opportunities", "stale_opportunities <= opportunities"),
+    ),
 }

@@ -8,6 +8,7 @@ from termwise.abuse import jobs as abuse
 from termwise.areas import jobs as areas
 from termwise.marts import jobs as marts
 from termwise.models import jobs as models
+from termwise.oversight import jobs as oversight
 from termwise.plans import jobs as plans
 from termwise.predictions import jobs as predictions
 from termwise.quality import jobs as quality
@@ -19,7 +20,7 @@ from termwise.streaming.trials import TrialVelocity
 # Every public function of a `jobs` module takes a session and a source of feeds, and returns a DataFrame.
 JOBS = {
     name: job
-    for module in (models, plans, quality, marts, areas, abuse, predictions)
+    for module in (models, plans, quality, marts, areas, abuse, predictions, oversight)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -24,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from termwise.functions.columns import one_of
 from termwise.operators.rows import conform, stack
 from termwise.sources.journal import Folder, Journal
 
@@ -123,6 +124,23 @@ class Table:
             seen.update(write.partitions)
         return self._scan(oldest, partitions), self._scan(added, partitions)
 
+    def query(self) -> str:
+        """SQL that reads exactly this version, for sessions that do not have this library."""
+
+        def select(present: Collection[str]) -> str:
+            values = (f"`{name}`" if name in present else "NULL" for name in self._schema.names)
+            return "SELECT " + ", ".join(
+                f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+                for value, field in zip(values, self._schema, strict=True)
+            )
+
+        parts = [
+            f"{select(write.columns)} FROM parquet.`{self.path}/data/{write.name}`"
+            + (f" WHERE {one_of(f'string({self._partition_by})', write.partitions)}" if write.partitions else "")
+            for write in self._writes
+        ]
+        return " UNION ALL ".join(parts) or f"{select(())} WHERE false"
+
     def replace(self, rows: DataFrame, *, run_id: int | None = None) -> None:
         """Publish `rows` as the whole table."""
         self._publish(rows, [], run_id)

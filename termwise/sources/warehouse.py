@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termwise.functions.columns import literal
 from termwise.sources.journal import Journal
 from termwise.sources.scratch import new_folder
 from termwise.sources.tables import UNPARTITIONED, Layout, Table
 
 
 class Warehouse:
-    """A folder with one table per subfolder. Without a `root`, a new one in the shared working space."""
+    """A folder with one table per subfolder. Without a `root`, a new one in the shared working space.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
+    With a `database`, builds also publish their models there, for any session to read by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None) -> None:
+        self.spark, self.database = spark, database
         self.root = root or new_folder(spark, "warehouse")
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{self.root}/database')}")
 
     def table(self, name: str, layout: Layout = UNPARTITIONED) -> Table:
         """Open a table, which need not exist yet."""
@@ -26,6 +32,11 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def publish_view(self, name: str, query: str) -> None:
+        """Create a view in the database, or switch it to a new query in one step."""
+        view = f"{self.database}.{name}"
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
     def begin_run(self, request: str, *, resume: bool = False) -> int:
         """Number a new run, or with `resume` continue the latest run that had the same `request`.
 

@@ -103,7 +103,8 @@ def test_another_build_between_a_stop_and_its_resume_doubles_no_day(spark, wareh
 def test_selectors():
     assert [model.name for model in catalog.select("layer:intermediate")] == [end_of_day.NAME, lifecycle.NAME]
     assert [model.name for model in catalog.select("domain:billing")] == ["stage_subscriptions", "stage_transactions"]
-    assert catalog.select("area:support") == []
+    assert catalog.select("area:executive") == []
+    assert {model.area for model in catalog.select("domain:sales")} == {"sales"}
     with pytest.raises(ValueError, match="layer:marts"):
         catalog.select("layer:gold")
 
