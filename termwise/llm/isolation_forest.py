@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_DEPTH = 8
+# Small draws hold few points of any one cluster of anomalies, which could otherwise hide each other.
+_DEPTH = 6
 POINTS_PER_TREE = 1 << _DEPTH
 
 

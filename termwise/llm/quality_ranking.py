@@ -117,6 +117,7 @@ def _preferences(measured: DataFrame, options: RankingOptions) -> tuple[pa.Struc
 
 
 def _features(statistics: pa.StructArray) -> np.ndarray:
-    """The shares, their roots and their squares, which let the effect of each bend, and the scaled log length."""
-    plain = shares(statistics)
-    return np.column_stack([plain, np.sqrt(plain), plain**2, np.log1p(statistics.field("n_words").to_numpy()) / 10])
+    """Shares with their roots and squares, which let the effect of each bend, and the scaled log length."""
+    words, distinct = (statistics.field(name).to_numpy() for name in ("n_words", "n_distinct_words"))
+    plain = np.column_stack([shares(statistics), distinct / np.maximum(words, 1)])
+    return np.column_stack([plain, np.sqrt(plain), plain**2, np.log1p(words) / 10])

@@ -41,20 +41,21 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def shares(statistics: pa.StructArray) -> np.ndarray:
-    """One row per text of proportions between 0 and 1, which compare across texts of any length."""
+    """One row per text of proportions between 0 and 1, which compare across texts of any length.
+
+    Good texts repeat a line or a phrase now and then. So the shares of repeats are taken as if the
+    text went on without any for a while, and are squared.
+    """
     count = {name: statistics.field(name).to_numpy() for name in COUNTS}
-    parts = (
-        (count["n_symbols"], count["word_chars"]),
-        (count["n_punctuation"], count["word_chars"]),
-        (count["n_capitals"], count["word_chars"]),
-        (count["n_digits"], count["word_chars"]),
-        (count["n_words"], count["word_chars"]),
-        (count["n_symbols"], count["n_symbols"] + count["n_words"]),
-        (count["n_repeat_words"], count["n_words"]),
-        (count["n_distinct_words"], count["n_words"]),
-        (count["n_dup_lines"], count["n_lines"]),
+    characters = np.maximum(count["word_chars"], 1)
+    return np.column_stack(
+        [
+            *(count[name] / characters for name in ("n_symbols", "n_punctuation", "n_capitals", "n_digits", "n_words")),
+            count["n_symbols"] / np.maximum(count["n_symbols"] + count["n_words"], 1),
+            (count["n_repeat_words"] / (count["n_words"] + 100)) ** 2,
+            (count["n_dup_lines"] / (count["n_lines"] + 10)) ** 2,
+        ]
     )
-    return np.column_stack([part / np.maximum(whole, 1) for part, whole in parts])
 
 
 def _measure(texts: pa.Array) -> pa.Array:
