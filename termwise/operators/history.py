@@ -10,10 +10,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termwise.functions.dates import to_micros
-from termwise.operators.joins import lookup
-from termwise.sources.scratch import materialize
 
 
 def start_history(source: DataFrame, stamp: str) -> DataFrame:
@@ -53,16 +52,15 @@ def advance_history(
 def follow_runs(states: DataFrame, runs: DataFrame, key: str, stamp: str) -> DataFrame:
     """Say of each source row whether its key `arrives` in that run, and whether it `opens` a version.
 
-    `runs` has one row per `run_at`, and `states` one source row per `run_at` and key, so no window
-    here holds more rows than there are runs. A key's `stay` is an unbroken series of runs in which
-    it is present, and `gone_at` is the run after that.
+    `runs` has one row per `run_at`, and `states` one source row per `run_at` and key, so no window or
+    broadcast here holds more rows than there are runs. A key's `stay` is an unbroken series of runs
+    in which it is present, and `gone_at` is the run after that.
     """
-    # Once stored, the schedule is known to be small enough to broadcast.
-    schedule = materialize(runs.selectExpr("run_at", "lead(run_at) OVER (ORDER BY run_at) AS _next_run"), "schedule")
+    schedule = F.broadcast(runs.selectExpr("run_at", "lead(run_at) OVER (ORDER BY run_at) AS _next_run"))
     by_key, by_stay = f"PARTITION BY {key} ORDER BY run_at", f"PARTITION BY {key}, stay ORDER BY run_at"
     open_stamp = f"max({stamp}) OVER ({by_stay} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        lookup(states, schedule, ["run_at"])
+        states.join(schedule, "run_at")
         .selectExpr("*", f"NOT (lag(_next_run) OVER ({by_key}) <=> run_at) AS arrives")
         .selectExpr("*", f"count_if(arrives) OVER ({by_key}) AS stay")
         .selectExpr(
