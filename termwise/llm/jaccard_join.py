@@ -57,7 +57,7 @@ class JaccardJoin:
         self._profiles = shingle_profiles(docs, options.shingle_words, options.percent, options.shard_bytes)
         self._sets = self._profiles.where("rarest IS NOT NULL").withColumnRenamed("doc_id", "node")
         self._representatives = store(self._sets.groupBy("digest").agg(F.expr("min(node) AS node")), "representatives")
-        self._members = store(self._neighbourhoods(), "neighbourhoods")
+        self._members = self._neighbourhoods()
 
     def membership(self) -> DataFrame:
         """For each row, its `doc_id`, `n_shingles` and the `representative_id` of its set."""
@@ -68,14 +68,14 @@ class JaccardJoin:
 
         A crowd of near copies has quadratically many. `groups` does without listing them.
         """
-        blocks = self._in_blocks(self._members.selectExpr("*", "node AS component", "false AS is_settled"))
+        blocks = self._in_blocks(self._members.selectExpr("*", "node AS component", "NOT leads AS is_settled"))
         return self._compare(_in_block_pairs(blocks), spanning=False).where("a != b").distinct()
 
     def groups(self) -> DataFrame:
         """For each row, its `doc_id`, `n_shingles` and `component_id`: the least id that links lead to from it.
 
         Blocks are first joined with themselves, which connects nearly all of a crowd of near copies.
-        Pairs of blocks are then needed only for those outside a neighbourhood's largest component.
+        Pairs of blocks are then needed only for the members outside that crowd.
         """
         unsettled = self._members.selectExpr("*", "node AS component", "false AS is_settled")
         blocks = store(self._in_blocks(unsettled), "blocks")
@@ -84,7 +84,7 @@ class JaccardJoin:
 
         divided = blocks.where("n_blocks > 1").select(*self._members.columns)
         if not divided.isEmpty():
-            tiles = _in_block_pairs(self._in_blocks(_with_largest_settled(divided, components)))
+            tiles = _in_block_pairs(self._in_blocks(_with_crowd_settled(divided, components)))
             further = store(self._compare(tiles, spanning=True), "links")
             if not further.isEmpty():
                 components = _components(links.union(further))
@@ -92,19 +92,38 @@ class JaccardJoin:
         return self._per_document(grouped.selectExpr("digest", "coalesce(component, node) AS node"), "component_id")
 
     def _neighbourhoods(self) -> DataFrame:
-        """The `node` and `weight` of the members of each `neighbourhood`.
+        """The `node` and `weight` of the members of each `neighbourhood`, and whether each `leads` there.
 
         The sets that hold a rare shingle join the neighbourhood of the one among them with the least
         random rank. So near copies meet once or twice, rather than once for every shingle they share.
+        Only a member that leads can be the smaller of a pair. The others need no comparing with each
+        other, and leave at once if the range of the leaders' sizes rules out a link.
         """
-        sets = self._sets.join(self._representatives, ["digest", "node"], "left_semi")
-        holders = sets.selectExpr("explode(rarest) AS shingle", "node", f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight")
-        leaders = (
+        holders = self._sets.join(self._representatives, ["digest", "node"], "left_semi").selectExpr(
+            "node", "n_shingles", "n_shared", "n_leading", "posexplode(rarest) AS (position, shingle)"
+        )
+        shared = (
             holders.groupBy("shingle")
-            .agg(*exprs("min(xxhash64(node)) AS neighbourhood", "count(*) AS holders"))
-            .where("holders > 1")
+            .agg(*exprs("min(xxhash64(node)) AS neighbourhood", "count(*) > 1 AND max(position < n_leading) AS links"))
+            .where("links")
+        )
+        members = (
+            lookup(holders, shared, ["shingle"])
+            .groupBy("neighbourhood", "node", "n_shingles", "n_shared")
+            .agg(F.expr("max(position < n_leading) AS leads"))
+        )
+        members = store(members, "members")
+        roots = (
+            members.where("leads")
+            .groupBy("neighbourhood")
+            .agg(*exprs("min(n_shingles) AS least_size", "max(n_shared) AS most_size"))
+        )
+        return (
+            lookup(members, roots, ["neighbourhood"])
+            .selectExpr("*", "least(n_shared, most_size) AS overlap")
+            .where(f"leads OR 100 * overlap >= {self._options.percent} * (n_shingles + greatest(least_size - overlap, 0))")
+            .selectExpr("neighbourhood", "node", f"greatest(n_shared, {_LEAST_WEIGHT}) AS weight", "leads")
         )
-        return lookup(holders, leaders, ["shingle"]).select("neighbourhood", "node", "weight").distinct()
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Give each member one of its neighbourhood's `n_blocks`. The first `n_open` hold those not settled."""
@@ -160,14 +179,21 @@ def _in_block_pairs(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_largest_settled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's `component` so far. It `is_settled` if that is the largest of the neighbourhood."""
+def _with_crowd_settled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each member's `component` so far, and whether it `is_settled` with all others that are.
+
+    Those are a neighbourhood's largest component or, if they are more, its members that do not lead.
+    """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = store(placed, "members")
-    sizes = placed.groupBy("neighbourhood", "component").count()
-    largest = sizes.groupBy("neighbourhood").agg(F.expr("max(struct(count, component)).component AS largest"))
-    marked = lookup(placed, largest, ["neighbourhood"]).selectExpr(*placed.columns, "component = largest AS is_settled")
-    return store(marked, "members")
+    crowds = (
+        placed.groupBy("neighbourhood", "component")
+        .agg(*exprs("count(*) AS size", "count_if(NOT leads) AS followers"))
+        .groupBy("neighbourhood")
+        .agg(*exprs("max(struct(size, component)) AS largest", "sum(followers) AS followers"))
+    )
+    is_settled = "IF(followers > largest.size, NOT leads, component = largest.component) AS is_settled"
+    return store(lookup(placed, crowds, ["neighbourhood"]).selectExpr(*placed.columns, is_settled), "members")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int, shard_by
     Shingles are ordered from the rarest in the corpus to the most common. Two sets can only be
     similar enough if their first few shingles overlap (Chaudhuri, Ganti and Kaushik, 2006). For
     most documents those are all unique, which settles them. The others get a `digest` of their set.
-    The least id with each digest in a shard also gets the `shared` shingles, which are not unique,
-    and the `rarest` of these, of which any partner must have one among its own rarest.
+    The least id with each digest in a shard also gets its `n_shared` shingles that are not unique, as
+    `shared`, and the `rarest` of these. Two linked sets have one of their rarest in common, and the
+    smaller set has it among the first `n_leading` (Xiao and others, 2008).
     """
 
     def fingerprints(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +33,7 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int, shard_by
     profiles = shards.combine(
         shards.tally(fingerprints),
         lambda texts, tally: _profile(texts.sort_by("doc_id"), tally, shingle_words, percent),
-        "doc_id long, n_shingles long, digest binary, shared binary, rarest array<long>",
+        "doc_id long, n_shingles long, n_shared long, n_leading long, digest binary, shared binary, rarest array<long>",
     )
     return store(profiles, "shingles")
 
@@ -76,6 +77,8 @@ def _profile(texts: pa.Table, tally: pa.Table, length: int, percent: int) -> pa.
         {
             "doc_id": texts["doc_id"],
             "n_shingles": sizes,
+            "n_shared": n_shared,
+            "n_leading": n_shared + 1 - (2 * percent * sizes + 99 + percent) // (100 + percent),
             "digest": pa.array(digests, pa.binary()),
             "shared": pa.array(shared, pa.binary()),
             "rarest": pa.array(rarest, pa.list_(pa.int64())),

@@ -62,6 +62,22 @@ def test_groups_links_and_membership(spark, as_if_large, options):
     assert rows(join.links()) == sorted((*pair, similarity) for pair, similarity in links.items())
 
 
+@pytest.mark.parametrize(("own_words", "groups"), [(2, 2), (18, 601)], ids=["near copies", "one template"])
+def test_a_crowd_is_not_shipped_to_every_pair_of_blocks(spark, monkeypatch, own_words, groups):
+    template, shipped, compare = prose(1, 100), [], JaccardJoin._compare
+    texts = {n: " ".join([template, *(f"own{n}-{word}" for word in range(own_words))]) for n in range(600)}
+    texts[600] = " ".join(template.split()[:70])
+
+    def count_and_compare(join, tiles, **options):
+        shipped.append(tiles.count())
+        return compare(join, tiles, **options)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", count_and_compare)
+    result = JaccardJoin(documents(spark, texts), JoinOptions(block_shingles=5_000)).groups()
+    assert rows(result, "count(DISTINCT component_id)") == [(groups,)]
+    assert sum(shipped) <= 3 * len(texts)
+
+
 def test_a_pair_on_the_threshold_links_and_one_row_of_each_group_stays(spark):
     def counting(prefix, words):
         return " ".join(f"{prefix}{n}" for n in range(words))
