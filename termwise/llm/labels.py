@@ -1,7 +1,8 @@
-"""Reading the labels that people gave to some of the documents."""
+"""Reading the labels that people gave to some of the documents, and drawing examples to learn from."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +19,11 @@ def quality_labels(labels: DataFrame) -> DataFrame:
         .where("mean IN (0, 1)")
         .selectExpr("doc_id", "mean = 1 AS is_good")
     )
+
+
+def draw_examples(stored: DataFrame, most: int) -> pa.Table:
+    """A random sample of at most so many rows, which does not depend on their order or partitioning."""
+    lot = F.xxhash64(*stored.columns)
+    # Thinning to about twice the sample first keeps the final sort small, however many tasks there are.
+    share = 2 * (most + 50) / max(stored.count(), 1)
+    return stored.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(most).toArrow()

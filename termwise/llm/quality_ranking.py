@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.llm.corpus import store
-from termwise.llm.labels import quality_labels
+from termwise.llm.labels import draw_examples, quality_labels
 from termwise.llm.text_statistics import measure, shares
 from termwise.llm.thresholds import Histogram
+from termwise.operators.joins import lookup
 
 _MAX_STRENGTH = 32.0
 _NEWTON_STEPS = 25
@@ -29,17 +30,14 @@ class RankingOptions:
     """How the ranking is learned and cut.
 
     The fit sees a sample of at most `max_examples` good and as many bad documents. Each of the more
-    numerous kind meets `opponents` random ones of the other, so pairs grow only linearly. `penalty`
-    is the weight of the squared coefficients against the mean logistic loss.
-
-    `drop_share` is the quantile of the corpus below which documents fail. If None, it is the
-    quantile that divides the labelled documents best. A document on the line scores `pass_score`.
+    numerous kind meets `opponents` random ones of the other, so pairs grow only linearly. Given
+    preferences are sampled down to as many pairs. `penalty` is the weight of the squared
+    coefficients against the mean logistic loss. A document on the dividing quantile scores `pass_score`.
     """
 
     max_examples: int = 10_000
     opponents: int = 8
     penalty: float = 1e-4
-    drop_share: float | None = None
     pass_score: float = 0.3
     seed: int = 0
 
@@ -74,40 +72,49 @@ class Ranking:
         return F.arrow_udf(weigh, "double")(statistics)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, options: RankingOptions = RankingOptions()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, drop_share: float | None = None, options: RankingOptions = RankingOptions()
+) -> DataFrame:
     """For each row, its `doc_id`, its `strength`, a `score` from 0 to 1 in the same order, and whether it `passes`.
 
-    `labels` is as in `labels.quality_labels`; any good document is preferred to any bad one. Only the
-    text enters a document's score, so equal texts tie. Without labels of both kinds all documents
-    tie and pass.
+    `labels` is as in `labels.quality_labels`; any good document is preferred to any bad one. The
+    weakest `drop_share` of the corpus fails: by default, the share that divides the labelled
+    documents best. Only the text enters a document's score, so equal texts tie, and ties pass or
+    fail together. Without labels of both kinds all documents tie, and by default pass.
 
     A null text scores as an empty one, and a text of any length is measured whole. Repeated rows and
     rows without an id each get their own result. No rows give no rows.
     """
     measured = store(measure(docs).join(quality_labels(labels), "doc_id", "left"), "examples")
-    ranking = Ranking.fit(*_preferences(measured, options), options.penalty)
-    rated = measured.select("doc_id", "is_good", ranking.strength(F.col("statistics")).alias("strength"))
+    return _scores(measured, Ranking.fit(*_good_against_bad(measured, options), options.penalty), drop_share, options)
+
 
+def score_by_preferences(
+    docs: DataFrame, preferences: DataFrame, drop_share: float, options: RankingOptions = RankingOptions()
+) -> DataFrame:
+    """The same as `score_quality`, learned from pairs of `winner_id` and `loser_id`. Unknown ids are ignored."""
+    measured, pairs = measure(docs), preferences.select("winner_id", "loser_id")
+    for side in ("winner", "loser"):
+        pairs = lookup(pairs, measured.toDF(f"{side}_id", side), [f"{side}_id"])
+    sample = draw_examples(store(pairs, "preferences"), options.max_examples * options.opponents)
+    ranking = Ranking.fit(sample["winner"].combine_chunks(), sample["loser"].combine_chunks(), options.penalty)
+    return _scores(measured.selectExpr("*", "boolean(NULL) AS is_good"), ranking, drop_share, options)
+
+
+def _scores(measured: DataFrame, ranking: Ranking, drop_share: float | None, options: RankingOptions) -> DataFrame:
+    rated = measured.select("doc_id", "is_good", ranking.strength(F.col("statistics")).alias("strength"))
     strengths = Histogram.of(rated, "strength", "is_good", -_MAX_STRENGTH, _MAX_STRENGTH)
-    if not strengths.has_both_labels:
-        share = 0.0
-    elif options.drop_share is None:
-        share = strengths.share_below(strengths.best_cut())
-    else:
-        share = options.drop_share
-    midpoint = strengths.quantile(share) - log(options.pass_score / (1 - options.pass_score))
+    if drop_share is None:
+        drop_share = strengths.share_below(strengths.best_cut()) if strengths.has_both_labels else 0.0
+    midpoint = strengths.quantile(drop_share) - log(options.pass_score / (1 - options.pass_score))
     scored = rated.selectExpr("doc_id", "strength", f"1 / (1 + exp({midpoint}D - strength)) AS score")
     return scored.selectExpr("*", f"score >= {options.pass_score}D AS passes")
 
 
-def _preferences(measured: DataFrame, options: RankingOptions) -> tuple[pa.StructArray, pa.StructArray]:
+def _good_against_bad(measured: DataFrame, options: RankingOptions) -> tuple[pa.StructArray, pa.StructArray]:
     """The statistics of the winner and of the loser of each training pair."""
     good, bad = (
-        measured.where(kind)
-        .orderBy(F.xxhash64("doc_id", "statistics"))
-        .limit(options.max_examples)
-        .toArrow()["statistics"]
-        .combine_chunks()
+        draw_examples(measured.where(kind), options.max_examples)["statistics"].combine_chunks()
         for kind in ("is_good", "NOT is_good")
     )
     if not (len(good) and len(bad)):

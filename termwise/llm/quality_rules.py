@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termwise.llm.corpus import store
 from termwise.llm.isolation_forest import IsolationForest
-from termwise.llm.labels import quality_labels
+from termwise.llm.labels import draw_examples, quality_labels
 from termwise.llm.text_statistics import measure, shares, statistics_of
 from termwise.llm.thresholds import Histogram
 
@@ -46,8 +46,7 @@ class QualityRules:
     def fit(cls, measured: DataFrame, labels: DataFrame, options: RuleOptions = RuleOptions()) -> QualityRules:
         """Grow the forest, and set the threshold that errs least on all labelled documents that pass the rules."""
         examples = store(measured.join(quality_labels(labels), "doc_id"), "examples")
-        sample = examples.orderBy(F.xxhash64("doc_id", "statistics")).limit(options.max_examples).toArrow()
-        points = shares(sample["statistics"].combine_chunks())
+        points = shares(draw_examples(examples, options.max_examples)["statistics"].combine_chunks())
         rules = cls(options, IsolationForest.grow(points, options.trees, options.seed))
         judged = examples.select("is_good", rules.verdict(F.col("statistics")).alias("verdict"))
         scores = Histogram.of(judged, "verdict.anomaly_score", "IF(verdict.base_failed, NULL, NOT is_good)", 0.0, 1.0)

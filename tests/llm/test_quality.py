@@ -7,7 +7,7 @@ import pytest
 
 from termwise.llm import jobs
 from termwise.llm.isolation_forest import IsolationForest
-from termwise.llm.quality_ranking import RankingOptions, score_quality
+from termwise.llm.quality_ranking import RankingOptions, score_by_preferences, score_quality
 from termwise.llm.quality_rules import RuleOptions, drop_junk, judge_quality
 from tests.builders import frame, rows
 from tests.llm.corpora import by_id, documents, graded, write_corpus
@@ -59,10 +59,17 @@ def test_the_ranking_predicts_held_out_labels_without_looking_at_them(spark, tmp
 
 
 def test_a_given_quantile_of_the_corpus_fails(spark, labels):
-    scored = score_quality(documents(spark, TEXTS), labels, RankingOptions(drop_share=0.4, max_examples=50))
+    scored = score_quality(documents(spark, TEXTS), labels, 0.4, RankingOptions(max_examples=50))
     assert rows(scored, "avg(int(NOT passes))")[0][0] == pytest.approx(0.4, abs=0.01)
 
 
+def test_given_preferences_order_documents_that_they_do_not_mention(spark):
+    texts = {shouts: f"{'LOUD ' * shouts}{TEXTS[1]}" for shouts in range(40)}
+    pairs = [*((shouts, shouts + 4) for shouts in range(0, 36, 2)), (None, 1), (99, 1)]
+    scored = score_by_preferences(documents(spark, texts), frame(spark, "winner_id bigint, loser_id bigint", pairs), 0.25)
+    assert rows(scored.where("passes"), "doc_id") == list(zip(range(30)))
+
+
 def test_without_preferences_all_documents_tie_and_pass(spark, labels):
     scored = score_quality(documents(spark, TEXTS), labels.where("quality = 1"))
     assert rows(scored, "count(DISTINCT score)", "bool_and(passes)") == [(1, True)]
