@@ -76,11 +76,22 @@ def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) ->
     return joined.select(F.col("doc").withField("text", redacted).alias("doc")).select("doc.*")
 
 
+def learn_patterns(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Each `pattern` by which `find_personal_data` makes discoveries, with its `confidence`, for people to review."""
+    patterns, _ = _bootstrap(_scan(docs).selectExpr("inline(mentions)"), bootstrap)
+    return patterns
+
+
+def _scan(docs: DataFrame) -> DataFrame:
+    return store(texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS document", f"{_mentions()} AS mentions"), "mentions")
+
+
 def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    scanned = store(texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS document", f"{_mentions()} AS mentions"), "mentions")
+    scanned = _scan(docs)
     mentions = scanned.selectExpr("document", "inline(mentions)")
+    _, trusted = _bootstrap(mentions, bootstrap)
     discovered = (
-        lookup(mentions.where("NOT is_seed"), _trusted_instances(mentions, bootstrap), ["instance"], "left_semi")
+        lookup(mentions.where("NOT is_seed"), trusted, ["instance"], "left_semi")
         .groupBy("document")
         .agg(F.expr("collect_set(span) AS discovered"))
     )
@@ -90,29 +101,28 @@ def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     )
 
 
-def _trusted_instances(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each `instance` beyond the seeds that a reliable pattern surrounds, with its `confidence`."""
+def _bootstrap(mentions: DataFrame, options: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """Each reliable `pattern`, and each `instance` beyond the seeds that one surrounds, both with a `confidence`."""
     links = mentions.selectExpr("explode(patterns) AS pattern", "instance", "is_seed")
     graph = store(links.groupBy("pattern", "instance").agg(F.expr("max(is_seed) AS is_seed")), "graph")
     unknown = graph.where("NOT is_seed")
     counts = graph.groupBy("pattern").agg(*exprs("count_if(is_seed) AS seeds", "count(*) AS instances"))
+    counts = counts.selectExpr("*", f"instances + {options.doubt}D AS weight")
     # A pattern with too few instances cannot become reliable even if all of them are trusted.
-    hopeful = counts.where(f"instances / (instances + {bootstrap.doubt}D) >= {bootstrap.min_confidence}D")
-    patterns = store(hopeful, "patterns")
+    patterns = store(counts.where(f"instances / weight >= {options.min_confidence}D"), "patterns")
 
-    trusted = unknown.selectExpr("instance", "0D AS confidence").where("false")
-    for _ in range(bootstrap.iterations):
+    reliable, trusted = (graph.selectExpr(node, "0D AS confidence").limit(0) for node in ("pattern", "instance"))
+    for _ in range(options.iterations):
         learned = lookup(unknown, trusted, ["instance"]).groupBy("pattern").agg(F.expr("sum(confidence) AS learned"))
-        reliable = (
-            patterns.join(learned, "pattern", "left")
-            .selectExpr("pattern", f"round((seeds + coalesce(learned, 0)) / (instances + {bootstrap.doubt}D), 9) AS score")
-            .where(f"score >= {bootstrap.min_confidence}D")
+        scored = patterns.join(learned, "pattern", "left").selectExpr(
+            "pattern", "round((seeds + coalesce(learned, 0)) / weight, 9) AS confidence"
         )
-        vouched = lookup(unknown, store(reliable, "reliable"), ["pattern"])
-        trusted = store(vouched.groupBy("instance").agg(F.expr(f"max(score) * {bootstrap.decay} AS confidence")), "trusted")
+        reliable = store(scored.where(f"confidence >= {options.min_confidence}D"), "reliable")
+        vouched = lookup(unknown, reliable, ["pattern"]).groupBy("instance")
+        trusted = store(vouched.agg(F.expr(f"max(confidence) * {options.decay} AS confidence")), "trusted")
         if trusted.isEmpty():
             break
-    return trusted
+    return reliable, trusted
 
 
 def _mentions() -> str:

@@ -8,7 +8,7 @@ import pytest
 from termwise.llm import corpus, jobs
 from termwise.llm.license_templates import TEMPLATES, Template
 from termwise.llm.licenses import MAX_TEMPLATE_CHARS, find_licenses
-from termwise.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
+from termwise.llm.personal_data import Bootstrap, find_personal_data, learn_patterns, redact_personal_data
 from termwise.llm.secret_scan import ENCODINGS, battery, find_secrets
 from termwise.sources.scratch import materialize
 from tests.builders import rows
@@ -37,6 +37,11 @@ def test_each_iteration_carries_trust_one_pattern_further(spark, as_if_large, it
     assert {value[:2] for value in values_found(found, texts, "identifier")} == reached
 
 
+def test_a_pattern_needs_enough_distinct_seeds(spark):
+    sentences = [*(f"Mail: u{n}@example.com, please" for n in range(6)), *(f"ping 10.0.0.{n}" for n in range(4))]
+    assert rows(learn_patterns(documents(spark, enumerate(sentences)))) == [("mail _", 0.75), ("mail _ please", 0.75)]
+
+
 def test_redaction_masks_overlaps_once_and_leaves_the_rest_alone(spark):
     texts = {1: "\ufeff😀 a@b.cc\ufeff, 10.0.0.1@host.org!", 2: "+000000000000", 3: "clean", 4: None, None: "1.1.1.1 "}
     assert by_id(redact_personal_data(documents(spark, texts)), "text") == {
