@@ -48,7 +48,7 @@ class PackingOptions:
     end_id: int = 2
     open_windows: int = 32
     max_padding: int = 16
-    merged_partitions: int = 64
+    merged_partitions: int = 16
 
     def packer(self) -> BestFit:
         return BestFit(self.capacity, self.open_windows, self.max_padding)
