@@ -120,6 +120,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
+JOBS = (
+    personal_data,
+    secrets,
+    licenses,
+    quality_scores,
+    benchmark_contamination,
+    url_verdicts,
+    quality_verdicts,
+    near_duplicate_groups,
+    packed_pieces,
+    repeated_passages,
+)
+
+
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     """The tokenizer that the jobs pack with, in the given folder or else the one that `TOKENIZER_DIR` names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)

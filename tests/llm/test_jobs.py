@@ -5,23 +5,12 @@ import pytest
 from duckdb import connect
 
 from termwise.llm import definitions, jobs
+from termwise.llm.__main__ import main
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import TABLES, by_id
 
-# How many rows each job returns for six, of which two are equal.
-ROWS_FOR_SIX = {
-    jobs.personal_data: 6,
-    jobs.secrets: 6,
-    jobs.licenses: 5,
-    jobs.quality_scores: 6,
-    jobs.benchmark_contamination: 5,
-    jobs.url_verdicts: 6,
-    jobs.quality_verdicts: 6,
-    jobs.near_duplicate_groups: 6,
-    jobs.packed_pieces: 6,
-    jobs.repeated_passages: 6,
-}
+MERGING_EQUAL_ROWS = (jobs.licenses, jobs.benchmark_contamination)
 
 
 @pytest.fixture(params=["odd_corpus_dir", "sample_dir"])
@@ -113,12 +102,17 @@ def test_against_sql(spark, folder, job, query):
     assert_same_rows(job(spark, folder).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize("job", ROWS_FOR_SIX)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
     assert job(spark, empty_corpus_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", ROWS_FOR_SIX)
+@pytest.mark.parametrize("job", jobs.JOBS)
 def test_repeated_rows_and_nulls_in_every_column(spark, repeated_corpus_dir, as_if_large, job):
     ids = [row[0] for row in job(spark, repeated_corpus_dir).collect()]
-    assert (len(ids), ids.count(None), ids.count(2)) == (ROWS_FOR_SIX[job], 2, 1)
+    assert (len(ids), ids.count(None), ids.count(2)) == (5 if job in MERGING_EQUAL_ROWS else 6, 2, 1)
+
+
+def test_the_command_line_writes_a_result(spark, repeated_corpus_dir, tmp_path):
+    main(["repeated_passages", "--data-dir", repeated_corpus_dir, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == 6
