@@ -120,8 +120,9 @@ class JaccardJoin:
         )
         return (
             lookup(members, roots, ["neighbourhood"])
-            .selectExpr("*", "least(n_shared, most_size) AS overlap")
-            .where(f"leads OR 100 * overlap >= {self._options.percent} * (n_shingles + greatest(least_size - overlap, 0))")
+            .selectExpr("*", "least(n_shared, most_size) AS most_overlap")
+            .selectExpr("*", "n_shingles + greatest(least_size - most_overlap, 0) AS least_union")
+            .where(f"leads OR 100 * most_overlap >= {self._options.percent} * least_union")
             .selectExpr("neighbourhood", "node", f"greatest(n_shared, {_LEAST_WEIGHT}) AS weight", "leads")
         )
 

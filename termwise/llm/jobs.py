@@ -93,7 +93,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shown = r"try_cast(regexp_extract(url, r'^[^?#]*/([0-9]+)(?:/|\.\w+)?(?:[?#]|$)', 1) AS bigint) AS doc_id"
     pages = read_table(spark, data_dir, "pages").selectExpr("page_id", "url", shown)
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.expr("max(quality = 0 OR toxic = 1) AS is_bad"))
+    is_bad = F.expr("max(quality = 0 OR toxic = 1) AS is_bad")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad)
     return judge_urls(lookup(pages, labels, ["doc_id"], "left"), URL_RULES)
 
 

@@ -83,7 +83,8 @@ def _grams(texts: DataFrame, source: str, length: int) -> DataFrame:
 def _merged(diagonals: DataFrame, n_grams: str, max_shift: int) -> DataFrame:
     """Join neighbouring diagonals into spans. A diagonal that has all of a template's grams stays alone."""
     in_order = "OVER (PARTITION BY source, template ORDER BY diagonal)"
-    continues = f"diagonal - lag(diagonal) {in_order} <= {max_shift} AND NOT (is_verbatim OR lag(is_verbatim) {in_order})"
+    is_near = f"diagonal - lag(diagonal) {in_order} <= {max_shift}"
+    continues = f"{is_near} AND NOT (is_verbatim OR lag(is_verbatim) {in_order})"
     return (
         diagonals.repartition("source")
         .selectExpr("*", f"size(places) = {n_grams} AS is_verbatim")

@@ -22,7 +22,9 @@ WINDOW_WORDS = 35
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary"
 
 
-def remove_repeated_passages(docs: DataFrame, *, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """For each row, its `doc_id`, `n_words`, `n_removed`, the `removed` spans of words, and the `text` that is left.
 
     Words are separated by ASCII white space and compared as they are. A word goes if it lies in

@@ -99,6 +99,7 @@ def battery(token: str) -> str:
         return f"aggregate(sequence(1, n - 1), 0D, (total, i) -> total + {term}) / sqrt(n - 1)"
 
     by_symbol = chi_squared("split(encoding.alphabet, '')", f"replace({token}, cell)")
+    standard_rank = "(instr(encoding.alphabet, symbol) - (k + 1) / 2) / sqrt((k * k - 1) / 12)"
     results = let(
         f"""named_struct(
             'encoding', encoding.name,
@@ -108,7 +109,7 @@ def battery(token: str) -> str:
             'serial', {over_neighbours("ranks[i - 1] * ranks[i]")})""",
         n=f"bigint(length({token}))",
         k="length(encoding.alphabet)",
-        ranks=f"transform(split({token}, ''), c -> (instr(encoding.alphabet, c) - (k + 1) / 2) / sqrt((k * k - 1) / 12))",
+        ranks=f"transform(split({token}, ''), symbol -> {standard_rank})",
     )
     smallest = f"get(filter(array({encodings}), e -> translate({token}, e.alphabet, '') = ''), 0)"
     return let(f"IF(encoding IS NULL, NULL, {results})", encoding=smallest)

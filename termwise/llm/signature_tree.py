@@ -39,7 +39,12 @@ class SignatureTree:
     """
 
     def __init__(
-        self, tokens: Sequence[np.ndarray], sizes: Sequence[int], components: Sequence[int], percent: int, spanning: bool
+        self,
+        tokens: Sequence[np.ndarray],
+        sizes: Sequence[int],
+        components: Sequence[int],
+        percent: int,
+        spanning: bool,
     ) -> None:
         self._percent, self._spanning = percent, spanning
         firsts: dict[int, int] = {}

@@ -37,7 +37,8 @@ ODD_TEXTS = [
     "4111 1111-1111 1111, 4111111111111112, 4111  1111 1111 1111, +1 (202) 555-0100) +000000000000 +12345678 +1+2",
     'TOKEN = "abcdef" token: token: abcdefg api_key\':x/y+z=. ApiKey=12345 ſecret=abcdefg passwd=' + "ab" * 12,
     "AKIA" + "A" * 15 + " xAKIAAKIA" + "B" * 12 + " " + "f" * 23 + " é" + "0" * 24 + "G",
-    "cc by nc CC-BY-NC cc by cc by nc; Under_the\nMIT license. apache license, version 2.0 cc by ncé under the mıt license",
+    "cc by nc CC-BY-NC cc by cc by nc; Under_the\nMIT license. apache license, version 2.0",
+    "cc by ncé under the mıt license",
 ]
 
 _SYLLABLES = ("ka", "lo", "mi", "ne", "su", "ra", "tö", "ven", "dis", "por", "é", "an", "ul")

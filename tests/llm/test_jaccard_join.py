@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, documents, edited, prose
 
 
 def families():
-    """A crowd of near copies around the threshold, exact copies, a drifting chain, and texts that are mostly a footer."""
+    """Near copies around the threshold, exact copies, a drifting chain, and texts that are mostly a footer."""
     drift, footer = prose(2, 400).split(), prose(3, 60)
     texts = [
         *(edited(prose(1, 120), 1 + seed % 4, seed) for seed in range(60)),

@@ -66,7 +66,8 @@ def test_a_given_quantile_of_the_corpus_fails(spark, labels):
 def test_given_preferences_order_documents_that_they_do_not_mention(spark):
     texts = {shouts: f"{'LOUD ' * shouts}{TEXTS[1]}" for shouts in range(40)}
     pairs = [*((shouts, shouts + 4) for shouts in range(0, 36, 2)), (None, 1), (99, 1)]
-    scored = score_by_preferences(documents(spark, texts), frame(spark, "winner_id bigint, loser_id bigint", pairs), 0.25)
+    preferences = frame(spark, "winner_id bigint, loser_id bigint", pairs)
+    scored = score_by_preferences(documents(spark, texts), preferences, drop_share=0.25)
     assert rows(scored.where("passes"), "doc_id") == list(zip(range(30)))
 
 
