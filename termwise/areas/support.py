@@ -138,7 +138,8 @@ def issue_drivers(tickets: DataFrame, states: DataFrame, repeat_hours: int = 720
         )
     )
     on_plan = {"on_plan": Running("sum", "tickets", "all")}
-    shares = with_running(materialize(totals, "topics"), group[:2], ["hash(topic)"], on_plan, slice_by="hash(topic) >> 16")
+    topics = materialize(totals, "topics")
+    shares = with_running(topics, ["month", "plan_id"], ["hash(topic)"], on_plan, slice_by="hash(topic) >> 16")
     return shares.selectExpr(*totals.columns, "tickets / on_plan AS topic_share")
 
 

@@ -61,7 +61,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arcs = materialize(both_ways.distinct(), "arcs")
     frontiers = [materialize(sources.distinct().selectExpr("node", "0L AS distance", "node AS source"), "frontier")]
     while not frontiers[-1].isEmpty():
-        offers = lookup(arcs, frontiers[-1], ["node"]).selectExpr("neighbour AS node", "distance + 1 AS distance", "source")
+        steps = lookup(arcs, frontiers[-1], ["node"])
+        offers = steps.selectExpr("neighbour AS node", "distance + 1 AS distance", "source")
         # A neighbour of the frontier that has been reached before lies in one of the last two frontiers.
         best = stack([offers, *frontiers[-2:]]).groupBy("node").agg(F.expr("min(struct(distance, source)) AS best"))
         frontiers.append(materialize(best.select("node", "best.*").where(f"distance = {len(frontiers)}"), "frontier"))

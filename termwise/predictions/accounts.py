@@ -53,9 +53,9 @@ def observations(known: Models, horizon_months: int, training_months: int | None
     """
     settings = known.settings
     if training_months is None:
-        first_load = utc_day("min(updated_at)")
-        history = known.feeds["raw_subscriptions"].selectExpr(periods_apart("month", first_load, literal(settings.as_of)))
-        training_months = (history.first()[0] or 0) - horizon_months + 1
+        since_first_load = periods_apart("month", utc_day("min(updated_at)"), literal(settings.as_of))
+        (history,) = known.feeds["raw_subscriptions"].selectExpr(since_first_load).first()
+        training_months = (history or 0) - horizon_months + 1
     schedule = {settings.as_of: None} | {
         settings.months_back(back + horizon_months).as_of: settings.months_back(back).as_of
         for back in range(training_months)

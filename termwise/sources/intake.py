@@ -63,5 +63,5 @@ def _converted(source: StructField, field: StructField, cast: str) -> str:
     text = f"string({value})"
     if wanted != "timestamp":
         return f"{cast}({text} AS {wanted})"
-    as_utc = f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {cast}({text} AS timestamp_ntz)))"
-    return f"IF({text} RLIKE r'{_HAS_ZONE}', {cast}({text} AS timestamp), {as_utc})"
+    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {cast}({text} AS timestamp_ntz))"
+    return f"IF({text} RLIKE r'{_HAS_ZONE}', {cast}({text} AS timestamp), timestamp_micros({micros}))"

@@ -60,7 +60,8 @@ class UserAttribution(KeyedSink):
         append(statements, by_bucket(statements, stated))
         append(owners, by_bucket(owners, stated.select("customer_id", "transaction_id").dropna(subset="customer_id")))
 
-        named = stack(rows.select("customer_id") for rows in (batch.touches_with_repeats, sharing_keys(statements, stated)))
+        restated = sharing_keys(statements, stated)
+        named = stack(rows.select("customer_id") for rows in (batch.touches_with_repeats, restated))
         customers = materialize(named.distinct(), "customers")
         purchases = staging.latest_statements(sharing_keys(statements, sharing_keys(owners, customers)))
         return customers, materialize(attribution.first_purchases(purchases), "purchases")

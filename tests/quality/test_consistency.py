@@ -39,7 +39,7 @@ def test_the_ledger_differs_from_billing_from_one_dollar_on(spark, tmp_path):
     folder = write_feeds(
         tmp_path,
         raw_subscriptions=[version(1, None, mrr=mrr, customer=name) for name, mrr in billed.items()],
-        raw_subscription_events=[(f"e{n}", *entry[:2], "upgrade", "basic", 0, entry[2]) for n, entry in enumerate(booked)],
+        raw_subscription_events=[(f"{name}{mrr}", name, when, None, None, 0, mrr) for name, when, mrr in booked],
     )
     differences = jobs.ledger_billing_reconciliation(spark, folder, Settings(day(5)))
     assert rows(differences, "customer_id", "difference", "finding") == [

@@ -46,8 +46,9 @@ def test_feeds_from_other_frames_get_the_declared_types(spark):
 )
 def test_a_folder_feed_with_integer_ids_and_double_money_is_staged(spark, tmp_path, set_conf, instant):
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
-    record = {"TYPE": "Purchase", "amount": 0.1 + 0.2, "transaction_date": instant, "customer_id": 7, "transaction_id": 1}
-    pq.write_table(pa.Table.from_pylist([record | {"extra": 0}]), tmp_path / "raw_transactions.parquet")
+    record = {"TYPE": "Purchase", "amount": 0.1 + 0.2, "transaction_date": instant, "extra": 0}
+    record |= {"customer_id": 7, "transaction_id": 1}
+    pq.write_table(pa.Table.from_pylist([record]), tmp_path / "raw_transactions.parquet")
     staged = jobs.stage_transactions(spark, str(tmp_path))
     assert rows(staged) == [("1", "7", at(1, 2, 3), day(1), Decimal("0.3"), "purchase")]
 

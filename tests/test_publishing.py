@@ -1,4 +1,4 @@
-"""What is published: views that other sessions read, deliveries that are taken in, and reports and checks on stored tables."""
+"""Views that other sessions read, deliveries that are taken in, and reports and checks on stored tables."""
 
 from uuid import uuid4
 
@@ -55,14 +55,16 @@ def test_a_single_job_reads_a_database(spark, tangled_dir):
 def test_a_refused_feed_gets_no_view_and_stops_no_other(spark, tmp_path):
     folder = write_feeds(tmp_path, raw_transactions=[payment(at(1), 7)] * 2)
     # This file is broken on purpose.
-    pq.write_table(pa.table({"date": ["soon"], "campaign": [1], "cost": ["2"]}), f"{folder}/raw_marketing_spend.parquet")
+    broken = pa.table({"date": ["soon"], "campaign": [1], "cost": ["2"]})
+    pq.write_table(broken, f"{folder}/raw_marketing_spend.parquet")
     assert rows(take_in(spark, folder, Settings(day(1)), "new_")) == [
         ("raw_events", "staged", None, 0, None, 0),
         ("raw_marketing_spend", "refused", "clicks,date,impressions", None, None, None),
         ("raw_subscriptions", "staged", None, 0, 0, 0),
         ("raw_transactions", "staged", None, 1, 7, 1),
     ]
-    assert [spark.catalog.tableExists(f"new_stage_{name}") for name in ("transactions", "marketing_spend")] == [True, False]
+    assert spark.catalog.tableExists("new_stage_transactions")
+    assert not spark.catalog.tableExists("new_stage_marketing_spend")
 
 
 def test_an_area_build_leaves_other_tables_alone(spark, tangled_dir, warehouse):
