@@ -74,12 +74,15 @@ class JaccardJoin:
     def groups(self) -> DataFrame:
         """For each row, its `doc_id`, `n_shingles` and `component_id`: the least id that links lead to from it.
 
-        Blocks are first joined with themselves, which connects nearly all of a crowd of near copies.
-        Pairs of blocks are then needed only for the members outside that crowd.
+        A large neighbourhood is first cut into blocks in two random ways, and each block is joined with
+        itself. That connects nearly all of a crowd of near copies, so that pairs of blocks are needed
+        only for the members outside it.
         """
         unsettled = self._members.selectExpr("*", "node AS component", "false AS is_settled")
         blocks = store(self._in_blocks(unsettled), "blocks")
-        links = store(self._compare(blocks.selectExpr("*", "array(block) AS tile"), spanning=True), "links")
+        both_cuts = "array(array(block), array(n_blocks + pmod(xxhash64(neighbourhood, node), n_blocks)))"
+        tiles = blocks.selectExpr("*", f"explode(slice({both_cuts}, 1, IF(n_blocks > 1, 2, 1))) AS tile")
+        links = store(self._compare(tiles, spanning=True), "links")
         components = _components(links)
 
         divided = blocks.where("n_blocks > 1").select(*self._members.columns)

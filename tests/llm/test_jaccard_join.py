@@ -75,7 +75,8 @@ def test_a_crowd_is_not_shipped_to_every_pair_of_blocks(spark, monkeypatch, own_
     monkeypatch.setattr(JaccardJoin, "_compare", count_and_compare)
     result = JaccardJoin(documents(spark, texts), JoinOptions(block_shingles=5_000)).groups()
     assert rows(result, "count(DISTINCT component_id)") == [(groups,)]
-    assert sum(shipped) <= 3 * len(texts)
+    # Each text goes into two cuts and once against the lone fragment, which goes to each of the 31 blocks.
+    assert sum(shipped) <= 3 * len(texts) + 31
 
 
 def test_a_pair_on_the_threshold_links_and_one_row_of_each_group_stays(spark):
