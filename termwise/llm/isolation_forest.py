@@ -1,4 +1,10 @@
-"""Isolation forests (Liu, Ting and Zhou, 2008): random splits separate an odd point sooner than a usual one."""
+"""Isolation forests (Liu, Ting and Zhou, 2008): random splits separate an odd point sooner than a usual one.
+
+The features must share one scale, because a node picks one in proportion to its range there (Guha
+and others, 2016). Features that hardly vary then do not use up the splits, and there is a simple
+rule for points that a tree was not grown on: had it been, a split would have cut them off with a
+chance that follows from how far they lie outside the node's ranges.
+"""
 
 from __future__ import annotations
 
@@ -7,53 +13,64 @@ from dataclasses import dataclass
 import numpy as np
 
 # Small draws hold few points of any one cluster of anomalies, which could otherwise hide each other.
-_DEPTH = 6
-POINTS_PER_TREE = 1 << _DEPTH
+POINTS_PER_TREE = 64
+_MAX_DEPTH = 6
+
+
+@dataclass(frozen=True)
+class _Node:
+    """The ranges of a node's points, and either its split or the mean depth of a tree grown on from there."""
+
+    least: np.ndarray
+    most: np.ndarray
+    depth_below: float
+    feature: int = 0
+    split: float = 0.0
+    children: tuple[_Node, ...] = ()
+
+    @classmethod
+    def grow(cls, points: np.ndarray, random: np.random.Generator, depth: int = 0) -> _Node:
+        least, most = points.min(axis=0), points.max(axis=0)
+        widths = most - least
+        if depth == _MAX_DEPTH or not widths.any():
+            return cls(least, most, _mean_depth(len(points)))
+        feature = random.choice(len(widths), p=widths / widths.sum())
+        split = random.uniform(least[feature], most[feature])
+        above = points[:, feature] > split
+        children = tuple(cls.grow(points[side], random, depth + 1) for side in (~above, above))
+        return cls(least, most, 0.0, feature, split, children)
+
+    def path_lengths(self, points: np.ndarray) -> np.ndarray:
+        """The expected number of splits, from this one on, that it takes to isolate each point."""
+        if not (self.children and len(points)):
+            return np.full(len(points), self.depth_below)
+        further, above = np.empty(len(points)), points[:, self.feature] > self.split
+        for side, child in zip((~above, above), self.children, strict=True):
+            further[side] = child.path_lengths(points[side])
+        widened = (np.maximum(points, self.most) - np.minimum(points, self.least)).sum(axis=1)
+        return 1 + further * (self.most - self.least).sum() / widened
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Trees as one array row each. The root is node 1, and node `i` has the children `2i` and `2i + 1`."""
+    """Some trees, and the path length that is usual for their size."""
 
-    features: np.ndarray
-    splits: np.ndarray
-    path_lengths: np.ndarray
+    trees: tuple[_Node, ...]
     usual_length: float
 
     @classmethod
     def grow(cls, points: np.ndarray, trees: int, seed: int) -> IsolationForest:
-        """Grow each tree on its own random draw from the points.
-
-        The features must share one scale: a node picks one in proportion to its range there (Guha
-        and others, 2016), so that features which hardly vary do not use up the splits.
-        """
-        random = np.random.default_rng(seed)
-        shape, drawn = (trees, 2 << _DEPTH), min(len(points), POINTS_PER_TREE)
-        forest = cls(np.zeros(shape, np.int64), np.full(shape, np.inf), np.zeros(shape), max(_mean_depth(drawn), 1.0))
-        for tree in range(trees):
-            pending = [(1, 0, points[random.choice(len(points), drawn, replace=False)])]
-            while pending:
-                node, depth, held = pending.pop()
-                if depth == _DEPTH or len(held) < 2 or not (widths := np.ptp(held, axis=0)).any():
-                    # Below a leaf all splits are infinite, so every point ends in its leftmost descendant.
-                    forest.path_lengths[tree, node << (_DEPTH - depth)] = depth + _mean_depth(len(held))
-                    continue
-                feature = random.choice(len(widths), p=widths / widths.sum())
-                split = random.uniform(held[:, feature].min(), held[:, feature].max())
-                forest.features[tree, node], forest.splits[tree, node] = feature, split
-                above = held[:, feature] > split
-                pending += [(2 * node, depth + 1, held[~above]), (2 * node + 1, depth + 1, held[above])]
-        return forest
+        """Grow each tree on its own random draw from the points. Fewer than two points give no trees."""
+        random, drawn = np.random.default_rng(seed), min(len(points), POINTS_PER_TREE)
+        draws = (random.choice(len(points), drawn, replace=False) for _ in range(trees if drawn > 1 else 0))
+        return cls(tuple(_Node.grow(points[draw], random) for draw in draws), _mean_depth(drawn))
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
         """A score from 0 to 1 for each point: about 0.5 or less for a usual one, and more the shorter its paths."""
-        rows, total = np.arange(len(points)), np.zeros(len(points))
-        for features, splits, path_lengths in zip(self.features, self.splits, self.path_lengths, strict=True):
-            nodes = np.ones(len(points), np.int64)
-            for _ in range(_DEPTH):
-                nodes = 2 * nodes + (points[rows, features[nodes]] > splits[nodes])
-            total += path_lengths[nodes]
-        return 2 ** (-total / len(self.features) / self.usual_length)
+        if not self.trees:
+            return np.full(len(points), 0.5)
+        mean_lengths = sum(tree.path_lengths(points) for tree in self.trees) / len(self.trees)
+        return 2 ** (-mean_lengths / self.usual_length)
 
 
 def _mean_depth(points: int) -> float:

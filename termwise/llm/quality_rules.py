@@ -29,8 +29,8 @@ class RuleOptions:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    trees: int = 200
-    max_examples: int = 12_800
+    trees: int = 100
+    max_examples: int = 6_400
     seed: int = 0
 
 
