@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -14,6 +15,14 @@ from termwise.session import start_session
 from tests.builders import write_feeds
 from tests.tangled import tangled_feeds
 
+# Thousands of tiny queries generate much code that runs only once, and Hadoop starts a process for each local file.
+_JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+)
+
 
 def _sample(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -27,8 +36,7 @@ def spark() -> SparkSession:
         "local[4]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of different queries generate more code than the JVM keeps by default.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
         },
