@@ -53,7 +53,7 @@ class Scorecard:
             return cls(base_rate)
 
         encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT).fit(labelled)
-        regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False)
+        regression = LogisticRegression(regParam=PRIOR_PRECISION / total, standardization=False, tol=1e-3)
         return cls(base_rate, encoder, regression.fit(encoder.transform(labelled)))
 
     @property

@@ -57,11 +57,17 @@ def _converted(source: StructField, field: StructField, cast: str) -> str:
         return value
     if given == "timestamp" and wanted == "date":
         return utc_day(value)
+    if given == "timestamp_ntz" and wanted == "timestamp":
+        return _as_utc(value)
     if isinstance(source.dataType, FractionalType) and isinstance(field.dataType, IntegralType):
         return f"{cast}({value} AS {wanted})"
     # Every type has a text form, so no pair of types is an error in itself; and no number passes for a time.
     text = f"string({value})"
     if wanted != "timestamp":
         return f"{cast}({text} AS {wanted})"
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {cast}({text} AS timestamp_ntz))"
-    return f"IF({text} RLIKE r'{_HAS_ZONE}', {cast}({text} AS timestamp), timestamp_micros({micros}))"
+    without_zone = _as_utc(f"{cast}({text} AS timestamp_ntz)")
+    return f"IF({text} RLIKE r'{_HAS_ZONE}', {cast}({text} AS timestamp), {without_zone})"
+
+
+def _as_utc(wall_clock: str) -> str:
+    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {wall_clock}))"

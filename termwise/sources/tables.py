@@ -111,8 +111,6 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions, in which case no other folder is even listed."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
         return self._scan(self._writes, partitions)
 
     def read_layers(self, partitions: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -193,6 +191,8 @@ class Table:
         rows.write.options(**_COMPRESSION, **options).parquet(folder, partitionBy=self.layout.partition_by)
 
     def _scan(self, writes: list[_Write], partitions: Collection[str] | None) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
         folders_by_columns = defaultdict(list)
         for write in writes:
             columns = ", ".join(f"`{name}` {kind}" for name, kind in write.columns.items())
