@@ -26,7 +26,7 @@ WINDOW_WORDS = 10
 SHARD_BYTES = 8 << 20
 
 _HITS = """document struct<doc_id: long, text_hash: long>, n_words long,
-    item_ids array<long>, spans array<struct<start: long, end: long>>"""
+    item_ids array<{item_id}>, spans array<struct<start: long, end: long>>"""
 
 
 def find_contamination(
@@ -34,7 +34,7 @@ def find_contamination(
 ) -> DataFrame:
     """For each document, its `doc_id`, `n_words`, the `n_hit` words inside benchmark windows, and their `item_ids`.
 
-    `benchmark` has an integer `item_id` and a `text`. Words are runs of ASCII letters and digits and
+    `benchmark` has an `item_id` and a `text`. Words are runs of ASCII letters and digits and
     of non-ASCII characters; the case of A to Z is ignored. Every `window` consecutive words of an
     item are searched for, and a shorter item as a whole. `spans` lists the hit words by `start` and
     exclusive `end`; spans from different shards may overlap. The corpus is read once for each
@@ -72,13 +72,13 @@ def drop_contaminated(
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """One row for each row of `docs` and each shard of the benchmark."""
     texts = texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS document", "text")
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text != ''")
+    items = benchmark.select("item_id", "text").where("text != ''")
     shards = ceil((items.selectExpr("sum(octet_length(text) + 16)").first()[0] or 1) / shard_bytes)
     found = []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).distinct().toArrow()
         shared = docs.sparkSession.sparkContext.broadcast(own)
-        found.append(texts.mapInArrow(partial(_search, shared, window), _HITS))
+        found.append(texts.mapInArrow(partial(_search, shared, window), _HITS.format(**dict(items.dtypes))))
     return reduce(DataFrame.union, found)
 
 

@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, edited, graded, prose, write_corpus
 def odd_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Ordinary, junk, odd, copied and very long texts under unique ids, with labels, items and pages."""
     texts, quality = graded(120)
-    items = [(9, prose(900, 30)), (10, prose(900, 12)), (11, "One"), (12, None), (13, "?!"), (9, "echo echo")]
+    items = [(9, prose(900, 30)), (10, prose(900, 12)), (11, "One"), (12, None), (13, "?!")]
     long = f"{prose(1_000, 60_000)} {items[0][1]} last@example.com under the MIT license"
     others = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 40, 0), texts[1], edited(texts[119], 1, 0), texts[2].upper()]
     texts |= {-1 - number: text for number, text in enumerate(others)}
@@ -20,7 +20,7 @@ def odd_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
         tmp_path_factory.mktemp("odd_corpus"),
         documents=texts.items(),
         labels=[*((doc_id, good, 0) for doc_id, good in quality.items()), (-1, None, None), (999, 1, 1)],
-        benchmark=items[:-1],
+        benchmark=items,
         pages=enumerate(urls),
     )
 

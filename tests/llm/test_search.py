@@ -64,9 +64,10 @@ def test_contamination_by_long_and_short_items(spark, shard_bytes):
     assert rows(clean) == [row for row in texts.items() if not expected[row[0]][1]]
 
 
-def test_an_item_without_an_id_hits_but_is_not_listed(spark):
-    found = find_contamination(documents(spark, {1: "a B-c d"}), frame(spark, TABLES["benchmark"], [(None, "b c")]))
-    assert by_id(found, "n_hit", "item_ids", "spans") == {1: (2, [], [(1, 3)])}
+def test_an_item_without_an_id_hits_but_is_not_listed_and_ids_may_be_text(spark):
+    benchmark = frame(spark, "item_id string, text string", [(None, "b c"), ("quiz/7", "e")])
+    found = find_contamination(documents(spark, {1: "a B-c d e"}), benchmark)
+    assert by_id(found, "n_hit", "item_ids", "spans") == {1: (3, ["quiz/7"], [(1, 3), (4, 5)])}
 
 
 @pytest.mark.parametrize("window", [1, 6, 9])
