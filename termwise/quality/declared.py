@@ -5,15 +5,7 @@ from __future__ import annotations
 from termwise.areas.sales import STAGES
 from termwise.functions.status import STATUSES
 from termwise.models import attribution, end_of_day, lifecycle, metrics
-from termwise.quality.checks import (
-    accepted_values,
-    in_range,
-    invariant,
-    non_negative,
-    not_null,
-    unique,
-    unique_combination,
-)
+from termwise.quality.checks import accepted_values, invariant, non_negative, not_null, unique, unique_combination
 
 # The event names that the product is meant to send.
 EVENT_NAMES = ("signup", "start_trial", "purchase")

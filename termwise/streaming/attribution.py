@@ -33,10 +33,11 @@ class UserAttribution(KeyedSink):
         seen_events = self.warehouse.table(f"{self.name}_events", EVENT_LAYOUT)
         touches = batch.touches_with_repeats
         customers, first_purchases = self._concerned(batch)
-        stored = [materialize(rows, "stored") for rows in self.rows.fetch(customers)]
-        for rows in stored:
-            chosen = rows.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
-            bought = rows.select("customer_id", "first_purchase_ts").join(first_purchases, "customer_id")
+        stored = self.rows.fetch(customers)
+        if stored is not None:
+            stored = materialize(stored, "stored")
+            chosen = stored.selectExpr("customer_id", "inline(chosen_touches)").where("event_timestamp IS NOT NULL")
+            bought = stored.select("customer_id", "first_purchase_ts").join(first_purchases, "customer_id")
             touches = stack([touches, chosen, self._newly_in_reach(bought, seen_events)])
         append(seen_events, batch.events_with_repeats)
 

@@ -30,16 +30,14 @@ class RevisedTable:
         oldest, added = self._table.read_layers(partitions)
         return _live(stack([without_keys(oldest, added.select(*self._keys)), self._latest(added)]))
 
-    def fetch(self, keys: DataFrame) -> list[DataFrame]:
-        """The current rows with some values of the hashed key, from just their buckets. No frame if none was stored."""
-        if not self._table.exists:
-            return []
-        return [_live(self._latest(sharing_keys(self._table, keys)))]
+    def fetch(self, keys: DataFrame) -> DataFrame | None:
+        """The current rows with some values of the hashed key, from just their buckets. None before the first write."""
+        return _live(self._latest(sharing_keys(self._table, keys))) if self._table.exists else None
 
-    def revise(self, fetched: Sequence[DataFrame], rows: DataFrame) -> None:
+    def revise(self, fetched: DataFrame | None, rows: DataFrame) -> None:
         """Let `rows` take the place of the fetched ones, and write only the difference."""
         whole = f"struct({', '.join(rows.columns)})"
-        old = stack([rows.limit(0), *fetched]).selectExpr(*self._keys, f"{whole} AS old")
+        old = (rows.limit(0) if fetched is None else fetched).selectExpr(*self._keys, f"{whole} AS old")
         changes = (
             stack([old, rows.selectExpr(*self._keys, f"{whole} AS new")])
             .groupBy(*self._keys)
@@ -52,7 +50,7 @@ class RevisedTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Let new rows compete with the stored ones of their keys, by a function that leaves one row per key."""
         fetched = self.fetch(rows.select(*self._keys))
-        self.revise(fetched, combine(stack([rows, *fetched])))
+        self.revise(fetched, combine(rows if fetched is None else stack([rows, fetched])))
 
     def put(self, rows: DataFrame) -> None:
         """Write rows that are known to be new or changed, and are already arranged."""
