@@ -128,7 +128,7 @@ def test_a_late_version_writes_only_the_days_that_it_wins_for_its_customer(spark
 def test_a_lookup_reads_only_the_bucket_of_its_key(spark, warehouse):
     sink = Purchases(warehouse, DEFAULTS)
     sink.apply(models(spark, raw_transactions=[payment(at(1), transaction=f"t{n}") for n in range(50)]))
-    (fetched,) = sink.rows.fetch(spark.sql("SELECT 't7' AS transaction_id"))
+    fetched = sink.rows.fetch(spark.sql("SELECT 't7' AS transaction_id"))
     assert (rows(fetched, "transaction_id"), len(fetched.inputFiles())) == ([("t7",)], 1)
 
 
