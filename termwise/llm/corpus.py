@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termwise.operators.sizing import input_bytes
 from termwise.sources.scratch import materialize
@@ -11,6 +12,8 @@ from termwise.sources.scratch import materialize
 DOCUMENT_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(coalesce(text, '')))"
 
 _LEAST_BYTES_PER_SCAN_TASK = 4 << 20
+# A million words of 64 bits: selective for some ten million keys, and merely useless for far more.
+_BITMAP_BITS = 1 << 26
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,6 +32,18 @@ def texts_of(docs: DataFrame, *, spread: bool = True) -> DataFrame:
     return texts.repartition(cores) if spread and input_bytes(docs) < cores * _LEAST_BYTES_PER_SCAN_TASK else texts
 
 
+def split_off(rows: DataFrame, findings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be among those of some stored findings, and the rest, whose key is not.
+
+    A broadcast bitmap of fixed size decides, so that only the texts of the first part need a shuffle.
+    """
+    slot = f"pmod(hash({key}), {_BITMAP_BITS})"
+    word, bit = f"{slot} DIV 64", f"shiftleft(1L, {slot} % 64)"
+    bitmap = F.broadcast(findings.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits")))
+    is_set = F.expr(f"word = {word} AND bits & {bit} != 0")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared working folder and read them back.
 

@@ -6,14 +6,14 @@ documents lie, so no text is shuffled. Spark then merges what the shards found i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
@@ -63,23 +63,29 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns."""
-    hit = _hits(docs, benchmark, window, shard_bytes).where("size(spans) > 0").select("document").distinct()
-    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS doc")
-    return keyed.join(store(hit, "contaminated"), "document", "left_anti").select("doc.*")
+    """The rows in which `find_contamination` hits no word, with all their columns. Nothing is shuffled."""
+    for number, shard in enumerate(_shards(benchmark, shard_bytes)):
+        # Storing what each shard leaves keeps a task from holding several shards at once.
+        remaining = store(docs, "decontaminated") if number else docs
+        docs = remaining.where(_is_clean(shard, window)(F.col("text")))
+    return docs
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """One row for each row of `docs` and each shard of the benchmark."""
     texts = texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    schema = _HITS.format(item_id=dict(benchmark.dtypes)["item_id"])
+    found = (texts.mapInArrow(partial(_search, shard, window), schema) for shard in _shards(benchmark, shard_bytes))
+    return reduce(DataFrame.union, found)
+
+
+def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[Broadcast]:
+    """The distinct items, as broadcast tables of about `shard_bytes` each."""
     items = benchmark.select("item_id", "text").where("text != ''")
     shards = ceil((items.selectExpr("sum(octet_length(text) + 16)").first()[0] or 1) / shard_bytes)
-    found = []
     for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).distinct().toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(own)
-        found.append(texts.mapInArrow(partial(_search, shared, window), _HITS.format(**dict(items.dtypes))))
-    return reduce(DataFrame.union, found)
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).distinct()
+        yield benchmark.sparkSession.sparkContext.broadcast(own.toArrow())
 
 
 class _Windows:
@@ -100,15 +106,31 @@ class _Windows:
         return words.covered(starts, self.searcher.length), texts[which], self._items[members]
 
 
-def _search(shard: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids = shard.value["item_id"].combine_chunks()
-    items = Words(as_bytes(shard.value["text"]), ALPHANUMERIC, lower=True)
-    # No jump can be longer than the shortest pattern of a table, so short items get tables of their own.
-    tables = [_Windows(items, items.window_starts(window), window)] + [
+def _tables(shard: pa.Table, window: int) -> list[_Windows]:
+    """No jump can be longer than the shortest pattern of a table, so short items get tables of their own."""
+    items = Words(as_bytes(shard["text"]), ALPHANUMERIC, lower=True)
+    return [_Windows(items, items.window_starts(window), window)] + [
         _Windows(items, items.bounds[:-1][items.counts == length], length)
         for length in range(1, window)
         if length in items.counts
     ]
+
+
+def _is_clean(shard: Broadcast, window: int) -> Callable[[Column], Column]:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = _tables(shard.value, window)
+        for part in slices(pa.record_batch({"text": texts}) for texts in batches):
+            words, is_clean = Words(as_bytes(part["text"]), ALPHANUMERIC, lower=True), np.ones(part.num_rows, bool)
+            for table in tables:
+                starts, _ = table.searcher.search(words)
+                is_clean[words.owners[starts]] = False
+            yield pa.array(is_clean)
+
+    return F.arrow_udf(judge, "boolean")
+
+
+def _search(shard: Broadcast, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tables, item_ids = _tables(shard.value, window), shard.value["item_id"].combine_chunks()
     for part in slices(batches):
         words = Words(as_bytes(part["text"]), ALPHANUMERIC, lower=True)
         hit, texts, found = zip(*(table.find(words) for table in tables), strict=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
-from termwise.llm.corpus import store
+from termwise.llm.corpus import split_off, store
 from termwise.llm.shards import SHARD_BYTES
 from termwise.llm.shingles import shingle_profiles
 from termwise.llm.signature_tree import SignatureTree
@@ -164,14 +164,16 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """The document with the least id of each group, with all its columns. Of rows equal in id and text, one stays."""
-    dropped = JaccardJoin(docs, options).groups().where("doc_id != component_id").select("doc_id")
-    return (
-        docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "struct(*) AS doc")
-        .join(store(dropped, "duplicates"), "doc_id", "left_anti")
-        .selectExpr("doc", "row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY text_hash) AS copy")
+    ids = JaccardJoin(docs, options).groups().groupBy("doc_id")
+    findings = ids.agg(*exprs("min(component_id) < doc_id AS is_duplicate", "count(*) > 1 AS is_repeated"))
+    findings = store(findings.where("is_duplicate OR is_repeated"), "duplicates")
+    concerned, others = split_off(docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS doc"), findings, "doc_id")
+    survivors = (
+        concerned.join(findings.where("is_duplicate"), "doc_id", "left_anti")
+        .selectExpr("doc", "row_number() OVER (PARTITION BY doc_id, xxhash64(doc.text) ORDER BY doc_id) AS copy")
         .where("copy = 1")
-        .select("doc.*")
     )
+    return others.select("doc.*").union(survivors.select("doc.*"))
 
 
 def _in_block_pairs(blocks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
-from termwise.llm.corpus import DOCUMENT_KEY, store, texts_of
+from termwise.llm.corpus import DOCUMENT_KEY, split_off, store, texts_of
 from termwise.llm.expressions import let, masked, matches, reach
 from termwise.operators.joins import lookup
 
@@ -38,6 +38,8 @@ SEEDS = {
 # What a pattern may discover: a token of six or more characters that has a digit or an at sign.
 _CANDIDATE = r"(?<![\w@.+/-])(?=[\w@.+/-]*?[0-9@])[\w@+][\w@.+/-]{4,}\w"
 _KINDS = {**SEEDS, DISCOVERED: (_CANDIDATE, "true")}
+# Every kind has one of these characters, so a text without any needs no further search.
+_TELLTALE = "[0-9@]"
 _CONTEXT_CHARS = 48
 
 
@@ -65,14 +67,26 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans, and a text of any length is searched whole. Repeated rows
     and rows without an id each get their own result. Copies add no evidence. No rows give no rows.
     """
-    return _spans(docs, bootstrap).select("document.doc_id", "spans")
+    scanned = _scan(docs)
+    spans = _all_spans("filter(mentions, m -> m.is_seed).span")
+    return scanned.join(_discoveries(scanned, bootstrap), "document", "left").selectExpr(
+        "document.doc_id",
+        f"transform({spans}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end)) AS spans",
+    )
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """All rows and columns, with each span in `text` replaced by its kind, as in `[EMAIL]`. Null stays null."""
-    found = store(_spans(docs, bootstrap).where("size(spans) > 0").distinct(), "redactions")
-    joined = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS doc").join(found, "document", "left")
-    redacted = F.expr(f"IF(spans IS NULL, doc.text, {masked('doc.text', 'spans')})")
+    """All rows and columns, with each span in `text` replaced by its kind, as in `[EMAIL]`. Null stays null.
+
+    Seeds are found again where the texts lie. Only the few texts with discoveries are joined to them.
+    """
+    discoveries = store(_discoveries(_scan(docs), bootstrap), "discoveries")
+    keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS doc")
+    concerned, others = split_off(keyed, discoveries, "document")
+    joined = concerned.join(discoveries, "document", "left").unionByName(others, allowMissingColumns=True)
+    seeds = f"concat({', '.join(_matches_of('doc.text', kind, _span(kind)) for kind in SEEDS)})"
+    rewritten = let(f"IF(size(spans) = 0, doc.text, {masked('doc.text', 'spans')})", spans=_all_spans(seeds))
+    redacted = F.expr(f"IF(doc.text RLIKE '{_TELLTALE}', {rewritten}, doc.text)")
     return joined.select(F.col("doc").withField("text", redacted).alias("doc")).select("doc.*")
 
 
@@ -86,19 +100,12 @@ def _scan(docs: DataFrame) -> DataFrame:
     return store(texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS document", f"{_mentions()} AS mentions"), "mentions")
 
 
-def _spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    scanned = _scan(docs)
+def _discoveries(scanned: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The `discovered` spans of each `document` that has any."""
     mentions = scanned.selectExpr("document", "inline(mentions)")
     _, trusted = _bootstrap(mentions, bootstrap)
-    discovered = (
-        lookup(mentions.where("NOT is_seed"), trusted, ["instance"], "left_semi")
-        .groupBy("document")
-        .agg(F.expr("collect_set(span) AS discovered"))
-    )
-    spans = "array_sort(concat(filter(mentions, m -> m.is_seed).span, coalesce(discovered, array())))"
-    return scanned.join(discovered, "document", "left").selectExpr(
-        "document", f"transform({spans}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end)) AS spans"
-    )
+    found = lookup(mentions.where("NOT is_seed"), trusted, ["instance"], "left_semi")
+    return found.groupBy("document").agg(F.expr("collect_set(span) AS discovered"))
 
 
 def _bootstrap(mentions: DataFrame, options: Bootstrap) -> tuple[DataFrame, DataFrame]:
@@ -135,15 +142,28 @@ def _mentions() -> str:
         lead=rf"reverse(regexp_extract_all(lower(substr(m.before, -{_CONTEXT_CHARS})), r'\p{{L}}+', 0))",
         trail=rf"regexp_extract_all(lower(substr(m.after, 1, {_CONTEXT_CHARS})), r'\p{{L}}+', 0)",
     )
+    details = f"'instance', xxhash64(m.value), 'patterns', {patterns}"
     by_kind = (
-        f"""transform(filter({matches("text", pattern)}, m -> {is_valid}), m -> named_struct(
-            'span', named_struct('start', m.start, 'rank', {rank}, 'end', m.end, 'kind', '{kind}'),
-            'is_seed', {kind in SEEDS}, 'instance', xxhash64(m.value), 'patterns', {patterns}))"""
-        for rank, (kind, (pattern, is_valid)) in enumerate(_KINDS.items())
+        _matches_of("text", kind, f"named_struct('span', {_span(kind)}, 'is_seed', {kind in SEEDS}, {details})")
+        for kind in _KINDS
     )
     uncovered = let(
         "filter(sorted, (m, i) -> m.is_seed OR m.span.end > done[i])",
         sorted=f"sort_array(concat({', '.join(by_kind)}))",
         done=reach("sorted.span"),
     )
-    return f"IF(text RLIKE '[0-9@]', {uncovered}, array())"
+    return f"IF(text RLIKE '{_TELLTALE}', {uncovered}, array())"
+
+
+def _matches_of(text: str, kind: str, described: str) -> str:
+    """SQL for the valid matches of one kind in a text, each `described` in terms of `m`."""
+    pattern, is_valid = _KINDS[kind]
+    return f"transform(filter({matches(text, pattern)}, m -> {is_valid}), m -> {described})"
+
+
+def _span(kind: str) -> str:
+    return f"named_struct('start', m.start, 'rank', {list(_KINDS).index(kind)}, 'end', m.end, 'kind', '{kind}')"
+
+
+def _all_spans(seeds: str) -> str:
+    return f"sort_array(concat({seeds}, coalesce(discovered, array())))"
