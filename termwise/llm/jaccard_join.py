@@ -148,8 +148,10 @@ class JaccardJoin:
     def _compare(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
         """Fetch the sets of each tile's members, and join them with each other."""
         percent = self._options.percent
+        # A hash join on the narrow side spares sorting the sets.
         return (
             tiles.select("neighbourhood", "tile", "node", "component")
+            .hint("shuffle_hash")
             .join(self._sets.select("node", "n_shingles", "shared"), "node")
             .groupBy("neighbourhood", "tile")
             .applyInArrow(lambda sets: _join_tile(sets, percent, spanning), "a long, b long, similarity double")
