@@ -3,8 +3,11 @@
 A corpus has about as many hashes as words, and a shuffled row for each would be many times its
 size. So the texts are dealt into shards of bounded size. Each shard counts its own hashes and sends
 them, packed into one value per range of hashes, to be added up. The totals return in the same order,
-so that no document id or position is ever shuffled. A hash that a third of all texts share costs
-one entry per shard.
+so that no document id or position is ever shuffled.
+
+No shard sends more than `FAN_OUT` values, and no group receives more. Where there are more shards,
+the counts are added up in several hops, as in a tree aggregation. So the values stay well filled,
+and a hash that every text has brings at most `FAN_OUT` entries to any group.
 """
 
 from __future__ import annotations
@@ -15,12 +18,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from termwise.llm.corpus import texts_of
+from termwise.llm.corpus import store, texts_of
 from termwise.llm.words import offsets
 
 SHARD_BYTES = 4 << 20
+# With shards of the default size, one hop serves 32 GiB of text and two serve 256 TiB.
+FAN_OUT = 8192
+
+_COUNTS = "shard int, range int, subranges binary, tags binary, counts binary"
+_LEVELS = "shard int, range int, levels binary"
 
 # Gives the 64-bit hashes of a shard's texts, and for each the tag that stands for it within its range.
 # Equal hashes must have equal tags. Short tags are cheaper, but can make a hash seem more common than it is.
@@ -44,12 +53,11 @@ class Shards:
 
     def tally(self, fingerprints: Fingerprints) -> DataFrame:
         """Count hashes over all shards. The result goes to `combine`, whose function reads it with `commonness`."""
-        ranges = self.count
+        hop = _Hop.first(self.count)
         sent = self.rows.groupBy("shard").applyInArrow(
-            lambda texts: _send(texts["shard"][0], *fingerprints(texts), ranges),
-            "shard int, range int, tags binary, counts binary",
+            lambda texts: _count(texts["shard"][0].as_py(), *fingerprints(texts), hop), _COUNTS
         )
-        return sent.groupBy("range").applyInArrow(_add_up, "shard int, range int, levels binary")
+        return _answers(sent, hop)
 
     def combine(self, others: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply a function to the texts of each shard and the rows that `others` has for it."""
@@ -65,28 +73,97 @@ def commonness(hashes: np.ndarray, tally: pa.Table) -> np.ndarray:
     return levels[np.unique(hashes, return_inverse=True)[1]]
 
 
-def _send(shard: pa.Scalar, hashes: np.ndarray, tags: np.ndarray, ranges: int) -> pa.Table:
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle on the way to the ranges, whose numbers it settles one digit of.
+
+    Shards and ranges are both numbered in base `radix`, and the digit has the place value `stride`.
+    """
+
+    radix: int
+    stride: int
+
+    @classmethod
+    def first(cls, shards: int) -> _Hop:
+        hops = 1
+        while FAN_OUT**hops < shards:
+            hops += 1
+        radix = next(radix for radix in range(1, FAN_OUT + 1) if radix**hops >= shards)
+        return cls(radix, radix ** (hops - 1))
+
+    @property
+    def is_last(self) -> bool:
+        return self.stride == 1
+
+    def following(self) -> _Hop:
+        return _Hop(self.radix, self.stride // self.radix)
+
+    def send(self, sender: int, ranges: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Pack entries into one row per receiver. `ranges` is sorted, and has only the digits not yet settled."""
+        digits, subranges = np.divmod(ranges.astype(np.uint32), self.stride)
+        used, sizes = np.unique(digits, return_counts=True)
+        own_digit = sender // self.stride % self.radix
+        return pa.table(
+            {
+                "shard": np.full(len(used), sender, np.int32),
+                "range": sender + (used.astype(np.int32) - own_digit) * self.stride,
+                "subranges": pa.nulls(len(used), pa.binary()) if self.is_last else _packed(subranges, sizes),
+                "tags": _packed(tags, sizes),
+                "counts": _packed(counts.clip(max=255).astype(np.uint8), sizes),
+            }
+        )
+
+
+def _count(shard: int, hashes: np.ndarray, tags: np.ndarray, hop: _Hop) -> pa.Table:
     distinct, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     sorted_tags = np.empty(len(distinct), tags.dtype)
     sorted_tags[which] = tags
-    used, sizes = np.unique(((distinct >> 32) * np.uint64(ranges)) >> 32, return_counts=True)
-    return pa.table(
-        {
-            "shard": pa.repeat(shard, len(used)),
-            "range": used.astype(np.int32),
-            "tags": _packed(sorted_tags, sizes),
-            "counts": _packed(counts.clip(max=255).astype(np.uint8), sizes),
-        }
-    )
-
-
-def _add_up(sent: pa.Table) -> pa.Table:
-    packed_counts, packed_tags = sent["counts"].to_pylist(), b"".join(sent["tags"].to_pylist())
-    counts = np.frombuffer(b"".join(packed_counts), np.uint8)
-    which = np.unique(np.frombuffer(packed_tags, f"u{len(packed_tags) // len(counts)}"), return_inverse=True)[1]
-    levels = np.ceil(np.log2(np.bincount(which, counts))).astype(np.uint8)[which]
-    sizes = np.array([len(own) for own in packed_counts])
-    return sent.select(["shard", "range"]).append_column("levels", _packed(levels, sizes))
+    return hop.send(shard, ((distinct >> 32) * np.uint64(hop.radix * hop.stride)) >> 32, sorted_tags, counts)
+
+
+def _answers(sent: DataFrame, hop: _Hop) -> DataFrame:
+    """For each row sent in a hop, the levels of its entries."""
+    if hop.is_last:
+        return sent.groupBy("range").applyInArrow(_add_up, _LEVELS)
+    sent, onward = store(sent, "counts"), hop.following()
+    relayed = sent.groupBy("range").applyInArrow(lambda received: _relay(received, onward), _COUNTS)
+    answered = _answers(relayed, onward)
+    return sent.groupBy("range").cogroup(answered.groupBy("shard")).applyInArrow(_pass_back, _LEVELS)
+
+
+def _add_up(received: pa.Table) -> pa.Table:
+    tags, counts = _entries(received)
+    which = np.unique(tags, return_inverse=True)[1]
+    return _reply(received, np.ceil(np.log2(np.bincount(which, counts))).astype(np.uint8)[which])
+
+
+def _relay(received: pa.Table, hop: _Hop) -> pa.Table:
+    """Add up what a group has received, and send it on as if the group were a shard."""
+    tags, counts = _entries(received)
+    keys, first, which = np.unique(_relay_keys(received, tags), return_index=True, return_inverse=True)
+    return hop.send(received["range"][0].as_py(), keys >> 32, tags[first], np.bincount(which, counts))
+
+
+def _pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+    tags, _ = _entries(received)
+    return _reply(received, commonness(_relay_keys(received, tags), answers))
+
+
+def _relay_keys(received: pa.Table, tags: np.ndarray) -> np.ndarray:
+    """For each entry, its subrange followed by the rank of its tag. The order of the rows does not affect them."""
+    subranges = np.frombuffer(b"".join(received["subranges"].to_pylist()), np.uint32)
+    return subranges.astype(np.int64) << 32 | np.unique(tags, return_inverse=True)[1]
+
+
+def _entries(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tags and the counts that some rows hold, in the order of the rows."""
+    tags, counts = (b"".join(received[name].to_pylist()) for name in ("tags", "counts"))
+    return np.frombuffer(tags, f"u{len(tags) // len(counts)}"), np.frombuffer(counts, np.uint8)
+
+
+def _reply(received: pa.Table, levels: np.ndarray) -> pa.Table:
+    sizes = pc.binary_length(received["counts"]).to_numpy()
+    return received.select(["shard", "range"]).append_column("levels", _packed(levels, sizes))
 
 
 def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
