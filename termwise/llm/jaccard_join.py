@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
+from termwise.llm.block_signatures import with_most_overlap
 from termwise.llm.corpus import split_off, store
 from termwise.llm.shards import SHARD_BYTES
 from termwise.llm.shingles import shingle_profiles
@@ -75,8 +76,8 @@ class JaccardJoin:
         """For each row, its `doc_id`, `n_shingles` and `component_id`: the least id that links lead to from it.
 
         A large neighbourhood is first cut into blocks in two random ways, and each block is joined with
-        itself. That connects nearly all of a crowd of near copies, so that pairs of blocks are needed
-        only for the members outside it.
+        itself. That connects nearly all of a crowd of near copies. Pairs of blocks are then needed only
+        for the members outside it that have enough in common with another component.
         """
         unsettled = self._members.selectExpr("*", "node AS component", "false AS is_settled")
         blocks = store(self._in_blocks(unsettled), "blocks")
@@ -85,9 +86,9 @@ class JaccardJoin:
         links = store(self._compare(tiles, spanning=True), "links")
         components = _components(links)
 
-        divided = blocks.where("n_blocks > 1").select(*self._members.columns)
+        divided = blocks.where("n_blocks > 1").select(*self._members.columns, "block")
         if not divided.isEmpty():
-            tiles = _in_block_pairs(self._in_blocks(_with_crowd_settled(divided, components)))
+            tiles = _in_block_pairs(self._in_blocks(_with_crowd_settled(self._bridges(divided, components))))
             further = store(self._compare(tiles, spanning=True), "links")
             if not further.isEmpty():
                 components = _components(links.union(further))
@@ -145,18 +146,32 @@ class JaccardJoin:
             f"IF(is_settled, n_open + pmod({draw}, n_settled), pmod({draw}, n_open)) AS block",
         )
 
+    def _bridges(self, blocks: DataFrame, components: DataFrame) -> DataFrame:
+        """The members that may link outside their `component` so far. One `leads` if it may do so as the smaller."""
+        percent = self._options.percent
+        placed = blocks.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        leads = f"leads AND {100 + percent} * most_overlap >= {2 * percent} * n_shingles"
+        bridges = (
+            with_most_overlap(self._with_sets(placed))
+            .where(f"100 * most_overlap >= {percent} * n_shingles")
+            .groupBy("neighbourhood", "node", "component")
+            .agg(*exprs("max(weight) AS weight", f"max({leads}) AS leads"))
+        )
+        return store(bridges, "members")
+
     def _compare(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
-        """Fetch the sets of each tile's members, and join them with each other."""
+        """Join the sets of each tile's members with each other."""
         percent = self._options.percent
-        # A hash join on the narrow side spares sorting the sets.
         return (
-            tiles.select("neighbourhood", "tile", "node", "component")
-            .hint("shuffle_hash")
-            .join(self._sets.select("node", "n_shingles", "shared"), "node")
+            self._with_sets(tiles.select("neighbourhood", "tile", "node", "component"))
             .groupBy("neighbourhood", "tile")
             .applyInArrow(lambda sets: _join_tile(sets, percent, spanning), "a long, b long, similarity double")
         )
 
+    def _with_sets(self, members: DataFrame) -> DataFrame:
+        """Add each member's `n_shingles` and `shared`. A hash join on the narrow side spares sorting the sets."""
+        return members.hint("shuffle_hash").join(self._sets.select("node", "n_shingles", "shared"), "node")
+
     def _per_document(self, nodes: DataFrame, name: str) -> DataFrame:
         """Name each row after the `node` of its `digest`, or after itself if it cannot link."""
         rows = self._profiles.select("doc_id", "n_shingles", "digest")
@@ -187,21 +202,19 @@ def _in_block_pairs(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _with_crowd_settled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each member's `component` so far, and whether it `is_settled` with all others that are.
+def _with_crowd_settled(members: DataFrame) -> DataFrame:
+    """Add whether each member `is_settled` with all others that are.
 
     Those are a neighbourhood's largest component or, if they are more, its members that do not lead.
     """
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = store(placed, "members")
     crowds = (
-        placed.groupBy("neighbourhood", "component")
+        members.groupBy("neighbourhood", "component")
         .agg(*exprs("count(*) AS size", "count_if(NOT leads) AS followers"))
         .groupBy("neighbourhood")
         .agg(*exprs("max(struct(size, component)) AS largest", "sum(followers) AS followers"))
     )
     is_settled = "IF(followers > largest.size, NOT leads, component = largest.component) AS is_settled"
-    return store(lookup(placed, crowds, ["neighbourhood"]).selectExpr(*placed.columns, is_settled), "members")
+    return store(lookup(members, crowds, ["neighbourhood"]).selectExpr(*members.columns, is_settled), "members")
 
 
 def _components(links: DataFrame) -> DataFrame:

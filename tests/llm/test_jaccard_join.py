@@ -62,23 +62,40 @@ def test_groups_links_and_membership(spark, as_if_large, options):
     assert rows(join.links()) == sorted((*pair, similarity) for pair, similarity in links.items())
 
 
-@pytest.mark.parametrize(("own_words", "groups"), [(2, 2), (18, 601)], ids=["near copies", "one template"])
-def test_a_crowd_is_not_shipped_to_every_pair_of_blocks(spark, monkeypatch, own_words, groups):
-    template, shipped, compare = prose(1, 100), [], JaccardJoin._compare
-    texts = {n: " ".join([template, *(f"own{n}-{word}" for word in range(own_words))]) for n in range(600)}
-    texts[600] = " ".join(template.split()[:70])
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many sets each pass of a join has sent to be compared."""
+    counts, compare = [], JaccardJoin._compare
 
     def count_and_compare(join, tiles, **options):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return compare(join, tiles, **options)
 
     monkeypatch.setattr(JaccardJoin, "_compare", count_and_compare)
+    return counts
+
+
+@pytest.mark.parametrize(("own_words", "groups"), [(2, 2), (18, 601)], ids=["near copies", "one template"])
+def test_a_crowd_is_not_shipped_to_every_pair_of_blocks(spark, shipped, own_words, groups):
+    template = prose(1, 100)
+    texts = {n: " ".join([template, *(f"own{n}-{word}" for word in range(own_words))]) for n in range(600)}
+    texts[600] = " ".join(template.split()[:70])
     result = JaccardJoin(documents(spark, texts), JoinOptions(block_shingles=5_000)).groups()
     assert rows(result, "count(DISTINCT component_id)") == [(groups,)]
     # Each text goes into two cuts and once against the lone fragment, which goes to each of the 31 blocks.
     assert sum(shipped) <= 3 * len(texts) + 31
 
 
+def test_two_crowds_that_only_resemble_each_other_are_not_compared_block_by_block(spark, shipped):
+    body, footers = prose(1, 100), [prose(2, 18), prose(3, 18)]
+    texts = {n: f"{body} {footers[n % 2]} own{n}" for n in range(600)}
+    # The footers are more common than the body, so both crowds have the same rarest shingles.
+    texts |= {n: footers[n % 2] for n in range(600, 3_000)}
+    result = JaccardJoin(documents(spark, texts), JoinOptions(block_shingles=5_000)).groups()
+    assert by_id(result, "component_id") == {n: (n % 2 + 600 * (n >= 600),) for n in texts}
+    assert shipped[1:] == [0]
+
+
 def test_a_pair_on_the_threshold_links_and_one_row_of_each_group_stays(spark):
     def counting(prefix, words):
         return " ".join(f"{prefix}{n}" for n in range(words))
