@@ -12,7 +12,7 @@ from termwise.functions.dates import end_of_utc_day, utc_day
 from termwise.operators.joins import lookup
 from termwise.operators.periods import fill_periods
 from termwise.operators.rows import keep_greatest
-from termwise.operators.running import Running, hour_of, with_running
+from termwise.operators.running import Running, with_running
 from termwise.operators.skew import hot_keys
 from termwise.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def stage_history(log: DataFrame, as_of: date) -> DataFrame:
     hot = hot_keys(log, ["opportunity_id"])
 
     def along_each_deal(rows: DataFrame, **totals: Running) -> DataFrame:
-        return with_running(rows, ["opportunity_id"], ["changed_at"], totals, slice_by=hour_of("changed_at"), hot=hot)
+        return with_running(rows, ["opportunity_id"], ["changed_at"], totals, hot=hot)
 
     compared = along_each_deal(changes(log, as_of), previous=Running("max", "struct(changed_at, stage)", "before"))
     numbered = along_each_deal(compared, number=Running("sum", "int(NOT (stage <=> previous.stage))"))

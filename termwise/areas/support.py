@@ -15,7 +15,7 @@ from termwise.functions.status import LIVE_STATUSES
 from termwise.operators.joins import lookup
 from termwise.operators.periods import fill_periods
 from termwise.operators.rows import keep_greatest, stack
-from termwise.operators.running import Running, hour_of, with_running
+from termwise.operators.running import Running, with_running
 from termwise.operators.spans import BLOCK_DAYS, FIRST_DAY, to_day_sets, with_covering_span
 from termwise.sources.scratch import materialize
 
@@ -139,7 +139,7 @@ def issue_drivers(tickets: DataFrame, states: DataFrame, repeat_hours: int = 720
     )
     on_plan = {"on_plan": Running("sum", "tickets", "all")}
     topics = materialize(totals, "topics")
-    shares = with_running(topics, ["month", "plan_id"], ["hash(topic)"], on_plan, slice_by="hash(topic) >> 16")
+    shares = with_running(topics, ["month", "plan_id"], ["topic"], on_plan)
     return shares.selectExpr(*totals.columns, "tickets / on_plan AS topic_share")
 
 
@@ -176,7 +176,7 @@ def _repeats(tickets: DataFrame, repeat_hours: int) -> DataFrame:
     openings = tickets.select("customer_id", "topic", "opened_at").dropna().distinct()
     earlier = {"earlier": Running("max", "opened_at", "before")}
     return (
-        with_running(openings, ["customer_id", "topic"], ["opened_at"], earlier, slice_by=hour_of("opened_at"))
+        with_running(openings, ["customer_id", "topic"], ["opened_at"], earlier)
         .where(f"unix_micros(opened_at) - unix_micros(earlier) <= {repeat_hours * MICROS_PER_HOUR}")
         .selectExpr(*openings.columns, "true AS is_repeat")
     )
@@ -186,5 +186,5 @@ def _middle_values(rows: DataFrame, group: tuple[str, ...], value: str) -> DataF
     """The one or two `middle` values of each group. Unlike Spark's exact median, this holds no group in memory."""
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).count()
     ranks = {"so_far": Running("sum", "count"), "total": Running("sum", "count", "all")}
-    ranked = with_running(counted, group, [value], ranks, slice_by=f"floor({value} * 60)")
+    ranked = with_running(counted, group, [value], ranks)
     return ranked.where("total BETWEEN 2 * (so_far - count) AND 2 * so_far").selectExpr(*group, f"{value} AS middle")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from termwise.functions.columns import exprs
 from termwise.functions.money import minus
 from termwise.models.end_of_day import preference, state_spans, term_spans
-from termwise.operators.running import hour_of
 from termwise.operators.spans import distinct_per_day, ranked_per_day, to_day_sets, to_days, totals_per_day
 
 
@@ -50,12 +49,10 @@ def daily_coverage(versions: DataFrame, as_of: date) -> DataFrame:
 def contested_days(versions: DataFrame, as_of: date, hot: str | None = None) -> DataFrame:
     """All versions of each customer-day that has several, ranked so that the winner is number 1.
 
-    One day of a reseller can have very many versions, so those of `hot` customers are ranked in
-    slices of equal status, price and hour of update.
+    One day of a reseller can have very many versions, so those of `hot` customers are ranked in slices.
     """
     terms = term_spans(versions, as_of).select("customer_id", "first_date", "last_date", preference().alias("version"))
-    slices = f"struct(version.strength, version.mrr, {hour_of('version.updated_at')})"
-    ranked = ranked_per_day(terms, "customer_id", "version", slice_by=slices, hot=hot)
+    ranked = ranked_per_day(terms, "customer_id", "version", hot=hot)
     return ranked.where("rivals > 1").selectExpr(
         "customer_id",
         "date",

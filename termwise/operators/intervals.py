@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termwise.functions.columns import exprs
-from termwise.functions.dates import MICROS_PER_HOUR
 from termwise.operators.joins import lookup
 from termwise.operators.rows import stack
 from termwise.operators.running import Running, with_running
@@ -63,7 +62,6 @@ def valid_at(
         placed,
         keys=[key, "_level", "_cell"],
         order=["_position", "_is_point"],
-        slice_by=f"_position DIV {MICROS_PER_HOUR}",
         hot=hot,
         totals={"matches": Running("sum", "IF(_is_point, 0, 1)"), "greatest": Running("max", value)},
     )

@@ -9,10 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from termwise.functions.columns import exprs
-from termwise.functions.dates import MICROS_PER_HOUR
 from termwise.operators.skew import NO_HOT_KEYS, hot_keys
 from termwise.sources.scratch import materialize
 
+# Slices are dealt to tasks by hash, which evens out only if each task gets several.
+_SLICES_PER_TASK = 4
 _FRAMES = {
     "so_far": "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW",
     "before": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
@@ -47,24 +48,18 @@ class Running:
         return f"greatest({carried}, {local})"
 
 
-def hour_of(instant: str) -> str:
-    """SQL for the hour number of a timestamp: the usual slice for rows ordered by time."""
-    return f"unix_micros({instant}) DIV {MICROS_PER_HOUR}"
-
-
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, Running],
     *,
-    slice_by: str,
     hot: str | None = None,
 ) -> DataFrame:
     """Add running aggregates per key, as a window would, without sending a hot key to a single task.
 
-    Ordinary keys take a plain window. Hot ones are cut into slices by `slice_by`, which is SQL that
-    never decreases along `order`, such as the hour of a timestamp. Null is a key like any other.
+    Ordinary keys take a plain window. The rows of hot ones are cut along the ascending `order` into
+    slices of about equal size, however closely they crowd in it. Null is a key like any other.
 
     `hot` is a condition from `skew.hot_keys`, for callers that can count the keys more cheaply than
     by computing `rows`. It affects only where the work is done, never the result.
@@ -73,12 +68,18 @@ def with_running(
     windows = [f"{total.over(keys, order)} AS {name}" for name, total in totals.items()]
     if hot == NO_HOT_KEYS:
         return rows.selectExpr("*", *windows)
-    # The ordinary keys, the slices and their totals all read the rows, which are computed only once.
-    rows = materialize(rows, "timeline")
-    ordinary = rows.where(f"NOT ({hot})").selectExpr("*", *windows)
-    own_slice = f"struct(struct({', '.join(keys)}) AS key, {slice_by} AS position) AS _slice"
-    sliced = rows.where(hot).selectExpr("*", own_slice)
-    return ordinary.unionByName(_in_slices(sliced, order, totals).drop("_slice"))
+    # Storing computes the rows only once, and fixes the numbers by which tied rows can be cut apart.
+    stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _number"), "timeline")
+    ordinary = stored.where(f"NOT ({hot})").selectExpr("*", *windows)
+    sliced = _in_slices(_cut(stored.where(hot), keys, [*order, "_number"]), order, totals)
+    return ordinary.unionByName(sliced.drop("_slice")).drop("_number")
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's `_slice`. Spark picks the bounds at random, so they are stored for all readers to agree on."""
+    slices = _SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_slice = f"struct(struct({', '.join(keys)}) AS key, spark_partition_id() AS position) AS _slice"
+    return materialize(rows.repartitionByRange(slices, *exprs(*keys, *order)).selectExpr("*", own_slice), "slices")
 
 
 def _in_slices(sliced: DataFrame, order: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:

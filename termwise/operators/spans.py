@@ -121,16 +121,16 @@ def greatest_per_day(spans: DataFrame, keys: Sequence[str], value: str) -> DataF
     return from_day_sets(won)
 
 
-def ranked_per_day(spans: DataFrame, key: str, value: str, *, slice_by: str, hot: str | None = None) -> DataFrame:
+def ranked_per_day(spans: DataFrame, key: str, value: str, *, hot: str | None = None) -> DataFrame:
     """One row for each `date` of each span, with the key's `rivals` on that day and its `rank` among them.
 
     The greatest `value` has rank 1. Spans are ranked a week at a time, with one counter per day, so
-    single days are never shuffled. `slice_by` and `hot` are as in `running.with_running`.
+    single days are never shuffled. `hot` is as in `running.with_running`.
     """
     week = range(7)
     covers = [f"int(_week + {day} BETWEEN unix_date(first_date) AND unix_date(last_date))" for day in week]
     counters = {f"_{rows}_{day}": Running("sum", covers[day], rows) for rows in ("before", "all") for day in week}
-    counted = with_running(_by_week(spans), [key, "_week"], [value], counters, slice_by=slice_by, hot=hot)
+    counted = with_running(_by_week(spans), [key, "_week"], [value], counters, hot=hot)
 
     def on_the_day(rows: str) -> str:
         return f"CASE unix_date(date) - _week {' '.join(f'WHEN {day} THEN _{rows}_{day}' for day in week)} END"

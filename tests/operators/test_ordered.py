@@ -29,14 +29,16 @@ def test_running_aggregates_equal_a_walk_through_the_rows(spark, as_if_large, ho
         expected.append((key, step, value, sum(so_far) if so_far else None, before, sum(n for _, n in known)))
 
     given = frame(spark, "key string, step int, value int", records)
-    assert rows(with_running(given, ["key"], ["step"], TOTALS, slice_by="step DIV 7", hot=hot)) == in_order(expected)
+    assert rows(with_running(given, ["key"], ["step"], TOTALS, hot=hot)) == in_order(expected)
 
 
-def test_a_hot_key_is_found_and_spread_over_tasks(spark, as_if_large, eight_tasks):
-    given = spark.range(2000).selectExpr("'a' AS key", "id AS step", "1 AS value")
-    result = with_running(given, ["key"], ["step"], TOTALS, slice_by="step DIV 10")
+@pytest.mark.parametrize("step", ["id", "IF(id < 50, id, 50)", "0"], ids=["evenly", "in a burst", "all at once"])
+def test_a_hot_key_is_found_and_spread_over_tasks(spark, as_if_large, eight_tasks, step):
+    given = spark.range(2000).selectExpr("'a' AS key", f"{step} AS step", "1 AS value")
+    result = with_running(given, ["key"], ["step"], TOTALS)
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("sum_so_far").alias("rows"))
     assert max(rows(tasks, "rows")) < (500,)
+    assert sorted(rows(result, "sum_so_far", "sum_of_all")) == [(number, 2000) for number in range(1, 2001)]
 
 
 def test_a_session_survives_a_pause_of_exactly_the_gap(spark):

@@ -51,7 +51,7 @@ def test_the_greatest_value_wins_each_day(spark, records, covering):
 
 @pytest.mark.parametrize("hot", ["false", "key <=> 'a'", "true"])
 def test_ranks_do_not_depend_on_which_keys_are_hot(spark, records, covering, hot):
-    ranked = spans.ranked_per_day(frame(spark, SPANS, records), "key", "value", slice_by="value DIV 3", hot=hot)
+    ranked = spans.ranked_per_day(frame(spark, SPANS, records), "key", "value", hot=hot)
     assert rows(ranked, "key", "date", "rank", "value", "rivals") == in_order(
         (*key, rank, value, len(values))
         for key, values in covering.items()
