@@ -32,6 +32,11 @@ class Folder:
         with closing(self._system.open(self._hadoop_path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, `size` at most."""
+        with closing(self._system.open(self._hadoop_path(self._root, name))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def create(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is an error."""
         draft = self._hadoop_path(self._root, f"_{uuid4().hex}")

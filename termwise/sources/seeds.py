@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termwise.operators.rows import stack
 from termwise.session import side_by_side
 from termwise.sources.feeds import SCHEMAS
+from termwise.sources.journal import Folder
 from termwise.sources.warehouse import Warehouse
 
 SEEDS = ("raw_customers", "raw_channel_spend", "raw_subscription_events")
 
+_HEADER_BYTES = 16 << 10
+_GLOB_SYMBOL = re.compile(r"[*?{}\[\]\\]")
+
 
 def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file, or a folder of them, as spreadsheets export it.
@@ -18,12 +25,20 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Files are UTF-8 with a header and perhaps a byte-order mark. Quotes are doubled and may enclose
     line breaks. Only an empty field is null: 'NA' is a country. Timestamps without an offset are
     UTC. A header or value that does not fit the schema is an error rather than a silent null.
-
-    In a file whose lines end in CR LF, Spark reads a quoted CR LF as a plain line feed.
+    Lines end in LF or CR LF, and quoted line breaks come back as they were written.
     """
-    return spark.read.options(timeZone="UTC").csv(
-        path, schema, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST"
-    )
+
+    def read(paths: str | list[str], line_end: str | None = None) -> DataFrame:
+        return spark.read.options(timeZone="UTC", mode="FAILFAST").csv(
+            paths, schema, header=True, enforceSchema=False, multiLine=True, escape='"', lineSep=line_end
+        )
+
+    # Left to detect CR LF line ends itself, Spark would also rewrite those inside quotes.
+    files: dict[str | None, list[str]] = {}
+    for file in map(unquote, read(path).inputFiles()):
+        line_end = "\r\n" if _has_crlf_header(spark, file) else None
+        files.setdefault(line_end, []).append(_GLOB_SYMBOL.sub(r"\\\g<0>", file))
+    return stack(read(paths, line_end) for line_end, paths in files.items()) if files else read(path)
 
 
 def load_seeds(csv_dir: str, warehouse: Warehouse) -> DataFrame:
@@ -37,3 +52,8 @@ def load_seeds(csv_dir: str, warehouse: Warehouse) -> DataFrame:
         return stored.selectExpr(f"'{name}' AS seed_name", "*")
 
     return stack(side_by_side(warehouse.spark, load, SEEDS))
+
+
+def _has_crlf_header(spark: SparkSession, file: str) -> bool:
+    folder, name = file.rsplit("/", 1)
+    return re.match(rb"[^\r\n]*\r\n", Folder(spark, folder).head(name, _HEADER_BYTES)) is not None

@@ -86,6 +86,23 @@ def test_seeds_keep_their_text_and_loading_again_adds_nothing(warehouse, tmp_pat
     assert rows(warehouse.table("raw_subscription_events").read(), "event_timestamp") == [(at(1, 2, 3),)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_come_back_unchanged(spark, tmp_path, line_end):
+    values = ["a\r\nb", "a\nb", "a\rb", "\r\n", "\r\na", "a\r\n", "a\r", '"\r\n"']
+    quoted = ['"' + value.replace('"', '""') + '"' for value in values]
+    lines = ["first,last", *(f"{field},{field}" for field in quoted), "plain,text", "empty,", ""]
+    (tmp_path / "seed.csv").write_bytes(line_end.join(lines).encode("utf-8-sig"))
+    seed = read_seed(spark, str(tmp_path / "seed.csv"), "first string, last string")
+    assert seed.collect() == [*((value, value) for value in values), ("plain", "text"), ("empty", None)]
+
+
+def test_the_files_of_one_seed_may_differ_in_their_line_ends(spark, tmp_path):
+    assert rows(read_seed(spark, str(tmp_path), "note string")) == []
+    (tmp_path / "sales [1] 100%.csv").write_bytes(b'note\r\n"a\r\nb"\r\n')
+    (tmp_path / "support.csv").write_bytes(b'note\n"c\r\nd"\n')
+    assert rows(read_seed(spark, str(tmp_path), "note string")) == [("a\r\nb",), ("c\r\nd",)]
+
+
 # Both files are broken on purpose: one has its columns swapped, the other a word for a number.
 @pytest.mark.parametrize("text", ["channel,spend_date,spend_usd\n,,1\n", "spend_date,channel,spend_usd\n,,much\n"])
 def test_a_seed_that_does_not_fit_its_schema_is_an_error(spark, tmp_path, text):
