@@ -6,6 +6,8 @@ All but the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from termwise.llm.jobs import piece_report, tokenizer_file
 from termwise.llm.packing import pack_documents
 from termwise.llm.personal_data import redact_personal_data
 from termwise.llm.quality_rules import drop_junk
+from termwise.sources.journal import Journal
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """The same as `run`, but a call that was cut short can be repeated, and goes on after its last finished stage.
+
+    Each stage writes a new Parquet folder in `output_dir`, and is then recorded in `progress` there,
+    so a half-written one is never read. An output folder serves one state of one input: naming
+    another input raises, and tables that have changed need a new output folder.
+    """
+    journal = Journal(spark, f"{output_dir}/progress")
+    progress = journal.last()[1] or {"input": sf_dir, "finished": {}}
+    if progress["input"] != sf_dir:
+        raise ValueError(f"{output_dir} holds a run over {progress['input']}")
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["finished"]
+    for name, stage in STAGES:
+        if name not in finished:
+            folder = f"{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{folder}")
+            finished[name] = folder
+            journal.add(len(finished), progress)
+        docs = spark.read.parquet(f"{output_dir}/{finished[name]}")
+    return docs

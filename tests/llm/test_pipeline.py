@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, one by one and in a row. The planted address is made up for the test."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,3 +53,24 @@ def test_odd_and_very_long_texts_pass_through(spark, odd_corpus_dir):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
+
+
+def test_a_run_that_failed_while_writing_resumes_at_that_stage(spark, repeated_corpus_dir, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("cut short").cast("string"))
+
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="cut short"):
+        patch.setattr(corpus_pipeline, "STAGES", list((STAGES | {"decontamination": failing}).items()))
+        corpus_pipeline.run_resumable(spark, repeated_corpus_dir, str(tmp_path))
+    resumed = corpus_pipeline.run_resumable(spark, repeated_corpus_dir, str(tmp_path))
+
+    assert [len(list(tmp_path.glob(f"{name}-*"))) for name in STAGES] == [1, 1, 2, 1, 1]
+    columns = ("doc_id", "start", "length", "ids_crc32")
+    assert rows(resumed, *columns) == rows(corpus_pipeline.run(spark, repeated_corpus_dir), *columns) != []
+
+
+def test_an_output_folder_serves_one_input(spark, empty_corpus_dir, repeated_corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", STAGES["decontamination"])])
+    assert corpus_pipeline.run_resumable(spark, empty_corpus_dir, str(tmp_path)).isEmpty()
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run_resumable(spark, repeated_corpus_dir, str(tmp_path))
