@@ -95,3 +95,10 @@ def test_a_merge_replaces_and_inserts_but_never_deletes_or_matches_null(spark):
         ("a", day(2), 2),
         ("a", day(3), 2),
     ]
+
+
+def test_repeated_days_are_counted_exactly_and_null_equals_null(spark, records, covering):
+    undated = frame(spark, DAYS, [("a", 1, None), ("a", 2, None), ("b", 1, None)])
+    days = spans.to_days(frame(spark, SPANS, records)).select(*undated.columns).union(undated)
+    expected = [(*key, len(values)) for key, values in covering.items() if len(values) > 1]
+    assert rows(spans.repeated_days(days, ["key"])) == in_order([("a", None, 2), *expected])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from termwise.models import end_of_day
 from termwise.operators.spans import join_days
+from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.settings import DEFAULTS
 from tests.builders import models, rows, version
 
@@ -70,3 +71,14 @@ def test_stored_days_are_joined_before_they_are_shuffled(stored):
     assert rows(days) == rows(stored.read())
     assert days.rdd.getNumPartitions() > 1
     assert max(shuffled(join_days(days, "customer_id"))) < FEW
+
+
+def test_checking_a_sound_table_for_repeats_shuffles_no_single_days(stored):
+    assert max(shuffled(ONE_ROW_PER_CUSTOMER_DAY.failing(stored.read_as_written())), default=0) < FEW
+
+
+def test_a_repeat_shuffles_only_the_days_around_it(stored):
+    days = stored.read_as_written().union(stored.read([str(DEFAULTS.as_of)]).where("customer_id = 'c0'"))
+    repeats = ONE_ROW_PER_CUSTOMER_DAY.failing(days)
+    assert max(shuffled(repeats)) < FEW
+    assert rows(repeats) == [("c0", DEFAULTS.as_of, 2)]
