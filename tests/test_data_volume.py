@@ -82,3 +82,9 @@ def test_a_repeat_shuffles_only_the_days_around_it(stored):
     repeats = ONE_ROW_PER_CUSTOMER_DAY.failing(days)
     assert max(shuffled(repeats)) < FEW
     assert rows(repeats) == [("c0", DEFAULTS.as_of, 2)]
+
+
+def test_a_merge_shuffles_no_single_days(spark, stored, written):
+    end_of_day.merge_recent(stored, models(spark, raw_subscriptions=TERMS[::2]).subscriptions, DEFAULTS)
+    assert max(shuffled(*written)) < FEW
+    assert stored.read().count() == CUSTOMER_DAYS
