@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from termwise import Models
 from termwise.models import end_of_day
 from termwise.operators.spans import join_days
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.settings import DEFAULTS
-from tests.builders import models, rows, version
+from tests.builders import models, rows, version, write_feeds
 
 CUSTOMERS, FIRST, LAST = 40, 345, 456
 TERMS = [version(FIRST, LAST, customer=f"c{n}", subscription=f"s{n}") for n in range(CUSTOMERS)]
@@ -88,3 +89,10 @@ def test_a_merge_shuffles_no_single_days(spark, stored, written):
     end_of_day.merge_recent(stored, models(spark, raw_subscriptions=TERMS[::2]).subscriptions, DEFAULTS)
     assert max(shuffled(*written)) < FEW
     assert stored.read().count() == CUSTOMER_DAYS
+
+
+def test_a_merge_scans_the_feed_once(spark, stored, written, tmp_path):
+    given = Models.open(spark, write_feeds(tmp_path / "feeds", raw_subscriptions=TERMS), DEFAULTS)
+    end_of_day.merge_recent(stored, given.subscriptions_with_repeats, DEFAULTS)
+    plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in written)
+    assert sum("FileScan" in line and "current_term_end#" in line for line in plans.splitlines()) == 1
