@@ -127,10 +127,15 @@ def greatest_per_day(spans: DataFrame, keys: Sequence[str], value: str) -> DataF
     window that follows is bounded by the calendar.
     """
     contenders = to_day_sets(spans).groupBy(*keys, "block", "days").agg(F.expr(f"max({value}) AS {value}"))
-    taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(keys)}, block ORDER BY {value} DESC, days
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    won = colocate(contenders, *keys).selectExpr(*keys, value, "block", f"days & ~coalesce({taken}, 0) AS days")
-    return from_day_sets(won)
+    return _won_spans(contenders, keys, value)
+
+
+def greatest_of_days(days: DataFrame, key: str, order: str) -> DataFrame:
+    """One whole row per key and `date`: the greatest by the `order` column. Equal days compete as one day set."""
+    ranked = [order, *(name for name in days.columns if name not in (key, "date", order))]
+    contenders = _equal_days(days, key).selectExpr(key, "block", "days", f"struct({', '.join(ranked)}) AS _row")
+    winners = _won_spans(contenders, [key], "_row").select(key, "first_date", "last_date", "_row.*")
+    return to_days(winners).select(*days.columns)
 
 
 def ranked_per_day(spans: DataFrame, key: str, value: str, *, hot: str | None = None) -> DataFrame:
@@ -231,6 +236,14 @@ def _equal_days(days: DataFrame, key: str) -> DataFrame:
     return day_sets.select(*others, "block", "days")
 
 
+def _won_spans(contenders: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Of each day set, the spans that no set of the same keys with a greater `value` covers."""
+    taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(keys)}, block ORDER BY {value} DESC, days
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    won = colocate(contenders, *keys).selectExpr(*keys, value, "block", f"days & ~coalesce({taken}, 0) AS days")
+    return from_day_sets(won)
+
+
 def _blocks(length: int) -> str:
     """SQL that yields the first day number of each block of `length` days that a span touches."""
     first_block = f"unix_date(first_date) - pmod(unix_date(first_date), {length})"

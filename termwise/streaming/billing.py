@@ -11,9 +11,8 @@ from termwise.models import end_of_day, snapshot, staging
 from termwise.models.derived import Models
 from termwise.operators.joins import with_keys
 from termwise.operators.rows import keep_greatest, stack
-from termwise.operators.sizing import spread
 from termwise.sources.scratch import materialize
-from termwise.streaming.revisions import RevisedTable
+from termwise.streaming.revisions import RevisedDays, RevisedTable
 from termwise.streaming.sink import KeyedSink
 from termwise.streaming.writes import append, by_bucket, sharing_keys, unseen
 
@@ -79,7 +78,7 @@ class EndOfDay(KeyedSink):
 
     @property
     def rows(self) -> RevisedTable:
-        return RevisedTable(self.table, self.keys, lambda _, days: spread(days, "unix_date(date)"))
+        return RevisedDays(self.table, "customer_id")
 
     def apply(self, batch: Models) -> None:
         seen, versions = self.memory("versions", "customer_id"), batch.subscriptions_with_repeats

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from termwise.functions.columns import exprs
 from termwise.operators.joins import without_keys
 from termwise.operators.rows import keep_greatest, stack
+from termwise.operators.spans import condense_days, greatest_of_days, spread_by_week, to_days
 from termwise.sources.tables import MAX_WRITES, Table
 from termwise.streaming.writes import by_bucket, sharing_keys
 
@@ -70,5 +71,22 @@ class RevisedTable:
         return keep_greatest(revisions, self._keys, ["_revision"])
 
 
+class RevisedDays(RevisedTable):
+    """A revised table of one row per key and `date`, partitioned by date. Its single days are never shuffled."""
+
+    def __init__(self, table: Table, key: str) -> None:
+        super().__init__(table, (key, "date"), self._by_weeks)
+        self._key = key
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        wanted = set(self._table.partitions if partitions is None else partitions)
+        revised = wanted.intersection(self._table.scattered(max_writes=1))
+        latest = greatest_of_days(self._table.read_as_written(revised), self._key, "_revision")
+        return _live(stack([self._table.read(wanted - revised), latest]))
+
+    def _by_weeks(self, _table: Table, days: DataFrame) -> DataFrame:
+        return to_days(spread_by_week(condense_days(days, self._key), self._key)).select(*days.columns)
+
+
 def _live(revisions: DataFrame) -> DataFrame:
     return revisions.where("_is_live").drop("_revision", "_is_live")

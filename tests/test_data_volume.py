@@ -8,6 +8,7 @@ from termwise.models import end_of_day
 from termwise.operators.spans import join_days
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.settings import DEFAULTS
+from termwise.streaming.billing import EndOfDay
 from tests.builders import models, rows, version, write_feeds
 
 CUSTOMERS, FIRST, LAST = 40, 345, 456
@@ -96,3 +97,14 @@ def test_a_merge_scans_the_feed_once(spark, stored, written, tmp_path):
     end_of_day.merge_recent(stored, given.subscriptions_with_repeats, DEFAULTS)
     plans = "".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in written)
     assert sum("FileScan" in line and "current_term_end#" in line for line in plans.splitlines()) == 1
+
+
+def test_revised_days_are_read_and_folded_without_shuffling_single_days(spark, warehouse, written):
+    sink = EndOfDay(warehouse, DEFAULTS)
+    sink.apply(models(spark, raw_subscriptions=TERMS[:20]))
+    sink.apply(models(spark, raw_subscriptions=[*TERMS[20:], version(FIRST, FIRST + 9, mrr=11, customer="c0")]))
+    assert max(shuffled(sink.read())) < FEW
+    written.clear()
+    sink.rows.compact(max_writes=1)
+    assert max(shuffled(*written)) < FEW
+    assert rows(sink.read(), "count(*)", "count_if(mrr = 11)") == [(CUSTOMER_DAYS, 10)]
