@@ -7,6 +7,7 @@ from termwise import Models
 from termwise.models import end_of_day
 from termwise.operators.spans import join_days
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
+from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
 from termwise.streaming.billing import EndOfDay
 from tests.builders import models, rows, version, write_feeds
@@ -108,3 +109,14 @@ def test_revised_days_are_read_and_folded_without_shuffling_single_days(spark, w
     sink.rows.compact(max_writes=1)
     assert max(shuffled(*written)) < FEW
     assert rows(sink.read(), "count(*)", "count_if(mrr = 11)") == [(CUSTOMER_DAYS, 10)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "eod_status_incremental",
+    ],
+)
+def test_a_job_shuffles_no_single_days(spark, written, tmp_path, name):
+    result = JOBS[name](spark, write_feeds(tmp_path / "feeds", raw_subscriptions=TERMS))
+    assert max(shuffled(result, *written)) < FEW
