@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from termwise import Models
 from termwise.models import end_of_day
+from termwise.operators import sizing
 from termwise.operators.spans import join_days
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
@@ -120,3 +121,12 @@ def test_revised_days_are_read_and_folded_without_shuffling_single_days(spark, w
 def test_a_job_shuffles_no_single_days(spark, written, tmp_path, name):
     result = JOBS[name](spark, write_feeds(tmp_path / "feeds", raw_subscriptions=TERMS))
     assert max(shuffled(result, *written)) < FEW
+
+
+def test_a_crowded_week_of_a_small_export_is_shared_among_tasks(spark, set_conf, monkeypatch, tmp_path):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 1 << 30)
+    export = [{**version(4, 10, customer=f"c{n}"), "exported_at": at(10)} for n in range(1000)]
+    days = JOBS["eod_merge_over_exports"](spark, write_feeds(tmp_path / "feeds", subscription_exports=export))
+    by_task = days.selectExpr("substring_index(input_file_name(), '/', -1) AS task").groupBy("task").count()
+    assert rows(by_task, "sum(count)", "max(count) < 1400") == [(7000, True)]
