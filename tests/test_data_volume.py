@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from termwise import Models
+from termwise.areas import support
 from termwise.models import end_of_day
 from termwise.operators import sizing
 from termwise.operators.spans import join_days
+from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
 from termwise.streaming.billing import EndOfDay
-from tests.builders import models, rows, version, write_feeds
+from tests.builders import at, feeds, models, rows, version, write_feeds
 
 CUSTOMERS, FIRST, LAST = 40, 345, 456
 TERMS = [version(FIRST, LAST, customer=f"c{n}", subscription=f"s{n}") for n in range(CUSTOMERS)]
@@ -130,3 +132,12 @@ def test_a_crowded_week_of_a_small_export_is_shared_among_tasks(spark, set_conf,
     days = JOBS["eod_merge_over_exports"](spark, write_feeds(tmp_path / "feeds", subscription_exports=export))
     by_task = days.selectExpr("substring_index(input_file_name(), '/', -1) AS task").groupBy("task").count()
     assert rows(by_task, "sum(count)", "max(count) < 1400") == [(7000, True)]
+
+
+def test_the_plans_of_tickets_are_found_without_shuffling_single_days(spark, stored, written):
+    ticket = {"ticket_id": 1, "customer_id": "c0", "opened_at": at(400), "updated_at": at(400)}
+    versions = support.staged(feeds(spark, raw_support_tickets=[ticket])["raw_support_tickets"])
+    (model,) = (model for model in catalog.AREA_MODELS if model.name == "support_issue_drivers")
+    drivers = model.derive(DEFAULTS, support.ticket_sla(versions, DEFAULTS.as_of), stored.read_as_written())
+    assert max(shuffled(*written)) < FEW
+    assert rows(drivers, "plan_id", "tickets") == [("basic", 1)]
