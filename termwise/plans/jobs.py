@@ -23,6 +23,7 @@ from termwise.quality import audits
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.settings import DEFAULTS, Settings
 from termwise.sources.feeds import Feeds
+from termwise.sources.tables import Table
 from termwise.sources.warehouse import Warehouse
 
 # A merge can never match a row without a customer, and would add its days again on every run.
@@ -87,14 +88,15 @@ def eod_status_incremental(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the end-of-day table as of last month, then bring it up to date by merging recent days."""
-    return _build_then_merge(Models.open(spark, data_dir, settings), Warehouse(spark, output_dir))
+    return _build_then_merge(Models.open(spark, data_dir, settings), Warehouse(spark, output_dir)).read()
 
 
 def duplicate_customer_days(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The customer-days that the stored end-of-day table holds more than once after a merge."""
-    return ONE_ROW_PER_CUSTOMER_DAY.failing(eod_status_incremental(spark, data_dir, settings, output_dir))
+    table = _build_then_merge(Models.open(spark, data_dir, settings), Warehouse(spark, output_dir))
+    return ONE_ROW_PER_CUSTOMER_DAY.failing(table.read_as_written())
 
 
 def incremental_drift_audit(
@@ -106,7 +108,7 @@ def incremental_drift_audit(
     is first stored as of last month's close and then merged.
     """
     models, warehouse = Models.open(spark, data_dir, settings), Warehouse(spark, warehouse_dir)
-    stored = warehouse.table(end_of_day.NAME).read() if warehouse_dir else _build_then_merge(models, warehouse)
+    stored = warehouse.table(end_of_day.NAME).read() if warehouse_dir else _build_then_merge(models, warehouse).read()
     return audits.drift(from_days(stored), models.states)
 
 
@@ -125,7 +127,7 @@ def eod_schema_sync(
         Warehouse(spark, output_dir),
         old_columns=[name for name in end_of_day.COLUMNS if name != added],
         new_columns=[name for name in end_of_day.COLUMNS if name != removed],
-    )
+    ).read()
 
 
 def eod_merge_over_exports(
@@ -159,12 +161,12 @@ def _build_then_merge(
     warehouse: Warehouse,
     old_columns: Sequence[str] = end_of_day.COLUMNS,
     new_columns: Sequence[str] = end_of_day.COLUMNS,
-) -> DataFrame:
+) -> Table:
     table = warehouse.table(end_of_day.NAME, end_of_day.LAYOUT)
     last_month = models.months_back(1)
     end_of_day.rebuild(table, last_month.subscriptions_with_repeats, last_month.settings, columns=old_columns)
     end_of_day.merge_recent(table, models.subscriptions_with_repeats, models.settings, columns=new_columns)
-    return table.read()
+    return table
 
 
 def _refresh_monthly(
