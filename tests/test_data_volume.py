@@ -119,6 +119,7 @@ def test_revised_days_are_read_and_folded_without_shuffling_single_days(spark, w
     [
         "eod_status_incremental",
         "duplicate_customer_days",
+        "incremental_drift_audit",
     ],
 )
 def test_a_job_shuffles_no_single_days(spark, written, tmp_path, name):
