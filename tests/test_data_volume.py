@@ -122,6 +122,7 @@ def test_revised_days_are_read_and_folded_without_shuffling_single_days(spark, w
         "incremental_drift_audit",
         "subscriptions_eod_status",
         "eod_schema_sync",
+        "eod_range_read",
     ],
 )
 def test_a_job_shuffles_no_single_days(spark, written, tmp_path, name):
