@@ -37,8 +37,11 @@ class RevisedTable:
 
     def revise(self, fetched: DataFrame | None, rows: DataFrame) -> None:
         """Let `rows` take the place of the fetched ones, and write only the difference."""
+        if fetched is None:
+            self.put(self._arrange(self._table, rows))
+            return
         whole = f"struct({', '.join(rows.columns)})"
-        old = (rows.limit(0) if fetched is None else fetched).selectExpr(*self._keys, f"{whole} AS old")
+        old = fetched.selectExpr(*self._keys, f"{whole} AS old")
         changes = (
             stack([old, rows.selectExpr(*self._keys, f"{whole} AS new")])
             .groupBy(*self._keys)

@@ -12,6 +12,7 @@ from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
+from termwise.streaming.attribution import UserAttribution
 from termwise.streaming.billing import EndOfDay
 from tests.builders import at, feeds, models, rows, version, write_feeds
 
@@ -146,3 +147,10 @@ def test_the_plans_of_tickets_are_found_without_shuffling_single_days(spark, sto
     drivers = model.derive(DEFAULTS, support.ticket_sla(versions, DEFAULTS.as_of), stored.read_as_written())
     assert max(shuffled(*written)) < FEW
     assert rows(drivers, "plan_id", "tickets") == [("basic", 1)]
+
+
+def test_the_first_rows_of_a_revised_table_are_shuffled_once(spark, warehouse, written):
+    revised = UserAttribution(warehouse, DEFAULTS).rows
+    revised.revise(None, spark.range(100).selectExpr("string(id) AS customer_id"))
+    assert shuffled(*written) == [100]
+    assert revised.read().count() == 100
