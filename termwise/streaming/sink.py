@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termwise.models.derived import Models
@@ -71,7 +72,7 @@ class Sink(ABC):
         """
 
         def on_batch(rows: DataFrame, _batch_id: int) -> None:
-            feeds = Feeds(lambda feed: rows.where(f"{feed} IS NOT NULL").selectExpr(f"{feed}.*"))
+            feeds = Feeds(lambda feed: _rows_of_feed(rows, feed, streams[feed].columns))
             rows.persist()
             try:
                 self.apply(Models(feeds, self.settings))
@@ -79,7 +80,7 @@ class Sink(ABC):
                 rows.unpersist()
 
         return (
-            stack(streams[feed].selectExpr(f"struct(*) AS {feed}") for feed in self.reads)
+            stack(_labelled(streams[feed], feed) for feed in self.reads)
             .writeStream.foreachBatch(on_batch)
             .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -107,3 +108,13 @@ class KeyedSink(Sink):
     def memory(self, label: str, key: str) -> Table:
         """A side table of rows that have been seen, for lookups by a key."""
         return self.warehouse.table(f"{self.name}_{label}", Layout.hashed(key, self.buckets))
+
+
+def _labelled(rows: DataFrame, feed: str) -> DataFrame:
+    """A feed's rows, ready to be stacked with others. Spark compresses plain columns in its cache, but no structs."""
+    return rows.toDF(*(f"{feed}__{index}" for index in range(len(rows.columns)))).withColumn("_feed", F.lit(feed))
+
+
+def _rows_of_feed(labelled: DataFrame, feed: str, columns: list[str]) -> DataFrame:
+    own = (F.col(f"{feed}__{index}").alias(name) for index, name in enumerate(columns))
+    return labelled.where(F.col("_feed") == feed).select(*own)

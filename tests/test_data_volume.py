@@ -1,5 +1,6 @@
 """How many rows the jobs on the end-of-day table shuffle, and how much one task has to hold."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -12,9 +13,11 @@ from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
+from termwise.sources.feeds import SCHEMAS
 from termwise.streaming.attribution import UserAttribution
 from termwise.streaming.billing import EndOfDay
-from tests.builders import at, feeds, models, rows, version, write_feeds
+from termwise.streaming.events import HourlyFunnel
+from tests.builders import at, event, feeds, models, rows, table, version, write_feeds
 
 CUSTOMERS, FIRST, LAST = 40, 345, 456
 TERMS = [version(FIRST, LAST, customer=f"c{n}", subscription=f"s{n}") for n in range(CUSTOMERS)]
@@ -59,9 +62,9 @@ def written(monkeypatch):
 
 @pytest.fixture
 def stored(spark, warehouse, as_if_large):
-    table = warehouse.table(end_of_day.NAME, end_of_day.LAYOUT)
-    end_of_day.rebuild(table, models(spark, raw_subscriptions=TERMS).subscriptions, DEFAULTS)
-    return table
+    days = warehouse.table(end_of_day.NAME, end_of_day.LAYOUT)
+    end_of_day.rebuild(days, models(spark, raw_subscriptions=TERMS).subscriptions, DEFAULTS)
+    return days
 
 
 def test_writing_tasks_are_sized_by_their_days(spark, set_conf):
@@ -154,3 +157,24 @@ def test_the_first_rows_of_a_revised_table_are_shuffled_once(spark, warehouse, w
     revised.revise(None, spark.range(100).selectExpr("string(id) AS customer_id"))
     assert shuffled(*written) == [100]
     assert revised.read().count() == 100
+
+
+def test_a_batch_is_cached_compactly(spark, warehouse, tmp_path):
+    visits = [event(at(1, micros=n), "page_view", "newsletter", "email", "spring_sale") for n in range(5000)]
+    (tmp_path / "raw_events").mkdir()
+    pq.write_table(table(SCHEMAS["raw_events"], visits), tmp_path / "raw_events" / "0.parquet")
+
+    def cached():
+        return {info.id(): info.memSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    earlier, sizes = cached(), []
+
+    class Measuring(HourlyFunnel):
+        def apply(self, batch):
+            super().apply(batch)
+            sizes.extend(size for number, size in cached().items() if number not in earlier)
+
+    sink = Measuring(warehouse, DEFAULTS)
+    sink.watch(str(tmp_path)).awaitTermination()
+    assert rows(sink.read(), "events") == [(len(visits),)]
+    assert 0 < sum(sizes) < 40 * len(visits)
