@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from termwise import Models
+from termwise import BuildOptions, Feeds, Models, build
 from termwise.areas import support
-from termwise.models import end_of_day
+from termwise.models import attribution, end_of_day
 from termwise.operators import sizing
 from termwise.operators.spans import join_days
 from termwise.plans import catalog
@@ -178,3 +178,18 @@ def test_a_batch_is_cached_compactly(spark, warehouse, tmp_path):
     sink.watch(str(tmp_path)).awaitTermination()
     assert rows(sink.read(), "events") == [(len(visits),)]
     assert 0 < sum(sizes) < 40 * len(visits)
+
+
+def test_a_build_cleans_a_feed_once_and_keeps_nothing_cached(spark, warehouse, monkeypatch, tmp_path):
+    folder = write_feeds(tmp_path / "feeds", raw_events=[event(at(1))] * 2)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    build(Feeds.open(spark, folder), warehouse, DEFAULTS, BuildOptions(select="area:marketing"))
+    assert any("InMemoryRelation [event_timestamp" in plan for plan in plans)
+    assert not spark.catalog.isCached("stage_marketing_spend")
+    assert warehouse.table(attribution.NAME).read().count() == 1
