@@ -17,6 +17,8 @@ from termwise.functions.columns import exprs, literal, one_of
 from termwise.functions.dates import end_of_utc_day
 from termwise.functions.status import PAYING_STATUSES, status_priority
 from termwise.operators.merge import merge_spans
+from termwise.operators.sizing import fits_broadcast
+from termwise.operators.skew import hot_keys
 from termwise.operators.spans import condense_days, greatest_per_day, spread_by_week, to_days
 from termwise.settings import Settings
 from termwise.sources.tables import Layout, Table
@@ -74,14 +76,20 @@ def term_spans(versions: DataFrame, as_of: date, since: date | None = None) -> D
 
 
 def state_spans(
-    versions: DataFrame, as_of: date, since: date | None = None, per: Sequence[str] = ("customer_id",)
+    versions: DataFrame,
+    as_of: date,
+    since: date | None = None,
+    per: Sequence[str] = ("customer_id",),
+    *,
+    hot: str | None = None,
 ) -> DataFrame:
     """The winning version of each customer, as spans that do not overlap. Null is one customer.
 
     Repeated versions do not change the result. One version's days may come as several spans.
+    `hot` is as in `spans.greatest_per_day`.
     """
     contenders = term_spans(versions, as_of, since).withColumn("version", preference())
-    return _as_states(greatest_per_day(contenders, per, "version"))
+    return _as_states(greatest_per_day(contenders, per, "version", hot=hot))
 
 
 def state_on(versions: DataFrame, day: date) -> DataFrame:
@@ -109,7 +117,7 @@ def rebuild(
     run_id: int | None = None,
 ) -> None:
     """Replace the stored table with all days up to the as-of date."""
-    states = state_spans(versions, settings.as_of)
+    states = state_spans(versions, settings.as_of, hot=_hot_customers(versions))
     table.replace(days_to_store(states, columns), run_id=run_id)
 
 
@@ -138,10 +146,16 @@ def merge_recent(
     since = date.fromisoformat(stored_days[-1]) - timedelta(days=settings.merge_lookback_days)
     window = [day for day in stored_days if since <= date.fromisoformat(day) <= settings.as_of]
     stored = condense_days(table.read_as_written(window), "customer_id")
-    merged = merge_spans(stored, state_spans(versions, settings.as_of, since), ["customer_id"])
+    recent = state_spans(versions, settings.as_of, since, hot=_hot_customers(versions))
+    merged = merge_spans(stored, recent, ["customer_id"])
     table.update(days_to_store(merged, columns), replacing=window, run_id=run_id)
 
 
+def _hot_customers(versions: DataFrame) -> str | None:
+    """A pass over the ids saves a shuffle of all versions, which is worth it unless they are few."""
+    return None if fits_broadcast(versions) else hot_keys(versions, ["customer_id"])
+
+
 def _as_states(winners: DataFrame) -> DataFrame:
     """Unpack the winning `version`, and say whether it pays or is a trial."""
     kept = [name for name in winners.columns if name != "version"]

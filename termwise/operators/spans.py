@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from termwise.functions.columns import exprs
 from termwise.operators.running import Running, with_running
 from termwise.operators.sizing import colocate, fits_broadcast, spread, spread_by_weight
+from termwise.operators.skew import NO_HOT_KEYS
 from termwise.sources.scratch import materialize
 
 # Short enough that no shift or carry reaches the sign bit.
@@ -117,24 +118,33 @@ def with_covering_span(days: DataFrame, spans: DataFrame, key: str) -> DataFrame
     return one_day_sets.join(candidates, covers, "left").selectExpr(*days.columns, *payload)
 
 
-def greatest_per_day(spans: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def greatest_per_day(spans: DataFrame, keys: Sequence[str], value: str, *, hot: str | None = None) -> DataFrame:
     """Resolve overlaps: each day of a key goes to the span with the greatest `value`.
 
     Returns the keys, `value` and the dates of spans that no longer overlap, partitioned by key.
 
     Of the spans with an equal day set only the greatest can win, and those are reduced before the
     first shuffle. That leaves a key at most 1,596 rows per block, however many it had, so the
-    window that follows is bounded by the calendar.
+    window that follows is bounded by the calendar. Given `hot`, a condition from `skew.hot_keys`,
+    only those keys need reducing, and the others are shuffled just once, as whole spans.
     """
-    contenders = to_day_sets(spans).groupBy(*keys, "block", "days").agg(F.expr(f"max({value}) AS {value}"))
-    return _won_spans(contenders, keys, value)
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return to_day_sets(rows).groupBy(*keys, "block", "days").agg(F.expr(f"max({value}) AS {value}"))
+
+    if hot is None:
+        return _won_spans(colocate(reduced(spans), *keys), keys, value)
+    contenders = spans.select(*keys, value, "first_date", "last_date")
+    if hot != NO_HOT_KEYS:
+        contenders = contenders.where(f"NOT ({hot})").unionByName(from_day_sets(reduced(contenders.where(hot))))
+    return _won_spans(to_day_sets(colocate(contenders, *keys)), keys, value)
 
 
 def greatest_of_days(days: DataFrame, key: str, order: str) -> DataFrame:
     """One whole row per key and `date`: the greatest by the `order` column. Equal days compete as one day set."""
     ranked = [order, *(name for name in days.columns if name not in (key, "date", order))]
     contenders = _equal_days(days, key).selectExpr(key, "block", "days", f"struct({', '.join(ranked)}) AS _row")
-    winners = _won_spans(contenders, [key], "_row").select(key, "first_date", "last_date", "_row.*")
+    winners = _won_spans(colocate(contenders, key), [key], "_row").select(key, "first_date", "last_date", "_row.*")
     return to_days(winners).select(*days.columns)
 
 
@@ -240,7 +250,7 @@ def _won_spans(contenders: DataFrame, keys: Sequence[str], value: str) -> DataFr
     """Of each day set, the spans that no set of the same keys with a greater `value` covers."""
     taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(keys)}, block ORDER BY {value} DESC, days
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    won = colocate(contenders, *keys).selectExpr(*keys, value, "block", f"days & ~coalesce({taken}, 0) AS days")
+    won = contenders.selectExpr(*keys, value, "block", f"days & ~coalesce({taken}, 0) AS days")
     return from_day_sets(won)
 
 

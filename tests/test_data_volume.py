@@ -193,3 +193,19 @@ def test_a_build_cleans_a_feed_once_and_keeps_nothing_cached(spark, warehouse, m
     assert any("InMemoryRelation [event_timestamp" in plan for plan in plans)
     assert not spark.catalog.isCached("stage_marketing_spend")
     assert warehouse.table(attribution.NAME).read().count() == 1
+
+
+def test_a_merge_shuffles_each_version_once(spark, stored, written):
+    end_of_day.merge_recent(stored, models(spark, raw_subscriptions=TERMS).subscriptions_with_repeats, DEFAULTS)
+    assert shuffled(written[0]) == [CUSTOMERS]
+
+
+@pytest.mark.parametrize("customer", ["crowded", None])
+def test_the_versions_of_a_hot_customer_are_reduced_before_they_meet(spark, warehouse, written, customer):
+    crowd = [version(LAST - 1, LAST, mrr=n, customer=customer) for n in range(500)]
+    given = models(spark, raw_subscriptions=TERMS + crowd)
+    days = warehouse.table(end_of_day.NAME, end_of_day.LAYOUT)
+    end_of_day.rebuild(days, given.subscriptions_with_repeats, DEFAULTS)
+    assert sum(shuffled(written[0])) < 2 * CUSTOMERS
+    states = end_of_day.state_spans(given.subscriptions, DEFAULTS.as_of)
+    assert rows(days.read()) == rows(end_of_day.customer_days(states))
