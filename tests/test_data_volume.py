@@ -209,3 +209,17 @@ def test_the_versions_of_a_hot_customer_are_reduced_before_they_meet(spark, ware
     assert sum(shuffled(written[0])) < 2 * CUSTOMERS
     states = end_of_day.state_spans(given.subscriptions, DEFAULTS.as_of)
     assert rows(days.read()) == rows(end_of_day.customer_days(states))
+
+
+def test_days_that_are_read_in_parts_are_joined_by_one_shuffle(stored):
+    parts = stored.read_parts()
+    joined = join_days(parts, "customer_id")
+    assert [size < FEW for size in shuffled(joined)] == [True]
+    assert rows(joined) == rows(join_days(stored.read(), "customer_id"))
+    counts = sizing.stack_tasks([part.groupBy("customer_id").count() for part in parts])
+    assert counts.rdd.getNumPartitions() == len(parts) > 1
+
+
+def test_a_day_that_two_parts_hold_counts_once_unless_its_key_is_null(spark):
+    part = spark.sql("VALUES ('a', DATE '2024-01-01'), (NULL, DATE '2024-01-01') AS days(key, date)")
+    assert rows(join_days([part, part], "key"), "count(key)", "count(*)") == [(1, 3)]
