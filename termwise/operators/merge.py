@@ -22,7 +22,7 @@ def merge_spans(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     """
     if not fits_broadcast(source):
         # It is needed twice, and its shuffles would be run twice too.
-        source = materialize(source, "spans")
+        source = materialize(source, "spans", compression="zstd")
     covered = to_day_sets(source).groupBy(*keys, "block").agg(F.expr("bit_or(days) AS covered"))
     matched = to_day_sets(target).join(covered, [*keys, "block"], "left")
     kept = from_day_sets(matched.withColumn("days", F.expr("days & ~coalesce(covered, 0)")))

@@ -77,7 +77,7 @@ def spread_by_week(spans: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(spans):
         pieces = spread(_by_week(spans), "_week DIV 7")
     else:
-        stored = _by_week(materialize(spans, "spans"), _STORED_TOGETHER)
+        stored = _by_week(materialize(spans, "spans", compression="zstd"), _STORED_TOGETHER)
         pieces = spread_by_weight(stored, "_week", key, "datediff(last_date, first_date) + 1")
     return pieces.sortWithinPartitions(key, "_week").drop("_week")
 

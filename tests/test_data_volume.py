@@ -13,6 +13,7 @@ from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
 from termwise.settings import DEFAULTS
+from termwise.sources import scratch
 from termwise.sources.feeds import SCHEMAS
 from termwise.streaming.attribution import UserAttribution
 from termwise.streaming.billing import EndOfDay
@@ -223,3 +224,11 @@ def test_days_that_are_read_in_parts_are_joined_by_one_shuffle(stored):
 def test_a_day_that_two_parts_hold_counts_once_unless_its_key_is_null(spark):
     part = spark.sql("VALUES ('a', DATE '2024-01-01'), (NULL, DATE '2024-01-01') AS days(key, date)")
     assert rows(join_days([part, part], "key"), "count(key)", "count(*)") == [(1, 3)]
+
+
+def test_the_working_files_of_a_merge_are_compressed_like_its_table(spark, stored, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "working"))
+    end_of_day.merge_recent(stored, models(spark, raw_subscriptions=TERMS).subscriptions, DEFAULTS)
+    files = (tmp_path / "working").rglob("*.parquet")
+    groups = [group for path in files for group in pq.read_metadata(path).to_dict()["row_groups"]]
+    assert {column["compression"] for group in groups for column in group["columns"]} == {"ZSTD"}
