@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from termwise.functions.channels import channel_group, is_paid_traffic
 from termwise.functions.columns import exprs, flag
 from termwise.functions.dates import MICROS_PER_DAY
-from termwise.operators.joins import lookup
+from termwise.operators.joins import lookup, probable_matches
+from termwise.operators.sizing import fits_broadcast
+from termwise.sources.scratch import materialize
 
 NAME = "fact_user_attribution"
 
@@ -77,12 +79,31 @@ def entry_touches(touch_log: DataFrame) -> DataFrame:
     return touch_log.where("customer_id IS NOT NULL").groupBy("customer_id").agg(*exprs(*_ENTRY_TOUCHES))
 
 
-def choose_touches(touch_log: DataFrame, buyers: DataFrame, lookback_days: int) -> DataFrame:
+def choose_touches(
+    touch_log: DataFrame, buyers: DataFrame, lookback_days: int, *, clustered: bool = False
+) -> DataFrame:
     """Each customer's `first`, `trial` and `purchase` touch as structs, and `first_purchase_ts`.
 
     All three come from one pass over the touches. Anonymous touches count as one null customer,
     who has a first touch only.
+
+    `clustered` says that the touches are cheap to read again, and that a customer's lie in one task.
+    Then only those near a first purchase are shuffled, and the others are reduced where they are.
     """
+    if clustered and not fits_broadcast(touch_log):
+        buyers = materialize(buyers, "buyers")
+        closest = (
+            beside_first_purchase(_near_first_purchase(touch_log, buyers, lookback_days), buyers)
+            .where(within_lookback(lookback_days))
+            .groupBy("customer_id")
+            .agg(*exprs(f"max({_CLOSEST}) AS purchase"))
+        )
+        return (
+            touch_log.groupBy("customer_id")
+            .agg(*exprs(*_ENTRY_TOUCHES))
+            .join(closest, "customer_id", "left")
+            .join(buyers.selectExpr("customer_id", "purchase_ts AS first_purchase_ts"), "customer_id", "left")
+        )
     return (
         beside_first_purchase(touch_log, buyers, "left")
         .groupBy("customer_id")
@@ -123,9 +144,12 @@ def attribution_columns() -> list[Column]:
     ]
 
 
-def user_attribution(touch_log: DataFrame, purchases: DataFrame, lookback_days: int) -> DataFrame:
+def user_attribution(
+    touch_log: DataFrame, purchases: DataFrame, lookback_days: int, *, clustered: bool = False
+) -> DataFrame:
     """One row per customer with events: their first, trial and purchase touch, and each one's channel."""
-    return choose_touches(touch_log, first_purchases(purchases), lookback_days).select(*attribution_columns())
+    chosen = choose_touches(touch_log, first_purchases(purchases), lookback_days, clustered=clustered)
+    return chosen.select(*attribution_columns())
 
 
 def acquisitions(touch_log: DataFrame) -> DataFrame:
@@ -143,3 +167,12 @@ def acquisitions(touch_log: DataFrame) -> DataFrame:
         )
         .withColumn("first_touch_channel_group", channel_group("first_touch_is_paid"))
     )
+
+
+def _near_first_purchase(touch_log: DataFrame, buyers: DataFrame, lookback_days: int) -> DataFrame:
+    """All touches within the look-back of a first purchase and some others, found without shuffling any."""
+    lookback, period = lookback_days * MICROS_PER_DAY, (lookback_days + 1) * MICROS_PER_DAY
+    reached = f"sequence((unix_micros(purchase_ts) - {lookback}) DIV {period}, unix_micros(purchase_ts) DIV {period})"
+    in_periods = touch_log.selectExpr("*", f"unix_micros(event_timestamp) DIV {period} AS _period")
+    wanted = buyers.selectExpr("customer_id", f"explode({reached}) AS _period")
+    return probable_matches(in_periods, wanted).drop("_period")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from termwise.areas import sales, support
 from termwise.models import attribution, end_of_day, lifecycle, metrics, staging
+from termwise.operators.skew import reduce_by_key
 from termwise.operators.spans import condense_days, from_days, join_days
 from termwise.settings import Settings
 
@@ -56,13 +57,18 @@ class Model:
     in_parts: bool = False
 
 
+def _events(settings: Settings, raw: DataFrame) -> DataFrame:
+    return reduce_by_key(raw, "user_id", partial(staging.events, timezone=settings.timezone))
+
+
 def _enriched(settings: Settings, days: list[DataFrame]) -> DataFrame:
     states = join_days([part.drop("updated_at") for part in days], "customer_id")
     return lifecycle.enriched_days(lifecycle.with_changes(states, settings.reactivation_days))
 
 
 def _attribution(settings: Settings, events: DataFrame, purchases: DataFrame) -> DataFrame:
-    return attribution.user_attribution(attribution.touches(events), purchases, settings.attribution_days)
+    touch_log = attribution.touches(events)
+    return attribution.user_attribution(touch_log, purchases, settings.attribution_days, clustered=True)
 
 
 def _kpis(settings: Settings, enriched: DataFrame, spend: DataFrame, attributed: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ MODELS = (
         area="product",
         materialization="view",
         reads=("raw_events",),
-        derive=lambda settings, raw: staging.events(raw, settings.timezone),
+        derive=_events,
     ),
     Model(
         end_of_day.NAME,

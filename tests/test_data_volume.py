@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from termwise import BuildOptions, Feeds, Models, build
 from termwise.areas import support
 from termwise.models import attribution, end_of_day
-from termwise.operators import sizing
+from termwise.operators import sizing, skew
 from termwise.operators.spans import join_days
 from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
@@ -232,3 +232,37 @@ def test_the_working_files_of_a_merge_are_compressed_like_its_table(spark, store
     files = (tmp_path / "working").rglob("*.parquet")
     groups = [group for path in files for group in pq.read_metadata(path).to_dict()["row_groups"]]
     assert {column["compression"] for group in groups for column in group["columns"]} == {"ZSTD"}
+
+
+def test_attribution_shuffles_only_the_touches_near_a_first_purchase(spark):
+    visits = spark.range(0, 8000, numPartitions=4).selectExpr(
+        "string(id DIV 800) AS user_id",
+        "timestamp_seconds(id % 800 * 86400) AS event_timestamp",
+        "date_from_unix_date(int(id % 800)) AS event_date",
+        *(f"'other' AS {name}" for name in ("event_name", "utm_source", "utm_medium", "utm_campaign")),
+    )
+    purchases = spark.range(9).selectExpr(
+        "string(id) AS customer_id",
+        "timestamp_seconds((823 + id) * 86400) AS transaction_timestamp",
+        "date_from_unix_date(int(823 + id)) AS transaction_date",
+    )
+    (model,) = catalog.select("domain:growth")
+    attributed = model.derive(DEFAULTS, visits, purchases)
+    assert max(shuffled(attributed)) < 800
+    assert rows(attributed) == rows(attribution.user_attribution(attribution.touches(visits), purchases, 30))
+    assert rows(attributed, "count(*)", "count(purchase_ts)") == [(10, 7)]
+
+
+@pytest.mark.parametrize("lookback_days", [0, 30])
+def test_clustered_touches_get_the_same_credit(spark, tangled_dir, lookback_days):
+    given = Models.open(spark, tangled_dir, DEFAULTS)
+    inputs = given.touches, given.purchases, lookback_days
+    assert rows(attribution.user_attribution(*inputs, clustered=True)) == rows(attribution.user_attribution(*inputs))
+
+
+def test_reducing_by_key_gathers_ordinary_keys_and_leaves_hot_ones_spread(spark, eight_tasks):
+    pairs = spark.range(800).selectExpr("IF(id < 200, id DIV 20, NULL) AS key", "id DIV 2 AS value")
+    distinct = skew.reduce_by_key(pairs, "key", lambda part: part.distinct())
+    tasks = distinct.selectExpr("key", "spark_partition_id() AS task").distinct().groupBy("key").count()
+    assert rows(distinct) == rows(pairs.distinct())
+    assert rows(tasks.where("count > 1"), "key") == [(None,)]
