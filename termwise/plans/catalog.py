@@ -57,6 +57,10 @@ class Model:
     in_parts: bool = False
 
 
+def _subscriptions(settings: Settings, raw: DataFrame) -> DataFrame:
+    return reduce_by_key(raw, "customer_id", partial(staging.subscriptions, timezone=settings.timezone))
+
+
 def _events(settings: Settings, raw: DataFrame) -> DataFrame:
     return reduce_by_key(raw, "user_id", partial(staging.events, timezone=settings.timezone))
 
@@ -88,7 +92,7 @@ MODELS = (
         area="finance",
         materialization="view",
         reads=("raw_subscriptions",),
-        derive=lambda settings, raw: staging.subscriptions(raw, settings.timezone),
+        derive=_subscriptions,
     ),
     Model(
         "stage_transactions",

@@ -266,3 +266,10 @@ def test_reducing_by_key_gathers_ordinary_keys_and_leaves_hot_ones_spread(spark,
     tasks = distinct.selectExpr("key", "spark_partition_id() AS task").distinct().groupBy("key").count()
     assert rows(distinct) == rows(pairs.distinct())
     assert rows(tasks.where("count > 1"), "key") == [(None,)]
+
+
+def test_the_states_of_a_build_reuse_the_shuffle_that_staged_the_versions(spark):
+    (model,) = (model for model in catalog.MODELS if model.name == "stage_subscriptions")
+    versions = model.derive(DEFAULTS, feeds(spark, raw_subscriptions=TERMS * 2)["raw_subscriptions"])
+    assert shuffled(end_of_day.state_spans(versions, DEFAULTS.as_of, hot=skew.NO_HOT_KEYS)) == [2 * CUSTOMERS]
+    assert versions.count() == CUSTOMERS
