@@ -28,6 +28,7 @@ LAYOUT = Layout(
     partition_by="date",
     cluster_by=("customer_id", "subscription_id"),
     rarely_repeated=("customer_id", "subscription_id", "updated_at"),
+    dense=True,
 )
 COLUMNS = (
     "customer_id",

@@ -273,3 +273,22 @@ def test_the_states_of_a_build_reuse_the_shuffle_that_staged_the_versions(spark)
     versions = model.derive(DEFAULTS, feeds(spark, raw_subscriptions=TERMS * 2)["raw_subscriptions"])
     assert shuffled(end_of_day.state_spans(versions, DEFAULTS.as_of, hot=skew.NO_HOT_KEYS)) == [2 * CUSTOMERS]
     assert versions.count() == CUSTOMERS
+
+
+def test_the_sorted_ids_of_a_stored_day_share_their_prefixes(stored):
+    path = stored.read([str(DEFAULTS.as_of)]).inputFiles()[0]
+    ids = pq.read_metadata(path.removeprefix("file://")).row_group(0).column(0)
+    assert ids.path_in_schema == "customer_id"
+    assert "DELTA_BYTE_ARRAY" in ids.encodings
+
+
+def test_stored_days_have_integer_timestamps_and_leave_a_plain_session_as_it_was(spark, set_conf, stored):
+    setting = "spark.sql.parquet.outputTimestampType"
+    set_conf(setting, "INT96")
+    spark.conf.unset(setting)
+    earlier = stored.read([str(DEFAULTS.as_of)])
+    stored.replace(earlier)
+    columns = pq.read_metadata(stored.read().inputFiles()[0].removeprefix("file://")).schema
+    assert [column.physical_type for column in columns if column.name == "updated_at"] == ["INT64"]
+    assert rows(stored.read()) == rows(earlier)
+    assert spark.conf.get(setting, None) is None
