@@ -105,8 +105,12 @@ def customer_days(states: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFr
 
 
 def days_to_store(states: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """The same rows as `customer_days`, grouped so that each date is written as few files."""
-    return customer_days(spread_by_week(states, "customer_id"), columns)
+    """The same rows as `customer_days`, grouped so that each date is written as few files.
+
+    Each date's rows come in the order of `LAYOUT`. Unless the states are small enough to broadcast, a
+    task also has few dates, so the rows can be written as `in_order`.
+    """
+    return customer_days(spread_by_week(states, *LAYOUT.cluster_by), columns)
 
 
 def rebuild(
@@ -119,7 +123,7 @@ def rebuild(
 ) -> None:
     """Replace the stored table with all days up to the as-of date."""
     states = state_spans(versions, settings.as_of, hot=_hot_customers(versions))
-    table.replace(days_to_store(states, columns), run_id=run_id)
+    table.replace(days_to_store(states, columns), run_id=run_id, in_order=not fits_broadcast(states))
 
 
 def merge_recent(
@@ -149,7 +153,7 @@ def merge_recent(
     stored = condense_days(table.read_as_written(window), "customer_id")
     recent = state_spans(versions, settings.as_of, since, hot=_hot_customers(versions))
     merged = merge_spans(stored, recent, ["customer_id"])
-    table.update(days_to_store(merged, columns), replacing=window, run_id=run_id)
+    table.update(days_to_store(merged, columns), replacing=window, run_id=run_id, in_order=not fits_broadcast(merged))
 
 
 def _hot_customers(versions: DataFrame) -> str | None:

@@ -64,22 +64,23 @@ def to_days(spans: DataFrame) -> DataFrame:
     return offsets.selectExpr("* EXCEPT (_offset)", "date_add(first_date, _offset) AS date")
 
 
-def spread_by_week(spans: DataFrame, key: str) -> DataFrame:
+def spread_by_week(spans: DataFrame, key: str, *then_by: str) -> DataFrame:
     """Cut spans into whole weeks, group the pieces by their weeks and order them by a key.
 
     Expanding the result gives days that are ready for a write partitioned by date and clustered by
-    that key. The shuffle moves one row per piece instead of one per day, and the writer's own sort
-    finds each day's rows already in order.
+    that key and `then_by`. The shuffle moves one row per piece instead of one per day, and each day's
+    rows reach the writer in order.
 
-    Shuffled bytes do not tell how many days that sort must hold. So the spans of all but small inputs
+    Shuffled bytes do not tell how many days the writer must hold. So the spans of all but small inputs
     are stored and their days counted, and each task gets four weeks of as many keys as fit in memory.
+    It never gets more than twelve weeks, and can therefore keep a file open for each of its dates.
     """
     if fits_broadcast(spans):
         pieces = spread(_by_week(spans), "_week DIV 7")
     else:
         stored = _by_week(materialize(spans, "spans", compression="zstd"), _STORED_TOGETHER)
         pieces = spread_by_weight(stored, "_week", key, "datediff(last_date, first_date) + 1")
-    return pieces.sortWithinPartitions(key, "_week").drop("_week")
+    return pieces.sortWithinPartitions("_week", key, *then_by).drop("_week")
 
 
 def to_day_sets(spans: DataFrame) -> DataFrame:

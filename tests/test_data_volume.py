@@ -292,3 +292,42 @@ def test_stored_days_have_integer_timestamps_and_leave_a_plain_session_as_it_was
     assert [column.physical_type for column in columns if column.name == "updated_at"] == ["INT64"]
     assert rows(stored.read()) == rows(earlier)
     assert spark.conf.get(setting, None) is None
+
+
+def test_merging_exports_sorts_no_single_days(spark, written, tmp_path):
+    exports = [{**term, "exported_at": at(day)} for term in TERMS for day in (LAST - 30, LAST)]
+    days = JOBS["eod_merge_over_exports"](spark, write_feeds(tmp_path / "feeds", subscription_exports=exports))
+    plans = "".join(frame._jdf.queryExecution().optimizedPlan().toString() for frame in written)
+    assert "Sort [date" not in plans
+    assert days.count() == CUSTOMER_DAYS
+
+
+def test_merged_files_are_clustered_where_the_null_customer_repeats(spark, stored):
+    for subscription in "bca":
+        unknown = version(LAST - 40, LAST, customer=None, subscription=subscription)
+        end_of_day.merge_recent(stored, models(spark, raw_subscriptions=[*TERMS[::2], unknown]).subscriptions, DEFAULTS)
+    for path in stored.read().inputFiles():
+        days = pq.ParquetFile(path.removeprefix("file://")).read().to_pylist()
+        ids = [(day["customer_id"] or "", day["subscription_id"]) for day in days]
+        assert ids == sorted(ids)
+    assert stored.read().count() == CUSTOMER_DAYS + 3 * 41
+
+
+def test_a_writing_task_gets_few_dates_of_a_long_sparse_history(spark):
+    days = end_of_day.days_to_store(models(spark, as_of=LAST, raw_subscriptions=[version(LAST - 999, LAST)]).states)
+    by_task = days.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows(by_task, "sum(count)", "max(count) <= 84") == [(1000, True)]
+
+
+def test_rows_in_order_are_written_with_the_settings_of_a_session_that_stays_as_it_was(
+    spark, set_conf, warehouse, written
+):
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
+    settings, days = spark.conf.getAll, warehouse.table(end_of_day.NAME, end_of_day.LAYOUT)
+    given = spark.range(0, 6, numPartitions=1).selectExpr("id AS customer_id", "date_from_unix_date(id % 3) AS date")
+    days.replace(given, in_order=True)
+    assert written[0].sparkSession.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert rows(days.read()) == rows(given)
+    assert len(days.read().inputFiles()) == 3
+    assert spark.conf.getAll == settings
+    assert not spark.catalog.listTables("global_temp", "rows_*")
