@@ -122,7 +122,7 @@ def rebuild(
     run_id: int | None = None,
 ) -> None:
     """Replace the stored table with all days up to the as-of date."""
-    states = state_spans(versions, settings.as_of, hot=_hot_customers(versions))
+    states = _narrowed(state_spans(versions, settings.as_of, hot=_hot_customers(versions)), columns)
     table.replace(days_to_store(states, columns), run_id=run_id, in_order=not fits_broadcast(states))
 
 
@@ -150,12 +150,17 @@ def merge_recent(
         return
     since = date.fromisoformat(stored_days[-1]) - timedelta(days=settings.merge_lookback_days)
     window = [day for day in stored_days if since <= date.fromisoformat(day) <= settings.as_of]
-    stored = condense_days(table.read_as_written(window), "customer_id")
-    recent = state_spans(versions, settings.as_of, since, hot=_hot_customers(versions))
+    stored = condense_days(_narrowed(table.read_as_written(window), columns), "customer_id")
+    recent = _narrowed(state_spans(versions, settings.as_of, since, hot=_hot_customers(versions)), columns)
     merged = merge_spans(stored, recent, ["customer_id"])
     table.update(days_to_store(merged, columns), replacing=window, run_id=run_id, in_order=not fits_broadcast(merged))
 
 
+def _narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the columns that the table will not have. Spark cannot do so itself for spans that are stored on the way."""
+    return rows.drop(*(name for name in COLUMNS if name not in (*columns, LAYOUT.partition_by, *LAYOUT.cluster_by)))
+
+
 def _hot_customers(versions: DataFrame) -> str | None:
     """A pass over the ids saves a shuffle of all versions, which is worth it unless they are few."""
     return None if fits_broadcast(versions) else hot_keys(versions, ["customer_id"])

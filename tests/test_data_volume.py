@@ -331,3 +331,11 @@ def test_rows_in_order_are_written_with_the_settings_of_a_session_that_stays_as_
     assert len(days.read().inputFiles()) == 3
     assert spark.conf.getAll == settings
     assert not spark.catalog.listTables("global_temp", "rows_*")
+
+
+def test_a_merge_neither_reads_nor_stores_a_column_that_the_model_has_lost(spark, written, tmp_path):
+    terms = [{**term, "updated_at": at(FIRST)} for term in TERMS]
+    days = JOBS["eod_schema_sync"](spark, write_feeds(tmp_path / "feeds", raw_subscriptions=terms))
+    assert not any({"is_trial", "updated_at"} <= set(frame.columns) for frame in written)
+    assert "updated_at" not in written[-2]._jdf.queryExecution().sparkPlan().toString()
+    assert rows(days, "count(*)", "count(is_trial)") == [(CUSTOMER_DAYS, CUSTOMERS * (61 + 31))]
