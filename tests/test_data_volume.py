@@ -339,3 +339,11 @@ def test_a_merge_neither_reads_nor_stores_a_column_that_the_model_has_lost(spark
     assert not any({"is_trial", "updated_at"} <= set(frame.columns) for frame in written)
     assert "updated_at" not in written[-2]._jdf.queryExecution().sparkPlan().toString()
     assert rows(days, "count(*)", "count(is_trial)") == [(CUSTOMER_DAYS, CUSTOMERS * (61 + 31))]
+
+
+def test_storing_and_reading_a_month_has_no_sort_of_single_days_that_could_spill(spark, written, tmp_path):
+    report = JOBS["eod_range_read"](spark, write_feeds(tmp_path / "feeds", raw_subscriptions=TERMS))
+    assert "Sort [date" not in written[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert int(written[-1].sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 84
+    assert len({path.split("/")[-2] for path in report.inputFiles()}) == 31
+    assert rows(report, "count(*)", "sum(customers)") == [(31, 31 * CUSTOMERS)]
