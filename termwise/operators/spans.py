@@ -30,6 +30,9 @@ _LOWEST_BIT = "bit_count((days & -days) - 1)"
 
 # So many consecutive days of a key are written by one task. More would make the files smaller.
 _STORED_TOGETHER = BLOCK_DAYS // 2
+# Stored spans grow tenfold in memory, so a full split of them would spill in its shuffle. Spark counts a cost
+# for each file and by default gives a task 32 at most, which bounds its rows however well they compress.
+_SPANS_PER_FILE = 50_000
 # Few enough to broadcast, however many blocks have repeats.
 _SUSPECT_BUCKETS = 1 << 20
 
@@ -78,8 +81,9 @@ def spread_by_week(spans: DataFrame, key: str, *then_by: str) -> DataFrame:
     if fits_broadcast(spans):
         pieces = spread(_by_week(spans), "_week DIV 7")
     else:
-        stored = _by_week(materialize(spans, "spans", compression="zstd"), _STORED_TOGETHER)
-        pieces = spread_by_weight(stored, "_week", key, "datediff(last_date, first_date) + 1")
+        stored = materialize(spans, "spans", compression="zstd", maxRecordsPerFile=str(_SPANS_PER_FILE))
+        weeks = _by_week(stored, _STORED_TOGETHER)
+        pieces = spread_by_weight(weeks, "_week", key, "datediff(last_date, first_date) + 1")
     return pieces.sortWithinPartitions("_week", key, *then_by).drop("_week")
 
 

@@ -8,7 +8,7 @@ from termwise import BuildOptions, Feeds, Models, build
 from termwise.areas import support
 from termwise.models import attribution, end_of_day
 from termwise.operators import sizing, skew
-from termwise.operators.spans import join_days
+from termwise.operators.spans import join_days, spread_by_week
 from termwise.plans import catalog
 from termwise.quality.declared import ONE_ROW_PER_CUSTOMER_DAY
 from termwise.registry import JOBS
@@ -347,3 +347,21 @@ def test_storing_and_reading_a_month_has_no_sort_of_single_days_that_could_spill
     assert int(written[-1].sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 84
     assert len({path.split("/")[-2] for path in report.inputFiles()}) == 31
     assert rows(report, "count(*)", "sum(customers)") == [(31, 31 * CUSTOMERS)]
+
+
+def test_a_small_advisory_size_does_not_scatter_a_month_over_tiny_files(spark, set_conf, tmp_path):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    terms = [version(LAST - 1, LAST, customer=f"c{n}") for n in range(1000)]
+    report = JOBS["eod_range_read"](spark, write_feeds(tmp_path / "feeds", raw_subscriptions=terms))
+    assert len(report.inputFiles()) <= 2 * 4 * spark.sparkContext.defaultParallelism
+    assert rows(report, "count(*)", "sum(customers)") == [(2, 2000)]
+
+
+def test_spans_that_compress_well_are_not_all_shuffled_by_one_task(spark):
+    day = "DATE '2024-01-01'"
+    spans = spark.range(0, 200_000, numPartitions=1).selectExpr("id", f"{day} AS first_date", f"{day} AS last_date")
+    pieces = spread_by_week(spans, "id")
+    stored = spark.read.parquet(*pieces.inputFiles())
+    by_task = stored.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows(by_task, "sum(count)", "max(count) <= 50000") == [(200_000, True)]
+    assert rows(pieces, "count(*)", "count(DISTINCT id)") == [(200_000, 200_000)]
